@@ -51,4 +51,5 @@ def best_reading(parts: ColumnOrName, near: ColumnOrName, within_days: int) -> C
         plausible = F.abs(F.datediff(date, near)) <= within_days
         return F.when(plausible, F.struct(F.lit(form).alias("form"), date.alias("date")))
 
-    return F.coalesce(*[reading(form, *places) for form, places in READINGS.items()])
+    readings = [reading(form, *places) for form, places in READINGS.items()]
+    return F.when(parts.isNotNull(), F.coalesce(*readings))

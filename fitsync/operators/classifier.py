@@ -62,16 +62,14 @@ def predict_unlabelled(
 
 
 def _fit(cells: DataFrame, features: list[Column], shrinkage: float) -> Column:
-    """The fitted log odds as a plain expression, so that scoring needs no model on the executors."""
+    """The fitted log odds as a plain expression, so that scoring needs no model in the tasks."""
+    vector = array_to_vector(F.array(*features)).alias("features")
     ordered = cells.repartition(1).sortWithinPartitions(cells.columns)
-    training = ordered.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("label").cast("double"), "count"
-    )
     model = LogisticRegression(
         weightCol="count", regParam=shrinkage, standardization=False, maxIter=50, tol=1e-5
-    ).fit(training)
-    terms = [feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist())]
-    return sum(terms, F.lit(model.intercept))
+    ).fit(ordered.select(vector, F.col("label").cast("double"), "count"))
+    weights = model.coefficients.toArray().tolist()
+    return sum((x * weight for x, weight in zip(features, weights)), F.lit(model.intercept))
 
 
 def _track_records(rows: DataFrame, key: str, evidence: float, base_rate: float) -> DataFrame:

@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node merges into the member of its neighbourhood with the
     least hash. The graph shrinks by a constant factor per pass whatever its shape, so even long
-    chains take logarithmically many. The hashes are fixed per pass, so retries give the same result.
+    chains take logarithmically many. The hashes are fixed per pass, so a retry changes nothing.
     """
     mirrored = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
     links = _simplified(mirrored)

@@ -23,10 +23,10 @@ def pairs_within_one_edit(
     pattern, which proves them one edit apart, so the work grows with the input and the result
     alone. Many rows of one spelling are paired in tiles of about ``tile_size`` by ``tile_size``.
     """
-    carried = [name for name in rows.columns if name not in (*block, text)]
+    carried = F.struct([name for name in rows.columns if name not in (*block, text)])
     members = materialize(
         rows.dropna(subset=[*block, text]).select(
-            F.struct(*block).alias("block"), F.col(text).alias("text"), F.struct(carried).alias("row")
+            F.struct(*block).alias("block"), F.col(text).alias("text"), carried.alias("row")
         )
     )
     spellings = members.groupBy("block", "text").agg(F.count("*").alias("rows"))

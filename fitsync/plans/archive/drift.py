@@ -42,7 +42,8 @@ def reverted_rows(spark: SparkSession, location: str) -> DataFrame:
     snapshot = archive.newest_snapshots()
     exported = fingerprinted(archive.newest_exports().where(has_text("fiscal_code")))
     exported = exported.select(*TAX_CODE, "row_id", "_hash", record().alias("exported"))
-    alone = latest_per_key(exported, TAX_CODE, ["row_id"], holders=F.count("*")).where("holders = 1")
+    per_code = latest_per_key(exported, TAX_CODE, ["row_id"], holders=F.count("*"))
+    alone = per_code.where("holders = 1")
     held = held_rows(snapshot).select(
         *TAX_CODE, F.col("row_id").alias("held_row_id"), record().alias("held")
     )

@@ -20,7 +20,7 @@ _EXPORT = ["company_id", "version"]
 def changes_between_exports(exports: DataFrame, content: Column) -> DataFrame:
     """The tax codes whose ``content`` differs between an export and the one before it.
 
-    ``old`` and ``new`` hold ``row_id`` and ``content``, or are null on the side that lacks the code.
+    ``old`` and ``new`` hold ``row_id`` and ``content``, or are null where the code is absent.
     Each row is sent to its own version as new and to the next as old, so a single aggregation both
     picks a repeated code's last row and pairs the two sides.
     """

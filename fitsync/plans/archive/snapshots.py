@@ -1,4 +1,4 @@
-"""Upkeep of snapshots: advancing, shrinking, repairing and exchanging them.
+"""Upkeep of snapshots: importing, advancing, shrinking, repairing and exchanging them.
 
 Each job writes its result to a new place and leaves the archive as it is.
 """
@@ -11,11 +11,24 @@ from pyspark.sql import functions as F
 from fitsync.functions.text import has_text
 from fitsync.operators.joins import matching
 from fitsync.plans.archive.versions import Archive
-from fitsync.plans.run_log.runs import answered_runs, run_log
+from fitsync.plans.run_log.runs import answered_runs, logged_cursors, run_log
 from fitsync.session import new_folder, write_and_read
 from fitsync.sources.snapshot_documents import read_documents, write_documents
 from fitsync.sync.changes import TAX_CODE, fingerprinted, held_rows, merge_snapshot
 from fitsync.sync.options import utc_now, version_at
+from fitsync.sync.store import SyncStore
+
+
+def import_archive(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Start a store from the archive's snapshots and the log's cursors, so that nothing is resent.
+
+    Returns each company's cursor and the size of the snapshot there, as read from the store.
+    """
+    store = SyncStore(spark, output or new_folder(spark, "store"))
+    store.adopt(Archive(spark, location).snapshots, logged_cursors(run_log(spark, location)))
+    sizes = store.snapshots().groupBy("company_id").count()
+    cursors = store.state().join(sizes, "company_id", "left")
+    return cursors.selectExpr("company_id", "current_version", "zeroifnull(count) AS snapshot_rows")
 
 
 def snapshot_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -43,7 +56,7 @@ def snapshot_compaction(spark: SparkSession, location: str, output: str | None =
 def snapshot_hash_repair(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
-    """Write all snapshot rows with their true fingerprints, and list the hashes that this changed."""
+    """Write all snapshot rows with their true fingerprints, and list the hashes that changed."""
     rows = fingerprinted(Archive(spark, location).snapshots.withColumn("old_hash", F.col("_hash")))
     problem = F.when(has_text("old_hash"), "mismatch").otherwise("missing")
     return (

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.functions.dates import local_time, strict_date
 from fitsync.functions.payload import payload
 from fitsync.functions.records import fingerprint, surname_order
-from fitsync.operators.joins import lookup
 from fitsync.operators.ordered import OrderedGroups
+from fitsync.plans.visits.dates import with_recovered_dates
 from fitsync.plans.visits.history import (
     EMPLOYEE,
     FILLED_DATES,
@@ -19,8 +17,9 @@ from fitsync.plans.visits.history import (
     donor_visits,
     fill_dates,
 )
-from fitsync.plans.visits.labels import risk_lists, with_names, with_test_lists
+from fitsync.plans.visits.labels import with_lists, with_names
 from fitsync.session import materialize, new_folder
+from fitsync.settings import parse_company_id
 from fitsync.sources.csv_exports import csv_record, export_folder, write_exports
 from fitsync.sources.extract_table import read_extract, write_extract
 from fitsync.sources.schemas import RECORD_FIELDS
@@ -30,25 +29,22 @@ from fitsync.sync.options import new_execution_id, utc_now
 DEFAULT_COMPANY = "189"
 
 
-def parse_company_id(value: str | int) -> int:
-    if not re.fullmatch(r"\s*[+-]?[0-9]{1,18}\s*", str(value)):
-        raise ValueError(f"The company id must be a whole number, not {value!r}")
-    return int(value)
-
-
-def build_extract(source: Source, company_id: int | None = None) -> DataFrame:
+def build_extract(
+    source: Source, company_id: int | None = None, recover_dates: bool = False
+) -> DataFrame:
     """The 20 record fields of every active employee, of one company or of all.
 
     The latest visits are stored first. They are a fraction of the history, and with their size
     known Spark uses them to narrow the two large inputs: the test details and the earlier visits.
-    Risks and tests are rolled into lists before they are joined, so no row ever fans out.
+
+    With ``recover_dates``, judgement dates typed in other forms than ISO are rewritten as ISO.
     """
     copied = "user_id", "description", "result", "prescription_to_company", *FILLED_DATES
     latest = materialize(current_visits(source, *copied, company_id=company_id))
-    details = source.table("examination_details").join(latest, "examination_id", "left_semi")
-
-    rows = with_names(fill_dates(latest, donor_visits(source, latest)), source)
-    rows = lookup(with_test_lists(rows, details, source), risk_lists(source), ["duty_id"])
+    donors = donor_visits(source, latest)
+    if recover_dates:
+        latest, donors = with_recovered_dates(latest), with_recovered_dates(donors)
+    rows = with_lists(with_names(fill_dates(latest, donors), source), source, visit_ids=latest)
 
     transmitted, untracked = strict_date("transmission_date"), F.lit(None).cast("string")
     fields = {

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +24,13 @@ FOREIGN_KEYS = {
 }
 
 
-def source_table_load(
-    spark: SparkSession,
-    location: str,
-    output: str | None = None,
-    database_options: Mapping[str, str] | None = None,
-) -> DataFrame:
+def source_table_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Copy the ten source tables unchanged and report each copy's rows, ids and broken links.
 
     All tables are checked before the first is copied. A second load replaces the first. Other jobs
     read the copies from the location ``staged:<output>``.
     """
-    source = open_source(spark, location, database_options)
+    source = open_source(spark, location)
     source.check(DATABASE_TABLES)
     staged = StagedSource(spark, output or new_folder(spark, "staged"))
     copies = [partial(staged.replace, name, source.table(name)) for name in DATABASE_TABLES]

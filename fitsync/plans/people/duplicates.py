@@ -54,11 +54,10 @@ def person_identity_clusters(
 
 
 def near_duplicate_people(spark: SparkSession, location: str) -> DataFrame:
-    """Pairs of patients with one birth date and first name whose surnames differ by a typo at most."""
-    people = open_source(spark, location).table("patients").dropna(subset="birthdate")
-    people = people.select(
-        "id", "fiscal_code", "birthdate", *[folded(name).alias(name) for name in ("name", "surname")]
-    )
+    """Pairs of patients with one birth date and first name, and surnames at most a typo apart."""
+    patients = open_source(spark, location).table("patients").dropna(subset="birthdate")
+    names = [folded(name).alias(name) for name in ("name", "surname")]
+    people = patients.select("id", "fiscal_code", "birthdate", *names)
     same_code = F.col("first.fiscal_code").eqNullSafe(F.col("second.fiscal_code"))
     return pairs_within_one_edit(people, ["birthdate", "name"], "surname", "id").select(
         F.col("first.id").alias("patient_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.functions.responses import ACCEPTED
-from fitsync.plans.archive.versions import Archive, at_versions, newest_versions
+from fitsync.plans.archive.versions import Archive, newest_versions
 from fitsync.plans.rehearsals.rollout import RUN_COUNTS, numbered_runs
 from fitsync.plans.rehearsals.stand_in import (
     receiver_in_outage,
@@ -43,7 +43,7 @@ def take_over(
 def sync_from_stored_state(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
-    """One run per company from the cursor in its run log. A snapshot that is gone counts as empty."""
+    """One run per company from its logged cursor. A snapshot that is gone counts as empty."""
     cursors = logged_cursors(run_log(spark, location))
     store, extract = take_over(Archive(spark, location), output, cursors)
     report = run_sync(extract, store, stand_in_receiver).report
@@ -57,7 +57,8 @@ def sync_version_override(
     archive = Archive(spark, location)
     store, extract = take_over(archive, output)
     at_cursor = store.snapshots()
-    oldest = materialize(archive.snapshots.groupBy("company_id").agg(F.expr("min(version) version")))
+    least_version = F.min("version").alias("version")
+    oldest = materialize(archive.snapshots.groupBy("company_id").agg(least_version))
     with_snapshot = extract.join(oldest, "company_id", "left_semi")
     run = run_sync(with_snapshot, store, stand_in_receiver, RunOptions(compare_version=oldest))
     sent = flag_known(run.sent_rows(), at_cursor, "is_resend")

@@ -35,7 +35,7 @@ def acknowledgement_table(
 
 
 def failed_requests(spark: SparkSession, location: str) -> DataFrame:
-    """Live requests that got no response, a bad status, invalid JSON or no list, with the reason."""
+    """Live requests that failed, and why: no response, a bad status, invalid JSON or no list."""
     return _failures(logged_runs(run_log(spark, location).where("NOT dry_run")))
 
 

@@ -20,6 +20,7 @@ _PAYLOAD = schema(**dict.fromkeys(PAYLOAD_FIELDS, TEXT) | {"visitFrequency": INT
 
 
 def run_log(spark: SparkSession, location: str) -> DataFrame:
+    """The log of sync runs as it was shipped, copies included."""
     return open_source(spark, location).table("sync_runs")
 
 
@@ -75,7 +76,7 @@ def answered_runs(log: DataFrame) -> DataFrame:
 
 
 def sent_records(runs: DataFrame) -> DataFrame:
-    """One row per record of reconciled runs, with its place, its ``outcome`` and its ``payload``."""
+    """One row per record of reconciled runs, with its place, ``outcome`` and ``payload``."""
     return runs.select("*", F.posexplode("sent_codes").alias("_index", "tax_code")).select(
         "run_id",
         (F.col("_index") + 1).alias("record_no"),

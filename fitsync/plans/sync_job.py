@@ -6,8 +6,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitsync.plans.extract.records import build_extract, parse_company_id
-from fitsync.settings import RECEIVER_LOGIN, Settings
+from fitsync.plans.extract.records import build_extract
+from fitsync.settings import RECEIVER_LOGIN, Settings, parse_company_id
 from fitsync.sources.schemas import DATABASE_TABLES
 from fitsync.sources.tables import open_source
 from fitsync.sync.log import log_event
@@ -33,11 +33,11 @@ class SyncJob:
         company = settings.company_id
         self._companies = () if company is None else (parse_company_id(company),)
 
-    def extract(self, spark: SparkSession) -> DataFrame:
+    def extract(self, spark: SparkSession, recover_dates: bool = False) -> DataFrame:
         """The extract as the tables stand now, frozen for one or more runs."""
         source = open_source(spark, self._settings.source, self._settings.database_options())
         source.check(DATABASE_TABLES)
-        rows = build_extract(source, *self._companies)
+        rows = build_extract(source, *self._companies, recover_dates=recover_dates)
         return freeze_extract(rows.withColumnRenamed("patient_id", "row_id"))
 
     def run(self, extract: DataFrame, **options) -> SyncRun:

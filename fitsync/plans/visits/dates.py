@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.functions.date_recovery import best_reading, date_parts
@@ -32,6 +32,9 @@ from fitsync.plans.visits.history import (
 from fitsync.session import materialize
 from fitsync.sources.tables import open_source
 
+# A recovered judgement date lies within this many days of its visit.
+PLAUSIBLE_DAYS = 366
+
 
 def visit_date_validation(spark: SparkSession, location: str) -> DataFrame:
     """The zero, empty and unreadable values in the four text date columns of the visits."""
@@ -105,7 +108,7 @@ def backfill_donor_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def visit_time_shift_audit(spark: SparkSession, location: str) -> DataFrame:
-    """Per company and year, the visits that the fixed clock shift sends with a wrong time or day."""
+    """Per company and year, the visits that the fixed clock shift sends at a wrong time or day."""
     source = open_source(spark, location)
     true_time, sent = F.col("start_date"), sent_time(local_time("start_date"))
     return (
@@ -122,25 +125,36 @@ def visit_time_shift_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def judgement_date_recovery(
-    spark: SparkSession, location: str, within_days: int = 366
+    spark: SparkSession, location: str, within_days: int = PLAUSIBLE_DAYS
 ) -> DataFrame:
     """Judgement dates that would be sent as null, each with the date it most likely means.
 
     ``form`` names how the text was read. It is ``implausible`` if no reading gives a real date
     within ``within_days`` of the visit, and ``no_date`` for remarks; neither is ever guessed.
     """
-    typed = F.col("result_file_date")
+    unreadable = visits(open_source(spark, location)).where(_needs_recovery())
     unrecovered = F.when(F.col("parts").isNull(), "no_date").otherwise("implausible")
-    return (
-        visits(open_source(spark, location))
-        .where(is_unreadable_date(typed) & ~is_zero_date(typed))
-        .withColumns({"parts": date_parts(typed), "visit_date": local_date("start_date")})
-        .withColumn("reading", best_reading("parts", "visit_date", within_days))
-        .select(
-            "examination_id",
-            typed.alias("raw_value"),
-            F.coalesce("reading.form", unrecovered).alias("form"),
-            F.col("reading.date").alias("recovered_date"),
-            F.datediff("reading.date", "visit_date").alias("days_after_visit"),
-        )
+    return _with_reading(unreadable, within_days).select(
+        "examination_id",
+        F.col("result_file_date").alias("raw_value"),
+        F.coalesce("reading.form", unrecovered).alias("form"),
+        F.col("reading.date").alias("recovered_date"),
+        F.datediff("reading.date", local_date("start_date")).alias("days_after_visit"),
     )
+
+
+def with_recovered_dates(visit_rows: DataFrame) -> DataFrame:
+    """Rewrite the judgement dates that can be recovered as ISO dates; leave all others alone."""
+    recovered = F.coalesce(F.col("reading.date").cast("string"), "result_file_date")
+    read = _with_reading(visit_rows, PLAUSIBLE_DAYS)
+    return read.withColumn("result_file_date", recovered).drop("parts", "reading")
+
+
+def _needs_recovery() -> Column:
+    return is_unreadable_date("result_file_date") & ~is_zero_date("result_file_date")
+
+
+def _with_reading(visit_rows: DataFrame, within_days: int) -> DataFrame:
+    parts = F.when(_needs_recovery(), date_parts("result_file_date"))
+    reading = best_reading("parts", local_date("start_date"), within_days)
+    return visit_rows.withColumn("parts", parts).withColumn("reading", reading)

@@ -8,10 +8,23 @@ from pyspark.sql import functions as F
 from fitsync.functions.dates import local_time
 from fitsync.functions.text import LABEL_SEPARATOR, distinct_labels
 from fitsync.functions.visits import full_name, is_eligible, is_integrative, is_live, job_title
-from fitsync.plans.visits.history import all_employments, visits
+from fitsync.operators.joins import lookup
+from fitsync.plans.visits.history import all_employments, office_companies, visits
 from fitsync.sources.tables import Source, open_source
 
 
+def doctors(source: Source) -> DataFrame:
+    users = source.table("users")
+    return users.select(F.col("id").alias("user_id"), full_name().alias("medico_competente"))
+
+
+def with_job(employment_rows: DataFrame, source: Source) -> DataFrame:
+    duties = source.table("duties").selectExpr(
+        "id AS duty_id", "description AS duty_description", "base_periodicity"
+    )
+    return employment_rows.join(duties, "duty_id", "left").withColumn("mansione", job_title())
+
+
 def with_names(rows: DataFrame, source: Source) -> DataFrame:
     """Add employee, company, job and doctor to visits that carry their employment's columns.
 
@@ -23,20 +36,8 @@ def with_names(rows: DataFrame, source: Source) -> DataFrame:
     offices = source.table("offices").selectExpr(
         "id AS office_id", "company_id", "business_name AS company_name", "name AS office_location"
     )
-    duties = source.table("duties").selectExpr(
-        "id AS duty_id", "description AS duty_description", "base_periodicity"
-    )
-    doctors = source.table("users").select(
-        F.col("id").alias("user_id"), full_name().alias("medico_competente")
-    )
-    return (
-        rows.drop("company_id")
-        .join(patients, "patient_id")
-        .join(offices, "office_id")
-        .join(doctors, "user_id", "left")
-        .join(duties, "duty_id", "left")
-        .withColumn("mansione", job_title())
-    )
+    placed = rows.drop("company_id").join(patients, "patient_id").join(offices, "office_id")
+    return with_job(placed.join(doctors(source), "user_id", "left"), source)
 
 
 def duty_risks(source: Source) -> DataFrame:
@@ -79,6 +80,16 @@ def with_test_lists(visit_rows: DataFrame, details: DataFrame, source: Source) -
     return with_label_list(visit_rows, tests, "examination_id", "integrative_tests", "test_count")
 
 
+def with_lists(rows: DataFrame, source: Source, visit_ids: DataFrame | None = None) -> DataFrame:
+    """Add the lists of risks and tests, each rolled up before it is joined so that no row fans out.
+
+    Only these visits' details are rolled up. ``visit_ids`` may be a cheaper table of their ids.
+    """
+    wanted = rows if visit_ids is None else visit_ids
+    details = source.table("examination_details").join(wanted, "examination_id", "left_semi")
+    return lookup(with_test_lists(rows, details, source), risk_lists(source), ["duty_id"])
+
+
 def visit_enrichment(spark: SparkSession, location: str) -> DataFrame:
     """Every visit with its employee, company, job title, doctor and local time."""
     source = open_source(spark, location)
@@ -103,6 +114,15 @@ def duty_risk_lists(spark: SparkSession, location: str) -> DataFrame:
     return risk_lists(open_source(spark, location))
 
 
+def office_risk_lists(spark: SparkSession, location: str) -> DataFrame:
+    """The risks of all job roles at each site as one ordered list."""
+    source = open_source(spark, location)
+    duties = source.table("duties").selectExpr("id AS duty_id", "office_id")
+    risks = duty_risks(source).join(duties, "duty_id")
+    offices = office_companies(source)
+    return with_label_list(offices, risks, "office_id", "risk_factors", "risk_count")
+
+
 def visit_test_lists(spark: SparkSession, location: str) -> DataFrame:
     """Each visit's integrative tests as one ordered list. Visits without any stay."""
     source = open_source(spark, location)

@@ -21,8 +21,8 @@ _NUMBER = r"\d+(?:[.,]\d+)?"
 # Italian articles, prepositions and conjunctions, without accents. They carry no theme.
 _FILLER_WORDS = (
     "ad agli ai al all alla alle allo che con da dagli dai dal dall dalla dalle degli dei del dell "
-    "della delle dello di ed fra gli il in la le lo negli nei nel nell nella nelle per piu su sugli "
-    "sui sul sull sulla sulle tra un una uno"
+    "della delle dello di ed fra gli il in la le lo negli nei nel nell nella nelle per piu su "
+    "sugli sui sul sull sulla sulle tra un una uno"
 ).split()
 
 
@@ -40,7 +40,7 @@ def prescription_themes(
     clauses = materialize(
         visits(source)
         .where(is_live())
-        .select("examination_id", "assumption_id", F.explode(F.split(text, _CLAUSE_END)).alias("clause"))
+        .withColumn("clause", F.explode(F.split(text, _CLAUSE_END)))
         .where(F.col("clause").rlike(r"\p{L}"))
         .join(company_employments(source), "assumption_id")
         .select("company_id", "patient_id", "examination_id", wording.alias("wording"))

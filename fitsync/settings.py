@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from pathlib import Path
@@ -45,7 +46,7 @@ class Settings:
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Settings:
-        """``FITSYNC_SECRETS_FILE`` may name a JSON object of more variables; the environment wins."""
+        """``FITSYNC_SECRETS_FILE`` may name a JSON object of defaults for the other variables."""
         secrets = environment.get(SECRETS_FILE)
         variables = {**(json.loads(Path(secrets).read_bytes()) if secrets else {}), **environment}
         values = {entry.name: variables.get(variable(entry.name)) for entry in fields(cls)}
@@ -69,5 +70,11 @@ class Settings:
         return {name: value for name, value in login.items() if value}
 
 
+def parse_company_id(value: str | int) -> int:
+    if not re.fullmatch(r"\s*[+-]?[0-9]{1,18}\s*", str(value)):
+        raise SettingsError(f"The company id must be a whole number, not {value!r}")
+    return int(value)
+
+
 def variable(name: str) -> str:
     return PREFIX + name.upper()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fitsync.functions.dates import ISO_FORMATS
 from fitsync.functions.records import record, surname_order
+from fitsync.session import shuffle_partitions
 from fitsync.sources.schemas import ID, RECORD_FIELDS, RECORD_TYPES, TEXT, schema
 
 # A field is quoted exactly when it holds a quote, comma, CR or LF, and nothing is trimmed.
@@ -53,7 +54,10 @@ def write_exports(
 
     A large export spans several files, each with the header, whose names continue the order.
     """
-    ordered = rows.orderBy(*per, *surname_order(tiebreak)).select(*per, *RECORD_FIELDS)
+    order = [*per, *surname_order(tiebreak)]
+    # The cost lies in opening files more than in bytes, so Spark must not merge small partitions.
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    ordered = ranges.sortWithinPartitions(*order).select(*per, *RECORD_FIELDS)
     ordered.write.partitionBy(*per).options(header="true", **_WRITING).csv(path)
 
 
@@ -63,4 +67,7 @@ def read_exports(spark: SparkSession, path: str, per: Sequence[str] = ("company_
     CSV cannot tell empty text from null; both come back as null.
     """
     declared = schema(**RECORD_TYPES, **{name: _FOLDER_TYPES[name] for name in per})
-    return spark.read.schema(declared).options(**_READING).csv(path).select(*per, *RECORD_FIELDS)
+    rows = spark.read.schema(declared).options(**_READING).csv(path)
+    # Spark checks only the columns that a query uses. This filter keeps all rows and uses them all.
+    typed = [name for name, kind in RECORD_TYPES.items() if kind != TEXT]
+    return rows.where(F.hash(*typed) % 1 == 0).select(*per, *RECORD_FIELDS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.session import configure, side_by_side
+from fitsync.settings import Settings
 from fitsync.sources.schemas import TABLES
 from fitsync.sources.stored_table import StoredTable
 
@@ -138,9 +139,13 @@ class DatabaseSource(Source):
 def open_source(
     spark: SparkSession, location: str, database_options: Mapping[str, str] | None = None
 ) -> Source:
-    """The tables at a location: a Parquet folder, ``staged:<folder>`` or a ``jdbc:`` address."""
+    """The tables at a location: a Parquet folder, ``staged:<folder>`` or a ``jdbc:`` address.
+
+    Without ``database_options``, a database is opened with the login in the settings.
+    """
     if location.startswith("jdbc:"):
-        return DatabaseSource(spark, location, database_options)
+        options = database_options or Settings.from_environment().database_options()
+        return DatabaseSource(spark, location, options)
     if location.startswith("staged:"):
         return StagedSource(spark, location.removeprefix("staged:"))
     return ParquetSource(spark, location)

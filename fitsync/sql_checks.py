@@ -1,6 +1,6 @@
 """The SQL that states each job's result independently of Spark, in DuckDB's dialect.
 
-A ``.sql`` file lies beside the code of its job. ``{{name}}`` in it stands for the file ``name.sql``.
+A ``.sql`` file lies beside the code of its job. In it, ``{{name}}`` stands for ``name.sql``.
 """
 
 import re

@@ -47,12 +47,13 @@ def _catch_up(arrived: DataFrame, store: SyncStore, receiver: Receiver, options:
     """
     store = SyncStore(arrived.sparkSession, store.root)
     done = store.state().select("company_id", "last_extract_version")
+    by_version = Window.partitionBy("company_id").orderBy("version")
     turns = (
         arrived.select(_EXPORT)
         .distinct()
         .join(done, "company_id", "left")
         .where("last_extract_version IS NULL OR version > last_extract_version")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("company_id").orderBy("version")))
+        .withColumn("turn", F.row_number().over(by_version))
         .select(*_EXPORT, "turn")
     )
     queued = materialize(fingerprinted(lookup(arrived, turns, _EXPORT, "inner")), "turn")

@@ -40,11 +40,11 @@ def stream_visit_tests(
     where a join without a watermark would hold every detail row for ever.
     """
     source = ParquetSource(spark, location)
-    released = _eligible_visits(source, batch_bytes).selectExpr("examination_id", "true AS released")
+    visits = _eligible_visits(source, batch_bytes).selectExpr("examination_id", "true AS released")
     tests = integrative_tests(source.stream("examination_details", batch_bytes), source)
     listed = F.when(F.col("detail_rows") > 0, label_list("spellings")).alias("integrative_tests")
     lists = (
-        released.unionByName(tests, allowMissingColumns=True)
+        visits.unionByName(tests, allowMissingColumns=True)
         .groupBy("examination_id")
         .agg(
             F.bool_or("released").alias("released"),

@@ -67,7 +67,8 @@ def post(requests: DataFrame, receiver: Receiver, connections: int) -> DataFrame
 
 def unsent(requests: DataFrame) -> DataFrame:
     """The requests with empty responses, as a dry run leaves them."""
-    return requests.withColumns({field.name: F.lit(None).cast(field.dataType) for field in RESPONSE})
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in RESPONSE}
+    return requests.withColumns(nulls)
 
 
 def read_responses(exchanges: DataFrame) -> DataFrame:
@@ -101,11 +102,13 @@ def reconcile(exchanges: DataFrame) -> DataFrame:
 
 
 def reconcile_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Reconcile the stored output of ``post``."""
-    return reconcile(read_responses(deliveries.withColumn("sent_codes", F.col("rows.fiscal_code"))))
+    """Reconcile the output of ``post``. No response can make this fail, however broken it is."""
+    exchanges = deliveries.withColumn("sent_codes", F.col("rows.fiscal_code"))
+    return reconcile(read_responses(exchanges)).drop("sent_codes", "acks")
 
 
 def row_outcomes(reconciled: DataFrame) -> DataFrame:
     """One row per row sent, with its ``outcome``. The rows of a failed request are unanswered."""
-    rows = reconciled.select("company_id", "accepted_codes", "rejected_codes", F.inline("rows"))
-    return rows.withColumn("outcome", outcome("fiscal_code")).drop("accepted_codes", "rejected_codes")
+    answers = "accepted_codes", "rejected_codes"
+    rows = reconciled.select("company_id", *answers, F.inline("rows"))
+    return rows.withColumn("outcome", outcome("fiscal_code")).drop(*answers)

@@ -1,9 +1,9 @@
 """How a backlog would drain under the cap, worked out without making the runs one by one.
 
-A large company needs as many runs as it has twentieths of rows, far too many to make a job of each.
-But a run is decided by where it starts. Call *entry* a failing row, or an accepted row together
-with its equal copies. A run that starts at an entry resends all failing rows before it and fills the
-other places from that entry on. So it covers at most ``cap`` entries, and the next starts after them.
+A large company needs far too many runs to make a Spark job of each. But a run is decided by where
+it starts. Call *entry* a failing row, or an accepted row together with its equal copies. A run that
+starts at an entry resends all failing rows before it and fills the other places from that entry on.
+So it covers at most ``cap`` entries, and the next run starts after them.
 
 The entries are cut into blocks. A block's first run starts at one of its first ``cap`` entries. All
 blocks are walked in parallel from each of these starts; the short summaries are chained to find the
@@ -32,9 +32,9 @@ def forecast_drain(pending: DataFrame, cap: int, block_size: int = 20_000) -> Da
     """What repeated runs do to each pending row, until a run gets nothing accepted.
 
     ``pending`` has a boolean ``accepted``: the receiver's verdict, which equal rows must share. The
-    result has each row's ``state``, ``cleared_in_run`` and ``times_sent``. A row is ``cleared`` when
-    it or an equal row is accepted, ``failing`` if it is sent in vain, and ``blocked`` if ``cap``
-    failing rows stand before it.
+    result has each row's ``state``, ``cleared_in_run`` and ``times_sent``. A row is ``cleared``
+    when it or an equal row is accepted, ``failing`` if it is sent in vain, and ``blocked`` if
+    ``cap`` failing rows stand before it.
     """
     own_entry = F.when(~F.col("accepted"), F.col("row_id"))
     rows = pending.withColumn("entry", F.struct("_hash", own_entry.alias("failing_row")))
@@ -46,7 +46,7 @@ def forecast_drain(pending: DataFrame, cap: int, block_size: int = 20_000) -> Da
     return fates.selectExpr(
         "row_id",
         "company_id",
-        "CASE WHEN run IS NULL THEN 'blocked' WHEN accepted THEN 'cleared' ELSE 'failing' END state",
+        "IF(run IS NULL, 'blocked', IF(accepted, 'cleared', 'failing')) AS state",
         "IF(accepted, run, NULL) AS cleared_in_run",
         "CASE WHEN run IS NULL THEN 0 WHEN accepted THEN int(array_contains(sent_ids, row_id))"
         " ELSE last_run - run + 1 END AS times_sent",
@@ -65,11 +65,12 @@ def _blocks(rows: DataFrame, cap: int, block_size: int) -> DataFrame:
         .with_count_before(index=F.lit(True), failing_before=~F.col("accepted"))
         .rows.where(F.col("failing_before") < cap)
     )
-    blocks = f"array_distinct(array(index DIV {block_size}, greatest(index - {cap}, 0) DIV {block_size}))"
+    own_block = F.expr(f"index DIV {block_size:d}")
+    looking_ahead = F.expr(f"greatest(index - {cap:d}, 0) DIV {block_size:d}")
     by_surname = Window.partitionBy(*_BLOCK).orderBy(collated("last_name"))
     return (
-        reached.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumn("own", F.expr(f"block = index DIV {block_size}"))
+        reached.withColumn("block", F.explode(F.sequence(looking_ahead, own_block)))
+        .withColumn("own", F.col("block") == own_block)
         .withColumn("surname_rank", F.dense_rank().over(by_surname))
         .drop("last_name", "row_id")
     )

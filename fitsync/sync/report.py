@@ -5,13 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitsync.functions.responses import ACCEPTED, run_status
-from fitsync.functions.text import has_text
+from fitsync.functions.responses import run_status
 from fitsync.sync.changes import flag_known
-from fitsync.sync.delivery import row_outcomes
 from fitsync.sync.options import RunOptions, version_at
 from fitsync.sync.store import REPORT
 
+_TOTALS = {
+    "total_rows": "count(known)",
+    "changed_rows": "count_if(NOT known)",
+    "extract_version": "max(version)",
+    "compared_to": "max(compared_to)",
+    "named": "bool_or(named)",
+    "baseline_rows": "count(hashed)",
+    "hashed_rows": "count_if(hashed)",
+    "sent_rows": "zeroifnull(sum(record_count))",
+    "accepted_rows": "zeroifnull(sum(accepted_rows))",
+    "answered": "count(record_count) > count(failure)",
+    "failed_requests": "count(failure)",
+    "status_code": "max(status_code)",
+    "error": "min(failure || coalesce(': ' || transport_error, ': HTTP ' || status_code, ''))",
+    "failed_codes": "count(failed_code)",
+    "failed_tax_codes": "sort_array(collect_list(failed_code)).code",
+    "gained_rows": "count(gained_hash)",
+}
+
 
 def build_report(
     extract: DataFrame,
@@ -27,83 +44,61 @@ def build_report(
     has none, if the caller named the baseline, which must stay as it is, or if the baseline holds
     rows without a hash, which are left behind.
     """
-    counts = _extract_counts(extract, baseline_rows, options)
-    for part in (
-        baselines.withColumnRenamed("version", "compared_to"),
-        _baseline_counts(baseline_rows),
-        _request_counts(deliveries, options),
-        _failed_codes(deliveries, options),
-        _gained_counts(deliveries),
-    ):
-        counts = counts.join(part, "company_id", "left")
+    totals = dict(_TOTALS)
+    if options.dry_run:
+        totals.update(answered="false", failed_requests="0L", error="string(NULL)")
+    if options.cap is None:
+        # Only the cap bounds this list. Without one the codes are listed per request instead.
+        totals.update(failed_tax_codes="CAST(NULL AS ARRAY<STRING>)")
+    counts = (
+        _facts(extract, baselines, baseline_rows, deliveries)
+        .groupBy("company_id")
+        .agg(*[F.expr(f"{total} AS {name}") for name, total in totals.items()])
+        .where((F.col("total_rows") > 0) | F.col("company_id").isin(*options.companies))
+    )
 
-    answered = F.col("answered_requests") > 0
+    answered = F.col("answered")
     opens_version = F.expr("compared_to IS NULL OR named OR hashed_rows < baseline_rows")
+    new_version = F.when(answered & opens_version, version_at(options.run_at))
     decided = {
         "execution_id": F.lit(options.execution_id),
         "run_at": F.lit(options.run_at.isoformat()).cast("timestamp_ntz"),
         "dry_run": F.lit(options.dry_run),
         "audit_export": F.lit(audit_export).cast("string"),
         "status": run_status(
-            nothing_pending=F.col("sent_rows") == 0,
+            nothing_pending=F.expr("sent_rows = 0"),
             dry_run=F.lit(options.dry_run),
             answered=answered,
             any_failure=F.expr("failed_codes > 0 OR failed_requests > 0"),
         ),
-        "failed_tax_codes": F.expr("IF(failed_codes = 0, array(), failed_tax_codes)"),
-        "current_version": F.when(answered & opens_version, version_at(options.run_at)).otherwise(
-            F.col("compared_to")
-        ),
-        "snapshot_rows": F.when(answered, F.expr("hashed_rows + gained_rows")).otherwise(
-            F.col("baseline_rows")
-        ),
+        "current_version": F.coalesce(new_version, "compared_to"),
+        "snapshot_rows": F.expr("IF(answered, hashed_rows + gained_rows, baseline_rows)"),
     }
-    zero_if_absent = [name for name, kind in counts.dtypes if kind == "bigint"]
-    return counts.fillna(0, zero_if_absent).withColumns(decided).select(REPORT.names)
-
-
-def _extract_counts(extract: DataFrame, baseline_rows: DataFrame, options: RunOptions) -> DataFrame:
-    version = F.col("version") if "version" in extract.columns else F.lit(None).cast("string")
-    rows = flag_known(extract, baseline_rows).select("company_id", "known", version.alias("version"))
-    if options.companies:
-        ids = F.explode(F.lit(list(options.companies)).cast("array<bigint>")).alias("company_id")
-        rows = rows.unionByName(extract.sparkSession.range(1).select(ids), allowMissingColumns=True)
-    return rows.groupBy("company_id").agg(
-        F.count("known").alias("total_rows"),
-        F.count_if(~F.col("known")).alias("changed_rows"),
-        F.max("version").alias("extract_version"),
-    )
-
-
-def _baseline_counts(baseline_rows: DataFrame) -> DataFrame:
-    return baseline_rows.groupBy("company_id").agg(
-        F.count("*").alias("baseline_rows"), F.count_if(has_text("_hash")).alias("hashed_rows")
-    )
-
-
-def _request_counts(deliveries: DataFrame, options: RunOptions) -> DataFrame:
-    failed = F.col("failure").isNotNull() & F.lit(not options.dry_run)
-    error = F.expr("concat_ws(': ', failure, 'HTTP ' || status_code, transport_error)")
-    return deliveries.groupBy("company_id").agg(
-        F.sum("record_count").alias("sent_rows"),
-        F.sum("accepted_rows").alias("accepted_rows"),
-        F.count_if(F.col("failure").isNull()).alias("answered_requests"),
-        F.count_if(failed).alias("failed_requests"),
-        F.max("status_code").alias("status_code"),
-        F.min(F.when(failed, error)).alias("error"),
-    )
-
-
-def _failed_codes(deliveries: DataFrame, options: RunOptions) -> DataFrame:
-    """Only the cap bounds a company's list, so an uncapped run leaves it to its deliveries."""
-    codes = deliveries.select("company_id", F.explode("failed_tax_codes").alias("code")).distinct()
-    listed = F.sort_array(F.collect_list(F.struct("code")))["code"]
-    return codes.groupBy("company_id").agg(
-        F.count("*").alias("failed_codes"),
-        (listed if options.cap else F.lit(None).cast("array<string>")).alias("failed_tax_codes"),
-    )
+    return counts.withColumns(decided).select(REPORT.names)
 
 
-def _gained_counts(deliveries: DataFrame) -> DataFrame:
-    accepted = row_outcomes(deliveries).where(F.col("outcome") == ACCEPTED)
-    return accepted.groupBy("company_id").agg(F.count_distinct("_hash").alias("gained_rows"))
+def _facts(
+    extract: DataFrame, baselines: DataFrame, baseline_rows: DataFrame, deliveries: DataFrame
+) -> DataFrame:
+    """Everything that is counted, stacked so that one aggregation serves where five joins would."""
+    version = "version" if "version" in extract.columns else "string(NULL) AS version"
+    about_request = "record_count", "accepted_rows", "failure", "status_code", "transport_error"
+    counted_once = """inline(concat(
+        transform(
+            failed_tax_codes,
+            code -> (struct(code AS code) AS failed_code, NULL AS gained_hash)
+        ),
+        transform(
+            filter(rows, sent -> array_contains(accepted_codes, sent.fiscal_code)),
+            sent -> (NULL AS failed_code, sent._hash AS gained_hash)
+        )
+    ))"""
+    facts = flag_known(extract, baseline_rows).selectExpr("company_id", "known", version)
+    for more in (
+        baselines.selectExpr("company_id", "version AS compared_to", "named"),
+        baseline_rows.selectExpr("company_id", "coalesce(_hash != '', false) AS hashed"),
+        deliveries.select("company_id", *about_request),
+        deliveries.selectExpr("company_id", counted_once).distinct(),
+    ):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    return facts

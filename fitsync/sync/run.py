@@ -60,7 +60,7 @@ class SyncRun:
         return row_outcomes(self.deliveries)
 
     def commit(self) -> None:
-        """Advance the snapshots by the accepted rows. A company whose run failed stays as it was."""
+        """Advance the snapshots by the accepted rows. A company that failed stays as it was."""
         answered = self.totals[SUCCESS] + self.totals[PARTIAL_FAILURE] > 0
         completed = self.report.where(F.col("status") != FAILED)
         self.store.commit(self.folder, self._gained() if answered else None, state_from(completed))
@@ -117,7 +117,7 @@ def deliver(
     log_event("run_started", execution_id=options.execution_id, dry_run=options.dry_run)
 
     folder = store.begin(PREVIEW if options.dry_run else LIVE)
-    baselines = _baselines(extract, store.cursors(), options.compare_version)
+    baselines = _baselines(extract, store.cursors(), options)
     baseline_rows = store.snapshots(baselines)
 
     audit_export = None
@@ -130,7 +130,7 @@ def deliver(
         chosen, F.lit(options.execution_id), options.batch_size, options.strict_dates
     )
     answers = unsent(requests) if options.dry_run else post(requests, receiver, options.connections)
-    deliveries = reconcile_deliveries(write_and_read(answers, f"{folder.path}/deliveries"))
+    deliveries = write_and_read(reconcile_deliveries(answers), f"{folder.path}/deliveries")
 
     report = build_report(extract, baselines, baseline_rows, deliveries, options, audit_export)
     report, totals = _write_report(report, f"{folder.path}/report")
@@ -139,14 +139,20 @@ def deliver(
     return SyncRun(store, folder, options, baseline_rows, deliveries, report, totals)
 
 
-def _baselines(extract: DataFrame, cursors: DataFrame, named: str | DataFrame | None) -> DataFrame:
+def _baselines(extract: DataFrame, cursors: DataFrame, options: RunOptions) -> DataFrame:
     """Each company's baseline ``version``: the one ``named`` by the caller, else its cursor."""
+    companies = extract.select("company_id")
+    if options.companies:
+        listed = F.explode(F.lit(list(options.companies)).cast("array<bigint>"))
+        expected = extract.sparkSession.range(1).select(listed.alias("company_id"))
+        companies, cursors = companies.union(expected), cursors.join(expected, "company_id", "full")
     stored = cursors.withColumn("named", F.lit(False))
+    named = options.compare_version
     if named is None:
         return stored
     if isinstance(named, str):
-        named = extract.select("company_id", F.lit(named).alias("version")).distinct()
-    named = named.select("company_id", "version", F.lit(True).alias("named")).dropna()
+        named = companies.distinct().withColumn("version", F.lit(named))
+    named = named.selectExpr("company_id", "version", "true AS named").dropna()
     return stored.join(named, "company_id", "left_anti").unionByName(named)
 
 
