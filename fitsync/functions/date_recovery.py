@@ -16,7 +16,6 @@ READINGS = {
     "day_first": (2, 1, 0),
     "year_first": (0, 1, 2),
     "month_first": (2, 0, 1),
-    "year_day_month": (0, 2, 1),
 }
 
 _GAP = r"[\s\p{Z}./-]+"

@@ -1,7 +1,5 @@
 """JSON written in one canonical way and read strictly."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,25 +19,24 @@ def canonical_json(value: Column) -> Column:
 
 
 def strict_json(text: ColumnOrName) -> Column:
-    """The text as a variant if all of it is one valid JSON value, else null.
+    """The text parsed for ``json_list`` if all of it is one valid JSON value, else null.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first entry of a list whose second is its own hash, which is reached only if nothing trails.
+    first entry of a pair whose second is its own hash, which is reached only if nothing trails.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return _using(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-
-
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value once, however many branches of ``body`` use it."""
-    return F.transform(F.array(value), body)[0]
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    # Filtering an array of one parses once; a condition on the value itself would parse twice.
+    sealed = F.filter(F.array(parsed), lambda p: F.try_variant_get(p, "$[1]", "string") == seal)
+    return F.get(sealed, 0)
+
+
+def json_list(parsed: ColumnOrName, key: str, entry_type: str) -> Column:
+    """The list under a key of an object from ``strict_json``, or null if there is no such list.
+
+    An entry, or a field of one, that does not fit ``entry_type`` is null and harms no other.
+    """
+    return F.try_variant_get(parsed, f"$[0].{key}", f"array<{entry_type}>")
 
 
 def _lower_case_escapes(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitsync.functions import ColumnOrName, column
+from fitsync.functions.json_text import json_list
 
 ACCEPTED, REJECTED, UNANSWERED = "accepted", "rejected", "unanswered"
 
@@ -18,7 +19,7 @@ SUCCESS = "success"
 
 
 def failure_reason(status_code: ColumnOrName, response: ColumnOrName) -> Column:
-    """Why a response, parsed as a variant, cannot be used; null if it can."""
+    """Why a response from ``strict_json`` cannot be used; null if it can."""
     status_code = column(status_code)
     return (
         F.when(status_code.isNull(), "no_response")
@@ -72,4 +73,4 @@ def run_status(
 
 
 def _entries(response: ColumnOrName) -> Column:
-    return F.try_variant_get(response, "$.saveResultList", "array<variant>")
+    return json_list(response, "saveResultList", "variant")

@@ -64,7 +64,7 @@ def predict_unlabelled(
 def _fit(cells: DataFrame, features: list[Column], shrinkage: float) -> Column:
     """The fitted log odds as a plain expression, so that scoring needs no model in the tasks."""
     vector = array_to_vector(F.array(*features)).alias("features")
-    ordered = cells.repartition(1).sortWithinPartitions(cells.columns)
+    ordered = materialize(cells).coalesce(1).sortWithinPartitions(cells.columns)
     model = LogisticRegression(
         weightCol="count", regParam=shrinkage, standardization=False, maxIter=50, tol=1e-5
     ).fit(ordered.select(vector, F.col("label").cast("double"), "count"))

@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _parents(links: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("id"))
+        # The first pass goes by the ids themselves, which collapses a star around its least id.
+        rank = F.xxhash64(name, F.lit(seed)) if seed else F.col(name)
+        return F.struct(rank.alias("rank"), F.col(name).alias("id"))
 
     least = F.min(F.least(ranked("node"), ranked("neighbour")))
     return links.groupBy("node").agg(least["id"].alias("parent"))

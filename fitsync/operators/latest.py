@@ -33,7 +33,7 @@ def _one_per_key(
     order: Sequence[str],
     totals: Mapping[str, Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
+    others = [name for name in rows.columns if name not in keys and name not in totals]
     picked = pick(F.struct(*others), F.struct(*order)).alias("_picked")
     extra = [value.alias(name) for name, value in totals.items()]
     return rows.groupBy(*keys).agg(picked, *extra).select(*keys, "_picked.*", *totals)

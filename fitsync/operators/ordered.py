@@ -2,14 +2,14 @@
 
 A plain window sorts each group in one task, which fails once a company or a walk-in employment
 holds a large share of a table. Here the rows are range-partitioned by key *and* order, so a large
-group is cut into consecutive slices of even size. Windows run within a slice, and a summary of one
-row per group and slice carries what came before across the cuts.
+group is cut into consecutive slices of even size. Windows run within a slice, and a small summary
+of the groups that were cut carries what came before across the cuts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from fitsync.session import materialize
 
 Order = Sequence[str | Column]
 
+# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+_PLACES_PER_SLICE = 2**33
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -25,6 +28,7 @@ class OrderedGroups:
 
     sliced: DataFrame
     keys: Sequence[str]
+    groups_at_cuts: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
@@ -32,7 +36,9 @@ class OrderedGroups:
         ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         # The cuts come from a sample, so they are stored before anything relies on them twice.
-        return cls(materialize(ranges.withColumns(places)), keys)
+        sliced = materialize(ranges.withColumns(places))
+        first_rows = sliced.where(F.col("_place") % _PLACES_PER_SLICE == 0)
+        return cls(sliced, keys, first_rows.select(*keys))
 
     @property
     def rows(self) -> DataFrame:
@@ -83,23 +89,19 @@ class OrderedGroups:
         earlier_rows = _earlier(Window.partitionBy(*piece).orderBy("_place"))
         earlier_slices = self._earlier_slices()
         carried = {name: f"_carried_{name}" for name in values}
+        # Both broadcasts are bounded by the number of partitions, whatever the number of rows.
         carries = (
-            self.sliced.groupBy(*piece)
+            self.sliced.join(F.broadcast(self.groups_at_cuts), list(self.keys), "left_semi")
+            .groupBy(*piece)
             .agg(*[summary(value).alias(carried[name]) for name, value in values.items()])
-            .withColumns(
-                {"_continues": F.count("*").over(earlier_slices) > 0}
-                | {name: running(F.col(name)).over(earlier_slices) for name in carried.values()}
-            )
-            .where("_continues")
-            .drop("_continues")
+            .withColumns({c: running(F.col(c)).over(earlier_slices) for c in carried.values()})
         )
         results = {
             name: combine(running(value).over(earlier_rows), F.col(carried[name]))
             for name, value in values.items()
         }
-        # Only a slice's first group can continue an earlier one: at most one carry per partition.
         joined = self.sliced.join(F.broadcast(carries), piece, "left")
-        return OrderedGroups(joined.withColumns(results).drop(*carried.values()), self.keys)
+        return replace(self, sliced=joined.withColumns(results).drop(*carried.values()))
 
 
 def first_per_key(

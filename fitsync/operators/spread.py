@@ -1,0 +1,21 @@
+"""Using all cores on a small input."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Below this many stored bytes per core, a table has too few row groups to occupy them all.
+_SMALL_BYTES_PER_CORE = 8 * 1024**2
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a small scan by a key ahead of costly work per row, such as parsing or hashing.
+
+    Such text compresses so well that minutes of work can lie in one row group, which a scan cannot
+    split. Large tables and streams are left alone, so what is shuffled here is bounded.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return rows.repartition(cores, key) if stored_bytes < cores * _SMALL_BYTES_PER_CORE else rows

@@ -1,0 +1,6 @@
+SELECT company_id, ceil(row_position / 20)::INT AS batch_no, count(*)::INT AS record_count,
+       200 AS status_code, if(bool_and(accepted), 'success', 'partial_failure') AS status,
+       NULL::VARCHAR AS failure, count(*) FILTER (accepted) AS accepted_rows,
+       count(DISTINCT [fiscal_code]) FILTER (NOT accepted) AS failed_codes
+FROM (SELECT *, {{stand_in_accepts}} AS accepted FROM ({{pending_in_order}}))
+GROUP BY company_id, batch_no

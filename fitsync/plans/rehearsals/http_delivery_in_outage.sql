@@ -1,0 +1,7 @@
+WITH requests AS (SELECT *, (company_id % 4 + 4) % 4 AS breakdown FROM ({{http_delivery}}))
+SELECT * EXCLUDE (breakdown) FROM requests WHERE breakdown = 3
+UNION ALL
+SELECT company_id, batch_no, record_count, if(breakdown = 0, 500, 200), 'failed',
+       ['bad_status', 'invalid_json', 'no_list'][breakdown + 1], 0, 0
+FROM requests
+WHERE breakdown < 3

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitsync.functions.json_text import strict_json
+from fitsync.functions.json_text import json_list, strict_json
 from fitsync.functions.payload import PAYLOAD_FIELDS
 from fitsync.functions.responses import outcome, run_status
 from fitsync.operators.latest import latest_per_key
+from fitsync.operators.spread import spread
 from fitsync.sources.schemas import INT, TEXT, schema
 from fitsync.sources.tables import open_source
 from fitsync.sync.delivery import read_responses, reconcile
@@ -28,8 +29,7 @@ def parse_runs(log: DataFrame) -> DataFrame:
     """Replace the two bodies by what they say. A request that cannot be read has no records."""
 
     def listed(entry: str) -> Column:
-        entries = F.try_variant_get("_request", "$.employeeDataList", f"array<{entry}>")
-        return F.coalesce(entries, F.array())
+        return F.coalesce(json_list("_request", "employeeDataList", entry), F.array())
 
     parsed = {
         "records": listed(_PAYLOAD.simpleString()),
@@ -62,7 +62,8 @@ def logged_runs(log: DataFrame) -> DataFrame:
             any_failure=failed_codes > 0,
         ),
     }
-    return reconcile(parse_runs(log).dropDuplicates(["run_id"])).withColumns(summary)
+    runs = parse_runs(spread(log, "run_id")).dropDuplicates(["run_id"])
+    return reconcile(runs).withColumns(summary)
 
 
 def possibly_answered(log: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from fitsync.plans.visits.history import (
     current_visits,
     donor_visits,
     fill_dates,
+    lacks_a_date,
     office_companies,
     visits,
 )
@@ -64,9 +65,8 @@ def visit_date_backfill(spark: SparkSession, location: str) -> DataFrame:
 def backfill_donor_audit(spark: SparkSession, location: str) -> DataFrame:
     """The visit behind each filled extract date, flagging deleted, unreleased and foreign ones."""
     source = open_source(spark, location)
-    latest = materialize(
-        current_visits(source, *FILLED_DATES).select(*EMPLOYEE, *VISIT_ORDER, *FILLED_DATES)
-    )
+    lacking = current_visits(source, *FILLED_DATES).where(lacks_a_date())
+    latest = materialize(lacking.select(*EMPLOYEE, *VISIT_ORDER, *FILLED_DATES))
     donors = donor_visits(source, latest).join(office_companies(source), "office_id", "left")
     about_donor = [
         F.col("examination_id").alias("donor_id"),

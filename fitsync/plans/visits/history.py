@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitsync.functions.dates import without_zero_date
 from fitsync.functions.visits import is_active, is_attended, is_eligible
 from fitsync.operators.asof import with_earlier_values
-from fitsync.operators.joins import matching
+from fitsync.operators.joins import lookup
 from fitsync.operators.latest import latest_per_key
 from fitsync.sources.tables import Source
 
@@ -82,24 +84,32 @@ def current_visits(source: Source, *columns: str, company_id: int | None = None)
 
 
 def donor_visits(
-    source: Source, receivers: DataFrame | None = None, columns: Sequence[str] = FILLED_DATES
+    source: Source, to_fill: DataFrame | None = None, columns: Sequence[str] = FILLED_DATES
 ) -> DataFrame:
     """The visits that may pass a date on: all attended ones, even deleted or another company's.
 
-    Given ``receivers``, only the history of patients who lack one of the dates there is kept.
+    Given the visits ``to_fill``, only donors that come before one that lacks a date are kept.
     """
+    attended = visits(source).where(is_attended())
     held = all_employments(source).select("assumption_id", "patient_id", "office_id")
-    if receivers is not None:
-        lacking = F.array_contains(F.array(*[without_zero_date(c).isNull() for c in columns]), True)
-        held = matching(held, receivers.where(lacking), ["patient_id"])
-    return visits(source).where(is_attended()).join(held, "assumption_id")
+    if to_fill is None:
+        return attended.join(held, "assumption_id")
+    last_need = F.max("start_date").alias("last_need")
+    needs = to_fill.where(lacks_a_date(columns)).groupBy("patient_id").agg(last_need)
+    needed = attended.join(lookup(held, needs, ["patient_id"], "inner"), "assumption_id")
+    return needed.where("start_date < last_need").drop("last_need")
+
+
+def lacks_a_date(columns: Sequence[str] = FILLED_DATES) -> Column:
+    return reduce(or_, [without_zero_date(name).isNull() for name in columns])
 
 
 def fill_dates(
     rows: DataFrame, donors: DataFrame, columns: Sequence[str] = FILLED_DATES
 ) -> DataFrame:
     """Replace each null or zero date by the patient's last one from a strictly earlier donor."""
+    lacking = lacks_a_date(columns)
     offers = {f"earlier_{name}": without_zero_date(name) for name in columns}
-    found = with_earlier_values(rows, donors, "patient_id", *VISIT_ORDER, offers)
+    found = with_earlier_values(rows.where(lacking), donors, "patient_id", *VISIT_ORDER, offers)
     filled = {name: F.coalesce(without_zero_date(name), f"earlier_{name}") for name in columns}
-    return found.withColumns(filled).drop(*offers)
+    return rows.where(~lacking).unionByName(found.withColumns(filled).drop(*offers))

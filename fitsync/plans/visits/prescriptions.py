@@ -16,7 +16,7 @@ OTHER_THEME = "other"
 
 # A clause ends at a line break, a semicolon, a sentence end, or a comma before a fresh start.
 _CLAUSE_END = r"[\r\n;]+|[.!?](?=\s|\z)|,\s+(?=[\p{Lu}#])"
-_NUMBER = r"\d+(?:[.,]\d+)?"
+_NUMBER = r"#?\d+(?:[.,]\d+)?"
 
 # Italian articles, prepositions and conjunctions, without accents. They carry no theme.
 _FILLER_WORDS = (

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -86,17 +87,31 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table that outlives any executor and goes with the application.
 
     Unlike a checkpoint, the table tells Spark its true size and can be read by column.
     """
-    spark = rows.sparkSession
+    return write_and_read(rows, f"{_make_scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for one block, so that a job which never ends does not fill the disk."""
+    path = _make_scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        file_system, own_folder = folders.locate(spark, path)
+        file_system.delete(own_folder, True)
+
+
+def _make_scratch_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "scratch")
-    written = write_and_read(rows, path, *partition_by)
     file_system, own_folder = folders.locate(spark, path)
+    file_system.mkdirs(own_folder)
     file_system.deleteOnExit(own_folder)
-    return written
+    return path
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:

@@ -34,15 +34,16 @@ def write_documents(snapshots: DataFrame, path: str, rows_per_document: int = 20
     writer.options(maxRecordsPerFile=1, **JSON_OPTIONS).json(path)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, indented: bool = False) -> DataFrame:
     """Load the rows of all documents under a path, with their ``company_id`` and ``version``.
 
     A missing path or a document without rows adds nothing. A corrupt document fails the read,
-    because treating it as empty would send everything again.
+    because treating it as empty would send everything again. Each line of a file is a document,
+    unless they are ``indented``; then each file is.
     """
     if folders.exists(spark, path):
         reader = spark.read.schema(_DOCUMENT).options(**JSON_OPTIONS)
-        documents = reader.json(path, multiLine=True, mode="FAILFAST", allowSingleQuotes=False)
+        documents = reader.json(path, multiLine=indented, mode="FAILFAST", allowSingleQuotes=False)
     else:
         documents = empty_table(spark, _DOCUMENT)
     return documents.select("company_id", "version", F.inline("rows"))

@@ -1,15 +1,27 @@
-"""Keeping a stored table equal to a streaming aggregation."""
+"""Keeping a stored table current from a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from fitsync.sources.stored_table import StoredTable
 
-# Spark does not split skewed joins within a stream, so the input per micro-batch bounds a hot key.
-BATCH_BYTES = 16 * 1024**3
+# The most input for one micro-batch, so that a long backlog is committed in steps.
+BATCH_BYTES = 64 * 1024**3
+
+
+def catch_up(stream: DataFrame, output: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand each micro-batch of the available input to ``write``, at least once, with its number."""
+    (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
 def keep_current(
@@ -21,12 +33,5 @@ def keep_current(
     never a difference, so a micro-batch that is repeated after a stop changes nothing.
     """
     table = StoredTable(aggregation.sparkSession, f"{output}/table", aggregation.schema, keys)
-    (
-        aggregation.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: table.upsert(changed, delete=absent))
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    catch_up(aggregation, output, lambda changed, _: table.upsert(changed, delete=absent))
     return table.read()

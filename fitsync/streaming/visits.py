@@ -11,24 +11,58 @@ from fitsync.operators.latest import latest_per_key
 from fitsync.plans.visits.history import EMPLOYEE, VISIT_ORDER, employments
 from fitsync.plans.visits.labels import integrative_tests
 from fitsync.session import new_folder
+from fitsync.sources.schemas import COUNT, FLAG, ID, TEXT, TIME, schema
+from fitsync.sources.stored_table import StoredTable
 from fitsync.sources.tables import ParquetSource
-from fitsync.streaming.upserts import BATCH_BYTES, keep_current
+from fitsync.streaming.upserts import BATCH_BYTES, catch_up, keep_current
+
+
+# batch_no is the last micro-batch that an employee's row has taken in.
+_LATEST_VISIT = schema(
+    company_id=ID,
+    patient_id=ID,
+    examination_id=ID,
+    start_date=TIME,
+    result=TEXT,
+    eligible_visits=COUNT,
+    active=FLAG,
+    batch_no=COUNT,
+)
 
 
 def stream_latest_visit(
     spark: SparkSession, location: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep each employee's latest released visit current. An older visit never replaces a newer."""
+    """Keep each employee's latest released visit current. An older visit never replaces a newer.
+
+    Spark cannot split a skewed join ahead of a streaming aggregation. So the table itself is the
+    state: each micro-batch is reduced to one visit per employment, joined, and merged into it.
+    """
     source = ParquetSource(spark, location)
-    arrived = (
-        _eligible_visits(source, batch_bytes)
-        .join(employments(source), "assumption_id")
-        .select(*EMPLOYEE, "examination_id", "start_date", "result", is_active().alias("active"))
-    )
-    latest = latest_per_key(arrived, EMPLOYEE, VISIT_ORDER, eligible_visits=F.count("*")).select(
-        *EMPLOYEE, "examination_id", "start_date", "result", "eligible_visits", "active"
-    )
-    return keep_current(latest, output or new_folder(spark, "latest-visits"), EMPLOYEE)
+    output = output or new_folder(spark, "latest-visits")
+    table = StoredTable(spark, f"{output}/table", _LATEST_VISIT, EMPLOYEE)
+
+    def merge(arrived: DataFrame, batch_no: int) -> None:
+        fresh = (
+            latest_per_key(arrived, ["assumption_id"], VISIT_ORDER, eligible_visits=F.count("*"))
+            .join(employments(source), "assumption_id")
+            .withColumn("active", is_active())
+            .select(*EMPLOYEE, *VISIT_ORDER, "result", "eligible_visits", "active")
+        )
+        merged = latest_per_key(
+            table.read().unionByName(fresh, allowMissingColumns=True),
+            EMPLOYEE,
+            VISIT_ORDER,
+            eligible_visits=F.sum("eligible_visits"),
+            touched=F.bool_or(F.col("batch_no").isNull()),
+            repeated=F.bool_or(F.col("batch_no").eqNullSafe(batch_no)),
+        )
+        changed = merged.where("touched AND NOT repeated")
+        table.upsert(changed.withColumn("batch_no", F.lit(batch_no).cast("long")))
+
+    visits = _eligible_visits(source, batch_bytes).select("assumption_id", *VISIT_ORDER, "result")
+    catch_up(visits, output, merge)
+    return table.read().drop("batch_no")
 
 
 def stream_visit_tests(

@@ -97,9 +97,16 @@ def run_sync(
     A failed request raises nothing: it is reported, commits none of its rows and leaves the other
     requests alone. Whatever was not accepted is still pending for the next run.
     """
-    run = deliver(extract, store, receiver, options)
-    if not run.options.dry_run:
-        run.commit()
+    options = options or RunOptions()
+    try:
+        run = deliver(extract, store, receiver, options)
+        if not options.dry_run:
+            run.commit()
+    except Exception as error:
+        # Spark's messages can quote row values, so only the kind of error goes into the log.
+        kind = type(error).__name__
+        log_event("run_stopped", logging.ERROR, execution_id=options.execution_id, error=kind)
+        raise
     return run
 
 

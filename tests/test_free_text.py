@@ -29,7 +29,7 @@ def test_unusual_orders_are_a_last_resort_and_nothing_is_guessed(spark, tmp_path
         "03/04/2025": ("day_first", date(2025, 4, 3)),
         "firmato il 7 Giugno 2025.": ("day_first", date(2025, 6, 7)),
         "06/13/2025": ("month_first", date(2025, 6, 13)),
-        "2025-13-06": ("year_day_month", date(2025, 6, 13)),
+        "2025-13-06": ("implausible", None),
         "31/02/2025": ("implausible", None),
         "2025-13-28": ("implausible", None),
         "03/04/2052": ("implausible", None),

@@ -115,7 +115,7 @@ def test_missing_documents_and_those_without_rows_are_empty(spark, tmp_path):
     assert read_documents(spark, str(tmp_path / "absent")).isEmpty()
     for number, rows in enumerate(["", ', "rows": null', ',\n"rows": []']):
         put(tmp_path / "company_id=1/snapshot=v" / f"{number}.json", f'{{"version": "v"{rows}}}')
-    assert read_documents(spark, str(tmp_path)).collect() == []
+    assert read_documents(spark, str(tmp_path), indented=True).collect() == []
 
 
 # These documents are corrupted on purpose, made up for the test.

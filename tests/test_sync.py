@@ -70,7 +70,8 @@ def test_accepted_rows_are_committed_and_not_sent_again(extract, store, sync):
     first = sync(rows, audit=True, execution_id="first")
     [request] = first.deliveries.collect()
     assert json.loads(request.request_body)["executionId"] == "first"
-    assert by_company(first.report, "status", "sent_rows", "snapshot_rows") == {1: ("success", 3, 2)}
+    assert by_company(first.report, "status", "snapshot_rows") == {1: ("success", 2)}
+    assert first.totals["sent_rows"] == 3
     assert written(store) == {"exports", "deliveries", "report", "snapshot", "state"}
     assert first.report.first().audit_export.endswith("Z-first")
     cursor = store.cursors().collect()
@@ -86,7 +87,8 @@ def test_only_acknowledged_codes_are_committed_and_all_others_are_reported(extra
     def receiver(request):
         if request.company_id == 2:
             return answer()
-        return answer(("both", True), ("both", False), ("no", False), ("stray", False), ("OK", True))
+        rejections = [(code, False) for code in ("both", "no", "stray")]
+        return answer(("both", True), *rejections, ("OK", True))
 
     shared = [person("OK", first_name=name) for name in ("Ada", "Ugo")]
     others = [person(code) for code in ("both", "no", "ok", "OK ", None, None, "")]
