@@ -16,13 +16,7 @@ from fitsync.plans.sync_job import SyncJob
 from fitsync.session import build_session
 from fitsync.settings import Settings, SettingsError
 from fitsync.sync.log import LOGGER
-from fitsync.sync.options import (
-    DEFAULT_BATCH_SIZE,
-    DEFAULT_CAP,
-    DEFAULT_CONNECTIONS,
-    utc_now,
-    version_at,
-)
+from fitsync.sync.options import DEFAULT_BATCH_SIZE, DEFAULT_CAP, utc_now, version_at
 from fitsync.sync.store import SyncStore
 
 EXIT_OK, EXIT_REQUEST_FAILED, EXIT_BAD_USAGE = 0, 1, 2
@@ -48,9 +42,10 @@ def _sync(arguments: argparse.Namespace, settings: Settings) -> int:
         "compare_version": arguments.compare_version,
         "cap": None if arguments.uncapped else arguments.cap,
         "batch_size": arguments.batch_size,
-        "connections": arguments.connections,
         "strict_dates": arguments.strict_dates,
     }
+    if arguments.true_utc:
+        options["shift_hours"] = None
     if arguments.execution_id:
         options["execution_id"] = arguments.execution_id
     extract = job.extract(build_session(), recover_dates=arguments.recover_dates)
@@ -128,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--uncapped", action="store_true", help="send the whole backlog")
     sync.add_argument("--drain", action="store_true", help="repeat until nothing is accepted")
     sync.add_argument("--batch-size", type=_at_least_one, default=DEFAULT_BATCH_SIZE)
-    sync.add_argument("--connections", type=_at_least_one, default=DEFAULT_CONNECTIONS)
+    sync.add_argument("--true-utc", action="store_true", help="send visit times without the shift")
     sync.add_argument("--recover-dates", action="store_true", help="read non-ISO judgement dates")
     sync.add_argument("--strict-dates", action="store_true", help="fail on an unreadable one")
     sync.add_argument("--pretty", action="store_true", help="indent the printed summary")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitsync.functions import ColumnOrName, column
-from fitsync.functions.dates import iso_timestamp, utc_date
+from fitsync.functions.dates import LOCAL_ZONE, iso_timestamp, utc_date
 from fitsync.functions.json_text import canonical_json
 from fitsync.functions.text import blank_as, has_text
 
@@ -36,7 +36,10 @@ NO_PRESCRIPTIONS = "-"
 CLOCK_SHIFT_HOURS = 2
 
 
-def sent_time(local: ColumnOrName, shift_hours: int = CLOCK_SHIFT_HOURS) -> Column:
+def sent_time(local: ColumnOrName, shift_hours: int | None = CLOCK_SHIFT_HOURS) -> Column:
+    """Local time less a fixed shift or, without one, turned back into true UTC."""
+    if shift_hours is None:
+        return F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), local)
     return column(local) - F.make_dt_interval(hours=F.lit(shift_hours))
 
 
@@ -54,7 +57,7 @@ def sent_date(text: ColumnOrName, strict: bool = False) -> Column:
     return F.when(is_unreadable_date(text), error).otherwise(day)
 
 
-def payload(strict_dates: bool = False, shift_hours: int = CLOCK_SHIFT_HOURS) -> Column:
+def payload(strict_dates: bool = False, shift_hours: int | None = CLOCK_SHIFT_HOURS) -> Column:
     """A row's record fields as the struct that the receiver gets."""
     formatted = {
         "prescriptions": blank_as("prescriptions", NO_PRESCRIPTIONS),

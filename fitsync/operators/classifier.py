@@ -19,6 +19,9 @@ _RECORD_LIMIT = 3.0
 # The pull of the weights towards zero, which matters less the more training rows there are.
 _SHRINKAGE = 4.0
 
+# Weights keep only these decimals. Later ones vary with the order in which tasks are added up.
+_WEIGHT_DIGITS = 3
+
 
 def predict_unlabelled(
     rows: DataFrame, categories: Sequence[str], track_records: Mapping[str, float]
@@ -32,9 +35,8 @@ def predict_unlabelled(
             its value fared in earlier periods; the number says how many rows of evidence it takes
             to outweigh the overall rate.
 
-    As every input then has few values, the training rows reduce to exact counts per combination.
-    The model is fitted on that bounded table in a fixed order, so the same input always gives the
-    same scores.
+    As every input then has few values, the training rows reduce to exact counts per combination,
+    and the fit iterates over that bounded table instead of over the rows.
     """
     rows = materialize(rows)
     known = F.col("label").isNotNull()
@@ -64,12 +66,12 @@ def predict_unlabelled(
 def _fit(cells: DataFrame, features: list[Column], shrinkage: float) -> Column:
     """The fitted log odds as a plain expression, so that scoring needs no model in the tasks."""
     vector = array_to_vector(F.array(*features)).alias("features")
-    ordered = materialize(cells).coalesce(1).sortWithinPartitions(cells.columns)
     model = LogisticRegression(
         weightCol="count", regParam=shrinkage, standardization=False, maxIter=50, tol=1e-5
-    ).fit(ordered.select(vector, F.col("label").cast("double"), "count"))
-    weights = model.coefficients.toArray().tolist()
-    return sum((x * weight for x, weight in zip(features, weights)), F.lit(model.intercept))
+    ).fit(materialize(cells).select(vector, F.col("label").cast("double"), "count"))
+    weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+    intercept = F.lit(round(model.intercept, _WEIGHT_DIGITS))
+    return sum((feature * weight for feature, weight in zip(features, weights)), intercept)
 
 
 def _track_records(rows: DataFrame, key: str, evidence: float, base_rate: float) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitsync.functions.payload import is_unreadable_date
+from fitsync.functions.payload import is_unreadable_date, payload
 from fitsync.functions.records import content_digest
 from fitsync.functions.text import collated, has_text
 from fitsync.operators.joins import lookup
@@ -33,7 +33,8 @@ def capped_changeset(spark: SparkSession, location: str, cap: int = DEFAULT_CAP)
 
 def backlog_requests(archive: Archive, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     execution_id = F.concat_ws("-", "company_id", "batch_no")
-    requests = build_requests(changeset(archive.pending(), None), execution_id, batch_size)
+    numbered = changeset(archive.pending(), cap=None)
+    requests = build_requests(numbered, execution_id, payload(), batch_size)
     return requests.withColumn("batch_no", F.col("batch_no").cast("int"))
 
 

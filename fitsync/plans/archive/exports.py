@@ -9,7 +9,7 @@ from fitsync.functions.estimates import estimated_distinct
 from fitsync.functions.records import content_digest, record
 from fitsync.functions.text import has_text
 from fitsync.operators.joins import lookup
-from fitsync.operators.spread import spread
+from fitsync.operators.sizes import measured, spread
 from fitsync.plans.archive.versions import Archive
 from fitsync.session import new_folder
 from fitsync.sources.csv_exports import read_exports, write_exports
@@ -30,7 +30,7 @@ def changes_between_exports(exports: DataFrame, content: Column) -> DataFrame:
         "as_new": F.when(F.lag("version").over(in_order).isNotNull(), F.col("version")),
         "as_old": F.lead("version").over(in_order),
     }
-    series = exports.select(_EXPORT).distinct().withColumns(neighbours)
+    series = measured(exports.select(_EXPORT).distinct().withColumns(neighbours))
     rows = spread(exports.where(has_text("fiscal_code")), "row_id").select(
         *_EXPORT, "fiscal_code", F.struct("row_id", content.alias("content")).alias("row")
     )

@@ -9,25 +9,25 @@ from fitsync.functions.responses import run_status
 from fitsync.plans.archive.backlog import backlog_requests
 from fitsync.plans.archive.versions import Archive
 from fitsync.session import new_folder, write_and_read
-from fitsync.settings import Settings
+from fitsync.settings import Settings, SettingsError
 from fitsync.sync.delivery import post, reconcile_deliveries
-from fitsync.sync.options import DEFAULT_CONNECTIONS
 from fitsync.sync.receivers import Receiver
 
 
 def post_backlog(
-    spark: SparkSession,
-    location: str,
-    output: str | None = None,
-    connections: int = DEFAULT_CONNECTIONS,
-    receiver: Receiver | None = None,
+    spark: SparkSession, location: str, output: str | None = None, receiver: Receiver | None = None
 ) -> DataFrame:
     """Post every pending row, store each request with its response, and report per request.
 
     Without a ``receiver``, requests go to the endpoint in the settings. One that gets no answer, a
     status outside 2xx, invalid JSON or no list has ``failed``, and none of its rows is accepted.
     """
-    receiver = receiver or Settings.from_environment().http_receiver()
+    connections = None
+    if receiver is None:
+        settings = Settings.from_environment()
+        if settings.dry_run:
+            raise SettingsError("This job always posts, but the settings ask for a dry run")
+        receiver, connections = settings.http_receiver(), settings.connections
     answers = post(backlog_requests(Archive(spark, location)), receiver, connections)
     stored = write_and_read(answers, output or new_folder(spark, "deliveries"))
     failed_codes = F.size("failed_tax_codes")

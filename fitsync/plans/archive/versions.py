@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.operators.joins import lookup
+from fitsync.operators.sizes import measured
 from fitsync.sources.tables import open_source
 from fitsync.sync.changes import fingerprinted, pending_rows
 
@@ -22,7 +23,7 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 def at_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """The rows of one version per company."""
     key = ["company_id", "version"]
-    return lookup(rows, versions.select(key), key, "left_semi")
+    return lookup(rows, measured(versions.select(key)), key, "left_semi")
 
 
 class Archive:

@@ -51,16 +51,20 @@ def sync_from_stored_state(
 
 
 def sync_version_override(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    compare_version: str | None = None,
 ) -> DataFrame:
-    """The rows sent when each company is compared with its oldest snapshot, marking the resends."""
+    """The rows sent against a named snapshot, by default each company's oldest, marking resends."""
     archive = Archive(spark, location)
     store, extract = take_over(archive, output)
     at_cursor = store.snapshots()
     least_version = F.min("version").alias("version")
     oldest = materialize(archive.snapshots.groupBy("company_id").agg(least_version))
     with_snapshot = extract.join(oldest, "company_id", "left_semi")
-    run = run_sync(with_snapshot, store, stand_in_receiver, RunOptions(compare_version=oldest))
+    options = RunOptions(compare_version=compare_version or oldest)
+    run = run_sync(with_snapshot, store, stand_in_receiver, options)
     sent = flag_known(run.sent_rows(), at_cursor, "is_resend")
     return sent.join(run.report, "company_id").select(
         "company_id",

@@ -9,7 +9,7 @@ from fitsync.functions.json_text import json_list, strict_json
 from fitsync.functions.payload import PAYLOAD_FIELDS
 from fitsync.functions.responses import outcome, run_status
 from fitsync.operators.latest import latest_per_key
-from fitsync.operators.spread import spread
+from fitsync.operators.sizes import spread
 from fitsync.sources.schemas import INT, TEXT, schema
 from fitsync.sources.tables import open_source
 from fitsync.sync.delivery import read_responses, reconcile

@@ -61,7 +61,7 @@ def export_payloads(spark: SparkSession, location: str) -> DataFrame:
 def next_requests(spark: SparkSession, location: str, execution_id: str = "next") -> DataFrame:
     """The request that each company's next run would post."""
     chosen = changeset(_pending(spark, location), DEFAULT_CAP)
-    requests = build_requests(chosen, F.lit(execution_id), DEFAULT_BATCH_SIZE)
+    requests = build_requests(chosen, F.lit(execution_id), payload(), DEFAULT_BATCH_SIZE)
     return requests.select("company_id", "record_count", "request_body")
 
 

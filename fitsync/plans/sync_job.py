@@ -30,6 +30,7 @@ class SyncJob:
         settings.require("source", "store", *(RECEIVER_LOGIN if over_http else ()))
         self._settings = settings
         self._receiver = settings.http_receiver() if over_http else receiver
+        self._connections = settings.connections if over_http else None
         company = settings.company_id
         self._companies = () if company is None else (parse_company_id(company),)
 
@@ -43,6 +44,7 @@ class SyncJob:
     def run(self, extract: DataFrame, **options) -> SyncRun:
         """One run from the stored state. ``options`` are those of ``RunOptions``."""
         store = SyncStore(extract.sparkSession, self._settings.store)
+        options = {"connections": self._connections, **options}
         chosen = RunOptions(dry_run=self.dry_run, companies=self._companies, **options)
         run = run_sync(extract, store, self._receiver, chosen)
         if self.dry_run:

@@ -14,6 +14,7 @@ from fitsync.functions.visits import is_active, is_attended, is_eligible
 from fitsync.operators.asof import with_earlier_values
 from fitsync.operators.joins import lookup
 from fitsync.operators.latest import latest_per_key
+from fitsync.operators.sizes import measured
 from fitsync.sources.tables import Source
 
 # An employee is a person at one company; the same person may work for several.
@@ -79,8 +80,11 @@ def current_visits(source: Source, *columns: str, company_id: int | None = None)
     The employment is tested after ranking: once the latest visit's employment has ended, an older
     visit on an open one does not take its place.
     """
-    latest = latest_visits(visits(source), employments(source, company_id), *columns)
-    return latest.where(is_active())
+    candidates, held = visits(source), employments(source, company_id)
+    if company_id is not None:
+        held = measured(held)
+        candidates = candidates.join(held, "assumption_id", "left_semi")
+    return latest_visits(candidates, held, *columns).where(is_active())
 
 
 def donor_visits(
@@ -96,7 +100,7 @@ def donor_visits(
         return attended.join(held, "assumption_id")
     last_need = F.max("start_date").alias("last_need")
     needs = to_fill.where(lacks_a_date(columns)).groupBy("patient_id").agg(last_need)
-    needed = attended.join(lookup(held, needs, ["patient_id"], "inner"), "assumption_id")
+    needed = attended.join(measured(lookup(held, needs, ["patient_id"], "inner")), "assumption_id")
     return needed.where("start_date < last_need").drop("last_need")
 
 

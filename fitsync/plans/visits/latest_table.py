@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitsync.functions.visits import is_active
 from fitsync.operators.joins import matching
+from fitsync.operators.sizes import measured
 from fitsync.plans.visits.history import EMPLOYEE, latest_visits
 from fitsync.plans.visits.latest import LATEST_VISIT
 from fitsync.session import materialize
@@ -39,9 +40,9 @@ class LatestVisitTable:
         changes twice does nothing.
         """
         touched = matching(employments, changes, ["assumption_id"])
-        affected = matching(employments, touched, EMPLOYEE)
+        affected = measured(matching(employments, touched, EMPLOYEE))
         fresh = _current(visits.join(affected, "assumption_id", "left_semi"), affected)
-        stored = matching(self.read(), touched, EMPLOYEE).select(
+        stored = matching(self.read(), affected, EMPLOYEE).select(
             *EMPLOYEE, F.col("examination_id").alias("old_examination_id")
         )
         old, new = F.col("old_examination_id"), F.col("examination_id")

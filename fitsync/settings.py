@@ -15,7 +15,11 @@ PREFIX = "FITSYNC_"
 SECRETS_FILE = f"{PREFIX}SECRETS_FILE"
 RECEIVER_LOGIN = ("endpoint", "username", "password")
 
-_SWITCH_VALUES = {"true": True, "1": True, "false": False, "0": False}
+_PATTERNS = {
+    "connections": "[1-9][0-9]*",
+    "dry_run": "true|1|false|0",
+    "log_level": "debug|info|warning|error",
+}
 
 
 class SettingsError(ValueError):
@@ -31,6 +35,7 @@ class Settings:
         store: The folder for audit exports, snapshots and state.
         company_id: The one company to sync. All are synced without it.
         endpoint: The receiver's address.
+        connections: How many requests the receiver may be sent at one time.
     """
 
     source: str | None = field(default=None, repr=False)
@@ -41,6 +46,7 @@ class Settings:
     password: str | None = field(default=None, repr=False)
     database_user: str | None = field(default=None, repr=False)
     database_password: str | None = field(default=None, repr=False)
+    connections: int = 8
     dry_run: bool = False
     log_level: str = "INFO"
 
@@ -51,10 +57,14 @@ class Settings:
         variables = {**(json.loads(Path(secrets).read_bytes()) if secrets else {}), **environment}
         values = {entry.name: variables.get(variable(entry.name)) for entry in fields(cls)}
         given = {name: str(value) for name, value in values.items() if value not in (None, "")}
-        switch = given.pop("dry_run", "false").lower()
-        if switch not in _SWITCH_VALUES:
-            raise SettingsError(f"{variable('dry_run')} must be one of {', '.join(_SWITCH_VALUES)}")
-        return cls(**given, dry_run=_SWITCH_VALUES[switch])
+        for name, pattern in _PATTERNS.items():
+            if name in given and not re.fullmatch(pattern, given[name], re.IGNORECASE):
+                raise SettingsError(f"{variable(name)} must match {pattern}")
+        typed = {
+            "connections": int(given.get("connections", cls.connections)),
+            "dry_run": given.get("dry_run", "").lower() in ("true", "1"),
+        }
+        return cls(**given | typed)
 
     def require(self, *names: str) -> None:
         missing = [variable(name) for name in names if not getattr(self, name)]
@@ -63,7 +73,10 @@ class Settings:
 
     def http_receiver(self) -> HttpReceiver:
         self.require(*RECEIVER_LOGIN)
-        return HttpReceiver(self.endpoint, self.username, self.password)
+        try:
+            return HttpReceiver(self.endpoint, self.username, self.password)
+        except ValueError as error:
+            raise SettingsError(f"{variable('endpoint')}: {error}") from error
 
     def database_options(self) -> dict[str, str]:
         login = {"user": self.database_user, "password": self.database_password}

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from fitsync.functions.json_text import JSON_OPTIONS
 from fitsync.operators.joins import lookup
+from fitsync.operators.sizes import measured
 from fitsync.sources import folders
 from fitsync.sources.schemas import ID, RECORD_TYPES, TEXT, schema
 from fitsync.sources.stored_table import empty_table
@@ -24,7 +25,7 @@ def write_documents(snapshots: DataFrame, path: str, rows_per_document: int = 20
     """
     snapshot = ["company_id", "version"]
     needed = F.ceil(F.count("*") / rows_per_document).alias("documents")
-    dealt = lookup(snapshots, snapshots.groupBy(*snapshot).agg(needed), snapshot, "inner")
+    dealt = lookup(snapshots, measured(snapshots.groupBy(*snapshot).agg(needed)), snapshot, "inner")
     documents = (
         dealt.groupBy(*snapshot, F.pmod(F.xxhash64("row_id"), "documents"))
         .agg(F.collect_list(F.struct(*_ROW.names)).alias("rows"))

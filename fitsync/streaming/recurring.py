@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fitsync.operators.joins import lookup
 from fitsync.session import scratch_folder, write_and_read
 from fitsync.sync.changes import fingerprinted
 from fitsync.sync.options import RunOptions
@@ -56,9 +55,10 @@ def _catch_up(arrived: DataFrame, store: SyncStore, receiver: Receiver, options:
         .withColumn("turn", F.row_number().over(by_version))
         .select(*_EXPORT, "turn")
     )
-    new_rows = fingerprinted(lookup(arrived, turns, _EXPORT, "inner"))
     with scratch_folder(store.spark) as scratch:
+        turns = write_and_read(turns, f"{scratch}/turns")
+        new_rows = fingerprinted(arrived.join(turns, _EXPORT))
         queued = write_and_read(new_rows, f"{scratch}/exports", "turn")
-        last_turn = queued.agg(F.zeroifnull(F.max("turn"))).first()[0]
+        last_turn = turns.agg(F.zeroifnull(F.max("turn"))).first()[0]
         for turn in range(1, last_turn + 1):
             run_sync(queued.where(F.col("turn") == turn), store, receiver, RunOptions(**options))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitsync.functions.json_text import strict_json
-from fitsync.functions.payload import payload, request_body
+from fitsync.functions.payload import request_body
 from fitsync.functions.responses import acknowledgements, failure_reason, outcome
+from fitsync.session import shuffle_partitions
 from fitsync.sources.schemas import INT, TEXT, schema
 from fitsync.sync.receivers import Receiver, Request
 
@@ -19,7 +20,7 @@ RESPONSE = schema(status_code=INT, response_body=TEXT, transport_error=TEXT)
 
 
 def build_requests(
-    changeset: DataFrame, execution_id: Column, batch_size: int, strict_dates: bool = False
+    changeset: DataFrame, execution_id: Column, payload: Column, batch_size: int
 ) -> DataFrame:
     """Cut each company's numbered rows into consecutive requests.
 
@@ -27,7 +28,7 @@ def build_requests(
     ``rows`` that it was made from. No group is larger than ``batch_size``.
     """
     row = F.struct(*[name for name in changeset.columns if name != "company_id"])
-    entry = F.struct("row_position", payload(strict_dates).alias("payload"))
+    entry = F.struct("row_position", payload.alias("payload"))
     in_order = F.array_sort("entries", lambda a, b: (a.row_position - b.row_position).cast("int"))
     return (
         changeset.withColumn("batch_no", F.expr(f"(row_position - 1) DIV {batch_size:d} + 1"))
@@ -43,8 +44,8 @@ def build_requests(
     )
 
 
-def post(requests: DataFrame, receiver: Receiver, connections: int) -> DataFrame:
-    """Add the receiver's response to each request.
+def post(requests: DataFrame, receiver: Receiver, connections: int | None = None) -> DataFrame:
+    """Add the receiver's response to each request, from all cores or over so many ``connections``.
 
     Every evaluation of the result posts again, so write it once and read the copy. A task that is
     lost is repeated: the receiver gets each request at least once.
@@ -61,8 +62,9 @@ def post(requests: DataFrame, receiver: Receiver, connections: int) -> DataFrame
             yield batch
 
     answer_names = RESPONSE.names
-    spread = requests.repartition(connections, "company_id", "batch_no")
-    return spread.mapInArrow(answer, StructType(requests.schema.fields + RESPONSE.fields))
+    tasks = connections or shuffle_partitions(requests.sparkSession)
+    dealt = requests.repartition(tasks, "company_id", "batch_no")
+    return dealt.mapInArrow(answer, StructType(requests.schema.fields + RESPONSE.fields))
 
 
 def unsent(requests: DataFrame) -> DataFrame:

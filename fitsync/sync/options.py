@@ -8,12 +8,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from fitsync.functions.payload import CLOCK_SHIFT_HOURS
+
 # The most rows that one run sends for a company, and the most that one request holds.
 DEFAULT_CAP = 20
 DEFAULT_BATCH_SIZE = 20
 
-DEFAULT_CONNECTIONS = 8
-
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -39,9 +39,10 @@ class RunOptions:
             all companies, or a table of ``company_id`` and ``version``.
         cap: The most rows to send per company. ``None`` sends the whole backlog.
         batch_size: The most rows in one request.
-        connections: The most requests in flight at one time, over the whole cluster.
+        connections: The most requests in flight at one time. ``None`` posts from every core.
         audit: Write the full extract as CSV.
         strict_dates: Fail before sending anything if a judgement date to be sent is unreadable.
+        shift_hours: What is taken off local visit times. ``None`` sends true UTC instead.
         companies: Companies that get a result even if the extract holds no row of theirs.
     """
 
@@ -51,9 +52,10 @@ class RunOptions:
     compare_version: str | DataFrame | None = None
     cap: int | None = DEFAULT_CAP
     batch_size: int = DEFAULT_BATCH_SIZE
-    connections: int = DEFAULT_CONNECTIONS
+    connections: int | None = None
     audit: bool = True
     strict_dates: bool = False
+    shift_hours: int | None = CLOCK_SHIFT_HOURS
     companies: tuple[int, ...] = ()
 
     def __post_init__(self) -> None:

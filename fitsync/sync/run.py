@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitsync.functions.payload import payload
 from fitsync.functions.responses import (
     ACCEPTED,
     DRY_RUN,
@@ -125,7 +126,7 @@ def deliver(
 
     folder = store.begin(PREVIEW if options.dry_run else LIVE)
     baselines = _baselines(extract, store.cursors(), options)
-    baseline_rows = store.snapshots(baselines)
+    baseline_rows = store.snapshots(None if options.compare_version is None else baselines)
 
     audit_export = None
     if options.audit:
@@ -133,14 +134,14 @@ def deliver(
         write_exports(extract, audit_export)
 
     chosen = changeset(pending_rows(extract.select(_ROW), baseline_rows), options.cap)
-    requests = build_requests(
-        chosen, F.lit(options.execution_id), options.batch_size, options.strict_dates
-    )
+    as_sent = payload(options.strict_dates, options.shift_hours)
+    requests = build_requests(chosen, F.lit(options.execution_id), as_sent, options.batch_size)
     answers = unsent(requests) if options.dry_run else post(requests, receiver, options.connections)
     deliveries = write_and_read(reconcile_deliveries(answers), f"{folder.path}/deliveries")
 
     report = build_report(extract, baselines, baseline_rows, deliveries, options, audit_export)
-    report, totals = _write_report(report, f"{folder.path}/report")
+    report = write_and_read(report, f"{folder.path}/report")
+    totals = _totals(report)
     level = logging.ERROR if totals["failed_requests"] else logging.INFO
     log_event("run_reported", level, execution_id=options.execution_id, path=folder.path, **totals)
     return SyncRun(store, folder, options, baseline_rows, deliveries, report, totals)
@@ -163,14 +164,12 @@ def _baselines(extract: DataFrame, cursors: DataFrame, options: RunOptions) -> D
     return stored.join(named, "company_id", "left_anti").unionByName(named)
 
 
-def _write_report(report: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+def _totals(report: DataFrame) -> dict[str, int]:
     statuses = SUCCESS, PARTIAL_FAILURE, FAILED, NO_CHANGES, DRY_RUN
     sums = "total_rows", "changed_rows", "sent_rows", "accepted_rows", "failed_requests"
-    totals = Observation()
-    observed = report.observe(
-        totals,
-        *[F.expr(f"count_if(status = '{status}') AS {status}") for status in statuses],
-        *[F.expr(f"zeroifnull(sum({name})) AS {name}") for name in sums],
-        F.expr("count_if(current_version != compared_to) AS copied_baselines"),
-    )
-    return write_and_read(observed, path), totals.get
+    [totals] = report.selectExpr(
+        *[f"count_if(status = '{status}') AS {status}" for status in statuses],
+        *[f"zeroifnull(sum({name})) AS {name}" for name in sums],
+        "count_if(current_version != compared_to) AS copied_baselines",
+    ).collect()
+    return totals.asDict()

@@ -11,6 +11,8 @@ A run is committed once its ``state`` is written. Until then none of its rows be
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -80,13 +82,17 @@ class SyncStore:
 
         A version that is not stored gives no rows. Files that cannot be read fail the job.
         """
-        key = ["company_id", "version"]
-        wanted = self.cursors() if versions is None else versions.select(key)
-        return lookup(self._read(SNAPSHOT, self._parts("snapshot")), wanted, key, "left_semi")
+        runs = list(self._committed())
+        if versions is None:
+            # A compaction moves every cursor, so no earlier run holds rows of a current snapshot.
+            since = max((run.number for run in runs if run.kind == COMPACTION), default=0)
+            versions, runs = self.cursors(), [run for run in runs if run.number >= since]
+        rows = self._read(SNAPSHOT, self._parts(runs, "snapshot"))
+        return lookup(rows, versions, ["company_id", "version"], "left_semi")
 
     def reports(self) -> DataFrame:
         """The outcome per company of every committed run, including the companies that failed."""
-        return self._read(REPORT, self._parts("report"))
+        return self._read(REPORT, self._parts(self._committed(), "report"))
 
     def begin(self, kind: str) -> Folder:
         return folders.next_folder(f"{self.root}/runs", kind, self._head())
@@ -104,7 +110,9 @@ class SyncStore:
         folders.finish(whole, f"{run.path}/state")
 
     def adopt(self, snapshot_rows: DataFrame, cursors: DataFrame) -> None:
-        """Take over snapshots made elsewhere, and a ``version`` per company to resume from."""
+        """Start with snapshots made elsewhere, and a ``version`` per company to resume from."""
+        if self._head():
+            raise FileExistsError(f"{self.root} already holds a sync")
         state = cursors.selectExpr("company_id", "version AS current_version")
         self.commit(self.begin(IMPORT), snapshot_rows, state)
 
@@ -120,11 +128,11 @@ class SyncStore:
     def _head(self) -> Folder | None:
         return next(self._committed(), None)
 
-    def _committed(self):
+    def _committed(self) -> Iterator[Folder]:
         return folders.finished(self.spark, f"{self.root}/runs", "state/_SUCCESS")
 
-    def _parts(self, name: str) -> list[str]:
-        paths = [f"{run.path}/{name}" for run in self._committed()]
+    def _parts(self, runs: Iterable[Folder], name: str) -> list[str]:
+        paths = [f"{run.path}/{name}" for run in runs]
         return [path for path in paths if folders.exists(self.spark, path)]
 
     def _read(self, columns: StructType, paths: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fitsync.operators.sizes import SMALL_INPUT_SETTING
 from fitsync.sources.schemas import TABLES
 
 # Values for the columns that a test leaves out: one eligible visit of one active employee.
@@ -109,4 +110,5 @@ def session_settings(spark, settings: dict):
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SMALL_INPUT_SETTING: "0",
 }

@@ -61,6 +61,8 @@ def test_the_fixed_shift_sends_winter_visits_an_hour_early(spark):
     local = rows.withColumn("last_visit_date", local_time("last_visit_date"))
     sent = [row[0] for row in local.select(payload()["lastVisitDateTime"]).collect()]
     assert sent == ["2025-01-15T09:00:00.000Z", "2025-07-15T10:00:00.000Z"]
+    unshifted = local.select(payload(shift_hours=None)["lastVisitDateTime"]).collect()
+    assert [row[0][10:] for row in unshifted] == ["T10:00:00.000Z"] * 2
 
 
 def test_labels_are_merged_and_sorted_ignoring_case_accents_and_trailing_spaces(spark):

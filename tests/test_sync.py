@@ -184,6 +184,8 @@ def test_a_named_version_beats_the_cursor_and_stays_as_it_was(spark, extract, st
     snapshots = fingerprinted(records(spark, *history))
     versions = snapshots.select("company_id", "version").distinct()
     store.adopt(snapshots, versions.where("version = 'v2'"))
+    with pytest.raises(FileExistsError):
+        store.adopt(snapshots, versions)
 
     run = sync(extract(person("A"), person("B")), compare_version="v1")
     assert column_of(run.sent_rows(), "fiscal_code") == ["B"]
