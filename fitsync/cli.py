@@ -12,6 +12,7 @@ from dataclasses import replace
 from numbers import Real
 
 from fitsync.catalog import all_jobs
+from fitsync.plans.archive.snapshots import import_documents
 from fitsync.plans.sync_job import SyncJob
 from fitsync.session import build_session
 from fitsync.settings import Settings, SettingsError
@@ -65,6 +66,13 @@ def _compact(_: argparse.Namespace, settings: Settings) -> int:
     return EXIT_OK
 
 
+def _import(arguments: argparse.Namespace, settings: Settings) -> int:
+    settings.require("store")
+    company = settings.company()
+    import_documents(SyncStore(build_session(), settings.store), arguments.documents, company)
+    return EXIT_OK
+
+
 def _list_jobs(_: argparse.Namespace, __: Settings) -> int:
     for name, job in sorted(all_jobs().items()):
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
@@ -132,6 +140,12 @@ def _parser() -> argparse.ArgumentParser:
     compact.set_defaults(command=_compact)
     compact.add_argument("--store", help=store_help)
 
+    restore = commands.add_parser("import", help="start a store from JSON snapshot documents")
+    restore.set_defaults(command=_import)
+    restore.add_argument("documents", help="one document, or a folder of them")
+    restore.add_argument("--company-id", help="whose snapshot a single document is")
+    restore.add_argument("--store", help=store_help)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run one job")

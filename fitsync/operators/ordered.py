@@ -124,5 +124,15 @@ def first_per_key(
     return ranked.withColumn(position, F.col(position).cast("long"))
 
 
+def chunk_of(position: str, size: int) -> Column:
+    """The number of the chunk of ``size`` consecutive positions that a row falls in, from 1."""
+    return F.expr(f"({position} - 1) DIV {size:d} + 1")
+
+
+def in_order(value: Column, position: str) -> Column:
+    """Aggregate the values of a bounded group, such as a chunk, into a list by their position."""
+    return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

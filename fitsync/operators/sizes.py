@@ -1,4 +1,4 @@
-"""Two steps whose worth depends on the size of the input. Neither changes a result."""
+"""Choices that depend on the size of the input. None of them changes a result."""
 
 from __future__ import annotations
 
@@ -31,6 +31,18 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if _has_small_input(summary) else materialize(summary)
 
 
+def task_count(rows: DataFrame) -> int:
+    """The partitions for a step that waits on files or requests, which Spark must not merge.
+
+    That is one per core for a small input, and else as many as any shuffle starts with.
+    """
+    spark = rows.sparkSession
+    if _has_small_input(rows):
+        return spark.sparkContext.defaultParallelism
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _has_small_input(rows: DataFrame) -> bool:
     spark = rows.sparkSession
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitsync.functions.text import has_text
 from fitsync.operators.joins import matching
-from fitsync.plans.archive.versions import Archive
+from fitsync.plans.archive.versions import Archive, newest_versions
 from fitsync.plans.run_log.runs import answered_runs, logged_cursors, run_log
 from fitsync.session import new_folder, write_and_read
 from fitsync.sources.snapshot_documents import read_documents, write_documents
@@ -31,6 +31,20 @@ def import_archive(spark: SparkSession, location: str, output: str | None = None
     return cursors.selectExpr("company_id", "current_version", "zeroifnull(count) AS snapshot_rows")
 
 
+def import_documents(store: SyncStore, path: str, company_id: int | None = None) -> None:
+    """Start a store from snapshot documents, resuming each company from its newest.
+
+    A single document does not say whose it is; ``company_id`` then does.
+    """
+    rows = read_documents(store.spark, path)
+    if company_id is not None:
+        rows = rows.fillna({"company_id": company_id}).where(F.col("company_id") == company_id)
+    total, assigned = rows.agg(F.count("*"), F.count("company_id")).first()
+    if not total or assigned < total:
+        raise ValueError(f"{path} holds no snapshot rows, or rows of an unknown company")
+    store.adopt(rows, newest_versions(rows))
+
+
 def snapshot_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Advance each newest snapshot by the pending rows whose tax code the log shows as accepted."""
     archive = Archive(spark, location)
@@ -73,7 +87,7 @@ def snapshot_document_round_trip(
     """Store every snapshot as JSON documents and return the rows that loading them gives."""
     output = output or new_folder(spark, "snapshot-documents")
     write_documents(Archive(spark, location).snapshots, output)
-    return read_documents(spark, output)
+    return read_documents(spark, output).drop("row_id")
 
 
 def _as_new_version(rows: DataFrame) -> DataFrame:

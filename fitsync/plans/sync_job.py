@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from fitsync.plans.extract.records import build_extract
-from fitsync.settings import RECEIVER_LOGIN, Settings, parse_company_id
+from fitsync.settings import RECEIVER_LOGIN, Settings
 from fitsync.sources.schemas import DATABASE_TABLES
 from fitsync.sources.tables import open_source
 from fitsync.sync.log import log_event
@@ -31,21 +31,20 @@ class SyncJob:
         self._settings = settings
         self._receiver = settings.http_receiver() if over_http else receiver
         self._connections = settings.connections if over_http else None
-        company = settings.company_id
-        self._companies = () if company is None else (parse_company_id(company),)
+        self._company = settings.company()
 
     def extract(self, spark: SparkSession, recover_dates: bool = False) -> DataFrame:
         """The extract as the tables stand now, frozen for one or more runs."""
         source = open_source(spark, self._settings.source, self._settings.database_options())
         source.check(DATABASE_TABLES)
-        rows = build_extract(source, *self._companies, recover_dates=recover_dates)
+        rows = build_extract(source, self._company, recover_dates)
         return freeze_extract(rows.withColumnRenamed("patient_id", "row_id"))
 
     def run(self, extract: DataFrame, **options) -> SyncRun:
         """One run from the stored state. ``options`` are those of ``RunOptions``."""
         store = SyncStore(extract.sparkSession, self._settings.store)
         options = {"connections": self._connections, **options}
-        chosen = RunOptions(dry_run=self.dry_run, companies=self._companies, **options)
+        chosen = RunOptions(dry_run=self.dry_run, company_id=self._company, **options)
         run = run_sync(extract, store, self._receiver, chosen)
         if self.dry_run:
             log_event(

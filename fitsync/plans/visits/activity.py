@@ -18,23 +18,28 @@ REPEAT_MONTHS = (1, 1200)
 DELAY_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 
-def tests_done(source: Source) -> DataFrame:
-    """One row per live attended visit and test done in it, with the number of its detail rows."""
-    details = source.table("examination_details").where(is_live())
-    done = details.groupBy("examination_id", "test_id").agg(F.count("*").alias("detail_rows"))
-    attended = (
-        visits(source)
-        .where(is_live() & is_attended())
-        .join(all_employments(source), "assumption_id")
-        .select("patient_id", *VISIT_ORDER)
-    )
-    return done.join(attended, "examination_id")
+def attended_visits(source: Source) -> DataFrame:
+    """The live attended visits, each with its person."""
+    attended = visits(source).where(is_live() & is_attended())
+    employed = attended.join(all_employments(source), "assumption_id")
+    return employed.select("patient_id", *VISIT_ORDER)
+
+
+def live_details(source: Source) -> DataFrame:
+    return source.table("examination_details").where(is_live()).select("examination_id", "test_id")
 
 
 def latest_test_per_employee(spark: SparkSession, location: str) -> DataFrame:
     """When each person last had each test, over all employments, and when it falls due again."""
     source = open_source(spark, location)
-    done = tests_done(source).drop("detail_rows")
+    # One set per visit drops repeats and leaves the largest table partitioned for the join.
+    done = (
+        live_details(source)
+        .groupBy("examination_id")
+        .agg(F.collect_set("test_id").alias("test_ids"))
+        .join(attended_visits(source), "examination_id")
+        .select("patient_id", F.explode("test_ids").alias("test_id"), *VISIT_ORDER)
+    )
     latest = latest_per_key(done, ["patient_id", "test_id"], VISIT_ORDER, visits=F.count("*"))
     tests = source.table("tests").selectExpr("id AS test_id", "periodicity")
     last_done, months = F.col("start_date").cast("date"), F.col("periodicity")
@@ -50,14 +55,13 @@ def latest_test_per_employee(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_people_per_test(spark: SparkSession, location: str) -> DataFrame:
     """About how many different people had each test, per year and, with a null year, in all."""
+    source = open_source(spark, location)
     return (
-        tests_done(open_source(spark, location))
+        live_details(source)
+        .join(attended_visits(source), "examination_id")
         .withColumn("visit_year", F.year("start_date"))
         .groupingSets([["test_id", "visit_year"], ["test_id"]], "test_id", "visit_year")
-        .agg(
-            F.sum("detail_rows").alias("detail_rows"),
-            estimated_distinct("patient_id").alias("people"),
-        )
+        .agg(F.count("*").alias("detail_rows"), estimated_distinct("patient_id").alias("people"))
     )
 
 
@@ -68,7 +72,7 @@ def visit_activity_totals(spark: SparkSession, location: str) -> DataFrame:
     over all tasks, and turns the distinct count of people into a plain one.
     """
     source = open_source(spark, location)
-    details = source.table("examination_details").where(is_live() & is_integrative())
+    details = live_details(source).where(is_integrative())
     tests = details.groupBy("examination_id").agg(F.count("*").alias("tests"))
     measures = {
         "visits": F.count("*"),

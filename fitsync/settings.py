@@ -71,6 +71,9 @@ class Settings:
         if missing:
             raise SettingsError(f"These settings are needed: {', '.join(missing)}")
 
+    def company(self) -> int | None:
+        return None if self.company_id is None else parse_company_id(self.company_id)
+
     def http_receiver(self) -> HttpReceiver:
         self.require(*RECEIVER_LOGIN)
         try:

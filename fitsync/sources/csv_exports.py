@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitsync.functions.dates import ISO_FORMATS
 from fitsync.functions.records import record, surname_order
-from fitsync.session import shuffle_partitions
+from fitsync.operators.sizes import task_count
 from fitsync.sources.schemas import ID, RECORD_FIELDS, RECORD_TYPES, TEXT, schema
 
 # A field is quoted exactly when it holds a quote, comma, CR or LF, and nothing is trimmed.
@@ -55,8 +55,7 @@ def write_exports(
     A large export spans several files, each with the header, whose names continue the order.
     """
     order = [*per, *surname_order(tiebreak)]
-    # The cost lies in opening files more than in bytes, so Spark must not merge small partitions.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    ranges = rows.repartitionByRange(task_count(rows), *order)
     ordered = ranges.sortWithinPartitions(*order).select(*per, *RECORD_FIELDS)
     ordered.write.partitionBy(*per).options(header="true", **_WRITING).csv(path)
 

@@ -7,36 +7,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitsync.functions.json_text import JSON_OPTIONS
-from fitsync.operators.joins import lookup
-from fitsync.operators.sizes import measured
+from fitsync.operators.ordered import OrderedGroups, chunk_of, in_order
 from fitsync.sources import folders
 from fitsync.sources.schemas import ID, RECORD_TYPES, TEXT, schema
 from fitsync.sources.stored_table import empty_table
 
 _ROW = schema(**RECORD_TYPES, _hash=TEXT)
-_DOCUMENT = schema(version=TEXT, rows=ArrayType(_ROW), company_id=ID, snapshot=TEXT)
+_FOLDERS = {"company_id": ID, "snapshot": TEXT, "from_row": ID}
+_DOCUMENT = schema(version=TEXT, rows=ArrayType(_ROW), **_FOLDERS)
 
 
 def write_documents(snapshots: DataFrame, path: str, rows_per_document: int = 2000) -> None:
-    """Write each snapshot under ``company_id=<id>/snapshot=<version>``, one document per file.
+    """Write each snapshot's rows in the order of their ``row_id``, the order of acceptance.
 
-    A snapshot's rows are dealt out by ``row_id`` over as many documents as it takes to hold about
-    ``rows_per_document`` each, so no task ever holds a large snapshot whole.
+    A large snapshot continues in further documents, so no task ever holds one whole. Each is a file
+    under ``company_id=<id>/snapshot=<version>/from_row=<position>``.
     """
     snapshot = ["company_id", "version"]
-    needed = F.ceil(F.count("*") / rows_per_document).alias("documents")
-    dealt = lookup(snapshots, measured(snapshots.groupBy(*snapshot).agg(needed)), snapshot, "inner")
-    documents = (
-        dealt.groupBy(*snapshot, F.pmod(F.xxhash64("row_id"), "documents"))
-        .agg(F.collect_list(F.struct(*_ROW.names)).alias("rows"))
-        .select("version", "rows", "company_id", F.col("version").alias("snapshot"))
+    (
+        OrderedGroups.of(snapshots, snapshot, ["row_id"])
+        .numbered("position")
+        .groupBy(*snapshot, chunk_of("position", rows_per_document))
+        .agg(
+            in_order(F.struct(*_ROW.names), "position").alias("rows"),
+            F.min("position").alias("from_row"),
+        )
+        .withColumn("snapshot", F.col("version"))
+        .select(_DOCUMENT.names)
+        .write.partitionBy(*_FOLDERS)
+        .options(**JSON_OPTIONS)
+        .json(path)
     )
-    writer = documents.write.partitionBy("company_id", "snapshot")
-    writer.options(maxRecordsPerFile=1, **JSON_OPTIONS).json(path)
 
 
 def read_documents(spark: SparkSession, path: str, indented: bool = False) -> DataFrame:
-    """Load the rows of all documents under a path, with their ``company_id`` and ``version``.
+    """Load the documents under a path. ``row_id`` is a row's position in its snapshot.
 
     A missing path or a document without rows adds nothing. A corrupt document fails the read,
     because treating it as empty would send everything again. Each line of a file is a document,
@@ -47,4 +52,5 @@ def read_documents(spark: SparkSession, path: str, indented: bool = False) -> Da
         documents = reader.json(path, multiLine=indented, mode="FAILFAST", allowSingleQuotes=False)
     else:
         documents = empty_table(spark, _DOCUMENT)
-    return documents.select("company_id", "version", F.inline("rows"))
+    rows = documents.selectExpr("company_id", "version", "from_row", "posexplode(rows) AS (i, row)")
+    return rows.selectExpr("coalesce(from_row, 1) + i AS row_id", "company_id", "version", "row.*")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fitsync.functions.text import label_list
 from fitsync.functions.visits import is_active, is_eligible
+from fitsync.operators.joins import matching
 from fitsync.operators.latest import latest_per_key
+from fitsync.operators.sizes import measured
 from fitsync.plans.visits.history import EMPLOYEE, VISIT_ORDER, employments
 from fitsync.plans.visits.labels import integrative_tests
 from fitsync.session import new_folder
@@ -43,21 +45,20 @@ def stream_latest_visit(
     table = StoredTable(spark, f"{output}/table", _LATEST_VISIT, EMPLOYEE)
 
     def merge(arrived: DataFrame, batch_no: int) -> None:
-        fresh = (
+        fresh = measured(
             latest_per_key(arrived, ["assumption_id"], VISIT_ORDER, eligible_visits=F.count("*"))
             .join(employments(source), "assumption_id")
             .withColumn("active", is_active())
             .select(*EMPLOYEE, *VISIT_ORDER, "result", "eligible_visits", "active")
         )
         merged = latest_per_key(
-            table.read().unionByName(fresh, allowMissingColumns=True),
+            matching(table.read(), fresh, EMPLOYEE).unionByName(fresh, allowMissingColumns=True),
             EMPLOYEE,
             VISIT_ORDER,
             eligible_visits=F.sum("eligible_visits"),
-            touched=F.bool_or(F.col("batch_no").isNull()),
             repeated=F.bool_or(F.col("batch_no").eqNullSafe(batch_no)),
         )
-        changed = merged.where("touched AND NOT repeated")
+        changed = merged.where("NOT repeated")
         table.upsert(changed.withColumn("batch_no", F.lit(batch_no).cast("long")))
 
     visits = _eligible_visits(source, batch_bytes).select("assumption_id", *VISIT_ORDER, "result")

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from fitsync.functions.json_text import strict_json
 from fitsync.functions.payload import request_body
 from fitsync.functions.responses import acknowledgements, failure_reason, outcome
-from fitsync.session import shuffle_partitions
+from fitsync.operators.ordered import chunk_of, in_order
+from fitsync.operators.sizes import task_count
 from fitsync.sources.schemas import INT, TEXT, schema
 from fitsync.sync.receivers import Receiver, Request
 
@@ -28,17 +29,15 @@ def build_requests(
     ``rows`` that it was made from. No group is larger than ``batch_size``.
     """
     row = F.struct(*[name for name in changeset.columns if name != "company_id"])
-    entry = F.struct("row_position", payload.alias("payload"))
-    in_order = F.array_sort("entries", lambda a, b: (a.row_position - b.row_position).cast("int"))
     return (
-        changeset.withColumn("batch_no", F.expr(f"(row_position - 1) DIV {batch_size:d} + 1"))
+        changeset.withColumn("batch_no", chunk_of("row_position", batch_size))
         .groupBy("company_id", "batch_no")
-        .agg(F.collect_list(row).alias("rows"), F.collect_list(entry).alias("entries"))
+        .agg(F.collect_list(row).alias("rows"), in_order(payload, "row_position").alias("payloads"))
         .select(
             "company_id",
             "batch_no",
-            F.size("entries").alias("record_count"),
-            request_body(execution_id, in_order["payload"]).alias("request_body"),
+            F.size("payloads").alias("record_count"),
+            request_body(execution_id, F.col("payloads")).alias("request_body"),
             "rows",
         )
     )
@@ -62,8 +61,7 @@ def post(requests: DataFrame, receiver: Receiver, connections: int | None = None
             yield batch
 
     answer_names = RESPONSE.names
-    tasks = connections or shuffle_partitions(requests.sparkSession)
-    dealt = requests.repartition(tasks, "company_id", "batch_no")
+    dealt = requests.repartition(connections or task_count(requests), "company_id", "batch_no")
     return dealt.mapInArrow(answer, StructType(requests.schema.fields + RESPONSE.fields))
 
 

@@ -36,11 +36,14 @@ def forecast_drain(pending: DataFrame, cap: int, block_size: int = 20_000) -> Da
     when it or an equal row is accepted, ``failing`` if it is sent in vain, and ``blocked`` if
     ``cap`` failing rows stand before it.
     """
-    own_entry = F.when(~F.col("accepted"), F.col("row_id"))
-    rows = pending.withColumn("entry", F.struct("_hash", own_entry.alias("failing_row")))
-    sent = materialize(_first_runs(_blocks(rows, cap, max(block_size, cap)), cap))
-    accepting = F.max(F.when(F.col("accepted"), F.col("run")))
-    ends = sent.groupBy("company_id").agg((F.zeroifnull(accepting) + 1).alias("last_run"))
+    failing_row = F.when(~F.col("accepted"), F.col("row_id")).alias("failing_row")
+    rows = pending.withColumn("entry", F.struct("_hash", failing_row))
+    first_runs = _first_runs(_blocks(rows, cap, max(block_size, cap)), cap)
+    sent = materialize(
+        first_runs.join(rows, ["company_id", "row_id"]).select(*_ENTRY, "accepted", "run", "sent")
+    )
+    last_accepting = F.zeroifnull(F.max(F.when(F.col("accepted"), F.col("run"))))
+    ends = sent.groupBy("company_id").agg((last_accepting + 1).alias("last_run"))
 
     fates = lookup(rows.join(sent.drop("accepted"), _ENTRY, "left"), ends, ["company_id"])
     return fates.selectExpr(
@@ -48,7 +51,7 @@ def forecast_drain(pending: DataFrame, cap: int, block_size: int = 20_000) -> Da
         "company_id",
         "IF(run IS NULL, 'blocked', IF(accepted, 'cleared', 'failing')) AS state",
         "IF(accepted, run, NULL) AS cleared_in_run",
-        "CASE WHEN run IS NULL THEN 0 WHEN accepted THEN int(array_contains(sent_ids, row_id))"
+        "CASE WHEN run IS NULL THEN 0 WHEN accepted THEN int(array_contains(sent, row_id))"
         " ELSE last_run - run + 1 END AS times_sent",
     )
 
@@ -59,70 +62,65 @@ def _blocks(rows: DataFrame, cap: int, block_size: int) -> DataFrame:
         first_per_key(rows, _ENTRY, ["row_id"], cap, "copy")
         .groupBy(*_ENTRY, "last_name", "accepted")
         .agg(F.min("row_id").alias("row_id"), F.collect_list("row_id").alias("row_ids"))
-    )
-    reached = (
-        OrderedGroups.of(entries, ["company_id"], surname_order())
-        .with_count_before(index=F.lit(True), failing_before=~F.col("accepted"))
-        .rows.where(F.col("failing_before") < cap)
+        .drop("entry")
     )
     own_block = F.expr(f"index DIV {block_size:d}")
     looking_ahead = F.expr(f"greatest(index - {cap:d}, 0) DIV {block_size:d}")
     by_surname = Window.partitionBy(*_BLOCK).orderBy(collated("last_name"))
     return (
-        reached.withColumn("block", F.explode(F.sequence(looking_ahead, own_block)))
+        OrderedGroups.of(entries, ["company_id"], surname_order())
+        .with_count_before(index=F.lit(True), failing_before=~F.col("accepted"))
+        .rows.where(F.col("failing_before") < cap)
+        .withColumn("block", F.explode(F.sequence(looking_ahead, own_block)))
         .withColumn("own", F.col("block") == own_block)
         .withColumn("surname_rank", F.dense_rank().over(by_surname))
-        .drop("last_name", "row_id")
+        .drop("last_name", "accepted")
     )
 
 
 def _first_runs(blocks: DataFrame, cap: int) -> DataFrame:
-    """Per entry, the ``run`` that first sends it and the ``sent_ids`` of its rows in that run."""
+    """Per entry, named by its first row: the ``run`` that first sends it, and the rows ``sent``."""
 
-    def summarise(key: tuple, block: pa.Table) -> pa.Table:
+    def summarise(block: pa.Table) -> pa.Table:
+        """For each possible start: how many runs begin in the block, and where the next begins."""
         entries = block.sort_by("index").to_pylist()
-        own = sum(entry["own"] for entry in entries)
+        own_entries = sum(entry["own"] for entry in entries)
         walks = []
         for start in range(cap):
-            runs = [len(sent) for sent in _walk(entries, start, cap)]
-            walks.append([len(runs), start + sum(runs) - own])
-        return pa.table({"company_id": [key[0]], "block": [key[1]], "walks": [walks]})
+            covered = [len(run) for run in _walk(entries, start, cap)]
+            walks.append([len(covered), start + sum(covered) - own_entries])
+        return block.select(_BLOCK).slice(0, 1).append_column("walks", pa.array([walks]))
 
     def chain(summaries: pa.Table) -> pa.Table:
-        starts, start, runs_before = [], 0, 0
-        for summary in summaries.sort_by("block").to_pylist():
-            runs, next_start = summary.pop("walks")[start]
-            starts.append({**summary, "start": start, "runs_before": runs_before})
-            start, runs_before = next_start, runs_before + runs
-        return pa.Table.from_pylist(starts)
+        """Each block's true start and the number of runs before it."""
+        summaries = summaries.sort_by("block")
+        origins, start, runs_before = [], 0, 0
+        for walks in summaries["walks"]:
+            origins.append([start, runs_before])
+            runs, start = walks[start].as_py()
+            runs_before += runs
+        return summaries.select(_BLOCK).append_column("origin", pa.array(origins))
 
     def number(block: pa.Table, origin: pa.Table) -> pa.Table:
         block = block.sort_by("index")
-        start, runs_before = origin["start"][0].as_py(), origin["runs_before"][0].as_py()
-        walked = enumerate(_walk(block.to_pylist(), start, cap), runs_before + 1)
-        sent = [(run, ids) for run, per_entry in walked for ids in per_entry]
+        start, runs_before = origin["origin"][0].as_py()
+        runs = enumerate(_walk(block.to_pylist(), start, cap), runs_before + 1)
+        sent = [(run_no, row_ids) for run_no, run in runs for row_ids in run]
         return (
             block.slice(start, len(sent))
-            .select(["company_id", "entry", "accepted"])
-            .append_column("run", pa.array([run for run, _ in sent], pa.int64()))
-            .append_column("sent_ids", pa.array([ids for _, ids in sent], pa.list_(pa.int64())))
+            .select(["company_id", "row_id"])
+            .append_column("run", pa.array([run_no for run_no, _ in sent], pa.int64()))
+            .append_column("sent", pa.array([row_ids for _, row_ids in sent], pa.list_(pa.int64())))
         )
 
     origins = (
         blocks.groupBy(*_BLOCK)
         .applyInArrow(summarise, "company_id long, block long, walks array<array<long>>")
         .groupBy("company_id")
-        .applyInArrow(chain, "company_id long, block long, start long, runs_before long")
-    )
-    return (
-        blocks.groupBy(*_BLOCK)
-        .cogroup(origins.groupBy(*_BLOCK))
-        .applyInArrow(
-            number,
-            "company_id long, entry struct<_hash: string, failing_row: long>, accepted boolean,"
-            " run long, sent_ids array<long>",
-        )
+        .applyInArrow(chain, "company_id long, block long, origin array<long>")
     )
+    paired = blocks.groupBy(*_BLOCK).cogroup(origins.groupBy(*_BLOCK))
+    return paired.applyInArrow(number, "company_id long, row_id long, run long, sent array<long>")
 
 
 def _walk(entries: list[dict], start: int, cap: int) -> Iterator[list[list[int]]]:

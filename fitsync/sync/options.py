@@ -43,7 +43,7 @@ class RunOptions:
         audit: Write the full extract as CSV.
         strict_dates: Fail before sending anything if a judgement date to be sent is unreadable.
         shift_hours: What is taken off local visit times. ``None`` sends true UTC instead.
-        companies: Companies that get a result even if the extract holds no row of theirs.
+        company_id: A company that gets a result even if the extract holds no row of it.
     """
 
     execution_id: str = field(default_factory=new_execution_id)
@@ -56,7 +56,7 @@ class RunOptions:
     audit: bool = True
     strict_dates: bool = False
     shift_hours: int | None = CLOCK_SHIFT_HOURS
-    companies: tuple[int, ...] = ()
+    company_id: int | None = None
 
     def __post_init__(self) -> None:
         for name in ("cap", "batch_size", "connections"):

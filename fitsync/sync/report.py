@@ -54,7 +54,7 @@ def build_report(
         _facts(extract, baselines, baseline_rows, deliveries)
         .groupBy("company_id")
         .agg(*[F.expr(f"{total} AS {name}") for name, total in totals.items()])
-        .where((F.col("total_rows") > 0) | F.col("company_id").isin(*options.companies))
+        .where((F.col("total_rows") > 0) | (F.col("company_id") == options.company_id))
     )
 
     answered = F.col("answered")

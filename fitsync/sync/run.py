@@ -150,10 +150,10 @@ def deliver(
 def _baselines(extract: DataFrame, cursors: DataFrame, options: RunOptions) -> DataFrame:
     """Each company's baseline ``version``: the one ``named`` by the caller, else its cursor."""
     companies = extract.select("company_id")
-    if options.companies:
-        listed = F.explode(F.lit(list(options.companies)).cast("array<bigint>"))
-        expected = extract.sparkSession.range(1).select(listed.alias("company_id"))
-        companies, cursors = companies.union(expected), cursors.join(expected, "company_id", "full")
+    if options.company_id is not None:
+        expected = extract.sparkSession.range(1).selectExpr(f"{options.company_id:d}L company_id")
+        companies = companies.union(expected)
+        cursors = cursors.join(expected, "company_id", "full")
     stored = cursors.withColumn("named", F.lit(False))
     named = options.compare_version
     if named is None:

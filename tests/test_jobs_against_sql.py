@@ -17,7 +17,7 @@ def location(request, spark, samples):
     if request.param == "sample":
         yield str(samples / "sf0.001")
     else:
-        with session_settings(spark, AS_IF_LARGE):
+        with session_settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
             yield request.getfixturevalue(request.param)
 
 

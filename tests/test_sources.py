@@ -108,7 +108,7 @@ def test_a_large_snapshot_spans_documents_that_each_are_valid_json(spark, tmp_pa
     assert list(documents[0]["rows"][0]) == [*RECORD_FIELDS, "_hash"]
     assert documents[0]["rows"][0]["expiration_date"] == "2026-01-02T00:00:00.000Z"
     loaded = read_documents(spark, str(tmp_path / "out"))
-    assert_same_rows(loaded.toArrow(), snapshot.drop("row_id").toArrow())
+    assert_same_rows(loaded.toArrow(), snapshot.toArrow())
 
 
 def test_missing_documents_and_those_without_rows_are_empty(spark, tmp_path):

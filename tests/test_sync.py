@@ -2,9 +2,11 @@
 
 import json
 import logging
+import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from fitsync.plans.rehearsals.stand_in import stand_in_receiver
 from fitsync.sync.changes import fingerprinted, merge_snapshot
@@ -142,7 +144,7 @@ def test_a_dry_run_writes_the_audit_export_but_no_snapshot_or_state(extract, sto
 
 @pytest.mark.parametrize("dry_run", [False, True])
 def test_a_named_company_without_rows_has_no_changes(extract, store, sync, dry_run):
-    run = sync(extract(), never_called, companies=(7,), dry_run=dry_run, audit=True)
+    run = sync(extract(), never_called, company_id=7, dry_run=dry_run, audit=True)
     assert by_company(run.report, "status", "total_rows") == {7: ("no_changes", 0)}
     assert store.state().count() == (0 if dry_run else 1)
 
@@ -224,6 +226,21 @@ def test_a_run_that_stops_before_its_commit_changes_nothing_and_cannot_commit_la
     assert store.snapshots().count() == store.reports().count() == 1
 
 
+def test_a_task_that_is_lost_after_posting_is_repeated_and_commits_once(
+    extract, store, sync, tmp_path
+):
+    def receiver(request):
+        with open(tmp_path / "posts", "a") as posts:
+            print(*sent_codes(request), file=posts)
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return accept_all(request)
+
+    assert sync(extract(person("A")), receiver).totals["accepted_rows"] == 1
+    assert (tmp_path / "posts").read_text().split() == ["A", "A"]
+    assert column_of(store.snapshots(), "fiscal_code") == ["A"]
+
+
 def test_strict_dates_stop_a_run_before_anything_is_sent(extract, store, sync):
     rows = extract(person("A"), person("B", 2, judgement_date="n.d."))
     with pytest.raises(Exception, match="Unreadable date"):
