@@ -51,16 +51,16 @@ def post(requests: DataFrame, receiver: Receiver, connections: int | None = None
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             bodies = batch["request_body"]
             sent = map(Request, batch["company_id"].to_pylist(), bodies.to_pylist())
-            responses = [receiver(request) for request in sent]
-            for place, kind in enumerate([pa.int32(), bodies.type, bodies.type]):
-                values = pa.array([response[place] for response in responses], kind)
-                batch = batch.append_column(answer_names[place], values)
-            yield batch
+            statuses, texts, errors = zip(*map(receiver, sent))
+            yield (
+                batch.append_column("status_code", pa.array(statuses, pa.int32()))
+                .append_column("response_body", pa.array(texts, bodies.type))
+                .append_column("transport_error", pa.array(errors, bodies.type))
+            )
 
-    answer_names = RESPONSE.names
     dealt = requests.repartition(connections or task_count(requests), "company_id", "batch_no")
     return dealt.mapInArrow(answer, StructType(requests.schema.fields + RESPONSE.fields))
 

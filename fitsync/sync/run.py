@@ -33,7 +33,7 @@ from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver
 from fitsync.sync.report import build_report
-from fitsync.sync.store import LIVE, PREVIEW, SyncStore, state_from
+from fitsync.sync.store import LIVE, OVERRIDE, PREVIEW, SyncStore, state_from
 
 _ROW = ["company_id", "row_id", *RECORD_FIELDS, "_hash"]
 
@@ -69,11 +69,12 @@ class SyncRun:
 
     def _gained(self) -> DataFrame:
         """The accepted rows, and the baseline too where a company opens a new version."""
-        rows = once_per_version(self.sent_rows().where(F.col("outcome") == ACCEPTED).select(_ROW))
+        accepted = self.sent_rows().where(F.col("outcome") == ACCEPTED).select(_ROW)
+        rows = once_per_version(accepted).withColumn("accepted_in", F.lit(self.folder.number))
         if self.totals["copied_baselines"]:
             moving = self.report.where("current_version != compared_to")
             copied = hashed_rows(self.baseline_rows).join(moving, "company_id", "left_semi")
-            rows = rows.unionByName(copied.select(_ROW))
+            rows = rows.unionByName(copied.drop("version"))
         versions = self.report.selectExpr("company_id", "current_version AS version")
         return rows.join(versions, "company_id")
 
@@ -124,9 +125,10 @@ def deliver(
     configure(store.spark)
     log_event("run_started", execution_id=options.execution_id, dry_run=options.dry_run)
 
-    folder = store.begin(PREVIEW if options.dry_run else LIVE)
+    overridden = options.compare_version is not None
+    folder = store.begin(PREVIEW if options.dry_run else OVERRIDE if overridden else LIVE)
     baselines = _baselines(extract, store.cursors(), options)
-    baseline_rows = store.snapshots(None if options.compare_version is None else baselines)
+    baseline_rows = store.snapshots(baselines if overridden else None)
 
     audit_export = None
     if options.audit:

@@ -24,7 +24,10 @@ from fitsync.sources.schemas import COUNT, FLAG, ID, INT, RECORD_TYPES, TEXT, TI
 from fitsync.sources.stored_table import empty_table
 from fitsync.sync.changes import held_rows
 
-SNAPSHOT = schema(company_id=ID, version=TEXT, commit_no=INT, row_id=ID, **RECORD_TYPES, _hash=TEXT)
+# accepted_in is the number of the run that first stored a row. Copies of the row keep it.
+SNAPSHOT = schema(
+    company_id=ID, version=TEXT, accepted_in=INT, row_id=ID, **RECORD_TYPES, _hash=TEXT
+)
 
 # What a report says about a company's run; the state repeats it for the last committed one.
 _OUTCOME = {
@@ -55,7 +58,8 @@ STATE = schema(
     company_id=ID, current_version=TEXT, **{f"last_{name}": kind for name, kind in _OUTCOME.items()}
 )
 
-LIVE, PREVIEW, IMPORT, COMPACTION = "live", "preview", "import", "compaction"
+# The kinds of run. An override is a live run against a version that the caller named.
+LIVE, OVERRIDE, PREVIEW, IMPORT, COMPACTION = "live", "override", "preview", "import", "compaction"
 
 
 class ConcurrentRunError(RuntimeError):
@@ -84,9 +88,7 @@ class SyncStore:
         """
         runs = list(self._committed())
         if versions is None:
-            # A compaction moves every cursor, so no earlier run holds rows of a current snapshot.
-            since = max((run.number for run in runs if run.kind == COMPACTION), default=0)
-            versions, runs = self.cursors(), [run for run in runs if run.number >= since]
+            versions, runs = self.cursors(), _reachable_from_cursors(runs)
         rows = self._read(SNAPSHOT, self._parts(runs, "snapshot"))
         return lookup(rows, versions, ["company_id", "version"], "left_semi")
 
@@ -100,8 +102,7 @@ class SyncStore:
     def commit(self, run: Folder, gained: DataFrame | None, state: DataFrame) -> None:
         """Write the rows that snapshots gained, then the state. Other companies keep theirs."""
         if gained is not None:
-            numbered = gained.withColumn("commit_no", F.lit(run.number))
-            numbered.select(SNAPSHOT.names).write.parquet(f"{run.path}/snapshot")
+            gained.select(SNAPSHOT.names).write.parquet(f"{run.path}/snapshot")
         head = self._head()
         if head and head.number >= run.number:
             raise ConcurrentRunError(f"{head.path} was committed while {run.path} was running")
@@ -114,7 +115,8 @@ class SyncStore:
         if self._head():
             raise FileExistsError(f"{self.root} already holds a sync")
         state = cursors.selectExpr("company_id", "version AS current_version")
-        self.commit(self.begin(IMPORT), snapshot_rows, state)
+        run = self.begin(IMPORT)
+        self.commit(run, snapshot_rows.withColumn("accepted_in", F.lit(run.number)), state)
 
     def compact(self, version: str) -> None:
         """Move every cursor to a new snapshot that holds only each employee's last accepted row.
@@ -122,7 +124,7 @@ class SyncStore:
         A value that changes back to an earlier one is then sent again. Old versions stay readable.
         """
         run = self.begin(COMPACTION)
-        kept = held_rows(self.snapshots(), "commit_no").withColumn("version", F.lit(version))
+        kept = held_rows(self.snapshots(), "accepted_in").withColumn("version", F.lit(version))
         self.commit(run, kept, self.state().withColumn("current_version", F.lit(version)))
 
     def _head(self) -> Folder | None:
@@ -145,3 +147,13 @@ class SyncStore:
 def state_from(report: DataFrame) -> DataFrame:
     last = [f"{name} AS last_{name}" for name in _OUTCOME]
     return report.selectExpr("company_id", "current_version", *last)
+
+
+def _reachable_from_cursors(newest_first: list[Folder]) -> list[Folder]:
+    """A compaction moves every cursor past all earlier runs; only an override moves one back."""
+    for place, run in enumerate(newest_first):
+        if run.kind == OVERRIDE:
+            break
+        if run.kind == COMPACTION:
+            return newest_first[: place + 1]
+    return newest_first

@@ -181,6 +181,24 @@ def test_a_reverted_value_is_sent_again_only_after_compaction(extract, store, sy
     assert sync(fit).totals["sent_rows"] == 1
 
 
+def test_rows_copied_into_a_new_version_stay_older_than_those_just_accepted(
+    spark, extract, store, sync
+):
+    imported = records(spark, person("A", row_id=99, result="old", _hash="x"), person("unhashed"))
+    store.adopt(imported, imported.select("company_id", "version").distinct())
+    sync(extract(person("A", result="new")))
+    store.compact("compacted")
+    assert column_of(store.snapshots(), "result") == ["new"]
+
+
+def test_a_cursor_moved_back_behind_a_compaction_still_finds_its_rows(extract, store, sync):
+    rows = extract(person("A"))
+    earlier = sync(rows).report.first().current_version
+    store.compact("compacted")
+    sync(rows, never_called, compare_version=earlier)
+    assert by_company(store.snapshots(), "version", "fiscal_code") == {1: (earlier, "A")}
+
+
 def test_a_named_version_beats_the_cursor_and_stays_as_it_was(spark, extract, store, sync):
     history = [person("A"), person("A", version="v2"), person("B", version="v2")]
     snapshots = fingerprinted(records(spark, *history))
