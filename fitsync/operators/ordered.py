@@ -18,7 +18,7 @@ from fitsync.session import materialize
 
 Order = Sequence[str | Column]
 
-# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+# monotonically_increasing_id starts each partition at a multiple of this.
 _PLACES_PER_SLICE = 2**33
 
 
@@ -37,7 +37,7 @@ class OrderedGroups:
         places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         # The cuts come from a sample, so they are stored before anything relies on them twice.
         sliced = materialize(ranges.withColumns(places))
-        first_rows = sliced.where(F.col("_place") % _PLACES_PER_SLICE == 0)
+        first_rows = sliced.where(F.col("_place") == F.col("_slice") * _PLACES_PER_SLICE)
         return cls(sliced, keys, first_rows.select(*keys))
 
     @property

@@ -17,7 +17,7 @@ from fitsync.plans.visits.history import (
     donor_visits,
     fill_dates,
 )
-from fitsync.plans.visits.labels import with_lists, with_names
+from fitsync.plans.visits.labels import job_roles_with_risks, with_names, with_test_lists
 from fitsync.session import materialize, new_folder
 from fitsync.settings import parse_company_id
 from fitsync.sources.csv_exports import csv_record, export_folder, write_exports
@@ -44,7 +44,8 @@ def build_extract(
     donors = donor_visits(source, latest)
     if recover_dates:
         latest, donors = with_recovered_dates(latest), with_recovered_dates(donors)
-    rows = with_lists(with_names(fill_dates(latest, donors), source), source, visit_ids=latest)
+    tested = with_test_lists(fill_dates(latest, donors), source, only=latest)
+    rows = with_names(tested, source, job_roles_with_risks(source))
 
     transmitted, untracked = strict_date("transmission_date"), F.lit(None).cast("string")
     fields = {

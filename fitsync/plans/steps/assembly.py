@@ -16,7 +16,14 @@ from fitsync.plans.visits.history import (
     fill_dates,
     visits,
 )
-from fitsync.plans.visits.labels import duty_risks, integrative_tests, with_lists, with_names
+from fitsync.plans.visits.labels import (
+    duty_risks,
+    integrative_tests,
+    job_roles_with_risks,
+    with_job,
+    with_names,
+    with_test_lists,
+)
 from fitsync.session import materialize
 from fitsync.sources.schemas import RECORD_FIELDS
 from fitsync.sources.tables import open_source
@@ -53,7 +60,8 @@ def employee_lists(spark: SparkSession, location: str) -> DataFrame:
     """Each active employee's many risks and tests, collapsed into one row."""
     source = open_source(spark, location)
     lists = "risk_factors", "risk_count", "integrative_tests", "test_count"
-    return with_lists(materialize(current_visits(source)), source).select(*EMPLOYEE, *lists)
+    tested = with_test_lists(current_visits(source), source)
+    return with_job(tested, job_roles_with_risks(source)).select(*EMPLOYEE, *lists)
 
 
 def employee_dates(spark: SparkSession, location: str) -> DataFrame:

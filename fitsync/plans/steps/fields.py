@@ -8,14 +8,14 @@ from fitsync.functions.dates import local_time, without_zero_date
 from fitsync.functions.payload import PAYLOAD_FIELDS, payload
 from fitsync.plans.archive.versions import Archive
 from fitsync.plans.visits.history import FILLED_DATES, all_employments, visits
-from fitsync.plans.visits.labels import doctors, with_job
+from fitsync.plans.visits.labels import doctors, job_roles, with_job
 from fitsync.sources.tables import open_source
 
 
 def job_titles(spark: SparkSession, location: str) -> DataFrame:
     """Each employment's job title: its own if it has one, else its job role's."""
     source = open_source(spark, location)
-    titled = with_job(all_employments(source), source)
+    titled = with_job(all_employments(source), job_roles(source))
     return titled.select("assumption_id", "duty_alias", "duty_description", "mansione")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.functions.dates import local_time
-from fitsync.functions.text import LABEL_SEPARATOR, distinct_labels
 from fitsync.functions.visits import full_name, is_eligible, is_integrative, is_live, job_title
 from fitsync.operators.joins import lookup
+from fitsync.operators.lists import with_label_list
 from fitsync.plans.visits.history import all_employments, office_companies, visits
 from fitsync.sources.tables import Source, open_source
 
@@ -18,26 +18,10 @@ def doctors(source: Source) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), full_name().alias("medico_competente"))
 
 
-def with_job(employment_rows: DataFrame, source: Source) -> DataFrame:
-    duties = source.table("duties").selectExpr(
+def job_roles(source: Source) -> DataFrame:
+    return source.table("duties").selectExpr(
         "id AS duty_id", "description AS duty_description", "base_periodicity"
     )
-    return employment_rows.join(duties, "duty_id", "left").withColumn("mansione", job_title())
-
-
-def with_names(rows: DataFrame, source: Source) -> DataFrame:
-    """Add employee, company, job and doctor to visits that carry their employment's columns.
-
-    The patient and the office must exist. A missing job role or doctor only leaves nulls.
-    """
-    patients = source.table("patients").selectExpr(
-        "id AS patient_id", "surname AS last_name", "name AS first_name", "fiscal_code"
-    )
-    offices = source.table("offices").selectExpr(
-        "id AS office_id", "company_id", "business_name AS company_name", "name AS office_location"
-    )
-    placed = rows.drop("company_id").join(patients, "patient_id").join(offices, "office_id")
-    return with_job(placed.join(doctors(source), "user_id", "left"), source)
 
 
 def duty_risks(source: Source) -> DataFrame:
@@ -46,6 +30,11 @@ def duty_risks(source: Source) -> DataFrame:
     return source.table("duty_has_risk").join(risks, "risk_id").select("duty_id", "description")
 
 
+def job_roles_with_risks(source: Source) -> DataFrame:
+    roles, risks = job_roles(source), duty_risks(source)
+    return with_label_list(roles, risks, "duty_id", "risk_factors", "risk_count")
+
+
 def integrative_tests(details: DataFrame, source: Source) -> DataFrame:
     """One row per live detail of an existing integrative test, with the test's description."""
     tests = source.table("tests").selectExpr("id AS test_id", "description")
@@ -53,41 +42,38 @@ def integrative_tests(details: DataFrame, source: Source) -> DataFrame:
     return counted.join(tests, "test_id").select("examination_id", "description")
 
 
-def with_label_list(
-    owners: DataFrame, labels: DataFrame, key: str, list_name: str, count_name: str
-) -> DataFrame:
-    """Give each owner the ordered list of its distinct descriptions; null and 0 if it has none.
-
-    Repeats are dropped before the shuffle, so a group is never larger than its distinct spellings.
-    The slower comparison by collation runs afterwards, on these few.
-    """
-    spellings = labels.groupBy(key).agg(F.collect_set("description").alias("_labels"))
-    listed = owners.join(spellings, key, "left").withColumn("_labels", distinct_labels("_labels"))
-    results = {
-        list_name: F.array_join("_labels", LABEL_SEPARATOR),
-        count_name: F.zeroifnull(F.array_size("_labels")).cast("long"),
-    }
-    return listed.withColumns(results).drop("_labels")
-
+def with_test_lists(rows: DataFrame, source: Source, only: DataFrame | None = None) -> DataFrame:
+    """Add each visit's list of tests. Given ``only``, the details of other visits are skipped."""
+    details = source.table("examination_details")
+    if only is not None:
+        details = details.join(only, "examination_id", "left_semi")
+    tests = integrative_tests(details, source)
+    return with_label_list(rows, tests, "examination_id", "integrative_tests", "test_count")
 
-def risk_lists(source: Source) -> DataFrame:
-    duties = source.table("duties").selectExpr("id AS duty_id")
-    return with_label_list(duties, duty_risks(source), "duty_id", "risk_factors", "risk_count")
 
+def with_job(employment_rows: DataFrame, roles: DataFrame) -> DataFrame:
+    return lookup(employment_rows, roles, ["duty_id"]).withColumn("mansione", job_title())
 
-def with_test_lists(visit_rows: DataFrame, details: DataFrame, source: Source) -> DataFrame:
-    tests = integrative_tests(details, source)
-    return with_label_list(visit_rows, tests, "examination_id", "integrative_tests", "test_count")
 
+def with_names(rows: DataFrame, source: Source, roles: DataFrame | None = None) -> DataFrame:
+    """Add employee, company, doctor and job to visits that carry their employment's columns.
 
-def with_lists(rows: DataFrame, source: Source, visit_ids: DataFrame | None = None) -> DataFrame:
-    """Add the lists of risks and tests, each rolled up before it is joined so that no row fans out.
-
-    Only these visits' details are rolled up. ``visit_ids`` may be a cheaper table of their ids.
+    The patient and the office must exist. A missing doctor or job role only leaves nulls. ``roles``
+    may be the job roles with more columns, which then come along in the same join.
     """
-    wanted = rows if visit_ids is None else visit_ids
-    details = source.table("examination_details").join(wanted, "examination_id", "left_semi")
-    return lookup(with_test_lists(rows, details, source), risk_lists(source), ["duty_id"])
+    patients = source.table("patients").selectExpr(
+        "id AS patient_id", "surname AS last_name", "name AS first_name", "fiscal_code"
+    )
+    offices = source.table("offices").selectExpr(
+        "id AS office_id", "company_id", "business_name AS company_name", "name AS office_location"
+    )
+    named = (
+        rows.drop("company_id")
+        .join(doctors(source), "user_id", "left")
+        .join(patients, "patient_id")
+        .join(offices, "office_id")
+    )
+    return with_job(named, job_roles(source) if roles is None else roles)
 
 
 def visit_enrichment(spark: SparkSession, location: str) -> DataFrame:
@@ -111,7 +97,8 @@ def visit_enrichment(spark: SparkSession, location: str) -> DataFrame:
 
 def duty_risk_lists(spark: SparkSession, location: str) -> DataFrame:
     """Each job role's risks as one ordered list, with spellings of a label counted once."""
-    return risk_lists(open_source(spark, location))
+    roles = job_roles_with_risks(open_source(spark, location))
+    return roles.select("duty_id", "risk_factors", "risk_count")
 
 
 def office_risk_lists(spark: SparkSession, location: str) -> DataFrame:
@@ -126,5 +113,4 @@ def office_risk_lists(spark: SparkSession, location: str) -> DataFrame:
 def visit_test_lists(spark: SparkSession, location: str) -> DataFrame:
     """Each visit's integrative tests as one ordered list. Visits without any stay."""
     source = open_source(spark, location)
-    details = source.table("examination_details")
-    return with_test_lists(visits(source).select("examination_id"), details, source)
+    return with_test_lists(visits(source).select("examination_id"), source)

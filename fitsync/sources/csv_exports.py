@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fitsync.functions.dates import ISO_FORMATS
 from fitsync.functions.records import record, surname_order
-from fitsync.operators.sizes import task_count
+from fitsync.operators.joins import lookup
+from fitsync.operators.sizes import measured, task_count
 from fitsync.sources.schemas import ID, RECORD_FIELDS, RECORD_TYPES, TEXT, schema
 
 # A field is quoted exactly when it holds a quote, comma, CR or LF, and nothing is trimmed.
@@ -48,16 +49,29 @@ def csv_record() -> Column:
 
 
 def write_exports(
-    rows: DataFrame, path: str, per: Sequence[str] = ("company_id",), tiebreak: str = "row_id"
+    rows: DataFrame,
+    path: str,
+    per: Sequence[str] = ("company_id",),
+    tiebreak: str = "row_id",
+    single_file_rows: int = 10_000,
 ) -> None:
     """Write one export per value of ``per``, in surname order. An existing path is an error.
 
-    A large export spans several files, each with the header, whose names continue the order.
+    An export of up to ``single_file_rows`` is one file. A larger one is shared out among the tasks
+    and spans several files, each with the header, whose names continue the order.
     """
-    order = [*per, *surname_order(tiebreak)]
-    ranges = rows.repartitionByRange(task_count(rows), *order)
-    ordered = ranges.sortWithinPartitions(*order).select(*per, *RECORD_FIELDS)
-    ordered.write.partitionBy(*per).options(header="true", **_WRITING).csv(path)
+    large = measured(rows.groupBy(*per).count().where(F.col("count") > single_file_rows))
+    order = surname_order(tiebreak)
+    cuts = [F.when(F.col("count").isNotNull(), key) for key in order]
+    (
+        lookup(rows, large, per)
+        .repartitionByRange(task_count(rows), *per, *cuts)
+        .sortWithinPartitions(*per, *order)
+        .select(*per, *RECORD_FIELDS)
+        .write.partitionBy(*per)
+        .options(header="true", **_WRITING)
+        .csv(path)
+    )
 
 
 def read_exports(spark: SparkSession, path: str, per: Sequence[str] = ("company_id",)) -> DataFrame:
@@ -69,4 +83,4 @@ def read_exports(spark: SparkSession, path: str, per: Sequence[str] = ("company_
     rows = spark.read.schema(declared).options(**_READING).csv(path)
     # Spark checks only the columns that a query uses. This filter keeps all rows and uses them all.
     typed = [name for name, kind in RECORD_TYPES.items() if kind != TEXT]
-    return rows.where(F.hash(*typed) % 1 == 0).select(*per, *RECORD_FIELDS)
+    return rows.where(F.hash(*typed) >= -(2**31)).select(*per, *RECORD_FIELDS)

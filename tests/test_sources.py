@@ -54,16 +54,18 @@ def test_a_csv_field_is_quoted_only_where_it_must_be(spark, tmp_path):
 
 
 @pytest.mark.parametrize("per", [["company_id"], ["company_id", "version"]])
-def test_an_export_holds_its_records_in_surname_order_across_files(spark, tmp_path, per):
+@pytest.mark.parametrize("large", [False, True])
+def test_an_export_is_in_surname_order_and_one_file_unless_large(spark, tmp_path, per, large):
     surnames = [None, " z", "à", "A ", "a", "B", *[f"c{number:02d}" for number in range(40)]]
     in_order = [
         {"row_id": place, "last_name": surname, "prescriptions": TEXTS[place % len(TEXTS)]}
         for place, surname in enumerate(surnames)
     ]
     mixed = records(spark, *reversed(in_order), {"row_id": 99, "company_id": 2})
-    write_exports(mixed, str(tmp_path / "out"), per)
+    write_exports(mixed, str(tmp_path / "out"), per, single_file_rows=45 if large else 46)
     lines = records(spark, *in_order).select(csv_record()).collect()
     folder = next((tmp_path / "out" / "company_id=1").rglob("*.csv")).parent
+    assert (len(list(folder.glob("*.csv"))) > 1) == large
     assert export_text(folder) == "".join(f"{line[0]}\n" for line in lines)
 
 
