@@ -34,3 +34,12 @@ def flag_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: st
     """
     found = others.select(*on).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, found, on).withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
+def with_all_matches(owners: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join from one owner per key to its many rows.
+
+    Spark never splits the right side of a left join, so owners without rows are added separately.
+    """
+    alone = owners.join(rows.select(*on).distinct(), list(on), "left_anti")
+    return owners.join(rows, list(on)).unionByName(alone, allowMissingColumns=True)

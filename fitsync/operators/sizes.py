@@ -11,15 +11,15 @@ SMALL_INPUT_SETTING = "spark.fitsync.smallInputBytesPerCore"
 _SMALL_INPUT_DEFAULT = 8 * 1024**2
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out a small scan by a key ahead of costly work per row, such as parsing or hashing.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a small scan to all cores ahead of costly work per row, such as parsing or hashing.
 
     Such text compresses so well that minutes of work can lie in one row group, which a scan cannot
     split. Large tables and streams are left alone, so what is shuffled here is bounded.
     """
     if rows.isStreaming or not _has_small_input(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def changes_between_exports(exports: DataFrame, content: Column) -> DataFrame:
         "as_old": F.lead("version").over(in_order),
     }
     series = measured(exports.select(_EXPORT).distinct().withColumns(neighbours))
-    rows = spread(exports.where(has_text("fiscal_code")), "row_id").select(
+    rows = spread(exports.where(has_text("fiscal_code"))).select(
         *_EXPORT, "fiscal_code", F.struct("row_id", content.alias("content")).alias("row")
     )
 
@@ -88,7 +88,7 @@ def field_change_counts(spark: SparkSession, location: str) -> DataFrame:
 def approx_export_churn(spark: SparkSession, location: str) -> DataFrame:
     """About how many employees and row versions the exports hold, per company and (null) in all."""
     employee = F.when(has_text("fiscal_code"), F.xxhash64("company_id", "fiscal_code"))
-    rows = spread(Archive(spark, location).exports, "row_id").select(
+    rows = spread(Archive(spark, location).exports).select(
         "company_id",
         employee.alias("employee"),
         F.xxhash64("company_id", content_digest()).alias("row_version"),

@@ -25,8 +25,11 @@ def run_log(spark: SparkSession, location: str) -> DataFrame:
     return open_source(spark, location).table("sync_runs")
 
 
-def parse_runs(log: DataFrame) -> DataFrame:
-    """Replace the two bodies by what they say. A request that cannot be read has no records."""
+def reconciled_runs(log: DataFrame) -> DataFrame:
+    """Replace each row's two bodies by what they say, with the run's status and counts.
+
+    A request that cannot be read has no records.
+    """
 
     def listed(entry: str) -> Column:
         return F.coalesce(json_list("_request", "employeeDataList", entry), F.array())
@@ -37,20 +40,6 @@ def parse_runs(log: DataFrame) -> DataFrame:
         "has_request": F.col("request_body").isNotNull(),
         "acks": F.when(~F.col("dry_run"), F.col("acks")),
     }
-    return (
-        read_responses(log)
-        .withColumn("_request", strict_json("request_body"))
-        .withColumns(parsed)
-        .drop("_request", "request_body", "response_body")
-    )
-
-
-def logged_runs(log: DataFrame) -> DataFrame:
-    """One reconciled row per run, with its status and counts.
-
-    The log is shipped at least once. Copies are dropped after parsing, so that the bodies stay out
-    of the shuffle.
-    """
     failed_codes = F.array_size("failed_tax_codes").cast("long")
     summary = {
         "request_rows": F.array_size("sent_codes").cast("long"),
@@ -62,8 +51,18 @@ def logged_runs(log: DataFrame) -> DataFrame:
             any_failure=failed_codes > 0,
         ),
     }
-    runs = parse_runs(spread(log, "run_id")).dropDuplicates(["run_id"])
-    return reconcile(runs).withColumns(summary)
+    runs = read_responses(log).withColumn("_request", strict_json("request_body"))
+    runs = reconcile(runs.withColumns(parsed)).withColumns(summary)
+    return runs.drop("_request", "request_body", "response_body")
+
+
+def logged_runs(log: DataFrame) -> DataFrame:
+    """One reconciled row per run.
+
+    The log is shipped at least once. Copies are dropped last, so that the shuffle carries only the
+    columns that a job goes on to use, and never the bodies.
+    """
+    return reconciled_runs(spread(log)).dropDuplicates(["run_id"])
 
 
 def possibly_answered(log: DataFrame) -> DataFrame:
@@ -77,8 +76,9 @@ def answered_runs(log: DataFrame) -> DataFrame:
 
 
 def sent_records(runs: DataFrame) -> DataFrame:
-    """One row per record of reconciled runs, with its place, ``outcome`` and ``payload``."""
-    return runs.select("*", F.posexplode("sent_codes").alias("_index", "tax_code")).select(
+    """One row per record of the answered runs, with its place, ``outcome`` and ``payload``."""
+    codes = F.when(F.col("acks").isNotNull(), F.col("sent_codes"))
+    return runs.select("*", F.posexplode(codes).alias("_index", "tax_code")).select(
         "run_id",
         (F.col("_index") + 1).alias("record_no"),
         "company_id",

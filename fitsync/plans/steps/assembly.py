@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitsync.functions.records import surname_order
 from fitsync.functions.visits import is_integrative
+from fitsync.operators.joins import with_all_matches
 from fitsync.operators.ordered import OrderedGroups
 from fitsync.plans.extract.records import build_extract
 from fitsync.plans.visits.history import (
@@ -39,14 +40,14 @@ def tests_per_visit(spark: SparkSession, location: str) -> DataFrame:
     """One row per visit and test that goes into its list; a visit without any has a null one."""
     source = open_source(spark, location)
     tests = integrative_tests(source.table("examination_details"), source)
-    return visits(source).select("examination_id").join(tests, "examination_id", "left")
+    return with_all_matches(visits(source).select("examination_id"), tests, ["examination_id"])
 
 
 def risks_per_duty(spark: SparkSession, location: str) -> DataFrame:
     """One row per job role and risk that goes into its list; a role without any has a null one."""
     source = open_source(spark, location)
     duties = source.table("duties").selectExpr("id AS duty_id")
-    return duties.join(duty_risks(source), "duty_id", "left")
+    return with_all_matches(duties, duty_risks(source), ["duty_id"])
 
 
 def employee_names(spark: SparkSession, location: str) -> DataFrame:

@@ -12,24 +12,27 @@ from fitsync.operators.latest import latest_per_key
 from fitsync.plans.run_log.runs import (
     RUN_ORDER,
     SENT_CODE,
-    logged_runs,
-    parse_runs,
     possibly_answered,
+    reconciled_runs,
     sent_records,
 )
 from fitsync.session import new_folder
 from fitsync.sources.tables import ParquetSource
+from fitsync.streaming.copies import without_copies
 from fitsync.streaming.upserts import BATCH_BYTES, keep_current
-from fitsync.sync.delivery import reconcile
 
 
 def stream_sync_health(
     spark: SparkSession, location: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep counts of run outcomes and accepted records per company and local day."""
+    log = ParquetSource(spark, location).stream("sync_runs", batch_bytes)
     status = F.col("status")
+    runs = reconciled_runs(log).select(
+        "run_id", "company_id", "run_at", status, "accepted_rows", "failed_codes"
+    )
     daily = (
-        logged_runs(ParquetSource(spark, location).stream("sync_runs", batch_bytes))
+        without_copies(runs, "run_id")
         .groupBy("company_id", local_date("run_at").alias("run_day"))
         .agg(
             F.count("*").alias("runs"),
@@ -52,8 +55,7 @@ def stream_retry_queue(
     late cannot bring them back. A copy of a run cannot change which is latest, so none is tracked.
     """
     log = possibly_answered(ParquetSource(spark, location).stream("sync_runs", batch_bytes))
-    answered = reconcile(parse_runs(log)).where(F.col("failure").isNull())
-    attempts = sent_records(answered).where(has_text("tax_code"))
+    attempts = sent_records(reconciled_runs(log)).where(has_text("tax_code"))
     latest = latest_per_key(
         attempts.select(*SENT_CODE, "run_id", "run_at", "outcome"), SENT_CODE, RUN_ORDER
     )
