@@ -21,13 +21,14 @@ class SyncJob:
     """Checks its settings when it is made, before there is a session or any work.
 
     Either ``dry_run`` or the setting of that name makes every run a dry one, which needs no
-    credentials. Without a ``receiver``, live runs post to the endpoint in the settings.
+    credentials. Without a ``receiver``, live runs post to the endpoint in the settings, which must
+    then say whose records it gets: no receiver is sent every company's by default.
     """
 
     def __init__(self, settings: Settings, receiver: Receiver | None = None, dry_run: bool = False):
         self.dry_run = dry_run or settings.dry_run
         over_http = receiver is None and not self.dry_run
-        settings.require("source", "store", *(RECEIVER_LOGIN if over_http else ()))
+        settings.require("source", "store", *(["company_id", *RECEIVER_LOGIN] if over_http else []))
         self._settings = settings
         self._receiver = settings.http_receiver() if over_http else receiver
         self._connections = settings.connections if over_http else None

@@ -33,7 +33,7 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A speculative copy of a delivery task would post its requests a second time.
     "spark.speculation": "false",
-    # Recording the Python call site of every column more than doubles the time to build a plan.
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sync run compiles more classes than the default cache holds; later runs reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",

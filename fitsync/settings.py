@@ -33,7 +33,7 @@ class Settings:
     Attributes:
         source: Where the tables are: a Parquet folder, ``staged:<folder>`` or a ``jdbc:`` address.
         store: The folder for audit exports, snapshots and state.
-        company_id: The one company to sync. All are synced without it.
+        company_id: The one company to sync, or ``all``.
         endpoint: The receiver's address.
         connections: How many requests the receiver may be sent at one time.
     """
@@ -53,8 +53,7 @@ class Settings:
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Settings:
         """``FITSYNC_SECRETS_FILE`` may name a JSON object of defaults for the other variables."""
-        secrets = environment.get(SECRETS_FILE)
-        variables = {**(json.loads(Path(secrets).read_bytes()) if secrets else {}), **environment}
+        variables = {**_read_secrets(environment.get(SECRETS_FILE)), **environment}
         values = {entry.name: variables.get(variable(entry.name)) for entry in fields(cls)}
         given = {name: str(value) for name, value in values.items() if value not in (None, "")}
         for name, pattern in _PATTERNS.items():
@@ -72,7 +71,7 @@ class Settings:
             raise SettingsError(f"These settings are needed: {', '.join(missing)}")
 
     def company(self) -> int | None:
-        return None if self.company_id is None else parse_company_id(self.company_id)
+        return None if self.company_id in (None, "all") else parse_company_id(self.company_id)
 
     def http_receiver(self) -> HttpReceiver:
         self.require(*RECEIVER_LOGIN)
@@ -94,3 +93,11 @@ def parse_company_id(value: str | int) -> int:
 
 def variable(name: str) -> str:
     return PREFIX + name.upper()
+
+
+def _read_secrets(path: str | None) -> dict:
+    try:
+        return {**json.loads(Path(path).read_bytes())} if path else {}
+    except (OSError, TypeError, ValueError):
+        # The cause is left out because it can quote the file.
+        raise SettingsError(f"{SECRETS_FILE} must name a file with one JSON object") from None

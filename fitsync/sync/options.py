@@ -35,15 +35,16 @@ class RunOptions:
         execution_id: Names the run in its requests, its audit export and the log.
         run_at: The time of the run, in UTC.
         dry_run: Build the requests and the audit export, but send and commit nothing.
-        compare_version: A snapshot to compare with in place of the stored cursor: one version for
-            all companies, or a table of ``company_id`` and ``version``.
+        compare_version: A snapshot to compare with in place of the stored cursor: a table of
+            ``company_id`` and ``version``, or one version. That applies to ``company_id`` if it is
+            given, and else to every company that has such a snapshot.
         cap: The most rows to send per company. ``None`` sends the whole backlog.
         batch_size: The most rows in one request.
         connections: The most requests in flight at one time. ``None`` posts from every core.
         audit: Write the full extract as CSV.
         strict_dates: Fail before sending anything if a judgement date to be sent is unreadable.
         shift_hours: What is taken off local visit times. ``None`` sends true UTC instead.
-        company_id: A company that gets a result even if the extract holds no row of it.
+        company_id: The company of a run that has only one. It gets a result even without rows.
     """
 
     execution_id: str = field(default_factory=new_execution_id)

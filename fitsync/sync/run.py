@@ -127,7 +127,7 @@ def deliver(
 
     overridden = options.compare_version is not None
     folder = store.begin(PREVIEW if options.dry_run else OVERRIDE if overridden else LIVE)
-    baselines = _baselines(extract, store.cursors(), options)
+    baselines = _baselines(store, options)
     baseline_rows = store.snapshots(baselines if overridden else None)
 
     audit_export = None
@@ -149,19 +149,20 @@ def deliver(
     return SyncRun(store, folder, options, baseline_rows, deliveries, report, totals)
 
 
-def _baselines(extract: DataFrame, cursors: DataFrame, options: RunOptions) -> DataFrame:
+def _baselines(store: SyncStore, options: RunOptions) -> DataFrame:
     """Each company's baseline ``version``: the one ``named`` by the caller, else its cursor."""
-    companies = extract.select("company_id")
+    cursors, named = store.cursors(), options.compare_version
     if options.company_id is not None:
-        expected = extract.sparkSession.range(1).selectExpr(f"{options.company_id:d}L company_id")
-        companies = companies.union(expected)
-        cursors = cursors.join(expected, "company_id", "full")
+        company = store.spark.range(1).selectExpr(f"{options.company_id:d}L AS company_id")
+        cursors = cursors.join(company, "company_id", "full")
+        if isinstance(named, str):
+            named = company.withColumn("version", F.lit(named))
+    elif isinstance(named, str):
+        # A company that never had this version would otherwise start again from nothing.
+        named = store.versions().where(F.col("version") == named)
     stored = cursors.withColumn("named", F.lit(False))
-    named = options.compare_version
     if named is None:
         return stored
-    if isinstance(named, str):
-        named = companies.distinct().withColumn("version", F.lit(named))
     named = named.selectExpr("company_id", "version", "true AS named").dropna()
     return stored.join(named, "company_id", "left_anti").unionByName(named)
 

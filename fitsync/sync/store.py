@@ -92,6 +92,11 @@ class SyncStore:
         rows = self._read(SNAPSHOT, self._parts(runs, "snapshot"))
         return lookup(rows, versions, ["company_id", "version"], "left_semi")
 
+    def versions(self) -> DataFrame:
+        """Every stored snapshot, as its ``company_id`` and ``version``."""
+        rows = self._read(SNAPSHOT, self._parts(self._committed(), "snapshot"))
+        return rows.select("company_id", "version").distinct()
+
     def reports(self) -> DataFrame:
         """The outcome per company of every committed run, including the companies that failed."""
         return self._read(REPORT, self._parts(self._committed(), "report"))

@@ -214,6 +214,13 @@ def test_a_named_version_beats_the_cursor_and_stays_as_it_was(spark, extract, st
     assert column_of(store.snapshots(versions.where("version = 'v1'")), "fiscal_code") == ["A"]
 
 
+def test_a_version_that_a_company_never_had_resets_it_only_if_it_is_named(extract, sync):
+    rows = extract(person("A"))
+    sync(rows)
+    assert sync(rows, never_called, compare_version="another's").totals["no_changes"] == 1
+    assert sync(rows, compare_version="none", company_id=1).totals["sent_rows"] == 1
+
+
 def test_the_reported_snapshot_size_is_what_is_stored(spark, extract, store, sync):
     stored = [person("old", 1, _hash=value) for value in ("x", "x", "", None)]
     cursors = records(spark, {"company_id": 1}, {"company_id": 2, "version": "gone"})
