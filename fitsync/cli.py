@@ -60,6 +60,22 @@ def _sync(arguments: argparse.Namespace, settings: Settings) -> int:
     return exit_code
 
 
+def _follow(arguments: argparse.Namespace, settings: Settings) -> int:
+    job = SyncJob(settings)
+    job.follow(build_session(), arguments.every).awaitTermination()
+    return EXIT_OK
+
+
+def _status(_: argparse.Namespace, settings: Settings) -> int:
+    settings.require("store")
+    company = settings.company()
+    state = SyncStore(build_session(), settings.store).state()
+    if company is not None:
+        state = state.where(state["company_id"] == company)
+    state.orderBy("last_run_at", "company_id").show(vertical=True, truncate=False)
+    return EXIT_OK
+
+
 def _compact(_: argparse.Namespace, settings: Settings) -> int:
     settings.require("store")
     SyncStore(build_session(), settings.store).compact(version_at(utc_now()))
@@ -116,14 +132,9 @@ def _parser() -> argparse.ArgumentParser:
         prog="fitsync", epilog="Settings also come from FITSYNC_* variables; a flag wins."
     )
     commands = parser.add_subparsers(required=True)
-    source_help = "a Parquet folder, staged:<folder> or a jdbc: address"
-    store_help = "the folder for audit exports, snapshots and state"
 
     sync = commands.add_parser("sync", help="extract, audit, deliver and commit")
     sync.set_defaults(command=_sync)
-    sync.add_argument("--source", help=source_help)
-    sync.add_argument("--store", help=store_help)
-    sync.add_argument("--company-id", help="sync only this company")
     sync.add_argument("--dry-run", action="store_true", help="send and commit nothing")
     sync.add_argument("--compare-version", help="a snapshot to use in place of the cursor")
     sync.add_argument("--execution-id", help="a name for the run; random by default")
@@ -136,15 +147,19 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--strict-dates", action="store_true", help="fail on an unreadable one")
     sync.add_argument("--pretty", action="store_true", help="indent the printed summary")
 
+    follow = commands.add_parser("follow", help="sync each full export as it arrives")
+    follow.set_defaults(command=_follow)
+    follow.add_argument("--every", help="keep looking at this interval, such as '1 hour'")
+
+    status = commands.add_parser("status", help="show the state of the longest unsynced companies")
+    status.set_defaults(command=_status)
+
     compact = commands.add_parser("compact", help="keep only each employee's last accepted row")
     compact.set_defaults(command=_compact)
-    compact.add_argument("--store", help=store_help)
 
     restore = commands.add_parser("import", help="start a store from JSON snapshot documents")
     restore.set_defaults(command=_import)
     restore.add_argument("documents", help="one document, or a folder of them")
-    restore.add_argument("--company-id", help="whose snapshot a single document is")
-    restore.add_argument("--store", help=store_help)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
@@ -152,6 +167,12 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
     run.add_argument("name")
     run.add_argument("parameters", nargs="*", metavar="parameter=value")
-    run.add_argument("--source", help=source_help)
     run.add_argument("--result", help="write the result here as Parquet instead of showing some")
+
+    for command in (sync, follow, run):
+        command.add_argument("--source", help="a Parquet folder, staged:<folder> or jdbc:<address>")
+    for command in (sync, follow, status, compact, restore):
+        command.add_argument("--store", help="the folder for audit exports, snapshots and state")
+    for command in (sync, follow, status, restore):
+        command.add_argument("--company-id", help="one company's id, or 'all'")
     return parser

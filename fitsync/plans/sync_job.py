@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from fitsync.plans.archive.versions import export_rows
 from fitsync.plans.extract.records import build_extract
 from fitsync.settings import RECEIVER_LOGIN, Settings
 from fitsync.sources.schemas import DATABASE_TABLES
-from fitsync.sources.tables import open_source
+from fitsync.sources.tables import ParquetSource, open_source
+from fitsync.streaming.recurring import sync_each_export
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver, masked_request
@@ -64,3 +68,12 @@ class SyncJob:
             if not run.totals["accepted_rows"]:
                 return
             options.pop("compare_version", None)
+
+    def follow(self, spark: SparkSession, every: str | None = None, **options) -> StreamingQuery:
+        """Instead of extracting, make one run for each export that arrives in ``stored_rows``."""
+        exports = export_rows(ParquetSource(spark, self._settings.source).stream("stored_rows"))
+        if self._company is not None:
+            exports = exports.where(F.col("company_id") == self._company)
+        options = {"connections": self._connections, **options, "dry_run": self.dry_run}
+        store = SyncStore(spark, self._settings.store)
+        return sync_each_export(exports, store, self._receiver, every, **options)

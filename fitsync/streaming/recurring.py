@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitsync.session import scratch_folder, write_and_read
+from fitsync.settings import SettingsError
 from fitsync.sync.changes import fingerprinted
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver
@@ -28,6 +29,8 @@ def sync_each_export(
     Each export must appear all at once, for example by renaming its folder. The state lives in the
     store and not in the stream, because a row counts as seen only once it has been accepted.
     """
+    if options.get("dry_run"):
+        raise SettingsError("A stream cannot be a dry run: it would count the exports as done")
     options = {"audit": False, **options}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "10000",
             "spark.driver.memory": "6g",
             # Neither UTC nor Rome, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
