@@ -17,7 +17,10 @@ from fitsync.sync.options import DEFAULT_BATCH_SIZE, DEFAULT_CAP
 
 
 def pending_changes(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of each company's newest export that are new or changed since its snapshot."""
+    """The rows of each company's newest export that are new or changed since its snapshot.
+
+    Stored hashes are trusted as they are: a row whose hash is missing or outdated is pending again.
+    """
     return Archive(spark, location).pending().select("row_id", *TAX_CODE, "_hash")
 
 
@@ -41,7 +44,10 @@ def backlog_requests(archive: Archive, batch_size: int = DEFAULT_BATCH_SIZE) ->
 def payload_batches(
     spark: SparkSession, location: str, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
-    """Each company's whole backlog as consecutive JSON requests, in surname order."""
+    """Each company's whole backlog as consecutive JSON requests, in surname order.
+
+    A request's execution id is its company and its ``batch_no``, joined by a hyphen.
+    """
     return backlog_requests(Archive(spark, location), batch_size).drop("rows")
 
 
@@ -75,7 +81,10 @@ def payload_validation(spark: SparkSession, location: str, output: str | None =
 
 
 def shared_tax_codes(spark: SparkSession, location: str) -> DataFrame:
-    """Tax codes that several rows of an export hold: one acknowledgement commits them all."""
+    """Tax codes that several rows of an export hold: one acknowledgement commits them all.
+
+    One name among them suggests a person entered twice; several suggest a placeholder or a typo.
+    """
     name = F.struct(collated("last_name"), collated("first_name"))
     return (
         Archive(spark, location)

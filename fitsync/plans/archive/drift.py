@@ -20,7 +20,10 @@ UNSENT_FIELDS = [name for name in RECORD_FIELDS if name not in PAYLOAD_FIELDS.va
 
 
 def vanished_employees(spark: SparkSession, location: str) -> DataFrame:
-    """Employees whom the receiver accepted but who have left the export. It is never told."""
+    """Employees whom the receiver accepted but who have left the export. It is never told.
+
+    ``last_exported_version`` is the last export that held the tax code, if one is still kept.
+    """
     archive = Archive(spark, location)
     shown = [*TAX_CODE, "row_id", "last_name", "first_name", "result"]
     last_seen = (
@@ -37,7 +40,10 @@ def vanished_employees(spark: SparkSession, location: str) -> DataFrame:
 
 
 def reverted_rows(spark: SparkSession, location: str) -> DataFrame:
-    """Rows that went back to a value accepted earlier: not pending, yet wrong at the receiver."""
+    """Rows that went back to a value accepted earlier: not pending, yet wrong at the receiver.
+
+    Only tax codes that a single row of the export holds can be judged. Compaction is the cure.
+    """
     archive = Archive(spark, location)
     snapshot = archive.newest_snapshots()
     exported = fingerprinted(archive.newest_exports().where(has_text("fiscal_code")))
@@ -56,7 +62,11 @@ def reverted_rows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def needless_resends(spark: SparkSession, location: str) -> DataFrame:
-    """Pending rows that would tell the receiver nothing new, and why they are pending anyway."""
+    """Pending rows that would tell the receiver nothing new, and why they are pending anyway.
+
+    The ``cause`` is a field that is hashed but never sent, a difference that formatting removes, or
+    else a stored hash that does not fit its row.
+    """
     archive = Archive(spark, location)
     pending = archive.pending().where(has_text("fiscal_code"))
     pending = pending.select("row_id", *TAX_CODE, record().alias("new"), payload().alias("to_send"))
@@ -79,7 +89,10 @@ def needless_resends(spark: SparkSession, location: str) -> DataFrame:
 
 
 def receiver_drift(spark: SparkSession, location: str) -> DataFrame:
-    """Each tax code of the newest export against what the log says the receiver holds."""
+    """Each tax code of the newest export against what the log says the receiver holds.
+
+    Both sides are compared as payloads. Where the export repeats a code, its last row counts.
+    """
     exported = (
         Archive(spark, location)
         .newest_exports()

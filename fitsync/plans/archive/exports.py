@@ -49,7 +49,11 @@ def changes_between_exports(exports: DataFrame, content: Column) -> DataFrame:
 
 
 def export_change_feed(spark: SparkSession, location: str) -> DataFrame:
-    """The inserts, updates and deletes that lead from each export of a company to its next."""
+    """The inserts, updates and deletes that lead from each export of a company to its next.
+
+    An employee is followed by tax code. Rows without one are left out, and a company's first export
+    has nothing to be compared with.
+    """
     changes = changes_between_exports(Archive(spark, location).exports, content_digest())
     return changes.selectExpr(
         *_EXPORT,
@@ -62,7 +66,11 @@ def export_change_feed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def field_change_counts(spark: SparkSession, location: str) -> DataFrame:
-    """Per company, how often each record field changes between exports and so causes a resend."""
+    """Per company, how often each record field changes between exports and so causes a resend.
+
+    ``sole_changes`` counts the updates in which no other field changed: the resends that this field
+    caused alone.
+    """
     per_field = [
         F.expr(
             f"IF(old.content.{name} <=> new.content.{name}, NULL, struct('{name}' AS field_name,"
@@ -86,7 +94,10 @@ def field_change_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_export_churn(spark: SparkSession, location: str) -> DataFrame:
-    """About how many employees and row versions the exports hold, per company and (null) in all."""
+    """About how many employees and row versions the exports hold, per company and (null) in all.
+
+    A snapshot ends up with one row per version, so this sizes both snapshots and delivery.
+    """
     employee = F.when(has_text("fiscal_code"), F.xxhash64("company_id", "fiscal_code"))
     rows = spread(Archive(spark, location).exports).select(
         "company_id",

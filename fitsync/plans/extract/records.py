@@ -65,7 +65,11 @@ def build_extract(
 def latest_record_extract(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
-    """Build every company's extract and store it as a table that can be read per company."""
+    """Build every company's extract and store it as a table that can be read per company.
+
+    A row is one employee of one company, so a person with two employers has two. ``read_extract``
+    gives one company's rows without scanning the others.
+    """
     output = output or new_folder(spark, "extract")
     write_extract(build_extract(open_source(spark, location)), output)
     return read_extract(spark, output)
@@ -74,7 +78,11 @@ def latest_record_extract(
 def company_extract(
     spark: SparkSession, location: str, company_id: str | int = DEFAULT_COMPANY
 ) -> DataFrame:
-    """One company's extract, numbered in surname order."""
+    """One company's extract, numbered in surname order.
+
+    Visits at other companies never stand in for the latest visit here, but they do fill its missing
+    dates. An id that is no whole number is refused before any table is opened.
+    """
     company = parse_company_id(company_id)
     extract = build_extract(open_source(spark, location), company)
     ordered = OrderedGroups.of(extract, ["company_id"], surname_order("patient_id"))
@@ -94,7 +102,10 @@ def audit_csv_export(
 
 
 def row_fingerprints(spark: SparkSession, location: str) -> DataFrame:
-    """The fingerprint of each extract row, which changes with any change of its content."""
+    """The fingerprint of each extract row, which changes with any change of its content.
+
+    Only the 20 record fields go into it, so two people with equal records share one.
+    """
     extract = build_extract(open_source(spark, location))
     return extract.select(*EMPLOYEE, fingerprint().alias("_hash"))
 

@@ -54,7 +54,10 @@ def person_identity_clusters(
 
 
 def near_duplicate_people(spark: SparkSession, location: str) -> DataFrame:
-    """Pairs of patients with one birth date and first name, and surnames at most a typo apart."""
+    """Pairs of patients with one birth date and first name, and surnames at most a typo apart.
+
+    Case, accents and outer spaces are ignored. A typo inserts, drops or replaces one character.
+    """
     patients = open_source(spark, location).table("patients").dropna(subset="birthdate")
     names = [folded(name).alias(name) for name in ("name", "surname")]
     people = patients.select("id", "fiscal_code", "birthdate", *names)

@@ -80,7 +80,10 @@ def sync_version_override(
 def sync_receiver_failure(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
-    """A run during an outage that hits most companies, and the run that makes up for it."""
+    """A run during an outage that hits most companies, and the run that makes up for it.
+
+    A company that the outage hits keeps its audit export, but its snapshot and state do not move.
+    """
     store, extract = take_over(Archive(spark, location), output)
     reports = []
     for receiver in (receiver_in_outage, stand_in_receiver):
@@ -100,7 +103,11 @@ def sync_receiver_failure(
 def sync_restart_after_stop(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
-    """What the snapshots gain when a run stops between delivery and commit and is started again."""
+    """What the snapshots gain when a run stops between delivery and commit and is started again.
+
+    The first attempt is abandoned once its answers are stored. The second knows only what is in
+    storage, sends the same requests again and commits, so the result is that of a single run.
+    """
     archive = Archive(spark, location)
     store, extract = take_over(archive, output)
     before = store.snapshots()

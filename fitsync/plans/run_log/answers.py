@@ -40,12 +40,19 @@ def failed_requests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sent_record_outcomes(spark: SparkSession, location: str) -> DataFrame:
-    """Whether each record of an answered run was accepted, rejected or left unanswered."""
+    """Whether each record of an answered run was accepted, rejected or left unanswered.
+
+    Answers name a tax code, not a record, so records that share one share their outcome, and a
+    record without one is always unanswered.
+    """
     return sent_records(answered_runs(run_log(spark, location))).drop("payload")
 
 
 def failed_tax_codes(spark: SparkSession, location: str) -> DataFrame:
-    """Each run's failed tax codes: those rejected, and those sent but never mentioned."""
+    """Each run's failed tax codes: those rejected, and those sent but never mentioned.
+
+    A rejection counts even beside a success, and even for a code that the run did not send.
+    """
     code = F.col("tax_code")
     reason = F.when(F.array_contains("rejected_codes", code), REJECTED).otherwise(UNANSWERED)
     was_sent = F.exists("sent_codes", lambda sent: sent.eqNullSafe(code))
@@ -57,7 +64,11 @@ def failed_tax_codes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def acknowledgement_anomalies(spark: SparkSession, location: str) -> DataFrame:
-    """Acknowledgements that make a commit doubtful: unasked, contradicting, ambiguous, repeated."""
+    """Acknowledgements that make a commit doubtful: unasked, contradicting, ambiguous, repeated.
+
+    One row per run and tax code, with the first of these that applies. ``shared_code`` means that a
+    success stood for several records.
+    """
     sent, successes, failures = F.col("sent_records"), F.col("successes"), F.col("failures")
     anomaly = (
         F.when(sent == 0, "never_sent")

@@ -76,7 +76,10 @@ def apply_runs(state: StoredTable, log: DataFrame) -> None:
 def sync_state_upsert(
     spark: SparkSession, location: str, output: str | None = None, late_from: str = "2026-04-01"
 ) -> DataFrame:
-    """Keep one state record per company. Rows logged from ``late_from`` on form a second load."""
+    """Keep one state record per company. Rows logged from ``late_from`` on form a second load.
+
+    The record is that of the latest live run that did not fail, whichever load brought it.
+    """
     state = StoredTable(spark, output or new_folder(spark, "state"), LOGGED_STATE, ["company_id"])
     log = run_log(spark, location)
     late = F.col("logged_at") >= F.lit(late_from).cast("timestamp_ntz")
@@ -86,7 +89,10 @@ def sync_state_upsert(
 
 
 def run_baseline_lookup(spark: SparkSession, location: str) -> DataFrame:
-    """Each run's baseline and its size: the version asked for, else the cursor then, else none."""
+    """Each run's baseline and its size: the version asked for, else the cursor then, else none.
+
+    The sizes are those of the snapshot as it is stored now, and 0 if it is gone.
+    """
     runs = run_log(spark, location).select(
         "company_id", *RUN_ORDER, "compare_version", "written_version"
     )

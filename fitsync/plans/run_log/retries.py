@@ -33,7 +33,11 @@ def attempt_series(log: DataFrame) -> DataFrame:
 
 
 def stuck_tax_codes(spark: SparkSession, location: str, min_attempts: int = 3) -> DataFrame:
-    """Tax codes that keep failing, and so keep taking places in the capped changeset."""
+    """Tax codes that keep failing, and so keep taking places in the capped changeset.
+
+    Counted are the attempts since the code was last accepted. Records without a code, which can
+    never be accepted, appear under the empty one.
+    """
     series = attempt_series(run_log(spark, location))
     stuck = series.where(F.col("accepting_run").isNull() & (F.col("attempts") >= min_attempts))
     return stuck.selectExpr(
@@ -46,7 +50,10 @@ def stuck_tax_codes(spark: SparkSession, location: str, min_attempts: int = 3) -
 
 
 def delivery_latency(spark: SparkSession, location: str) -> DataFrame:
-    """The attempts and the whole seconds that each accepted delivery took."""
+    """The attempts and the whole seconds that each accepted delivery took.
+
+    A delivery starts with the first attempt after the code's previous acceptance.
+    """
     delivered = attempt_series(run_log(spark, location)).where("accepting_run IS NOT NULL")
     return delivered.selectExpr(
         "accepting_run AS run_id",

@@ -30,7 +30,10 @@ def live_details(source: Source) -> DataFrame:
 
 
 def latest_test_per_employee(spark: SparkSession, location: str) -> DataFrame:
-    """When each person last had each test, over all employments, and when it falls due again."""
+    """When each person last had each test, over all employments, and when it falls due again.
+
+    Basic tests count too. A test without a usable repeat interval has no due date.
+    """
     source = open_source(spark, location)
     # One set per visit drops repeats and leaves the largest table partitioned for the join.
     done = (
@@ -100,7 +103,11 @@ def visit_activity_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_transmission_delay(spark: SparkSession, location: str) -> DataFrame:
-    """Per company, quantiles of the days from a visit until its judgement was passed on."""
+    """Per company, quantiles of the days from a visit until its judgement was passed on.
+
+    Only a visit's own transmission date counts, never a filled one. Each quantile is a delay that
+    occurred, within a thousandth of its true rank; the count and the maximum are exact.
+    """
     source = open_source(spark, location)
     delay = F.datediff(strict_date("transmission_date"), F.col("start_date").cast("date"))
     per_company = (

@@ -38,7 +38,10 @@ PLAUSIBLE_DAYS = 366
 
 
 def visit_date_validation(spark: SparkSession, location: str) -> DataFrame:
-    """The zero, empty and unreadable values in the four text date columns of the visits."""
+    """The zero, empty and unreadable values in the four text date columns of the visits.
+
+    Only the judgement date may carry a time. Nulls are fine, and nothing is trimmed first.
+    """
     values = visits(open_source(spark, location)).unpivot(
         "examination_id", ["release_date", *FILLED_DATES], "column_name", "raw_value"
     )
@@ -54,7 +57,10 @@ def visit_date_validation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def visit_date_backfill(spark: SparkSession, location: str) -> DataFrame:
-    """Every visit with its missing dates filled from the same person's earlier attended visits."""
+    """Every visit with its missing dates filled from the same person's earlier attended visits.
+
+    Missing means null or a zero date. Empty or invalid text stays as it is and is passed on too.
+    """
     source = open_source(spark, location)
     employed = visits(source).join(all_employments(source), "assumption_id")
     rows = employed.select("patient_id", *VISIT_ORDER, *FILLED_DATES)
@@ -63,7 +69,12 @@ def visit_date_backfill(spark: SparkSession, location: str) -> DataFrame:
 
 
 def backfill_donor_audit(spark: SparkSession, location: str) -> DataFrame:
-    """The visit behind each filled extract date, flagging deleted, unreleased and foreign ones."""
+    """The visit behind each filled extract date, flagging deleted, unreleased and foreign ones.
+
+    Filling takes any attended visit of the person, so a company can be sent a date that was
+    withdrawn or that belongs to another employer. A date that found no donor has null donor
+    columns.
+    """
     source = open_source(spark, location)
     lacking = current_visits(source, *FILLED_DATES).where(lacks_a_date())
     latest = materialize(lacking.select(*EMPLOYEE, *VISIT_ORDER, *FILLED_DATES))
@@ -108,7 +119,11 @@ def backfill_donor_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def visit_time_shift_audit(spark: SparkSession, location: str) -> DataFrame:
-    """Per company and year, the visits that the fixed clock shift sends at a wrong time or day."""
+    """Per company and year, the visits that the fixed clock shift sends at a wrong time or day.
+
+    The shift matches summer time, so a winter visit is sent an hour early, and on the day before if
+    it starts within an hour after midnight UTC.
+    """
     source = open_source(spark, location)
     true_time, sent = F.col("start_date"), sent_time(local_time("start_date"))
     return (

@@ -56,7 +56,11 @@ def fitness_history(spark: SparkSession, location: str) -> DataFrame:
 def fitness_expiry_report(
     spark: SparkSession, location: str, report_date: str = "2026-04-01", soon_days: int = 60
 ) -> DataFrame:
-    """Per site, the active employees whose judgement has expired, expires soon or has no date."""
+    """Per site, the active employees whose judgement has expired, expires soon or has no date.
+
+    The date is the one that the extract shows, so it may come from an earlier visit. Soon runs from
+    ``report_date`` to ``soon_days`` after it, both included.
+    """
     today = F.lit(date.fromisoformat(report_date))
     source = open_source(spark, location)
     needed = ["expiration_date"]

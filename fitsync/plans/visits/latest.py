@@ -31,12 +31,19 @@ LATEST_VISIT = schema(
 
 
 def latest_visit_per_employee(spark: SparkSession, location: str) -> DataFrame:
-    """The latest released visit of each active employee in each company."""
+    """The latest released visit of each active employee in each company.
+
+    This is the visit that the extract is built from. Of two at one instant, the later entry wins.
+    """
     return current_visits(open_source(spark, location), "result").select(LATEST_VISIT.names)
 
 
 def latest_visit_ties(spark: SparkSession, location: str) -> DataFrame:
-    """Employees whose latest visit was entered more than once, and whether the entries disagree."""
+    """Employees whose latest visit was entered more than once, and whether the entries disagree.
+
+    The extract takes the greatest id. That matters only where the entries are ``conflicting``: they
+    differ in result, expiration date or prescription. Ended employments are included.
+    """
     content = F.struct("result", "expiration_date", "prescription_to_company")
     instants = (
         eligible_visits(open_source(spark, location))

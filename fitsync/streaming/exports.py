@@ -15,7 +15,10 @@ from fitsync.streaming.upserts import BATCH_BYTES, keep_current
 def stream_row_versions(
     spark: SparkSession, location: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep the distinct versions of each company's rows, with their first and last sighting."""
+    """Keep the distinct versions of each company's rows, with their first and last sighting.
+
+    A row that changes and changes back is the same version again.
+    """
     versions = (
         export_rows(ParquetSource(spark, location).stream("stored_rows", batch_bytes))
         .groupBy("company_id", content_digest().alias("digest"), "fiscal_code")

@@ -25,7 +25,10 @@ from fitsync.streaming.upserts import BATCH_BYTES, keep_current
 def stream_sync_health(
     spark: SparkSession, location: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep counts of run outcomes and accepted records per company and local day."""
+    """Keep counts of run outcomes and accepted records per company and local day.
+
+    A run counts once however often it is shipped, and on its own day however late it comes.
+    """
     log = ParquetSource(spark, location).stream("sync_runs", batch_bytes)
     status = F.col("status")
     runs = reconciled_runs(log).select(
