@@ -51,6 +51,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that file system names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fitsync.session import configure, side_by_side
 from fitsync.settings import Settings
+from fitsync.sources import folders
 from fitsync.sources.schemas import TABLES
 from fitsync.sources.stored_table import StoredTable
 
@@ -52,12 +53,15 @@ class ParquetSource(Source):
         self.folder = folder.rstrip("/")
 
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
-        """A table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        """A table as a stream of the files that are added to it, however old they are."""
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        # Files count however old they are. The pattern matches a single file as well as a folder.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}.parquet}}")
+        path = f"{self.folder}/{name}.parquet"
+        if folders.is_file(self.spark, path):
+            # A stream takes a folder or a pattern, and this pattern matches just the one file.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return reader.parquet(path)
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")

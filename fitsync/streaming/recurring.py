@@ -26,8 +26,8 @@ def sync_each_export(
     ``options`` are those of ``RunOptions``. No audit export is written unless they ask for one,
     since the input is itself a full export.
 
-    Each export must appear all at once, for example by renaming its folder. The state lives in the
-    store and not in the stream, because a row counts as seen only once it has been accepted.
+    Each export must appear all at once, as a file or partition folder that is renamed into place.
+    The state lives in the store, because a row counts as seen only once it has been accepted.
     """
     if options.get("dry_run"):
         raise SettingsError("A stream cannot be a dry run: it would count the exports as done")

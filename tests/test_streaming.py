@@ -71,3 +71,10 @@ def test_the_recurring_sync_neither_skips_nor_repeats_a_committed_run(spark, tmp
 
     add_file(location, "stored_rows", [{"row_id": 0, "version": "2020", "fiscal_code": "stale"}])
     assert_same_rows(recurring_sync(spark, location, output).toArrow(), expected)
+
+
+def test_a_stream_reads_columns_from_the_names_of_partition_folders(spark, awkward, tmp_path):
+    rows = spark.read.parquet(f"{awkward}/stored_rows.parquet")
+    rows.write.partitionBy("kind", "version").parquet(str(tmp_path / "stored_rows.parquet"))
+    versions = stream_row_versions(spark, str(tmp_path))
+    assert_same_rows(versions.toArrow(), run_sql(awkward, check_sql("stream_row_versions")))
