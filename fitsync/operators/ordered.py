@@ -96,12 +96,10 @@ class OrderedGroups:
             .agg(*[summary(value).alias(carried[name]) for name, value in values.items()])
             .withColumns({c: running(F.col(c)).over(earlier_slices) for c in carried.values()})
         )
-        results = {
-            name: combine(running(value).over(earlier_rows), F.col(carried[name]))
-            for name, value in values.items()
-        }
-        joined = self.sliced.join(F.broadcast(carries), piece, "left")
-        return replace(self, sliced=joined.withColumns(results).drop(*carried.values()))
+        within = {name: running(value).over(earlier_rows) for name, value in values.items()}
+        totals = {name: combine(F.col(name), F.col(carried[name])) for name in values}
+        joined = self.sliced.withColumns(within).join(F.broadcast(carries), piece, "left")
+        return replace(self, sliced=joined.withColumns(totals).drop(*carried.values()))
 
 
 def first_per_key(

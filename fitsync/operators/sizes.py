@@ -10,16 +10,19 @@ from fitsync.session import materialize
 SMALL_INPUT_SETTING = "spark.fitsync.smallInputBytesPerCore"
 _SMALL_INPUT_DEFAULT = 8 * 1024**2
 
+_FULL_SPLIT = 128 * 1024**2
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a small scan to all cores ahead of costly work per row, such as parsing or hashing.
+    """Deal out a scan of a few files to all cores ahead of costly work, such as parsing or hashing.
 
     Such text compresses so well that minutes of work can lie in one row group, which a scan cannot
-    split. Large tables and streams are left alone, so what is shuffled here is bounded.
+    split. A table with a full split per core is left alone, so what is shuffled here is bounded.
     """
-    if rows.isStreaming or not _has_small_input(rows):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or _bytes_per_core(rows) >= _FULL_SPLIT or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(cores)
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -44,8 +47,12 @@ def task_count(rows: DataFrame) -> int:
 
 
 def _has_small_input(rows: DataFrame) -> bool:
-    spark = rows.sparkSession
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_DEFAULT))
+    return _bytes_per_core(rows) < int(limit)
+
+
+def _bytes_per_core(rows: DataFrame) -> float:
+    """The stored size of everything that the rows are computed from, shared among all cores."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     stored_bytes = sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
-    per_core = int(spark.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_DEFAULT)))
-    return stored_bytes < per_core * spark.sparkContext.defaultParallelism
+    return stored_bytes / rows.sparkSession.sparkContext.defaultParallelism
