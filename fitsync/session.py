@@ -19,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 JOB_SETTINGS = {
     # Split a skewed join even where the next step then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed bytes, and the rows of a hot key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # JSON allows a key to repeat within an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep state per employee or visit, which must not have to fit on the heap.
