@@ -22,7 +22,7 @@ from fitsync.session import materialize, new_folder
 from fitsync.settings import parse_company_id
 from fitsync.sources.csv_exports import csv_record, export_folder, write_exports
 from fitsync.sources.extract_table import read_extract, write_extract
-from fitsync.sources.schemas import RECORD_FIELDS
+from fitsync.sources.schemas import DATABASE_TABLES, RECORD_FIELDS
 from fitsync.sources.tables import Source, open_source
 from fitsync.sync.options import new_execution_id, utc_now
 
@@ -39,6 +39,7 @@ def build_extract(
 
     With ``recover_dates``, judgement dates typed in other forms than ISO are rewritten as ISO.
     """
+    source.check(DATABASE_TABLES)
     copied = "user_id", "description", "result", "prescription_to_company", *FILLED_DATES
     latest = materialize(current_visits(source, *copied, company_id=company_id))
     donors = donor_visits(source, latest)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from fitsync.plans.archive.versions import export_rows
 from fitsync.plans.extract.records import build_extract
 from fitsync.settings import RECEIVER_LOGIN, Settings
-from fitsync.sources.schemas import DATABASE_TABLES
 from fitsync.sources.tables import ParquetSource, open_source
 from fitsync.streaming.recurring import sync_each_export
 from fitsync.sync.log import log_event
@@ -41,7 +40,6 @@ class SyncJob:
     def extract(self, spark: SparkSession, recover_dates: bool = False) -> DataFrame:
         """The extract as the tables stand now, frozen for one or more runs."""
         source = open_source(spark, self._settings.source, self._settings.database_options())
-        source.check(DATABASE_TABLES)
         rows = build_extract(source, self._company, recover_dates)
         return freeze_extract(rows.withColumnRenamed("patient_id", "row_id"))
 

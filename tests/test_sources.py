@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fitsync.plans.extract.records import latest_record_extract
 from fitsync.plans.extract.staging import source_table_load
 from fitsync.plans.visits.labels import visit_enrichment
 from fitsync.session import materialize, shared_folder
@@ -183,6 +184,14 @@ def test_a_missing_column_stops_the_load_before_anything_is_copied(spark, tmp_pa
     assert not (tmp_path / "staged").exists()
 
 
+def test_visits_without_their_deletion_mark_are_not_extracted(spark, tmp_path):
+    location = write_tables(tmp_path)
+    narrow = arrow_table("examinations", [{"id": 1}]).drop_columns("deleted_at")
+    pq.write_table(narrow, tmp_path / "examinations.parquet/part-0.parquet")
+    with pytest.raises(MissingColumnsError, match="examinations lacks columns: deleted_at"):
+        latest_record_extract(spark, location)
+
+
 def test_a_database_gives_the_same_tables_as_files(spark, samples):
     """The database lives in the session's memory and keeps companies in a table of their own."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
