@@ -76,7 +76,8 @@ def with_measures(
     once = F.arrow_udf(measured, StructType.fromDDL(schema)).asNondeterministic()
     result = unused_name()
     return (
-        docs.withColumn(result, once(whole_text()))
+        docs.drop(*columns.names)
+        .withColumn(result, once(whole_text()))
         .withColumns({name: F.col(result)[name] for name in columns.names})
         .drop(result)
     )

@@ -125,14 +125,14 @@ class SentencePieceEncoder:
 
     def stable_boundaries(self, text: str) -> tuple[int, dict[int, int]]:
         """The number of tokens, and how many precede the character at each stable boundary."""
-        encoded = self._library.encode(text, out_type="immutable_proto")
-        pieces = [(piece.piece, piece.begin) for piece in encoded.pieces]
+        encoded = self._library.encode(text, return_type="offset_mapping")
+        pieces = encoded["pieces"]
         return len(pieces), {
             begin: token
-            for token, (piece, begin) in enumerate(pieces)
+            for token, (begin, _) in enumerate(encoded["offsets"])
             if self._splits_at_spaces
-            and piece.startswith(_WORD_MARK)
-            and not pieces[token - 1][0].endswith(_WORD_MARK)
+            and pieces[token].startswith(_WORD_MARK)
+            and not pieces[token - 1].endswith(_WORD_MARK)
             and _LOOK_AHEAD <= begin <= len(text) - _LOOK_AHEAD
         }
 

@@ -65,8 +65,8 @@ class SuffixSorter:
         """For each ``bundle``, the packed ``ranks`` of its suffixes among those of all strings.
 
         Suffixes are ordered by their first ``depth`` symbols, and a suffix comes before its own
-        extensions. The order of suffixes that agree that far is arbitrary. Each level of the
-        recursion sorts two thirds of the suffixes above it, to a third of the depth.
+        extensions. Suffixes that agree that far come in any order and may share a rank. Each level
+        of the recursion sorts two thirds of the suffixes above it, to a third of the depth.
         """
         sampled = replace(self, size=math.ceil(self.size * 2 / 3))
         names = sampled.names(strings, _sample_triples, width=24)
