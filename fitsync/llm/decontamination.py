@@ -35,17 +35,19 @@ class LeakRule:
 
     Its *coverage* is the share of the item's words in their longest common subsequence. ``copied``
     suffices alone. From ``reworded`` on, the stretch must also hold ``answer_share`` of the words
-    of the item's answer. For an item without an answer, its rarest third of words stands in.
+    of the item's answer. For an item without an answer, its rarest third of words stands in. A part
+    of an item counts if ``quoted_words`` of it stand there in a row.
 
     Passages are checked from a cosine of ``cosine``. A shorter item can fill only part of a
     passage, and its limit is lower in proportion to the square root of that part. An item of fewer
     than ``min_words`` could be written by chance, and is never reported.
     """
 
-    cosine: float = 0.5
+    cosine: float = 0.4
     copied: float = 0.9
     reworded: float = 0.55
     answer_share: float = 0.5
+    quoted_words: int = 13
     min_words: int = 8
 
 
@@ -163,12 +165,15 @@ class _Index:
         stretch = words[max(start - PASSAGE_WORDS // 2 - slack, 0) :]
         stretch = stretch[: len(wanted) + 2 * slack + 3 * PASSAGE_WORDS // 2].tolist()
         own, present = wanted.tolist(), set(stretch)
-        if sum(word in present for word in own) < rule.reworded * len(own):
+        if sum(word in present for word in own) < min(rule.reworded * len(own), rule.quoted_words):
             return None
         coverage = common_subsequence(own, stretch) / len(own)
         answer = self._answer_words(item)
         answer_found = len(answer & present) >= rule.answer_share * len(answer)
-        if coverage >= rule.copied or (coverage >= rule.reworded and answer_found):
+        if (
+            coverage >= (rule.reworded if answer_found else rule.copied)
+            or _runs(own, rule.quoted_words) & _runs(stretch, rule.quoted_words)
+        ):
             return {"coverage": coverage, "answer_found": answer_found}
         return None
 
@@ -181,6 +186,10 @@ class _Index:
         return set(words.tolist())
 
 
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[shift:] for shift in range(length))))
+
+
 def _searched(texts: DataFrame, index: Broadcast, schema: StructType) -> DataFrame:
     columns = arrow_schema(schema)
 

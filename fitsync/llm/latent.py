@@ -50,13 +50,18 @@ class Terms:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
     def blocks(self, width: int, at_least: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' cells in padded rows of ``width``, and the number of rows of each text."""
+        """The texts' cells in padded rows of ``width``, and the number of rows of each text.
+
+        A term counts once per row. Otherwise a word that is repeated would drown those around it.
+        """
         lengths = np.diff(self.bounds)
         rows = np.maximum(-(-lengths // width), at_least)
         shifts = bounds_of(rows)[:-1] * width - self.bounds[:-1]
         cells = np.full(rows.sum() * width, _PADDING, np.int32)
         cells[np.arange(len(self.hashes)) + np.repeat(shifts, lengths)] = _cells(self.hashes)
-        return cells.reshape(-1, width), rows
+        cells = np.sort(cells.reshape(-1, width), axis=1)
+        cells[:, 1:][cells[:, 1:] == cells[:, :-1]] = _PADDING
+        return cells, rows
 
 
 class Passages(NamedTuple):
@@ -102,7 +107,7 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    docs: DataFrame, rank: int = 192, power_iterations: int = 0, seed: int = 0
+    docs: DataFrame, rank: int = 256, power_iterations: int = 0, seed: int = 0
 ) -> LatentSpace:
     """Fit on every passage of every text: two scans, and one more per power iteration.
 
@@ -132,9 +137,8 @@ def fit_latent_space(
 
 def _signed_idf(docs: DataFrame) -> np.ndarray:
     def count(frequencies: np.ndarray, texts: pa.Array) -> None:
-        cells = np.sort(Terms(texts).blocks(PASSAGE_WORDS)[0], axis=1)
-        is_new = (np.diff(cells, axis=1, prepend=-1) != 0) & (cells != _PADDING)
-        np.add.at(frequencies, cells[is_new], 1.0)
+        cells = Terms(texts).blocks(PASSAGE_WORDS)[0]
+        np.add.at(frequencies, cells[cells != _PADDING], 1.0)
         frequencies[_PADDING] += len(cells)
 
     # The cell of the padding counts the passages.

@@ -65,6 +65,12 @@ def test_retrieval_finds_what_checking_every_passage_finds(spark, space):
     assert len(found) >= 0.95 * len(planted)
 
 
+def test_half_an_item_is_found_and_so_is_one_between_repeated_words(spark, space):
+    half, benchmark = " ".join(ITEMS[5].split()[40:110]), table(spark, list(enumerate(ITEMS)), ITEM)
+    texts = [embedded(half), f"{'spam ' * 99}{ITEMS[0]}{' eggs' * 99}"]
+    assert pairs(find_leaks(documents(spark, texts), benchmark, space=space)) == {(0, 5), (1, 0)}
+
+
 def test_a_loose_match_counts_only_with_the_answer(spark, space):
     question = " ".join(f"clue{number}" for number in range(30))
     reworded = question.replace("clue1", "hint1")

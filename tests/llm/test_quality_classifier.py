@@ -32,7 +32,8 @@ def model(spark):
 
 def test_held_out_texts_are_classified(spark, model):
     scored = by_id(score_quality(documents(spark, TEXTS), model))
-    assert sum(row.predicted == label for row, (_, label) in zip(scored[200:], EXAMPLES[200:])) >= 98
+    right = [row.predicted == label for row, (_, label) in zip(scored, EXAMPLES)]
+    assert sum(right[200:]) >= 98
 
 
 def test_partitioning_repeats_and_unusable_labels_change_nothing(spark, model):
