@@ -32,7 +32,7 @@ def prescription_themes(
     """Per company and theme, the clauses, visits and employees with a prescription of that kind.
 
     Themes come from the texts themselves, see ``themes_of``. A prescription counts under the theme
-    of each of its clauses; clauses that fit none count under ``other``.
+    of each of its clauses; a clause that occurs once and fits none counts under ``other``.
     """
     source = open_source(spark, location)
     text = F.regexp_replace("prescription_to_company", _NUMBER, "#")
@@ -64,7 +64,8 @@ def themes_of(wordings: DataFrame, min_share: float, min_overlap: float) -> Data
     Wordings with the same word stems, in any order, are one phrase. A phrase that recurs and makes
     up ``min_share`` of all clauses is a theme, named by its commonest wording; so there are at most
     ``1 / min_share`` themes to compare with. Each wording joins the commonest theme with which it
-    shares ``min_overlap`` of its stems, by Dice's coefficient.
+    shares ``min_overlap`` of its stems, by Dice's coefficient. A phrase that recurs but joins none
+    is a theme of its own, so a small company keeps its themes however large the others grow.
     """
     words = F.regexp_extract_all(folded("wording"), F.lit(r"\p{L}{2,}"), 0)
     stems = F.transform(
@@ -77,21 +78,25 @@ def themes_of(wordings: DataFrame, min_share: float, min_overlap: float) -> Data
         )
     )
     all_clauses = stemmed.agg(F.sum("count")).scalar()
-    themes = (
+    phrases = (
         stemmed.groupBy("stems")
         .agg(
             F.sum("count").alias("weight"),
             F.max_by("wording", F.struct("count", "wording")).alias("theme"),
         )
-        .where(F.col("weight") >= F.greatest(F.lit(2), all_clauses * min_share))
-        .select("theme", "weight", F.size("stems").alias("size"), F.explode("stems").alias("stem"))
+        .where("weight >= 2 AND size(stems) > 0")
     )
-    return (
+    themes = phrases.where(F.col("weight") >= all_clauses * min_share).select(
+        "theme", "weight", F.size("stems").alias("size"), F.explode("stems").alias("stem")
+    )
+    joined = (
         stemmed.select("wording", F.size("stems").alias("own"), F.explode("stems").alias("stem"))
         .join(themes, "stem")
         .groupBy("wording", "own", "theme", "weight", "size")
         .count()
         .where(F.expr("2 * count / (own + size)") >= min_overlap)
         .groupBy("wording")
-        .agg(F.max_by("theme", F.struct("weight", "theme")).alias("theme"))
+        .agg(F.max_by("theme", F.struct("weight", "theme")).alias("large_theme"))
     )
+    own = lookup(stemmed, phrases, ["stems"]).join(joined, "wording", "left")
+    return own.select("wording", F.coalesce("large_theme", "theme").alias("theme")).dropna()

@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 
 from fitsync.plans.visits.dates import judgement_date_recovery
-from fitsync.plans.visits.prescriptions import prescription_themes
+from fitsync.plans.visits.prescriptions import prescription_themes, themes_of
 from tests.support import write_tables
 
 
@@ -78,6 +78,16 @@ def test_clauses_are_grouped_across_numbers_spelling_and_wording(spark, tmp_path
     ]
 
 
+def test_a_rare_but_recurring_restriction_keeps_its_theme_beside_any_amount_of_others(spark):
+    counts = [("Usare guanti", 10**9), ("Evitare scale", 2), ("evitare le scale", 1), ("Altro", 1)]
+    themes = themes_of(spark.createDataFrame(counts, "wording string, count long"), 0.005, 0.6)
+    assert dict(themes.collect()) == {
+        "Usare guanti": "Usare guanti",
+        "Evitare scale": "Evitare scale",
+        "evitare le scale": "Evitare scale",
+    }
+
+
 def test_a_few_themes_cover_the_sample_prescriptions(spark, samples, empty):
     themes = prescription_themes(spark, str(samples / "sf0.01")).groupBy("theme").sum("clauses")
     clauses = dict(themes.collect())
