@@ -21,7 +21,7 @@ from fitsync.plans.visits.labels import job_roles_with_risks, with_names, with_t
 from fitsync.session import materialize, new_folder
 from fitsync.settings import parse_company_id
 from fitsync.sources.csv_exports import csv_record, export_folder, write_exports
-from fitsync.sources.extract_table import read_extract, write_extract
+from fitsync.sources.extract_table import read_extract, write_by_company
 from fitsync.sources.schemas import DATABASE_TABLES, RECORD_FIELDS
 from fitsync.sources.tables import Source, open_source
 from fitsync.sync.options import new_execution_id, utc_now
@@ -39,6 +39,7 @@ def build_extract(
 
     With ``recover_dates``, judgement dates typed in other forms than ISO are rewritten as ISO.
     """
+    source = source.for_extract(company_id)
     source.check(DATABASE_TABLES)
     copied = "user_id", "description", "result", "prescription_to_company", *FILLED_DATES
     latest = materialize(current_visits(source, *copied, company_id=company_id))
@@ -72,7 +73,7 @@ def latest_record_extract(
     gives one company's rows without scanning the others.
     """
     output = output or new_folder(spark, "extract")
-    write_extract(build_extract(open_source(spark, location)), output)
+    write_by_company(build_extract(open_source(spark, location)), output, "patient_id")
     return read_extract(spark, output)
 
 
@@ -87,8 +88,7 @@ def company_extract(
     company = parse_company_id(company_id)
     extract = build_extract(open_source(spark, location), company)
     ordered = OrderedGroups.of(extract, ["company_id"], surname_order("patient_id"))
-    numbered = ordered.numbered("row_position")
-    return numbered.select("row_position", "patient_id", *RECORD_FIELDS).orderBy("row_position")
+    return ordered.numbered("row_position").select("row_position", "patient_id", *RECORD_FIELDS)
 
 
 def audit_csv_export(

@@ -7,7 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitsync.plans.extract.records import DEFAULT_COMPANY
 from fitsync.session import new_folder, side_by_side
+from fitsync.settings import parse_company_id
 from fitsync.sources.schemas import DATABASE_TABLES
 from fitsync.sources.tables import Source, StagedSource, open_source
 
@@ -38,6 +40,36 @@ def source_table_load(spark: SparkSession, location: str, output: str | None = N
     return reduce(DataFrame.unionByName, [profile(staged, name) for name in DATABASE_TABLES])
 
 
+def company_source_load(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    company_id: str | int = DEFAULT_COMPANY,
+) -> DataFrame:
+    """Copy just the rows that one company's extract rests on, and list them by table and id.
+
+    They include its employees' employments and visits elsewhere, marked ``other_company``. A
+    database is asked once per table, and only for these rows. The extract and the sync read the
+    copies from the location ``staged:<output>``.
+    """
+    company = parse_company_id(company_id)
+    source = open_source(spark, location)
+    source.check(DATABASE_TABLES)
+    staged = StagedSource(spark, output or new_folder(spark, "staged"))
+    wanted = {name: source.company_rows(name, company) for name in DATABASE_TABLES}
+    side_by_side(spark, *[partial(staged.replace, name, rows) for name, rows in wanted.items()])
+
+    copies = {name: staged.table(name).withColumn("own", F.lit(True)) for name in DATABASE_TABLES}
+    for name, link in (("assumptions", "office_id"), ("examinations", "assumption_id")):
+        parents = copies[FOREIGN_KEYS[link]].select(F.col("id").alias(link), "own")
+        copies[name] = staged.table(name).join(parents, link, "left")
+    listed = [
+        rows.selectExpr(f"'{name}' AS table_name", "id", "own IS NULL AS other_company")
+        for name, rows in copies.items()
+    ]
+    return reduce(DataFrame.union, listed)
+
+
 def profile(source: Source, name: str) -> DataFrame:
     """One row about a table. An orphan has a non-null link that matches no id, deleted or not."""
     rows = source.table(name)

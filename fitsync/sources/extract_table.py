@@ -17,16 +17,21 @@ COMPANIES_PER_FOLDER = 1000
 _STORED = schema(company_id=ID, patient_id=ID, **RECORD_TYPES, companies_from=ID)
 
 
-def write_extract(extract: DataFrame, path: str) -> None:
+def write_by_company(rows: DataFrame, path: str, *order: str) -> None:
     (
-        extract.withColumn("companies_from", _folder_of(F.col("company_id")))
+        rows.withColumn("companies_from", _folder_of(F.col("company_id")))
         .hint("rebalance", "companies_from")
-        .sortWithinPartitions("companies_from", "company_id", "patient_id")
+        .sortWithinPartitions("companies_from", "company_id", *order)
         .write.partitionBy("companies_from")
         .parquet(path)
     )
 
 
+def range_folder(company_id: int) -> str:
+    """The name of the folder in which ``write_by_company`` puts a company's rows."""
+    return f"companies_from={company_id - company_id % COMPANIES_PER_FOLDER}"
+
+
 def read_extract(spark: SparkSession, path: str, company_id: int | None = None) -> DataFrame:
     """The stored extract of one company, or of all."""
     rows = spark.read.schema(_STORED).parquet(path)

@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +31,10 @@ def next_folder(root: str, kind: str, after: Folder | None) -> Folder:
     return Folder(number, kind, f"{root}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
 
 
-def finish(rows: DataFrame, path: str) -> None:
+def finish(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write rows with the marker that ``finished`` looks for, whatever the cluster's default."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def finished(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> Iterator[Folder]:
@@ -56,6 +59,44 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
+
+
+def size(spark: SparkSession, path: str) -> list[int]:
+    """The number of files under a path and their bytes; none if it does not exist."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return [0, 0]
+    summary = file_system.getContentSummary(location)
+    return [summary.getFileCount(), summary.getLength()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    unfinished = location.suffix(".unfinished")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"{path} could not be written")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns of one Parquet file, named by a URI as ``DataFrame.inputFiles`` gives it."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), locate(spark, unquote(uri))[1])
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that file system names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from fitsync.session import configure, side_by_side
+from fitsync.session import configure, materialize
 from fitsync.settings import Settings
 from fitsync.sources import folders
+from fitsync.sources.company_scope import predicate, rows_in_scope
 from fitsync.sources.schemas import TABLES
 from fitsync.sources.stored_table import StoredTable
 
@@ -34,9 +34,16 @@ class Source(ABC):
 
     def check(self, names: Collection[str]) -> None:
         """Fail on a missing column, which a file reader would silently fill with nulls."""
-        found = side_by_side(self.spark, *[partial(self._stored_columns, name) for name in names])
-        for name, columns in zip(names, found):
-            _require(name, columns)
+        for name in names:
+            _require(name, self._stored_columns(name))
+
+    def company_rows(self, name: str, company_id: int) -> DataFrame:
+        """The rows of a table that one company's extract rests on."""
+        return rows_in_scope(name, company_id, self.table)
+
+    def for_extract(self, company_id: int | None) -> Source:
+        """Tables that stay the same however often they are read, with at least a company's rows."""
+        return self
 
     @abstractmethod
     def _read(self, name: str) -> DataFrame: ...
@@ -67,7 +74,10 @@ class ParquetSource(Source):
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def _stored_columns(self, name: str) -> list[str]:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet").columns
+        """Those in the footer of the first file, which takes no Spark job to read."""
+        table = self.table(name)
+        files = table.inputFiles()
+        return folders.parquet_columns(self.spark, min(files)) if files else table.columns
 
 
 class StagedSource(Source):
@@ -108,22 +118,31 @@ class DatabaseSource(Source):
         self._options = {"url": url, "fetchsize": "10000", **(options or {})}
         self._connections = connections
 
-    def _read(self, name: str) -> DataFrame:
+    def company_rows(self, name: str, company_id: int) -> DataFrame:
+        """The database selects them, and sends nothing else."""
+        return self._read(name, company_id)
+
+    def for_extract(self, company_id: int | None) -> Source:
+        return _FetchedSource(self, company_id)
+
+    def _read(self, name: str, company_id: int | None = None) -> DataFrame:
+        whole = company_id is None
         declared = {field.name: field.dataType.simpleString() for field in TABLES[name]}
-        rows = self._scan(name, declared)
+        rows = self._scan(name, declared, None if whole else predicate(name, company_id))
         if name == "offices" and "business_name" not in rows.columns:
-            companies = self._scan("companies", {"id": "bigint"})
+            own = None if whole else f"id = {company_id:d}"
+            companies = self._scan("companies", {"id": "bigint"}, own)
             names = companies.select(F.col("id").alias("company_id"), "business_name")
             rows = rows.join(names, "company_id", "left")
         _require(name, rows.columns)
         return rows.select(*declared)
 
-    def _scan(self, name: str, types: Mapping[str, str]) -> DataFrame:
+    def _scan(self, name: str, types: Mapping[str, str], condition: str | None) -> DataFrame:
         """Ask the database for the declared types, so that zero dates arrive as text."""
         span = f"SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {name}"
         low, high = self._reader().option("query", span).load().first()
         reader = self._reader().options(
-            dbtable=name,
+            dbtable=f"(SELECT * FROM {name} WHERE {condition}) wanted" if condition else name,
             customSchema=", ".join(f"`{column}` {kind}" for column, kind in types.items()),
         )
         if low is not None:
@@ -140,6 +159,20 @@ class DatabaseSource(Source):
         return self.spark.read.format("jdbc").options(**self._options)
 
 
+class _FetchedSource(Source):
+    """Fetches each table of a database once, so that all its readers see one state of it."""
+
+    def __init__(self, database: DatabaseSource, company_id: int | None):
+        super().__init__(database.spark)
+        self._database = database
+        self._company_id = company_id
+
+    def _read(self, name: str) -> DataFrame:
+        if self._company_id is None:
+            return materialize(self._database.table(name))
+        return materialize(self._database.company_rows(name, self._company_id))
+
+
 def open_source(
     spark: SparkSession, location: str, database_options: Mapping[str, str] | None = None
 ) -> Source:
