@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from fitsync.operators.latest import latest_per_key
 from fitsync.sources import folders
-from fitsync.sources.schemas import FLAG, INT, schema
+from fitsync.sources.schemas import FLAG, ID, INT, schema
 
 _FULL, _CHANGES = "full", "changes"
 _CHANGE_COLUMNS = schema(_change_no=INT, _deleted=FLAG)
+_RANGE = "key_range"
 
 
 class StoredTable:
@@ -21,7 +22,8 @@ class StoredTable:
 
     A write costs only as much as the rows it changes, and a DataFrame from ``read`` keeps showing
     the table as it was. After ``max_changes`` writes the changes are folded into a new full copy.
-    Keys must not be null.
+    Keys must not be null. With ``key_range``, a number computed from the keys, a full copy has a
+    folder per range, and a reader of a few keys opens only theirs.
     """
 
     def __init__(
@@ -31,26 +33,34 @@ class StoredTable:
         columns: StructType,
         keys: Sequence[str],
         max_changes: int = 32,
+        key_range: Column | None = None,
     ):
         self._spark = spark
         self._path = path
         self._columns = columns
         self._keys = list(keys)
         self._max_changes = max_changes
+        self._ranges = [] if key_range is None else [key_range.cast("long").alias(_RANGE)]
 
     def exists(self) -> bool:
         return bool(self._live_folders())
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The whole table, or just the key ranges in which the rows of ``near`` fall."""
         live = self._live_folders()
         if not live:
             return empty_table(self._spark, self._columns)
+        wanted = F.lit(True)
+        if near is not None and self._ranges:
+            touched = near.select(self._ranges).distinct().collect()
+            wanted = F.col(_RANGE).isin([key_range for (key_range,) in touched])
         *changed, full = [folder.path for folder in live]
-        rows = self._spark.read.schema(self._columns).parquet(full)
+        stored = StructType([*self._columns, *schema(**{_RANGE: ID})])
+        rows = self._spark.read.schema(stored).parquet(full).where(wanted).drop(_RANGE)
         if not changed:
             return rows
-        logged = StructType(self._columns.fields + _CHANGE_COLUMNS.fields)
-        changes = self._spark.read.schema(logged).parquet(*changed)
+        logged = StructType([*stored, *_CHANGE_COLUMNS])
+        changes = self._spark.read.schema(logged).parquet(*changed).where(wanted).drop(_RANGE)
         current = latest_per_key(changes, self._keys, ["_change_no"]).where(~F.col("_deleted"))
         untouched = rows.join(changes, self._keys, "left_anti")
         return current.select(self._columns.names).unionByName(untouched)
@@ -59,7 +69,11 @@ class StoredTable:
         """Make ``rows`` the whole content of the table."""
         newest = next(folders.finished(self._spark, self._path), None)
         folder = folders.next_folder(self._path, _FULL, newest)
-        folders.finish(rows.select(self._columns.names), folder.path)
+        rows = rows.select(*self._columns.names, *self._ranges)
+        if self._ranges:
+            folders.finish(rows.hint("rebalance", _RANGE), folder.path, _RANGE)
+        else:
+            folders.finish(rows, folder.path)
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Set the row of each key, or remove it where ``delete`` holds. Keys must not repeat."""
@@ -70,7 +84,7 @@ class StoredTable:
             return
         folder = folders.next_folder(self._path, _CHANGES, live[0])
         marks = F.lit(folder.number).alias("_change_no"), delete.alias("_deleted")
-        folders.finish(rows.select(*self._columns.names, *marks), folder.path)
+        folders.finish(rows.select(*self._columns.names, *self._ranges, *marks), folder.path)
         if len(live) >= self._max_changes:
             self.replace(self.read())
 
