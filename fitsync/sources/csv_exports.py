@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from fitsync.functions.dates import ISO_FORMATS
 from fitsync.functions.records import record, surname_order
-from fitsync.operators.joins import lookup
-from fitsync.operators.sizes import measured, task_count
+from fitsync.operators.sizes import task_count
 from fitsync.sources.schemas import ID, RECORD_FIELDS, RECORD_TYPES, TEXT, schema
 
 # A field is quoted exactly when it holds a quote, comma, CR or LF, and nothing is trimmed.
@@ -53,25 +52,30 @@ def write_exports(
     path: str,
     per: Sequence[str] = ("company_id",),
     tiebreak: str = "row_id",
-    single_file_rows: int = 10_000,
+    expected: DataFrame | None = None,
 ) -> None:
     """Write one export per value of ``per``, in surname order. An existing path is an error.
 
-    An export of up to ``single_file_rows`` is one file. A larger one is shared out among the tasks
-    and spans several files, each with the header, whose names continue the order.
+    At every size an export is a folder of parts, each with the header, whose names continue the
+    order. A value of ``per`` that is ``expected`` but has no rows gets one part with just that.
     """
-    large = measured(rows.groupBy(*per).count().where(F.col("count") > single_file_rows))
-    order = surname_order(tiebreak)
-    cuts = [F.when(F.col("count").isNotNull(), key) for key in order]
+    order = [*per, *surname_order(tiebreak)]
     (
-        lookup(rows, large, per)
-        .repartitionByRange(task_count(rows), *per, *cuts)
-        .sortWithinPartitions(*per, *order)
+        rows.repartitionByRange(task_count(rows), *order)
+        .sortWithinPartitions(*order)
         .select(*per, *RECORD_FIELDS)
         .write.partitionBy(*per)
         .options(header="true", **_WRITING)
         .csv(path)
     )
+    if expected is not None:
+        (
+            expected.join(rows.select(*per).distinct(), list(per), "left_anti")
+            .select(*per, *[F.lit(name).alias(name) for name in RECORD_FIELDS])
+            .write.partitionBy(*per)
+            .options(**_WRITING)
+            .csv(path, mode="append")
+        )
 
 
 def read_exports(spark: SparkSession, path: str, per: Sequence[str] = ("company_id",)) -> DataFrame:
