@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fitsync.functions.json_text import JSON_OPTIONS
+from fitsync.functions.json_text import JSON_OPTIONS, strict_json
 from fitsync.operators.ordered import OrderedGroups, chunk_of, in_order
 from fitsync.sources import folders
 from fitsync.sources.schemas import ID, RECORD_TYPES, TEXT, schema
@@ -14,18 +16,25 @@ from fitsync.sources.stored_table import empty_table
 
 _ROW = schema(**RECORD_TYPES, _hash=TEXT)
 _FOLDERS = {"company_id": ID, "snapshot": TEXT, "from_row": ID}
-_DOCUMENT = schema(version=TEXT, rows=ArrayType(_ROW), **_FOLDERS)
+_DOCUMENT = schema(version=TEXT, rows=ArrayType(_ROW))
+_FILE = schema(file=TEXT, value=TEXT, company_id=ID, from_row=ID)
+_CURSOR = schema(company_id=ID, version=TEXT)
 
 
-def write_documents(snapshots: DataFrame, path: str, rows_per_document: int = 2000) -> None:
-    """Write each snapshot's rows in the order of their ``row_id``, the order of acceptance.
+def write_documents(
+    snapshots: DataFrame,
+    path: str,
+    rows_per_document: int = 2000,
+    order: Sequence[str] = ("row_id",),
+) -> None:
+    """Write each snapshot's rows in their ``order`` of acceptance.
 
     A large snapshot continues in further documents, so no task ever holds one whole. Each is a file
     under ``company_id=<id>/snapshot=<version>/from_row=<position>``.
     """
     snapshot = ["company_id", "version"]
     (
-        OrderedGroups.of(snapshots, snapshot, ["row_id"])
+        OrderedGroups.of(snapshots, snapshot, order)
         .numbered("position")
         .groupBy(*snapshot, chunk_of("position", rows_per_document))
         .agg(
@@ -33,24 +42,44 @@ def write_documents(snapshots: DataFrame, path: str, rows_per_document: int = 20
             F.min("position").alias("from_row"),
         )
         .withColumn("snapshot", F.col("version"))
-        .select(_DOCUMENT.names)
+        .select(*_DOCUMENT.names, *_FOLDERS)
         .write.partitionBy(*_FOLDERS)
         .options(**JSON_OPTIONS)
         .json(path)
     )
 
 
-def read_documents(spark: SparkSession, path: str, indented: bool = False) -> DataFrame:
-    """Load the documents under a path. ``row_id`` is a row's position in its snapshot.
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Load the documents under a path, one per file. ``row_id`` is a row's place in its snapshot.
 
-    A missing path or a document without rows adds nothing. A corrupt document fails the read,
-    because treating it as empty would send everything again. Each line of a file is a document,
-    unless they are ``indented``; then each file is.
+    A missing path or a document without rows adds nothing. A file that is empty, or anything else
+    than exactly one valid document, is an error: taking it for empty would send everything again.
     """
+    files = empty_table(spark, _FILE)
     if folders.exists(spark, path):
-        reader = spark.read.schema(_DOCUMENT).options(**JSON_OPTIONS)
-        documents = reader.json(path, multiLine=indented, mode="FAILFAST", allowSingleQuotes=False)
-    else:
-        documents = empty_table(spark, _DOCUMENT)
-    rows = documents.selectExpr("company_id", "version", "from_row", "posexplode(rows) AS (i, row)")
+        _refuse_empty_files(spark, path)
+        texts = spark.read.text(path, wholetext=True).selectExpr("*", "_metadata.file_path AS file")
+        files = files.unionByName(texts, allowMissingColumns=True)
+    parsed = F.from_json("value", _DOCUMENT, {**JSON_OPTIONS, "mode": "FAILFAST"})
+    malformed = F.raise_error(F.concat(F.lit("MALFORMED snapshot document "), "file"))
+    document = F.when(strict_json("value").isNotNull(), parsed).otherwise(malformed)
+    rows = files.withColumn("document", document).selectExpr(
+        "company_id", "document.version", "from_row", "posexplode(document.rows) AS (i, row)"
+    )
     return rows.selectExpr("coalesce(from_row, 1) + i AS row_id", "company_id", "version", "row.*")
+
+
+def write_cursors(cursors: DataFrame, path: str) -> None:
+    """Write one line of JSON per company: its ``company_id`` and the ``version`` to resume from."""
+    cursors.select(_CURSOR.names).write.json(path)
+
+
+def read_cursors(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.json(path, _CURSOR, mode="FAILFAST")
+
+
+def _refuse_empty_files(spark: SparkSession, path: str) -> None:
+    """Spark lists an empty file, but no reader gives a row for it."""
+    files = spark.read.format("binaryFile").load(path)
+    if files.count() < len(files.inputFiles()):
+        raise ValueError(f"MALFORMED snapshot document: a file under {path} is empty")

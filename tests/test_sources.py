@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fitsync.plans.extract.records import latest_record_extract
-from fitsync.plans.extract.staging import source_table_load
+from fitsync.plans.extract.records import company_extract, latest_record_extract
+from fitsync.plans.extract.staging import company_source_load, source_table_load
 from fitsync.plans.visits.labels import visit_enrichment
 from fitsync.session import materialize, shared_folder
+from fitsync.sources import tables
 from fitsync.sources.csv_exports import csv_record, export_folder, read_exports, write_exports
 from fitsync.sources.schemas import DATABASE_TABLES, ID, RECORD_FIELDS, TEXT, schema
 from fitsync.sources.snapshot_documents import read_documents, write_documents
@@ -55,21 +56,28 @@ def test_a_csv_field_is_quoted_only_where_it_must_be(spark, tmp_path):
 
 
 @pytest.mark.parametrize("per", [["company_id"], ["company_id", "version"]])
-@pytest.mark.parametrize("large", [False, True])
-def test_an_export_is_in_surname_order_and_one_file_unless_large(spark, tmp_path, per, large):
+def test_the_parts_of_an_export_continue_its_surname_order(spark, tmp_path, per):
     surnames = [None, " z", "à", "A ", "a", "B", *[f"c{number:02d}" for number in range(40)]]
     in_order = [
         {"row_id": place, "last_name": surname, "prescriptions": TEXTS[place % len(TEXTS)]}
         for place, surname in enumerate(surnames)
     ]
     mixed = records(spark, *reversed(in_order), {"row_id": 99, "company_id": 2})
-    write_exports(mixed, str(tmp_path / "out"), per, single_file_rows=45 if large else 46)
+    write_exports(mixed, str(tmp_path / "out"), per)
     lines = records(spark, *in_order).select(csv_record()).collect()
     folder = next((tmp_path / "out" / "company_id=1").rglob("*.csv")).parent
-    assert (len(list(folder.glob("*.csv"))) > 1) == large
+    assert len(list(folder.glob("*.csv"))) > 1
     assert export_text(folder) == "".join(f"{line[0]}\n" for line in lines)
 
 
+@pytest.mark.parametrize("rows", [[], [{"company_id": 2}]])
+def test_an_expected_company_without_rows_gets_just_the_header(spark, tmp_path, rows):
+    expected = records(spark, {"company_id": 1}, {"company_id": 2}).select("company_id")
+    write_exports(records(spark, *rows), str(tmp_path / "out"), expected=expected)
+    assert export_text(tmp_path / "out" / "company_id=1") == ""
+    assert read_exports(spark, str(tmp_path / "out")).count() == len(rows)
+
+
 def test_an_export_never_overwrites_an_earlier_one(spark, tmp_path):
     folder = export_folder(str(tmp_path), datetime(2026, 3, 1, 3), "../up")
     assert Path(folder).parent == tmp_path / "exports"
@@ -118,16 +126,21 @@ def test_missing_documents_and_those_without_rows_are_empty(spark, tmp_path):
     assert read_documents(spark, str(tmp_path / "absent")).isEmpty()
     for number, rows in enumerate(["", ', "rows": null', ',\n"rows": []']):
         put(tmp_path / "company_id=1/snapshot=v" / f"{number}.json", f'{{"version": "v"{rows}}}')
-    assert read_documents(spark, str(tmp_path), indented=True).collect() == []
+    assert read_documents(spark, str(tmp_path)).collect() == []
 
 
 # These documents are corrupted on purpose, made up for the test.
 @pytest.mark.parametrize(
     "text",
-    ['{"rows": [{"_hash": "a"', "<html>", '{"rows": 3}', '{"rows": [{"expiration_date": "x"}]}'],
+    [
+        *["", " \n", "<html>", "null", "[]", '{"rows": 3}', '{"rows": [{"_hash": "a"'],
+        *['{"rows": []}' + more for more in ("garbage{", '{"rows": []}', '\n{"rows": []}', ",1")],
+        '{"rows": [{"expiration_date": "x"}]}',
+    ],
 )
 def test_a_corrupt_document_is_an_error(spark, tmp_path, text):
     put(tmp_path / "company_id=1/snapshot=v/0.json", text)
+    put(tmp_path / "company_id=2/snapshot=v/0.json", '{"version": "v", "rows": [{}]}')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
         read_documents(spark, str(tmp_path)).collect()
 
@@ -192,26 +205,57 @@ def test_visits_without_their_deletion_mark_are_not_extracted(spark, tmp_path):
         latest_record_extract(spark, location)
 
 
-def test_a_database_gives_the_same_tables_as_files(spark, samples):
+@pytest.fixture(scope="module")
+def files(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def database(spark, files):
     """The database lives in the session's memory and keeps companies in a table of their own."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    location = str(samples / "sf0.001")
-    files = open_source(spark, location)
-    names = ["examinations", "assumptions", "patients", "duties", "users", "offices"]
-    stored = {name: files.table(name) for name in names}
+    stored = {name: open_source(spark, files).table(name) for name in DATABASE_TABLES}
     stored["companies"] = stored["offices"].selectExpr("company_id id", "business_name").distinct()
     stored["offices"] = stored["offices"].drop("business_name")
     for name, rows in stored.items():
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
+    return url
 
-    database = open_source(spark, url)
-    for name in names:
-        assert database.table(name).dtypes == files.table(name).dtypes
-        assert_same_rows(database.table(name).toArrow(), files.table(name).toArrow())
-    assert database.table("examinations").rdd.getNumPartitions() == 16
-    enriched = visit_enrichment(spark, url).toArrow()
-    assert_same_rows(enriched, visit_enrichment(spark, location).toArrow())
+
+def test_a_database_gives_the_same_tables_as_files(spark, files, database):
+    from_files, from_database = open_source(spark, files), open_source(spark, database)
+    for name in DATABASE_TABLES:
+        assert from_database.table(name).dtypes == from_files.table(name).dtypes
+        assert_same_rows(from_database.table(name).toArrow(), from_files.table(name).toArrow())
+    assert from_database.table("examinations").rdd.getNumPartitions() == 16
+    enriched = visit_enrichment(spark, database).toArrow()
+    assert_same_rows(enriched, visit_enrichment(spark, files).toArrow())
+
+
+def test_a_database_is_asked_once_per_table_for_just_the_company(
+    spark, files, database, monkeypatch
+):
+    fetched = []
+
+    def recording(rows):
+        fetched.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(tables, "materialize", recording)
+    extract = company_extract(spark, database, 189)
+    assert len(fetched) == len(DATABASE_TABLES)
+    for name, plan in zip(DATABASE_TABLES, fetched):
+        assert f"FROM {name} WHERE" in plan and "company_id = 189" in plan
+    assert "JDBC" not in extract._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(extract.toArrow(), company_extract(spark, files, 189).toArrow())
+
+
+def test_a_companys_staged_rows_give_the_same_extract(spark, files, database, tmp_path):
+    listed = company_source_load(spark, database, str(tmp_path))
+    assert_same_rows(listed.toArrow(), company_source_load(spark, files).toArrow())
+    extract = company_extract(spark, f"staged:{tmp_path}")
+    assert_same_rows(extract.toArrow(), company_extract(spark, files).toArrow())
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
