@@ -5,16 +5,17 @@ it starts. Call *entry* a failing row, or an accepted row together with its equa
 starts at an entry resends all failing rows before it and fills the other places from that entry on.
 So it covers at most ``cap`` entries, and the next run starts after them.
 
-The entries are cut into blocks. A block's first run starts at one of its first ``cap`` entries. All
-blocks are walked in parallel from each of these starts; the short summaries are chained to find the
-true start of each block; and a second parallel walk from there numbers the runs.
+The entries are cut into blocks. A block's first run starts at one of its first ``cap`` entries.
+Each block works out for all its entries at once where the next run would start, and follows these
+links by pointer doubling. The short summaries are chained to find the true start of each block, and
+a second parallel pass from there numbers the runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,13 +83,7 @@ def _first_runs(blocks: DataFrame, cap: int) -> DataFrame:
     """Per entry, named by its first row: the ``run`` that first sends it, and the rows ``sent``."""
 
     def summarise(block: pa.Table) -> pa.Table:
-        """For each possible start: how many runs begin in the block, and where the next begins."""
-        entries = block.sort_by("index").to_pylist()
-        own_entries = sum(entry["own"] for entry in entries)
-        walks = []
-        for start in range(cap):
-            covered = [len(run) for run in _walk(entries, start, cap)]
-            walks.append([len(covered), start + sum(covered) - own_entries])
+        walks = _Block(block, cap).walks()
         return block.select(_BLOCK).slice(0, 1).append_column("walks", pa.array([walks]))
 
     def chain(summaries: pa.Table) -> pa.Table:
@@ -102,16 +97,7 @@ def _first_runs(blocks: DataFrame, cap: int) -> DataFrame:
         return summaries.select(_BLOCK).append_column("origin", pa.array(origins))
 
     def number(block: pa.Table, origin: pa.Table) -> pa.Table:
-        block = block.sort_by("index")
-        start, runs_before = origin["origin"][0].as_py()
-        runs = enumerate(_walk(block.to_pylist(), start, cap), runs_before + 1)
-        sent = [(run_no, row_ids) for run_no, run in runs for row_ids in run]
-        return (
-            block.slice(start, len(sent))
-            .select(["company_id", "row_id"])
-            .append_column("run", pa.array([run_no for run_no, _ in sent], pa.int64()))
-            .append_column("sent", pa.array([row_ids for _, row_ids in sent], pa.list_(pa.int64())))
-        )
+        return _Block(block, cap).runs_from(*origin["origin"][0].as_py())
 
     origins = (
         blocks.groupBy(*_BLOCK)
@@ -123,17 +109,57 @@ def _first_runs(blocks: DataFrame, cap: int) -> DataFrame:
     return paired.applyInArrow(number, "company_id long, row_id long, run long, sent array<long>")
 
 
-def _walk(entries: list[dict], start: int, cap: int) -> Iterator[list[list[int]]]:
-    """For each run that starts within a block: per entry that it covers, the rows that it sends."""
-    while start < len(entries) and entries[start]["own"]:
-        places = cap - entries[start]["failing_before"]
-        queue = sorted(
-            (entry["surname_rank"], row_id, offset)
-            for offset, entry in enumerate(entries[start : start + places])
-            for row_id in entry["row_ids"]
+class _Block:
+    """A block's entries in order, each with the start of the run after one that starts at it."""
+
+    def __init__(self, block: pa.Table, cap: int):
+        self._entries = entries = block.sort_by("index")
+        self._cap, self._own = cap, pc.sum(entries["own"]).as_py()
+        self._places = cap - entries["failing_before"].to_numpy()
+        copies = entries["row_ids"].combine_chunks()
+        self._row_ids = copies.flatten().to_numpy()
+        self._entry_of = pc.list_parent_indices(copies).to_numpy()
+        surnames = entries["surname_rank"].to_numpy()[self._entry_of]
+        self._turns = np.argsort(np.lexsort([self._row_ids, surnames]))
+        # An entry of the next block leads to itself, so every chain of runs ends in one.
+        self._next = np.arange(self._own + cap)
+        self._next[: self._own] += self._entries_covered()[: self._own]
+
+    def walks(self) -> list[list[int]]:
+        """For each possible start: how many runs begin in the block, and where the next begins."""
+        jump, runs = self._next, (np.arange(len(self._next)) < self._own).astype(np.int64)
+        for _ in range(self._own.bit_length()):
+            jump, runs = jump[jump], runs + runs[jump]
+        return np.column_stack([runs, jump - self._own])[: self._cap].tolist()
+
+    def runs_from(self, start: int, runs_before: int) -> pa.Table:
+        jump, starts = self._next, np.array([start])
+        for _ in range(self._own.bit_length()):
+            jump, starts = jump[jump], np.union1d(starts, jump[starts])
+        covered = np.arange(start, starts[-1])
+        run_of = np.searchsorted(starts, covered, side="right") - 1
+
+        rows = np.flatnonzero((start <= self._entry_of) & (self._entry_of < starts[-1]))
+        runs = run_of[self._entry_of[rows] - start]
+        place = np.argsort(np.lexsort([self._turns[rows], runs])) - np.searchsorted(runs, runs)
+        sent = rows[place < self._places[starts[runs]]]
+        bounds = np.searchsorted(self._entry_of[sent], np.append(covered, starts[-1]))
+        return (
+            self._entries.take(covered)
+            .select(["company_id", "row_id"])
+            .append_column("run", pa.array(runs_before + 1 + run_of))
+            .append_column("sent", pa.ListArray.from_arrays(bounds, self._row_ids[sent]))
         )
-        sent: dict[int, list[int]] = {}
-        for _, row_id, offset in queue[:places]:
-            sent.setdefault(offset, []).append(row_id)
-        yield list(sent.values())
-        start += len(sent)
+
+    def _entries_covered(self) -> np.ndarray:
+        """A run reaches an entry if the rows ahead of its first one leave it a place."""
+        size = len(self._places)
+        copy = np.arange(len(self._turns)) - np.searchsorted(self._entry_of, self._entry_of)
+        turns = np.full((size, copy.max() + 1), len(self._turns))
+        turns[self._entry_of, copy] = self._turns
+        firsts = turns.min(axis=1, keepdims=True)
+        covered, ahead = np.ones(size, np.int64), np.zeros(size, np.int64)
+        for distance in range(1, min(self._cap, size)):
+            ahead[distance:] += np.sum(turns[:-distance] < firsts[distance:], axis=1)
+            covered[:-distance] += ahead[distance:] < self._places[:-distance]
+        return covered
