@@ -7,15 +7,18 @@ import inspect
 import json
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from numbers import Real
 
 from fitsync.catalog import all_jobs
-from fitsync.plans.archive.snapshots import import_documents
 from fitsync.plans.sync_job import SyncJob
 from fitsync.session import build_session
 from fitsync.settings import Settings, SettingsError
+from fitsync.sources.snapshot_documents import read_cursors
+from fitsync.streaming.recurring import LateExportError
+from fitsync.sync.handover import export_store, import_documents
 from fitsync.sync.log import LOGGER
 from fitsync.sync.options import DEFAULT_BATCH_SIZE, DEFAULT_CAP, utc_now, version_at
 from fitsync.sync.store import SyncStore
@@ -51,10 +54,14 @@ def _sync(arguments: argparse.Namespace, settings: Settings) -> int:
         options["execution_id"] = arguments.execution_id
     extract = job.extract(build_session(), recover_dates=arguments.recover_dates)
     runs = job.drain(extract, **options) if arguments.drain else [job.run(extract, **options)]
-    exit_code = EXIT_OK
+    exit_code, indent = EXIT_OK, 2 if arguments.pretty else None
     for run in runs:
         summary = {"execution_id": run.options.execution_id, "path": run.folder.path, **run.totals}
-        print(json.dumps(summary, indent=2 if arguments.pretty else None))
+        print(json.dumps(summary, indent=indent))
+        if settings.company() is not None:
+            results = run.results().drop(*([] if arguments.show_request else ["request_body"]))
+            for result in results.orderBy("batch_no").toLocalIterator():
+                print(json.dumps(result.asDict(), indent=indent))
         if run.totals["failed_requests"]:
             exit_code = EXIT_REQUEST_FAILED
     return exit_code
@@ -62,17 +69,30 @@ def _sync(arguments: argparse.Namespace, settings: Settings) -> int:
 
 def _follow(arguments: argparse.Namespace, settings: Settings) -> int:
     job = SyncJob(settings)
-    job.follow(build_session(), arguments.every).awaitTermination()
-    return EXIT_OK
+    spark, exit_code = build_session(), EXIT_OK
+    while True:
+        try:
+            job.follow(spark, arguments.settle)
+        except LateExportError as error:
+            print(error, file=sys.stderr)
+            exit_code = EXIT_REQUEST_FAILED
+        if not arguments.every:
+            return exit_code
+        time.sleep(arguments.every)
 
 
-def _status(_: argparse.Namespace, settings: Settings) -> int:
+def _status(arguments: argparse.Namespace, settings: Settings) -> int:
     settings.require("store")
     company = settings.company()
-    state = SyncStore(build_session(), settings.store).state()
+    store = SyncStore(build_session(), settings.store)
+    rows = store.failed_codes() if arguments.failed_codes else store.state()
     if company is not None:
-        state = state.where(state["company_id"] == company)
-    state.orderBy("last_run_at", "company_id").show(vertical=True, truncate=False)
+        rows = rows.where(rows["company_id"] == company)
+    if arguments.result:
+        rows.write.parquet(arguments.result)
+    else:
+        for row in rows.orderBy(rows.columns[:2]).toLocalIterator():
+            print(json.dumps(row.asDict(), default=str))
     return EXIT_OK
 
 
@@ -85,7 +105,16 @@ def _compact(_: argparse.Namespace, settings: Settings) -> int:
 def _import(arguments: argparse.Namespace, settings: Settings) -> int:
     settings.require("store")
     company = settings.company()
-    import_documents(SyncStore(build_session(), settings.store), arguments.documents, company)
+    store = SyncStore(build_session(), settings.store)
+    listed = arguments.cursors and read_cursors(store.spark, arguments.cursors)
+    import_documents(store, arguments.documents, company, listed or arguments.cursor)
+    return EXIT_OK
+
+
+def _export(arguments: argparse.Namespace, settings: Settings) -> int:
+    settings.require("store")
+    company = settings.company()
+    export_store(SyncStore(build_session(), settings.store), arguments.folder, company)
     return EXIT_OK
 
 
@@ -146,13 +175,17 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--recover-dates", action="store_true", help="read non-ISO judgement dates")
     sync.add_argument("--strict-dates", action="store_true", help="fail on an unreadable one")
     sync.add_argument("--pretty", action="store_true", help="indent the printed summary")
+    sync.add_argument("--show-request", action="store_true", help="print what a dry run withheld")
 
     follow = commands.add_parser("follow", help="sync each full export as it arrives")
     follow.set_defaults(command=_follow)
-    follow.add_argument("--every", help="keep looking at this interval, such as '1 hour'")
+    follow.add_argument("--every", type=_at_least_one, help="look again after so many seconds")
+    follow.add_argument("--settle", type=int, default=0, help="seconds until an export is whole")
 
-    status = commands.add_parser("status", help="show the state of the longest unsynced companies")
+    status = commands.add_parser("status", help="print every company's state as a line of JSON")
     status.set_defaults(command=_status)
+    status.add_argument("--failed-codes", action="store_true", help="list the failed tax codes")
+    status.add_argument("--result", help="write the rows here as Parquet instead")
 
     compact = commands.add_parser("compact", help="keep only each employee's last accepted row")
     compact.set_defaults(command=_compact)
@@ -160,6 +193,13 @@ def _parser() -> argparse.ArgumentParser:
     restore = commands.add_parser("import", help="start a store from JSON snapshot documents")
     restore.set_defaults(command=_import)
     restore.add_argument("documents", help="one document, or a folder of them")
+    resume_from = restore.add_mutually_exclusive_group()
+    resume_from.add_argument("--cursor", help="the version to resume from; the newest by default")
+    resume_from.add_argument("--cursors", help="JSON lines with a company_id and its version")
+
+    export = commands.add_parser("export", help="write the cursors and their snapshots as JSON")
+    export.set_defaults(command=_export)
+    export.add_argument("folder")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
@@ -171,8 +211,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (sync, follow, run):
         command.add_argument("--source", help="a Parquet folder, staged:<folder> or jdbc:<address>")
-    for command in (sync, follow, status, compact, restore):
+    for command in (sync, follow, status, compact, restore, export):
         command.add_argument("--store", help="the folder for audit exports, snapshots and state")
-    for command in (sync, follow, status, restore):
+    for command in (sync, follow, status, restore, export):
         command.add_argument("--company-id", help="one company's id, or 'all'")
     return parser

@@ -28,8 +28,9 @@ def post_backlog(
         if settings.dry_run:
             raise SettingsError("This job always posts, but the settings ask for a dry run")
         receiver, connections = settings.http_receiver(), settings.connections
-    answers = post(backlog_requests(Archive(spark, location)), receiver, connections)
-    stored = write_and_read(answers, output or new_folder(spark, "deliveries"))
+    output = output or new_folder(spark, "deliveries")
+    requests = write_and_read(backlog_requests(Archive(spark, location)), f"{output}/requests")
+    stored = post(requests, receiver, f"{output}/responses", connections)
     failed_codes = F.size("failed_tax_codes")
     status = run_status(
         nothing_pending=F.lit(False),

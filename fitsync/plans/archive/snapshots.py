@@ -1,4 +1,4 @@
-"""Upkeep of snapshots: importing, advancing, shrinking, repairing and exchanging them.
+"""Upkeep of snapshots: importing, advancing, shrinking, repairing, rebuilding and exchanging.
 
 Each job writes its result to a new place and leaves the archive as it is.
 """
@@ -8,13 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitsync.functions.payload import payload
+from fitsync.functions.responses import ACCEPTED
 from fitsync.functions.text import has_text
-from fitsync.operators.joins import matching
-from fitsync.plans.archive.versions import Archive, newest_versions
-from fitsync.plans.run_log.runs import answered_runs, logged_cursors, run_log
-from fitsync.session import new_folder, write_and_read
+from fitsync.operators.joins import lookup, matching
+from fitsync.operators.latest import earliest_per_key
+from fitsync.plans.archive.versions import Archive
+from fitsync.plans.run_log.runs import (
+    RUN_ORDER,
+    answered_runs,
+    logged_cursors,
+    run_log,
+    sent_records,
+)
+from fitsync.session import materialize, new_folder, write_and_read
 from fitsync.sources.snapshot_documents import read_documents, write_documents
-from fitsync.sync.changes import TAX_CODE, fingerprinted, held_rows, merge_snapshot
+from fitsync.sync.changes import ROW_VERSION, TAX_CODE, fingerprinted, held_rows, merge_snapshot
 from fitsync.sync.options import utc_now, version_at
 from fitsync.sync.store import SyncStore
 
@@ -31,18 +40,27 @@ def import_archive(spark: SparkSession, location: str, output: str | None = None
     return cursors.selectExpr("company_id", "current_version", "zeroifnull(count) AS snapshot_rows")
 
 
-def import_documents(store: SyncStore, path: str, company_id: int | None = None) -> None:
-    """Start a store from snapshot documents, resuming each company from its newest.
+def snapshot_rebuild(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Rebuild lost snapshots from the exports and the log, so that nothing accepted is resent.
 
-    A single document does not say whose it is; ``company_id`` then does.
+    An export row is proven if the log shows an accepted record of its company with the same 18
+    fields. The proven rows become a new snapshot in the store at ``output``, once per fingerprint,
+    and the cursors move to it. Each is returned with the first run that proves it.
     """
-    rows = read_documents(store.spark, path)
-    if company_id is not None:
-        rows = rows.fillna({"company_id": company_id}).where(F.col("company_id") == company_id)
-    total, assigned = rows.agg(F.count("*"), F.count("company_id")).first()
-    if not total or assigned < total:
-        raise ValueError(f"{path} holds no snapshot rows, or rows of an unknown company")
-    store.adopt(rows, newest_versions(rows))
+    sent_as = ["company_id", "digest"]
+    digest = F.unhex(F.sha2(F.to_json("payload"), 256))
+    records = sent_records(answered_runs(run_log(spark, location)))
+    accepted = records.where(F.col("outcome") == ACCEPTED).withColumn("digest", digest)
+    proofs = earliest_per_key(accepted.select(*sent_as, *RUN_ORDER), sent_as, RUN_ORDER)
+
+    exports = fingerprinted(Archive(spark, location).exports)
+    candidates = earliest_per_key(exports, ROW_VERSION, ["row_id"]).withColumn("payload", payload())
+    candidates = candidates.withColumn("digest", digest).drop("payload")
+    proven = materialize(lookup(candidates, proofs, sent_as, "inner"))
+    store = SyncStore(spark, output or new_folder(spark, "store"))
+    store.open_version(proven, version_at(utc_now()))
+    first_proof = "run_id", "run_at AS accepted_at"
+    return proven.selectExpr(*ROW_VERSION, "row_id", "fiscal_code", *first_proof)
 
 
 def snapshot_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -7,13 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitsync.functions.json_text import canonical_json
 from fitsync.plans.archive.versions import export_rows
 from fitsync.plans.rehearsals.stand_in import stand_in_receiver
 from fitsync.plans.sync_job import SyncJob
 from fitsync.session import new_folder
 from fitsync.settings import Settings
 from fitsync.sources.tables import ParquetSource
-from fitsync.streaming.recurring import sync_each_export
+from fitsync.streaming.recurring import sync_arrived_exports
+from fitsync.streaming.upserts import BATCH_BYTES
 from fitsync.sync.store import SyncStore
 
 RUN_COUNTS = ["status", "total_rows", "changed_rows", "sent_rows", "failed_codes", "snapshot_rows"]
@@ -27,11 +29,15 @@ def numbered_runs(reports: list[DataFrame]) -> DataFrame:
 def dry_run_preview(
     spark: SparkSession, location: str, output: str | None = None, execution_id: str = "preview"
 ) -> DataFrame:
-    """The request that each company's first run would send. Only the audit export is kept."""
+    """The request that each company's first run would send.
+
+    No snapshot or state is written. The audit export, the report and the withheld requests are,
+    and those hold health data.
+    """
     job = SyncJob(Settings(location, output or new_folder(spark, "store")), dry_run=True)
     run = job.run(job.extract(spark), execution_id=execution_id)
     bodies = run.deliveries.select("company_id", "request_body")
-    return run.report.join(bodies, "company_id", "left").selectExpr(
+    return run.report.join(bodies, "company_id").selectExpr(
         "company_id", "status", "total_rows", "sent_rows AS request_rows", "request_body"
     )
 
@@ -39,16 +45,36 @@ def dry_run_preview(
 def incremental_sync(
     spark: SparkSession, location: str, output: str | None = None, runs: int = 3
 ) -> DataFrame:
-    """The first runs of the scheduled job over unchanged tables, each from the stored state."""
+    """The first runs of the scheduled job, each extracting anew, for companies with employees."""
     job = SyncJob(Settings(location, output or new_folder(spark, "store")), stand_in_receiver)
-    extract = job.extract(spark)
-    reports = [job.run(extract).report for _ in range(runs)]
-    return numbered_runs(reports).select("company_id", "run_no", *RUN_COUNTS)
+    reports = numbered_runs([job.run(job.extract(spark)).report for _ in range(runs)])
+    return reports.where("total_rows > 0").select("company_id", "run_no", *RUN_COUNTS)
+
+
+def sync_run_result(
+    spark: SparkSession, location: str, output: str | None = None, company_id: str = "all"
+) -> DataFrame:
+    """The full results of a first live run and of a dry run after it, for one company or all.
+
+    They name the snapshot versions and the audit export, and give the HTTP status, the accepted and
+    the failed tax codes as JSON lists, and the request that the dry run withheld.
+    """
+    settings = Settings(location, output or new_folder(spark, "store"), company_id)
+    jobs = SyncJob(settings, stand_in_receiver), SyncJob(settings, dry_run=True)
+    results = [
+        job.run(job.extract(spark), execution_id=f"{{company_id}}-{run_no}").results()
+        for run_no, job in enumerate(jobs, 1)
+    ]
+    lists = {n: canonical_json(F.col(n)) for n in ("accepted_tax_codes", "failed_tax_codes")}
+    shown = results[0].drop("company_id", "error", "batch_no").columns
+    return numbered_runs(results).withColumns(lists).select("company_id", "run_no", *shown)
 
 
-def recurring_sync(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """One run for each archived export, read as a stream, carrying the snapshots forward."""
+def recurring_sync(
+    spark: SparkSession, location: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """One run for each whole archived export, read as a stream, carrying the snapshots forward."""
     store = SyncStore(spark, output or new_folder(spark, "store"))
-    exports = export_rows(ParquetSource(spark, location).stream("stored_rows"))
-    sync_each_export(exports, store, stand_in_receiver).awaitTermination()
+    exports = export_rows(ParquetSource(spark, location).stream("stored_rows", batch_bytes))
+    sync_arrived_exports(exports, store, stand_in_receiver)
     return store.reports().selectExpr("company_id", "extract_version AS version", *RUN_COUNTS)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.functions.responses import ACCEPTED
@@ -15,8 +17,10 @@ from fitsync.plans.rehearsals.stand_in import (
 )
 from fitsync.plans.run_log.runs import logged_cursors, run_log
 from fitsync.session import materialize, new_folder, side_by_side
+from fitsync.sources.snapshot_documents import read_documents, write_cursors, write_documents
 from fitsync.sync.changes import flag_known, merge_snapshot, pending_rows
 from fitsync.sync.drain import forecast_drain
+from fitsync.sync.handover import export_store, import_store
 from fitsync.sync.options import DEFAULT_CAP, RunOptions, utc_now, version_at
 from fitsync.sync.run import deliver, freeze_extract, run_sync
 from fitsync.sync.store import SyncStore
@@ -50,6 +54,37 @@ def sync_from_stored_state(
     return report.select("company_id", "compared_to", *RUN_COUNTS)
 
 
+def sync_store_handover(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Import a sync from JSON snapshots and cursors, run it once, and export it in the same form.
+
+    The archive is first written to ``received`` as the other installation would hand it over. The
+    result counts the rows per hash in the documents under ``exported``, marking those just added.
+    """
+    archive, output = Archive(spark, location), output or new_folder(spark, "handover")
+    cursors = logged_cursors(run_log(spark, location))
+    *_, extract = side_by_side(
+        spark,
+        lambda: write_documents(archive.snapshots, f"{output}/received/snapshots"),
+        lambda: write_cursors(cursors, f"{output}/received/cursors"),
+        lambda: freeze_extract(archive.newest_exports()),
+    )
+    store = SyncStore(spark, f"{output}/store")
+    import_store(store, f"{output}/received")
+    imported, baseline = store.cursors(), store.snapshots()
+    run_sync(extract, store, stand_in_receiver)
+    export_store(store, f"{output}/exported")
+
+    rows = read_documents(spark, f"{output}/exported/snapshots")
+    hashes = flag_known(rows.groupBy("company_id", "_hash").count(), baseline)
+    return hashes.join(imported, "company_id", "left").selectExpr(
+        "company_id",
+        "_hash",
+        "version AS imported_version",
+        "count AS copies",
+        "(_hash != '' AND NOT known) IS TRUE AS is_new",
+    )
+
+
 def sync_version_override(
     spark: SparkSession,
     location: str,
@@ -127,18 +162,22 @@ def backlog_delivery(spark: SparkSession, location: str, output: str | None = No
 
 
 def backlog_drain(
-    spark: SparkSession, location: str, output: str | None = None, cap: int = DEFAULT_CAP
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    cap: int = DEFAULT_CAP,
+    accepts: Callable[[str], Column] = stand_in_accepts,
 ) -> DataFrame:
     """Which rows capped runs would clear, and which would stay blocked behind failing ones.
 
-    The snapshots that these runs would end with are written to ``output``.
+    ``accepts`` gives the receiver's verdict on a column of tax codes. The snapshots that these runs
+    would end with are committed to a new store at ``output``.
     """
     archive = Archive(spark, location)
     pending = materialize(archive.pending())
-    fates = forecast_drain(pending.withColumn("accepted", stand_in_accepts("fiscal_code")), cap)
+    fates = forecast_drain(pending.withColumn("accepted", accepts("fiscal_code")), cap)
     cleared = pending.join(fates.where("state = 'cleared'"), "row_id", "left_semi")
     final = merge_snapshot(archive.newest_snapshots(), cleared)
-    final.withColumn("version", F.lit(version_at(utc_now()))).write.parquet(
-        output or new_folder(spark, "drained-snapshots")
-    )
+    final = materialize(final.withColumn("version", F.lit(version_at(utc_now()))))
+    SyncStore(spark, output or new_folder(spark, "store")).adopt(final, newest_versions(final))
     return fates.withColumns({n: F.col(n).cast("int") for n in ("cleared_in_run", "times_sent")})

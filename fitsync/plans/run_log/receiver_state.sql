@@ -6,13 +6,5 @@ WITH held AS (
         PARTITION BY company_id, tax_code ORDER BY run_at DESC, run_id DESC, record_no DESC
     ) = 1
 )
-SELECT company_id, run_id, run_at AS accepted_at, times_accepted, unnest(from_json(entry, '{
-    "firstName": "VARCHAR", "lastName": "VARCHAR", "taxIdCode": "VARCHAR", "jobTitle": "VARCHAR",
-    "type": "VARCHAR", "visitFrequency": "INTEGER", "riskFactorsEvaluated": "VARCHAR",
-    "additionalExaminations": "VARCHAR", "fitnessJudgement": "VARCHAR",
-    "prescriptionsLimitations": "VARCHAR", "lastVisitDateTime": "VARCHAR",
-    "fitnessExpirationDate": "VARCHAR", "immunologicalCoverageStatus": "VARCHAR",
-    "immunologicalCoverageExpiration": "VARCHAR", "competentDoctor": "VARCHAR",
-    "sentToWorkerDate": "VARCHAR", "sentToEmployerDate": "VARCHAR", "judgementDate": "VARCHAR"
-}'))
+SELECT company_id, run_id, run_at AS accepted_at, times_accepted, unnest({{logged_payload}})
 FROM held

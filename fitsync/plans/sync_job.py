@@ -6,13 +6,12 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fitsync.plans.archive.versions import export_rows
 from fitsync.plans.extract.records import build_extract
 from fitsync.settings import RECEIVER_LOGIN, Settings
-from fitsync.sources.tables import ParquetSource, open_source
-from fitsync.streaming.recurring import sync_each_export
+from fitsync.sources.tables import ParquetSource, Source, open_source
+from fitsync.streaming.recurring import sync_arrived_exports
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver, masked_request
@@ -39,14 +38,19 @@ class SyncJob:
 
     def extract(self, spark: SparkSession, recover_dates: bool = False) -> DataFrame:
         """The extract as the tables stand now, frozen for one or more runs."""
-        source = open_source(spark, self._settings.source, self._settings.database_options())
-        rows = build_extract(source, self._company, recover_dates)
+        rows = build_extract(self._source(spark), self._company, recover_dates)
         return freeze_extract(rows.withColumnRenamed("patient_id", "row_id"))
 
     def run(self, extract: DataFrame, **options) -> SyncRun:
-        """One run from the stored state. ``options`` are those of ``RunOptions``."""
+        """One run from the stored state. ``options`` are those of ``RunOptions``.
+
+        Every company with an office or a stored state takes part, also if its extract is empty.
+        """
         store = SyncStore(extract.sparkSession, self._settings.store)
         options = {"connections": self._connections, **options}
+        if self._company is None:
+            offices = self._source(store.spark).table("offices").select("company_id")
+            options["companies"] = offices.union(store.state().select("company_id")).distinct()
         chosen = RunOptions(dry_run=self.dry_run, company_id=self._company, **options)
         run = run_sync(extract, store, self._receiver, chosen)
         if self.dry_run:
@@ -67,11 +71,14 @@ class SyncJob:
                 return
             options.pop("compare_version", None)
 
-    def follow(self, spark: SparkSession, every: str | None = None, **options) -> StreamingQuery:
-        """Instead of extracting, make one run for each export that arrives in ``stored_rows``."""
+    def follow(self, spark: SparkSession, settle_seconds: int = 0, **options) -> None:
+        """Instead of extracting, make one run for each new export in ``stored_rows``."""
         exports = export_rows(ParquetSource(spark, self._settings.source).stream("stored_rows"))
         if self._company is not None:
             exports = exports.where(F.col("company_id") == self._company)
         options = {"connections": self._connections, **options, "dry_run": self.dry_run}
         store = SyncStore(spark, self._settings.store)
-        return sync_each_export(exports, store, self._receiver, every, **options)
+        sync_arrived_exports(exports, store, self._receiver, settle_seconds, **options)
+
+    def _source(self, spark: SparkSession) -> Source:
+        return open_source(spark, self._settings.source, self._settings.database_options())

@@ -112,6 +112,6 @@ def _make_scratch_folder(spark: SparkSession) -> str:
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent Spark jobs at the same time, so that small ones fill idle cores."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

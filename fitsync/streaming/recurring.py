@@ -1,67 +1,117 @@
-"""The sync as a stream: one run for each full export that arrives."""
+"""The sync as a stream: one run for each full export that arrives.
+
+An export may come in several files and micro-batches, so the stream only stages what arrives:
+
+    arrivals/<batch>-<random>/   the rows of one micro-batch
+    inbox/                       the parts of exports that wait for their run
+    late/                        the parts that came after their export, or a newer one, had run
+
+The runs are made once the stream has caught up. Their state lives in the store, because a row
+counts as seen only when it has been accepted.
+"""
 
 from __future__ import annotations
 
+import logging
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fitsync.session import scratch_folder, write_and_read
 from fitsync.settings import SettingsError
+from fitsync.sources.schemas import COUNT, FLAG, ID, TEXT, schema
+from fitsync.sources.stored_table import StoredTable
+from fitsync.streaming.upserts import catch_up
 from fitsync.sync.changes import fingerprinted
+from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver
 from fitsync.sync.run import run_sync
 from fitsync.sync.store import SyncStore
 
 _EXPORT = ["company_id", "version"]
+_PART = schema(
+    company_id=ID, version=TEXT, batch_no=COUNT, rows=COUNT, path=TEXT, arrived=COUNT, late=FLAG
+)
+
 
+class LateExportError(RuntimeError):
+    """Rows came too late for their run and were not sent. All other exports have been synced."""
 
-def sync_each_export(
-    exports: DataFrame, store: SyncStore, receiver: Receiver, every: str | None = None, **options
-) -> StreamingQuery:
-    """Start a stream that runs the sync once per company and ``version`` in ``exports``.
 
-    It stops when it has caught up, or with ``every`` (such as ``"1 hour"``) keeps looking for more.
-    ``options`` are those of ``RunOptions``. No audit export is written unless they ask for one,
-    since the input is itself a full export.
+def sync_arrived_exports(
+    exports: DataFrame, store: SyncStore, receiver: Receiver, settle_seconds: int = 0, **options
+) -> None:
+    """Take in all that the stream has, then run once per company and ``version``, in order.
 
-    Each export must appear all at once, as a file or partition folder that is renamed into place.
-    The state lives in the store, because a row counts as seen only once it has been accepted.
+    An export counts as whole when nothing has been added to it for ``settle_seconds``. Until then
+    it waits for a later call, and so do its company's newer ones. A call that was stopped is
+    resumed by the next, which repeats no committed run. ``options`` are those of ``RunOptions``.
+
+    Rows whose export has already run, or is older than one that has, are not sent, since they could
+    overwrite newer values. They stay staged, ``late_exports`` lists them, and this call raises.
     """
     if options.get("dry_run"):
         raise SettingsError("A stream cannot be a dry run: it would count the exports as done")
-    options = {"audit": False, **options}
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        exports.writeStream.foreachBatch(lambda rows, _: _catch_up(rows, store, receiver, options))
-        .option("checkpointLocation", f"{store.root}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    inbox = _parts_table(store, "inbox")
+    exports = fingerprinted(exports)
+    catch_up(exports, store.root, lambda rows, number: inbox.upsert(_staged(rows, number, store)))
 
+    with scratch_folder(store.spark) as scratch:
+        parts = _with_turns(inbox.read(), store, int(time.time()) - settle_seconds)
+        parts = write_and_read(parts, f"{scratch}/parts")
+        last_turn, paths, late_rows = parts.agg(
+            F.max("turn"),
+            F.collect_set(F.when(F.col("turn") > 0, F.col("path"))),
+            F.sum(F.when(F.col("late"), F.col("rows"))),
+        ).first()
+        if paths:
+            turns = parts.where("turn > 0").select(*_EXPORT, "turn").distinct()
+            due = store.spark.read.schema(exports.schema).parquet(*paths).join(turns, _EXPORT)
+            due = write_and_read(due, f"{scratch}/exports", "turn")
+            for turn in range(1, last_turn + 1):
+                run_sync(due.where(F.col("turn") == turn), store, receiver, RunOptions(**options))
+        if late_rows:
+            _parts_table(store, "late").upsert(parts.where("late"))
+            log_event("exports_late", logging.ERROR, rows=late_rows, path=f"{store.root}/late")
+        inbox.replace(parts.where("waits"))
+    if late_rows:
+        raise LateExportError(f"{late_rows} rows came too late to be sent; see {store.root}/late")
 
-def _catch_up(arrived: DataFrame, store: SyncStore, receiver: Receiver, options: dict) -> None:
-    """Run every company's first new export together, then every second one, and so on.
 
-    An export that is not newer than the company's last committed one is passed over. So a repeated
-    micro-batch resumes where it stopped, and a stale export never overwrites a newer one.
-    """
-    store = SyncStore(arrived.sparkSession, store.root)
+def late_exports(store: SyncStore) -> DataFrame:
+    """Per company, version and micro-batch, how many ``rows`` came too late, and their ``path``."""
+    return _parts_table(store, "late").read().select(*_EXPORT, "rows", "path")
+
+
+def _parts_table(store: SyncStore, name: str) -> StoredTable:
+    return StoredTable(store.spark, f"{store.root}/{name}", _PART, [*_EXPORT, "batch_no"])
+
+
+def _staged(rows: DataFrame, batch_no: int, store: SyncStore) -> DataFrame:
+    """Write a micro-batch and describe its parts. A repeated batch replaces its first attempt."""
+    path = f"{store.root}/arrivals/{batch_no:08d}-{uuid.uuid4().hex[:12]}"
+    sizes = write_and_read(rows, path).groupBy(*_EXPORT).agg(F.count("*").alias("rows"))
+    state = SyncStore(rows.sparkSession, store.root).state()
+    return sizes.join(state, "company_id", "left").select(
+        *_EXPORT,
+        "rows",
+        F.lit(batch_no).cast("long").alias("batch_no"),
+        F.lit(path).alias("path"),
+        F.lit(int(time.time())).cast("long").alias("arrived"),
+        F.expr("(version <= last_extract_version) IS TRUE AS late"),
+    )
+
+
+def _with_turns(parts: DataFrame, store: SyncStore, settled_at: int) -> DataFrame:
+    """Every company's first whole export has turn 1, its second turn 2, and so on."""
     done = store.state().select("company_id", "last_extract_version")
-    by_version = Window.partitionBy("company_id").orderBy("version")
-    turns = (
-        arrived.select(_EXPORT)
-        .distinct()
-        .join(done, "company_id", "left")
-        .where("last_extract_version IS NULL OR version > last_extract_version")
-        .withColumn("turn", F.row_number().over(by_version))
-        .select(*_EXPORT, "turn")
+    is_new = F.expr("(version <= last_extract_version) IS NOT TRUE")
+    by_version = Window.partitionBy("company_id", is_new).orderBy("version")
+    return (
+        parts.join(done, "company_id", "left")
+        .withColumn("waits", is_new & (F.max("arrived").over(by_version) > settled_at))
+        .withColumn("turn", F.when(is_new & ~F.col("waits"), F.dense_rank().over(by_version)))
     )
-    with scratch_folder(store.spark) as scratch:
-        turns = write_and_read(turns, f"{scratch}/turns")
-        new_rows = fingerprinted(arrived.join(turns, _EXPORT))
-        queued = write_and_read(new_rows, f"{scratch}/exports", "turn")
-        last_turn = turns.agg(F.zeroifnull(F.max("turn"))).first()[0]
-        for turn in range(1, last_turn + 1):
-            run_sync(queued.where(F.col("turn") == turn), store, receiver, RunOptions(**options))

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fitsync.functions.json_text import strict_json
 from fitsync.functions.payload import request_body
 from fitsync.functions.responses import acknowledgements, failure_reason, outcome
 from fitsync.operators.ordered import chunk_of, in_order
-from fitsync.operators.sizes import task_count
-from fitsync.sources.schemas import INT, TEXT, schema
+from fitsync.session import scratch_folder, write_and_read
+from fitsync.sources.schemas import ID, INT, TEXT, schema
+from fitsync.sync.options import REQUESTS_PER_TASK
 from fitsync.sync.receivers import Receiver, Request
 
-RESPONSE = schema(status_code=INT, response_body=TEXT, transport_error=TEXT)
+_REQUEST_KEY = {"company_id": ID, "batch_no": ID}
+_RESPONSE = {"status_code": INT, "response_body": TEXT, "transport_error": TEXT}
 
 
 def build_requests(
@@ -43,12 +45,23 @@ def build_requests(
     )
 
 
-def post(requests: DataFrame, receiver: Receiver, connections: int | None = None) -> DataFrame:
-    """Add the receiver's response to each request, from all cores or over so many ``connections``.
+def post(
+    requests: DataFrame,
+    receiver: Receiver,
+    path: str,
+    connections: int | None = None,
+    requests_per_task: int = REQUESTS_PER_TASK,
+) -> DataFrame:
+    """Post stored requests now, write the answers to ``path``, and return the two together.
 
-    Every evaluation of the result posts again, so write it once and read the copy. A task that is
-    lost is repeated: the receiver gets each request at least once.
+    Requests are dealt evenly to tasks, and the answers of a task are safe once it ends. So a task
+    that is lost posts about ``requests_per_task`` again, however long the backlog: the receiver
+    gets each request at least once. With ``connections``, the tasks run in waves of that many.
     """
+    spark, count = requests.sparkSession, requests.count()
+    tasks = max(1, math.ceil(count / requests_per_task))
+    width = connections or max(tasks, spark.sparkContext.defaultParallelism)
+    waves, columns = math.ceil(tasks / width), schema(**_REQUEST_KEY, **_RESPONSE)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -56,18 +69,29 @@ def post(requests: DataFrame, receiver: Receiver, connections: int | None = None
             sent = map(Request, batch["company_id"].to_pylist(), bodies.to_pylist())
             statuses, texts, errors = zip(*map(receiver, sent))
             yield (
-                batch.append_column("status_code", pa.array(statuses, pa.int32()))
+                batch.drop_columns("request_body")
+                .append_column("status_code", pa.array(statuses, pa.int32()))
                 .append_column("response_body", pa.array(texts, bodies.type))
                 .append_column("transport_error", pa.array(errors, bodies.type))
             )
 
-    dealt = requests.repartition(connections or task_count(requests), "company_id", "batch_no")
-    return dealt.mapInArrow(answer, StructType(requests.schema.fields + RESPONSE.fields))
+    keys = [F.col(name).cast(kind) for name, kind in _REQUEST_KEY.items()]
+    queue = requests.select(*keys, "request_body")
+    in_turn = F.hash("company_id") + F.col("batch_no")
+    queue = queue.withColumn("wave", F.pmod(in_turn, F.lit(waves)))
+    with scratch_folder(spark) as scratch:
+        if waves > 1:
+            queue = write_and_read(queue.hint("rebalance", "wave"), f"{scratch}/queue", "wave")
+        for wave in range(waves):
+            dealt = queue.where(F.col("wave") == wave).drop("wave").repartition(width)
+            dealt.mapInArrow(answer, columns).write.parquet(f"{path}/wave={wave}")
+    responses = spark.read.schema(columns).parquet(path).drop("wave")
+    return requests.join(responses, list(_REQUEST_KEY))
 
 
 def unsent(requests: DataFrame) -> DataFrame:
     """The requests with empty responses, as a dry run leaves them."""
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in RESPONSE}
+    nulls = {name: F.lit(None).cast(kind) for name, kind in _RESPONSE.items()}
     return requests.withColumns(nulls)
 
 

@@ -6,7 +6,8 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitsync.functions.payload import CLOCK_SHIFT_HOURS
 
@@ -14,6 +15,8 @@ from fitsync.functions.payload import CLOCK_SHIFT_HOURS
 DEFAULT_CAP = 20
 DEFAULT_BATCH_SIZE = 20
 
+REQUESTS_PER_TASK = 500
+
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -32,7 +35,8 @@ def version_at(moment: datetime) -> str:
 class RunOptions:
     """
     Attributes:
-        execution_id: Names the run in its requests, its audit export and the log.
+        execution_id: Names the run in its requests, its audit export and the log. In requests
+            and reports, ``{company_id}`` in it is replaced.
         run_at: The time of the run, in UTC.
         dry_run: Build the requests and the audit export, but send and commit nothing.
         compare_version: A snapshot to compare with in place of the stored cursor: a table of
@@ -40,11 +44,13 @@ class RunOptions:
             given, and else to every company that has such a snapshot.
         cap: The most rows to send per company. ``None`` sends the whole backlog.
         batch_size: The most rows in one request.
+        requests_per_task: The most requests that are posted again if an executor is lost.
         connections: The most requests in flight at one time. ``None`` posts from every core.
         audit: Write the full extract as CSV.
         strict_dates: Fail before sending anything if a judgement date to be sent is unreadable.
         shift_hours: What is taken off local visit times. ``None`` sends true UTC instead.
         company_id: The company of a run that has only one. It gets a result even without rows.
+        companies: For a run of all companies, a table of those that get one even without rows.
     """
 
     execution_id: str = field(default_factory=new_execution_id)
@@ -53,14 +59,20 @@ class RunOptions:
     compare_version: str | DataFrame | None = None
     cap: int | None = DEFAULT_CAP
     batch_size: int = DEFAULT_BATCH_SIZE
+    requests_per_task: int = REQUESTS_PER_TASK
     connections: int | None = None
     audit: bool = True
     strict_dates: bool = False
     shift_hours: int | None = CLOCK_SHIFT_HOURS
     company_id: int | None = None
+    companies: DataFrame | None = None
 
     def __post_init__(self) -> None:
-        for name in ("cap", "batch_size", "connections"):
+        for name in ("cap", "batch_size", "requests_per_task", "connections"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
+
+    def execution_id_column(self) -> Column:
+        company = F.col("company_id").cast("string")
+        return F.replace(F.lit(self.execution_id), F.lit("{company_id}"), company)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitsync.functions.responses import run_status
-from fitsync.sync.changes import flag_known
 from fitsync.sync.options import RunOptions, version_at
 from fitsync.sync.store import REPORT
 
 _TOTALS = {
-    "total_rows": "count(known)",
-    "changed_rows": "count_if(NOT known)",
+    "total_rows": "count(extracted)",
+    "changed_rows": "count(pending)",
     "extract_version": "max(version)",
     "compared_to": "max(compared_to)",
     "named": "bool_or(named)",
@@ -25,17 +26,27 @@ _TOTALS = {
     "status_code": "max(status_code)",
     "error": "min(failure || coalesce(': ' || transport_error, ': HTTP ' || status_code, ''))",
     "failed_codes": "count(failed_code)",
-    "failed_tax_codes": "sort_array(collect_list(failed_code)).code",
+    "expected": "count(expected) > 0",
     "gained_rows": "count(gained_hash)",
 }
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """What a run compared and found. ``expected`` companies are reported even without rows."""
+
+    extract: DataFrame
+    expected: DataFrame | None
+    baselines: DataFrame
+    baseline_rows: DataFrame
+    pending: DataFrame
+
+
 def build_report(
-    extract: DataFrame,
-    baselines: DataFrame,
-    baseline_rows: DataFrame,
+    comparison: Comparison,
     deliveries: DataFrame,
     options: RunOptions,
+    run_number: int,
     audit_export: str | None,
 ) -> DataFrame:
     """Count what a run found, sent and got accepted, and decide its status and its next cursor.
@@ -47,21 +58,19 @@ def build_report(
     totals = dict(_TOTALS)
     if options.dry_run:
         totals.update(answered="false", failed_requests="0L", error="string(NULL)")
-    if options.cap is None:
-        # Only the cap bounds this list. Without one the codes are listed per request instead.
-        totals.update(failed_tax_codes="CAST(NULL AS ARRAY<STRING>)")
     counts = (
-        _facts(extract, baselines, baseline_rows, deliveries)
+        _facts(comparison, deliveries)
         .groupBy("company_id")
         .agg(*[F.expr(f"{total} AS {name}") for name, total in totals.items()])
-        .where((F.col("total_rows") > 0) | (F.col("company_id") == options.company_id))
+        .where("total_rows > 0 OR expected")
     )
 
     answered = F.col("answered")
     opens_version = F.expr("compared_to IS NULL OR named OR hashed_rows < baseline_rows")
     new_version = F.when(answered & opens_version, version_at(options.run_at))
     decided = {
-        "execution_id": F.lit(options.execution_id),
+        "run_number": F.lit(run_number),
+        "execution_id": options.execution_id_column(),
         "run_at": F.lit(options.run_at.isoformat()).cast("timestamp_ntz"),
         "dry_run": F.lit(options.dry_run),
         "audit_export": F.lit(audit_export).cast("string"),
@@ -77,10 +86,10 @@ def build_report(
     return counts.withColumns(decided).select(REPORT.names)
 
 
-def _facts(
-    extract: DataFrame, baselines: DataFrame, baseline_rows: DataFrame, deliveries: DataFrame
-) -> DataFrame:
+def _facts(comparison: Comparison, deliveries: DataFrame) -> DataFrame:
     """Everything that is counted, stacked so that one aggregation serves where five joins would."""
+    extract, expected = comparison.extract, comparison.expected
+    expected = extract.limit(0) if expected is None else expected
     version = "version" if "version" in extract.columns else "string(NULL) AS version"
     about_request = "record_count", "accepted_rows", "failure", "status_code", "transport_error"
     counted_once = """inline(concat(
@@ -93,10 +102,12 @@ def _facts(
             sent -> (NULL AS failed_code, sent._hash AS gained_hash)
         )
     ))"""
-    facts = flag_known(extract, baseline_rows).selectExpr("company_id", "known", version)
+    facts = extract.selectExpr("company_id", "true AS extracted", version)
     for more in (
-        baselines.selectExpr("company_id", "version AS compared_to", "named"),
-        baseline_rows.selectExpr("company_id", "coalesce(_hash != '', false) AS hashed"),
+        expected.selectExpr("company_id", "true AS expected"),
+        comparison.pending.selectExpr("company_id", "true AS pending"),
+        comparison.baselines.selectExpr("company_id", "version AS compared_to", "named"),
+        comparison.baseline_rows.selectExpr("company_id", "coalesce(_hash != '', false) AS hashed"),
         deliveries.select("company_id", *about_request),
         deliveries.selectExpr("company_id", counted_once).distinct(),
     ):

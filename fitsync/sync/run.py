@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from fitsync.functions.responses import (
     PARTIAL_FAILURE,
     SUCCESS,
 )
-from fitsync.session import configure, materialize, write_and_read
+from fitsync.operators.joins import with_all_matches
+from fitsync.session import configure, materialize, scratch_folder, side_by_side, write_and_read
 from fitsync.sources.csv_exports import export_folder, write_exports
 from fitsync.sources.folders import Folder
 from fitsync.sources.schemas import RECORD_FIELDS
@@ -32,7 +34,7 @@ from fitsync.sync.delivery import build_requests, post, reconcile_deliveries, ro
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver
-from fitsync.sync.report import build_report
+from fitsync.sync.report import Comparison, build_report
 from fitsync.sync.store import LIVE, OVERRIDE, PREVIEW, SyncStore, state_from
 
 _ROW = ["company_id", "row_id", *RECORD_FIELDS, "_hash"]
@@ -60,11 +62,51 @@ class SyncRun:
         """Every row sent, with its ``row_position`` and its ``outcome``."""
         return row_outcomes(self.deliveries)
 
+    def failed_codes(self) -> DataFrame:
+        """Each company's distinct ``tax_code`` values that were rejected or left unanswered."""
+        codes = F.explode("failed_tax_codes").alias("tax_code")
+        return self.deliveries.select("company_id", codes).distinct()
+
+    def results(self) -> DataFrame:
+        """All that a caller needs to know: one row per request, or per company without any.
+
+        The two lists of tax codes are those of an answered request, and ``request_body`` is the one
+        that a dry run withheld. With the default cap and batch size a company has just one row.
+        """
+        sent, answered = F.col("rows.fiscal_code"), F.col("failure").isNull()
+        lists = {
+            "accepted_tax_codes": F.array_intersect(sent, "accepted_codes"),
+            "failed_tax_codes": F.col("failed_tax_codes"),
+        }
+        requests = self.deliveries.select(
+            "company_id",
+            "batch_no",
+            "status_code",
+            *[F.when(answered, F.sort_array(codes)).alias(name) for name, codes in lists.items()],
+            F.when(F.lit(self.options.dry_run), F.col("request_body")).alias("request_body"),
+        )
+        companies = self.report.selectExpr(
+            "company_id",
+            "execution_id",
+            "status",
+            f"status NOT IN ('{PARTIAL_FAILURE}', '{FAILED}') AS success",
+            "error",
+            "compared_to",
+            f"IF(status = '{NO_CHANGES}', NULL, current_version) AS current_version",
+            "audit_export || '/company_id=' || company_id AS csv_path",
+            "total_rows",
+            "changed_rows",
+            "sent_rows",
+        )
+        return with_all_matches(companies, requests, ["company_id"])
+
     def commit(self) -> None:
         """Advance the snapshots by the accepted rows. A company that failed stays as it was."""
         answered = self.totals[SUCCESS] + self.totals[PARTIAL_FAILURE] > 0
         completed = self.report.where(F.col("status") != FAILED)
-        self.store.commit(self.folder, self._gained() if answered else None, state_from(completed))
+        gained = self._gained() if answered else None
+        failed_codes = self.failed_codes() if self.totals["failed_codes"] else None
+        self.store.commit(self.folder, gained, state_from(completed), failed_codes)
         log_event("run_committed", execution_id=self.options.execution_id, path=self.folder.path)
 
     def _gained(self) -> DataFrame:
@@ -127,36 +169,55 @@ def deliver(
 
     overridden = options.compare_version is not None
     folder = store.begin(PREVIEW if options.dry_run else OVERRIDE if overridden else LIVE)
-    baselines = _baselines(store, options)
-    baseline_rows = store.snapshots(baselines if overridden else None)
+    baselines, expected = _baselines(store, options), _expected_companies(store, options)
+    baseline_rows = store.snapshots(baselines if overridden else None, options.company_id)
 
-    audit_export = None
+    audit_export, steps = None, []
     if options.audit:
         audit_export = export_folder(store.root, options.run_at, options.execution_id)
-        write_exports(extract, audit_export)
-
-    chosen = changeset(pending_rows(extract.select(_ROW), baseline_rows), options.cap)
-    as_sent = payload(options.strict_dates, options.shift_hours)
-    requests = build_requests(chosen, F.lit(options.execution_id), as_sent, options.batch_size)
-    answers = unsent(requests) if options.dry_run else post(requests, receiver, options.connections)
-    deliveries = write_and_read(reconcile_deliveries(answers), f"{folder.path}/deliveries")
-
-    report = build_report(extract, baselines, baseline_rows, deliveries, options, audit_export)
-    report = write_and_read(report, f"{folder.path}/report")
+        steps.append(partial(write_exports, extract, audit_export, expected=expected))
+    with scratch_folder(store.spark) as scratch:
+        # The one join of extract and snapshot; both the requests and the report read its result.
+        differences = pending_rows(extract.select(_ROW), baseline_rows)
+        steps.append(partial(write_and_read, differences, f"{scratch}/pending"))
+        *_, pending = side_by_side(store.spark, *steps)
+        answered = _answered_requests(pending, receiver, options, folder, scratch)
+        deliveries = write_and_read(reconcile_deliveries(answered), f"{folder.path}/deliveries")
+        comparison = Comparison(extract, expected, baselines, baseline_rows, pending)
+        report = build_report(comparison, deliveries, options, folder.number, audit_export)
+        report = write_and_read(report, f"{folder.path}/report")
     totals = _totals(report)
     level = logging.ERROR if totals["failed_requests"] else logging.INFO
     log_event("run_reported", level, execution_id=options.execution_id, path=folder.path, **totals)
     return SyncRun(store, folder, options, baseline_rows, deliveries, report, totals)
 
 
+def _answered_requests(
+    pending: DataFrame, receiver: Receiver, options: RunOptions, folder: Folder, scratch: str
+) -> DataFrame:
+    as_sent = payload(options.strict_dates, options.shift_hours)
+    chosen = changeset(pending, options.cap)
+    requests = build_requests(chosen, options.execution_id_column(), as_sent, options.batch_size)
+    if options.dry_run:
+        return unsent(requests)
+    requests = write_and_read(requests, f"{scratch}/requests")
+    responses = f"{folder.path}/responses"
+    return post(requests, receiver, responses, options.connections, options.requests_per_task)
+
+
+def _expected_companies(store: SyncStore, options: RunOptions) -> DataFrame | None:
+    if options.company_id is None:
+        return options.companies
+    return store.spark.sql(f"SELECT {options.company_id:d}L AS company_id")
+
+
 def _baselines(store: SyncStore, options: RunOptions) -> DataFrame:
     """Each company's baseline ``version``: the one ``named`` by the caller, else its cursor."""
     cursors, named = store.cursors(), options.compare_version
     if options.company_id is not None:
-        company = store.spark.range(1).selectExpr(f"{options.company_id:d}L AS company_id")
-        cursors = cursors.join(company, "company_id", "full")
+        cursors = cursors.where(F.col("company_id") == options.company_id)
         if isinstance(named, str):
-            named = company.withColumn("version", F.lit(named))
+            named = _expected_companies(store, options).withColumn("version", F.lit(named))
     elif isinstance(named, str):
         # A company that never had this version would otherwise start again from nothing.
         named = store.versions().where(F.col("version") == named)
@@ -169,7 +230,8 @@ def _baselines(store: SyncStore, options: RunOptions) -> DataFrame:
 
 def _totals(report: DataFrame) -> dict[str, int]:
     statuses = SUCCESS, PARTIAL_FAILURE, FAILED, NO_CHANGES, DRY_RUN
-    sums = "total_rows", "changed_rows", "sent_rows", "accepted_rows", "failed_requests"
+    rows = "total_rows", "changed_rows", "sent_rows", "accepted_rows"
+    sums = *rows, "failed_codes", "failed_requests"
     [totals] = report.selectExpr(
         *[f"count_if(status = '{status}') AS {status}" for status in statuses],
         *[f"zeroifnull(sum({name})) AS {name}" for name in sums],

@@ -1,24 +1,32 @@
 """Where a sync keeps its audit exports, its snapshots and its state.
 
     exports/<time>-<execution id>/company_id=<id>/   the full extract as CSV
-    runs/<number>-<kind>-<random>/deliveries/        every request with its response
+    runs/<number>-<kind>-<random>/responses/         the receiver's answers, wave by wave
+                                 /deliveries/        every request with its response
                                  /report/            the outcome per company
-                                 /snapshot/          the rows that snapshots gained
+                                 /snapshot/          the rows that snapshots gained, in ranges
+                                 /failed/            the tax codes that failed
                                  /state/             every company's cursor and last outcome
+                                 /commit.json        the record that commits the run
 
-A run is committed once its ``state`` is written. Until then none of its rows belongs to a snapshot.
+The record lists every folder that the cursors can reach, with its size. So a run finds its baseline
+without going through the history, opens only its own company's range, and notices a lost file.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from fitsync.operators.joins import lookup
+from fitsync.session import side_by_side
 from fitsync.sources import folders
+from fitsync.sources.extract_table import range_folder, write_by_company
 from fitsync.sources.folders import Folder
 from fitsync.sources.schemas import COUNT, FLAG, ID, INT, RECORD_TYPES, TEXT, TIME, schema
 from fitsync.sources.stored_table import empty_table
@@ -28,9 +36,11 @@ from fitsync.sync.changes import held_rows
 SNAPSHOT = schema(
     company_id=ID, version=TEXT, accepted_in=INT, row_id=ID, **RECORD_TYPES, _hash=TEXT
 )
+FAILED_CODES = schema(company_id=ID, tax_code=TEXT, run_number=INT)
 
 # What a report says about a company's run; the state repeats it for the last committed one.
 _OUTCOME = {
+    "run_number": INT,
     "execution_id": TEXT,
     "run_at": TIME,
     "extract_version": TEXT,
@@ -40,7 +50,6 @@ _OUTCOME = {
     "sent_rows": COUNT,
     "accepted_rows": COUNT,
     "failed_codes": COUNT,
-    "failed_tax_codes": ArrayType(TEXT),
     "failed_requests": COUNT,
     "status_code": INT,
     "error": TEXT,
@@ -61,59 +70,100 @@ STATE = schema(
 # The kinds of run. An override is a live run against a version that the caller named.
 LIVE, OVERRIDE, PREVIEW, IMPORT, COMPACTION = "live", "override", "preview", "import", "compaction"
 
+_RECORD = "commit.json"
+
+# Folders, by their path under ``runs``, with the number of their files and bytes.
+Sizes = dict[str, list[int]]
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run was committed after this one had read its baseline."""
 
 
+class DamagedStoreError(RuntimeError):
+    """Committed files are missing or changed. Going on would send accepted records again."""
+
+
 class SyncStore:
     """A DataFrame from here keeps showing the store as it was when it was asked for."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._runs = f"{self.root}/runs"
 
     def state(self) -> DataFrame:
         """One row per company: its cursor and its last committed run."""
-        head = self._head()
-        return self._read(STATE, [f"{head.path}/state"] if head else [])
+        return self._read_verified(STATE, self._record(self._head())["state"])
 
     def cursors(self) -> DataFrame:
         return self.state().selectExpr("company_id", "current_version AS version")
 
-    def snapshots(self, versions: DataFrame | None = None) -> DataFrame:
+    def failed_codes(self) -> DataFrame:
+        """Each ``tax_code`` that failed in its company's last committed run."""
+        last_runs = self.state().selectExpr("company_id", "last_run_number AS run_number")
+        codes = self._read(FAILED_CODES, self._of_every_run("failed"))
+        return codes.join(last_runs, last_runs.columns, "left_semi").drop("run_number")
+
+    def snapshots(
+        self, versions: DataFrame | None = None, company_id: int | None = None
+    ) -> DataFrame:
         """The rows of one snapshot per company: those named, or else the ones at the cursors.
 
-        A version that is not stored gives no rows. Files that cannot be read fail the job.
+        A version that was never stored gives no rows. A lost or unreadable file is an error.
         """
-        runs = list(self._committed())
-        if versions is None:
-            versions, runs = self.cursors(), _reachable_from_cursors(runs)
-        rows = self._read(SNAPSHOT, self._parts(runs, "snapshot"))
+        parts = self._snapshot_parts([self._head()] if versions is None else self._committed())
+        versions = self.cursors() if versions is None else versions
+        wanted = F.lit(True)
+        if company_id is not None:
+            own_range = f"/{range_folder(company_id)}"
+            parts = {path: size for path, size in parts.items() if path.endswith(own_range)}
+            wanted = F.col("company_id") == company_id
+        rows = self._read_verified(SNAPSHOT, parts).where(wanted)
         return lookup(rows, versions, ["company_id", "version"], "left_semi")
 
     def versions(self) -> DataFrame:
         """Every stored snapshot, as its ``company_id`` and ``version``."""
-        rows = self._read(SNAPSHOT, self._parts(self._committed(), "snapshot"))
+        rows = self._read_verified(SNAPSHOT, self._snapshot_parts(self._committed()))
         return rows.select("company_id", "version").distinct()
 
     def reports(self) -> DataFrame:
         """The outcome per company of every committed run, including the companies that failed."""
-        return self._read(REPORT, self._parts(self._committed(), "report"))
+        return self._read(REPORT, self._of_every_run("report"))
 
     def begin(self, kind: str) -> Folder:
-        return folders.next_folder(f"{self.root}/runs", kind, self._head())
-
-    def commit(self, run: Folder, gained: DataFrame | None, state: DataFrame) -> None:
-        """Write the rows that snapshots gained, then the state. Other companies keep theirs."""
+        return folders.next_folder(self._runs, kind, self._head())
+
+    def commit(
+        self,
+        run: Folder,
+        gained: DataFrame | None,
+        state: DataFrame,
+        failed_codes: DataFrame | None = None,
+    ) -> None:
+        """Write the gained rows and failed codes, then the state. Other companies keep theirs."""
+        writes = []
         if gained is not None:
-            gained.select(SNAPSHOT.names).write.parquet(f"{run.path}/snapshot")
+            rows = gained.select(SNAPSHOT.names)
+            writes.append(partial(write_by_company, rows, f"{run.path}/snapshot", "version"))
+        if failed_codes is not None:
+            codes = failed_codes.withColumn("run_number", F.lit(run.number))
+            writes.append(partial(codes.write.parquet, f"{run.path}/failed"))
+        side_by_side(self.spark, *writes)
+        others = self.state().join(state, "company_id", "left_anti")
+        others.unionByName(state, allowMissingColumns=True).write.parquet(f"{run.path}/state")
+
         head = self._head()
         if head and head.number >= run.number:
             raise ConcurrentRunError(f"{head.path} was committed while {run.path} was running")
-        others = self.state().join(state, "company_id", "left_anti")
-        whole = others.unionByName(state, allowMissingColumns=True)
-        folders.finish(whole, f"{run.path}/state")
+        # A compaction moves every cursor past all earlier runs; only an override moves one back.
+        earlier = {COMPACTION: [], OVERRIDE: self._committed()}.get(run.kind, [head])
+        new_parts = self._sizes(folders.subfolders(self.spark, f"{run.path}/snapshot"))
+        record = {
+            "state": self._sizes([f"{run.path}/state"]),
+            "snapshots": self._snapshot_parts(earlier) | new_parts,
+        }
+        folders.write_text(self.spark, f"{run.path}/{_RECORD}", json.dumps(record))
 
     def adopt(self, snapshot_rows: DataFrame, cursors: DataFrame) -> None:
         """Start with snapshots made elsewhere, and a ``version`` per company to resume from."""
@@ -123,6 +173,13 @@ class SyncStore:
         run = self.begin(IMPORT)
         self.commit(run, snapshot_rows.withColumn("accepted_in", F.lit(run.number)), state)
 
+    def open_version(self, rows: DataFrame, version: str) -> None:
+        """Make stored rows a new snapshot of their companies, and move those cursors to it."""
+        run = self.begin(IMPORT)
+        moved = rows.select("company_id").distinct().join(self.state(), "company_id", "left")
+        numbered = rows.withColumns({"version": F.lit(version), "accepted_in": F.lit(run.number)})
+        self.commit(run, numbered, moved.withColumn("current_version", F.lit(version)))
+
     def compact(self, version: str) -> None:
         """Move every cursor to a new snapshot that holds only each employee's last accepted row.
 
@@ -136,29 +193,42 @@ class SyncStore:
         return next(self._committed(), None)
 
     def _committed(self) -> Iterator[Folder]:
-        return folders.finished(self.spark, f"{self.root}/runs", "state/_SUCCESS")
+        return folders.finished(self.spark, self._runs, _RECORD)
+
+    def _record(self, run: Folder | None) -> dict[str, Sizes]:
+        if run is None:
+            return {"state": {}, "snapshots": {}}
+        try:
+            return json.loads(folders.read_text(self.spark, f"{run.path}/{_RECORD}"))
+        except ValueError as error:
+            raise DamagedStoreError(f"The record of {run.path} cannot be read") from error
+
+    def _snapshot_parts(self, runs: Iterable[Folder | None]) -> Sizes:
+        return {path: size for run in runs for path, size in self._record(run)["snapshots"].items()}
 
-    def _parts(self, runs: Iterable[Folder], name: str) -> list[str]:
-        paths = [f"{run.path}/{name}" for run in runs]
+    def _sizes(self, paths: Iterable[str]) -> Sizes:
+        prefix = f"{self._runs}/"
+        return {path.removeprefix(prefix): folders.size(self.spark, path) for path in paths}
+
+    def _of_every_run(self, name: str) -> list[str]:
+        paths = [f"{run.path}/{name}" for run in self._committed()]
         return [path for path in paths if folders.exists(self.spark, path)]
 
+    def _read_verified(self, columns: StructType, committed: Sizes) -> DataFrame:
+        """Spark takes an emptied or deleted file for one without rows, so sizes are compared."""
+        paths = [f"{self._runs}/{path}" for path in committed]
+        for path, size in self._sizes(paths).items():
+            if size != committed[path]:
+                raise DamagedStoreError(f"{self._runs}/{path} is not as it was committed")
+        return self._read(columns, paths)
+
     def _read(self, columns: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, columns)
-        reader = self.spark.read.schema(columns).option("ignoreCorruptFiles", "false")
-        return reader.parquet(*paths)
+        strictly = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+        return self.spark.read.schema(columns).options(**strictly).parquet(*paths)
 
 
 def state_from(report: DataFrame) -> DataFrame:
     last = [f"{name} AS last_{name}" for name in _OUTCOME]
     return report.selectExpr("company_id", "current_version", *last)
-
-
-def _reachable_from_cursors(newest_first: list[Folder]) -> list[Folder]:
-    """A compaction moves every cursor past all earlier runs; only an override moves one back."""
-    for place, run in enumerate(newest_first):
-        if run.kind == OVERRIDE:
-            break
-        if run.kind == COMPACTION:
-            return newest_first[: place + 1]
-    return newest_first

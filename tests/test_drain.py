@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fitsync.plans.rehearsals.takeover import backlog_drain
 from fitsync.sql_checks import expand
 from fitsync.sync.drain import forecast_drain
+from fitsync.sync.store import SyncStore
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, session_settings
 
 
@@ -63,5 +65,10 @@ def test_the_final_snapshot_gains_exactly_the_cleared_rows(spark, awkward, tmp_p
         SELECT DISTINCT company_id, _hash FROM ({{pending_changes}})
         WHERE row_id IN (SELECT row_id FROM ({{backlog_drain}}) WHERE state = 'cleared')
     """
-    final = spark.read.parquet(str(tmp_path / "final")).select("company_id", "_hash")
+    final = SyncStore(spark, str(tmp_path / "final")).snapshots().select("company_id", "_hash")
     assert_same_rows(final.toArrow(), run_sql(awkward, expand(expected)))
+
+
+def test_a_receiver_that_accepts_everything_clears_the_backlog(spark, awkward):
+    fates = backlog_drain(spark, awkward, accepts=lambda _: F.lit(True))
+    assert {row.state for row in fates.collect()} == {"cleared"}

@@ -1,19 +1,24 @@
 """Streams give the batch answer however their input is cut up, and after being stopped."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fitsync.plans.rehearsals.rollout import recurring_sync
+from fitsync.plans.rehearsals.stand_in import stand_in_receiver
+from fitsync.plans.sync_job import SyncJob
+from fitsync.settings import Settings
 from fitsync.sources.stored_table import StoredTable
 from fitsync.sql_checks import check_sql
 from fitsync.streaming.exports import stream_row_versions
+from fitsync.streaming.recurring import LateExportError, late_exports
 from fitsync.streaming.run_log import stream_retry_queue, stream_sync_health
-from fitsync.streaming.visits import stream_latest_visit, stream_visit_tests
+from fitsync.streaming.visits import IDS_PER_FOLDER, stream_latest_visit, stream_visit_tests
 from fitsync.sync.store import SyncStore
 from tests.awkward import VERSIONS, awkward_tables
-from tests.support import add_file, assert_same_rows, run_sql, write_tables
+from tests.support import add_file, assert_same_rows, column_of, run_sql, write_tables
 
 
 def stop_after(monkeypatch, owner, method: str) -> None:
@@ -70,9 +75,64 @@ def test_the_recurring_sync_neither_skips_nor_repeats_a_committed_run(spark, tmp
     assert_same_rows(recurring_sync(spark, location, output).toArrow(), expected)
 
     add_file(location, "stored_rows", [{"row_id": 0, "version": "2020", "fiscal_code": "stale"}])
+    with pytest.raises(LateExportError, match="1 rows"):
+        recurring_sync(spark, location, output)
+    assert [row[:3] for row in late_exports(SyncStore(spark, output)).collect()] == [(1, "2020", 1)]
     assert_same_rows(recurring_sync(spark, location, output).toArrow(), expected)
 
 
+def employees(*codes: str, **fields) -> list[dict]:
+    return [{"row_id": ord(code), "fiscal_code": code, **fields} for code in codes]
+
+
+def test_an_export_in_several_batches_runs_whole_and_a_straggler_fails_loudly(spark, tmp_path):
+    location, output = write_tables(tmp_path / "in", stored_rows=employees(*"AB")), tmp_path / "out"
+    add_file(location, "stored_rows", employees(*"CD"))
+    [run] = recurring_sync(spark, location, str(output), batch_bytes=1).collect()
+    assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 2
+    assert (run.status, run.total_rows, run.snapshot_rows) == ("success", 4, 4)
+    assert list(output.glob("exports/*/company_id=1/*.csv"))
+
+    add_file(location, "stored_rows", employees("E") + employees("F", company_id=2))
+    with pytest.raises(LateExportError):
+        recurring_sync(spark, location, str(output))
+    assert column_of(SyncStore(spark, str(output)).snapshots(), "fiscal_code") == list("ABCDF")
+
+
+def test_an_export_that_has_not_settled_waits_for_a_later_call(spark, tmp_path):
+    location = write_tables(tmp_path / "in", stored_rows=employees(*"AB"))
+    job = SyncJob(Settings(location, str(tmp_path / "out")), stand_in_receiver)
+    store = SyncStore(spark, str(tmp_path / "out"))
+    job.follow(spark, settle_seconds=3600)
+    assert store.state().isEmpty()
+    add_file(location, "stored_rows", employees("C"))
+    job.follow(spark)
+    assert column_of(store.reports(), "total_rows") == [3]
+
+
+def test_a_micro_batch_reads_only_its_key_range_and_leaves_no_scratch_folder(spark, tmp_path):
+    far = 5 * IDS_PER_FOLDER
+    location = write_tables(
+        tmp_path / "in",
+        offices=[{"id": 1}],
+        patients=[{"id": id_} for id_ in (1, far)],
+        assumptions=[{"id": id_, "patient_id": id_} for id_ in (1, far)],
+        examinations=[{"id": id_, "assumption_id": id_} for id_ in (1, far)],
+    )
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    stream_latest_visit(spark, location, str(tmp_path / "out"))
+    [other_range] = tmp_path.glob("out/table/*/key_range=5/*.parquet")
+    content = other_range.read_bytes()
+    other_range.write_text("corrupted on purpose, made up for the test")
+    add_file(location, "examinations", [{"id": 2}])
+    stream_latest_visit(spark, location, str(tmp_path / "out"))
+    other_range.write_bytes(content)
+    table = stream_latest_visit(spark, location, str(tmp_path / "out"))
+    assert column_of(table, "examination_id") == [2, far]
+    assert set(shared.glob("*/*")) == before
+
+
 def test_a_stream_reads_columns_from_the_names_of_partition_folders(spark, awkward, tmp_path):
     rows = spark.read.parquet(f"{awkward}/stored_rows.parquet")
     rows.write.partitionBy("kind", "version").parquet(str(tmp_path / "stored_rows.parquet"))

@@ -3,18 +3,21 @@
 import json
 import logging
 import os
+import re
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
 from fitsync.plans.rehearsals.stand_in import stand_in_receiver
+from fitsync.sync import run as run_module
 from fitsync.sync.changes import fingerprinted, merge_snapshot
+from fitsync.sync.handover import export_store, import_store
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Response
 from fitsync.sync.run import deliver, freeze_extract, run_sync
-from fitsync.sync.store import ConcurrentRunError, SyncStore
-from tests.support import column_of, records
+from fitsync.sync.store import ConcurrentRunError, DamagedStoreError, SyncStore
+from tests.support import assert_same_rows, column_of, records
 
 
 def sent_codes(request) -> list:
@@ -46,7 +49,7 @@ def written(store) -> set[str]:
     """The kinds of output that the store holds."""
     root = Path(store.root)
     exports = {"exports"} if list(root.glob("exports/*/*/*.csv")) else set()
-    return exports | {part.name for part in root.glob("runs/*/*")}
+    return exports | {part.name for part in root.glob("runs/*/[!.]*")}
 
 
 @pytest.fixture
@@ -74,7 +77,8 @@ def test_accepted_rows_are_committed_and_not_sent_again(extract, store, sync):
     assert json.loads(request.request_body)["executionId"] == "first"
     assert by_company(first.report, "status", "snapshot_rows") == {1: ("success", 2)}
     assert first.totals["sent_rows"] == 3
-    assert written(store) == {"exports", "deliveries", "report", "snapshot", "state"}
+    committed = {"snapshot", "state", "commit.json"}
+    assert written(store) == {"exports", "responses", "deliveries", "report", *committed}
     assert first.report.first().audit_export.endswith("Z-first")
     cursor = store.cursors().collect()
 
@@ -85,7 +89,8 @@ def test_accepted_rows_are_committed_and_not_sent_again(extract, store, sync):
     assert column_of(store.snapshots(), "fiscal_code") == ["A", "B"]
 
 
-def test_only_acknowledged_codes_are_committed_and_all_others_are_reported(extract, store, sync):
+@pytest.mark.parametrize("cap", [20, None])
+def test_only_acknowledged_codes_are_committed_and_the_rest_reported(extract, store, sync, cap):
     def receiver(request):
         if request.company_id == 2:
             return answer()
@@ -94,13 +99,18 @@ def test_only_acknowledged_codes_are_committed_and_all_others_are_reported(extra
 
     shared = [person("OK", first_name=name) for name in ("Ada", "Ugo")]
     others = [person(code) for code in ("both", "no", "ok", "OK ", None, None, "")]
-    run = sync(extract(*shared, *others, person("lone", 2)), receiver)
-    assert by_company(store.state(), "last_status", "last_failed_tax_codes") == {
-        1: ("partial_failure", [None, "", "OK ", "both", "no", "ok", "stray"]),
-        2: ("partial_failure", ["lone"]),
+    run = sync(extract(*shared, *others, person("lone", 2)), receiver, cap=cap)
+    assert by_company(store.state(), "last_status", "last_failed_codes") == {
+        1: ("partial_failure", 7),
+        2: ("partial_failure", 1),
     }
+    codes = store.failed_codes()
+    failed = [column_of(codes.where(f"company_id = {n}"), "tax_code") for n in (1, 2)]
+    assert failed == [[None, "", "OK ", "both", "no", "ok", "stray"], ["lone"]]
     assert column_of(store.snapshots(), "fiscal_code") == ["OK", "OK", "both"]
     assert run.totals["accepted_rows"] == 3
+    sync(extract(*shared), never_called)
+    assert by_company(store.failed_codes(), "tax_code") == {2: ("lone",)}
 
 
 def test_a_failed_request_advances_nothing_and_spares_other_companies(extract, store, sync, caplog):
@@ -230,15 +240,62 @@ def test_the_reported_snapshot_size_is_what_is_stored(spark, extract, store, syn
     assert by_company(run.report, "snapshot_rows") == sizes == {1: (3,), 2: (1,)}
 
 
-def test_an_unreadable_snapshot_is_an_error_and_not_an_empty_baseline(extract, store, sync):
+def test_a_damaged_store_is_an_error_and_not_an_empty_baseline(extract, store, sync):
     rows = extract(person("A"))
-    sync(rows)
-    for file in Path(store.root).glob("runs/*/snapshot/*.parquet"):
-        file.write_text("corrupted on purpose, made up for the test")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    folder = Path(sync(rows).folder.path)
+    for checksum in folder.rglob("*.crc"):
+        checksum.unlink()
+    # Each file is emptied, deleted and corrupted on purpose; the damage is made up for the test.
+    for pattern in ("snapshot/*/*.parquet", "state/*.parquet"):
+        file = max(folder.glob(pattern), key=lambda own: own.stat().st_size)
+        content = file.read_bytes()
+        for damage in (lambda own: own.write_bytes(b""), Path.unlink):
+            damage(file)
+            with pytest.raises(DamagedStoreError):
+                sync(rows, never_called)
+        file.write_bytes(bytes(len(content)))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            sync(rows, never_called)
+        file.write_bytes(content)
+    assert sync(rows, never_called, dry_run=True).totals["no_changes"] == 1
+    (folder / "commit.json").write_text("")
+    with pytest.raises(DamagedStoreError):
         sync(rows, never_called)
 
 
+def test_a_run_for_one_company_opens_only_its_range_and_compares_once(
+    extract, store, sync, monkeypatch
+):
+    sync(extract(*[person("A", company) for company in (-1, 7, 8, 1000)]))
+    plans, files, write = [], set(), run_module.write_and_read
+
+    def recording(rows, path):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        files.update(file for file in rows.inputFiles() if "/snapshot/" in file)
+        return write(rows, path)
+
+    monkeypatch.setattr(run_module, "write_and_read", recording)
+    run = sync(extract(person("A", 7), person("B", 7)), company_id=7)
+    assert {Path(file).parent.name for file in files} == {"companies_from=0"}
+    assert column_of(run.baseline_rows, "company_id") == [7]
+    assert len(re.findall(r"Join .*\(_hash#", "".join(plans))) == 1
+    assert column_of(run.sent_rows(), "fiscal_code") == ["B"]
+    assert store.snapshots(company_id=-1).count() == 1
+
+
+def test_a_store_survives_an_export_and_an_import(spark, extract, store, sync, tmp_path):
+    sync(extract(person("A", result="old", row_id=9), person("B", 2)))
+    sync(extract(person("A", result="new")))
+    export_store(store, str(tmp_path / "handed over"))
+    copy = SyncStore(spark, str(tmp_path / "copy"))
+    import_store(copy, str(tmp_path / "handed over"))
+    assert by_company(copy.cursors(), "version") == by_company(store.cursors(), "version")
+    before, after = (own.snapshots().drop("row_id", "accepted_in") for own in (store, copy))
+    assert_same_rows(after.toArrow(), before.toArrow())
+    copy.compact("compacted")
+    assert column_of(copy.snapshots(company_id=1), "result") == ["new"]
+
+
 def test_a_run_that_stops_before_its_commit_changes_nothing_and_cannot_commit_late(
     extract, store, sync
 ):
@@ -266,6 +323,20 @@ def test_a_task_that_is_lost_after_posting_is_repeated_and_commits_once(
     assert column_of(store.snapshots(), "fiscal_code") == ["A"]
 
 
+def test_a_lost_task_of_a_long_delivery_repeats_only_its_own_wave(extract, sync, tmp_path):
+    def receiver(request):
+        with open(tmp_path / "posts", "a") as posts:
+            print(*sent_codes(request), file=posts)
+        if len((tmp_path / "posts").read_text().split()) == 12:
+            os._exit(1)
+        return accept_all(request)
+
+    options = {"cap": None, "batch_size": 1, "connections": 1, "requests_per_task": 3}
+    run = sync(extract(*map(person, "abcdefghijkl")), receiver, **options)
+    assert run.totals["accepted_rows"] == 12
+    assert len((tmp_path / "posts").read_text().split()) == 12 + 3
+
+
 def test_strict_dates_stop_a_run_before_anything_is_sent(extract, store, sync):
     rows = extract(person("A"), person("B", 2, judgement_date="n.d."))
     with pytest.raises(Exception, match="Unreadable date"):
