@@ -13,21 +13,14 @@ anchors compare as their suffixes do, and ``DEPTH`` phrases always reach a windo
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from fitsync.llm.arrays import (
-    GOLDEN,
-    LOW_BYTES,
-    bounds_of,
-    eight_bytes,
-    merge_spans,
-    run_starts,
-    unroll,
-)
+from fitsync.llm.arrays import GOLDEN, LOW_BYTES, bounds_of, eight_bytes, merge_spans, run_starts
 
 DEPTH = 9
 
@@ -113,8 +106,25 @@ class AnchoredBundle:
             np.uint64,
         )
 
-    def excerpt(self, phrase_recurs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The anchors that must be sorted, and the bytes around them.
+    def excerpts(
+        self, phrase_recurs: np.ndarray, max_anchors: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The anchors that must be sorted, so many at a time, each time with the bytes around them.
+
+        An excerpt ends with the first anchors of the next, which only complete its own suffixes.
+        """
+        rule, needed = self._rule, self._needed_anchors(phrase_recurs)
+        for first in range(0, len(needed), max_anchors):
+            anchors = needed[first : first + max_anchors + DEPTH - 1].copy()
+            anchors["nearest"][max_anchors:], anchors["farthest"][max_anchors:] = 1, 0
+            positions = anchors["position"] + rule.margin
+            starts, ends = merge_spans(positions - rule.reach, positions + rule.length)
+            part = np.searchsorted(starts, positions, side="right") - 1
+            anchors["at"] = bounds_of(ends - starts)[part] + positions - starts[part]
+            yield np.concatenate([self._data[a:b] for a, b in zip(starts, ends)]), anchors
+
+    def _needed_anchors(self, phrase_recurs: np.ndarray) -> np.ndarray:
+        """The anchors that the suffix array must hold.
 
         A window can recur only if its anchor's phrase does. Such anchors are kept, with those
         after them whose phrases complete their windows.
@@ -134,13 +144,7 @@ class AnchoredBundle:
         last_listed = np.maximum.accumulate(np.where(is_spare, 0, positions))
         anchors["stands_for"][1:] = (positions - last_listed)[:-1]
 
-        kept = is_needed & ~is_spare
-        anchors, positions = anchors[kept], positions[kept]
-        starts, ends = merge_spans(positions - rule.reach, positions + rule.length)
-        part = np.searchsorted(starts, positions, side="right") - 1
-        anchors["at"] = bounds_of(ends - starts)[part] + positions - starts[part]
-        part, offset = unroll(ends - starts)
-        return self._data[starts[part] + offset], anchors
+        return anchors[is_needed & ~is_spare]
 
     def _own_texts(self) -> tuple[np.ndarray, np.ndarray]:
         text = np.searchsorted(self._bounds, self._positions, side="right") - 1

@@ -70,31 +70,34 @@ def remove_repeats(
     docs = docs.drop("n_bytes", "spans", "kept")
     bundles = stored(pack_bundles(docs, bundle_bytes))
     with workspace(docs.sparkSession) as store:
-        excerpts = store(_excerpts(bundles, rule))
+        excerpts = store(_excerpts(bundles, rule, range_size))
         sorter = SuffixSorter(store, excerpts.agg(F.sum("size")).first()[0] or 0, range_size)
         strings = sorter.names(excerpts, lambda row: rule.phrase_keys(*_read(row)), min_bytes)
         ranked = excerpts.join(sorter.ranks(strings, DEPTH), "bundle")
-        spans = stored(_across_ranges(store(_within_ranges(ranked, rule)), rule))
+        found = _across_ranges(store(_within_ranges(ranked, rule)), rule).groupBy("bundle")
+        spans = stored(found.agg(F.collect_list("spans").alias("spans")))
     return _cut(bundles.join(spans, "bundle", "left"), docs.drop("text").schema)
 
 
-def _excerpts(bundles: DataFrame, rule: Anchoring) -> DataFrame:
+def _excerpts(bundles: DataFrame, rule: Anchoring, max_anchors: int) -> DataFrame:
+    """What must be sorted, as new bundles of bounded size, however long or dense a text is."""
+
     def phrases_of(rows: pa.RecordBatch) -> tuple[np.ndarray, AnchoredBundle]:
         anchored = AnchoredBundle(*text_bytes(rows["text"]), rule)
         return anchored.phrase_hashes, anchored
 
     def excerpt(bundle: dict, _, anchored: AnchoredBundle, counts: np.ndarray) -> dict:
-        data, anchors = anchored.excerpt(counts > 1)
-        row = {
-            "bundle": bundle["bundle"],
-            "size": len(anchors),
-            "excerpt": data.tobytes(),
-            "anchors": anchors.tobytes(),
+        found = list(anchored.excerpts(counts > 1, max_anchors))
+        return {
+            "origin": [bundle["bundle"]] * len(found),
+            "size": [len(anchors) for _, anchors in found],
+            "excerpt": [data.tobytes() for data, _ in found],
+            "anchors": [anchors.tobytes() for _, anchors in found],
         }
-        return {name: [value] if len(anchors) else [] for name, value in row.items()}
 
-    schema = "bundle long, size long, excerpt binary, anchors binary"
-    return with_corpus_counts(bundles, phrases_of, excerpt, schema)
+    schema = "origin long, size long, excerpt binary, anchors binary"
+    excerpts = with_corpus_counts(bundles, phrases_of, excerpt, schema)
+    return excerpts.withColumn("bundle", F.monotonically_increasing_id())
 
 
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +125,7 @@ def _within_ranges(ranked: DataFrame, rule: Anchoring) -> DataFrame:
         digests = (xxhash.xxh3_128_digest(row["excerpt"][at : at + rule.length]) for at in starts)
         yield {
             "bundle": [row["bundle"]],
+            "origin": [row["origin"]],
             "spans": [_covered(anchors, findings & _REPEATED, rule).tobytes()],
             "edge_windows": [(anchors["position"][anchor] - distance).tobytes()],
             "edge_digests": [b"".join(digests)],
@@ -130,7 +134,7 @@ def _within_ranges(ranked: DataFrame, rule: Anchoring) -> DataFrame:
     layout = {"place": "u4", "nearest": "i2", "farthest": "i2"}
     layout |= {"before": f"S{rule.reach}", "prefix": f"S{rule.length}"}
     comparing = Lookup(layout, {"findings": f"S{rule.reach}"}, lambda own, _: _compare(own, rule))
-    schema = "bundle long, spans binary, edge_windows binary, edge_digests binary"
+    schema = "bundle long, origin long, spans binary, edge_windows binary, edge_digests binary"
     return exchange(ranked, step, comparing, schema)
 
 
@@ -175,6 +179,10 @@ def _covered(anchors: np.ndarray, repeated: np.ndarray, rule: Anchoring) -> np.n
     return np.stack(merge_spans(starts, ends))
 
 
+def _unpacked(spans: bytes) -> np.ndarray:
+    return np.frombuffer(spans, np.int64).reshape(2, -1)
+
+
 def _across_ranges(compared: DataFrame, rule: Anchoring) -> DataFrame:
     """Compare the windows at the edges of ranges by 128-bit digests.
 
@@ -187,9 +195,8 @@ def _across_ranges(compared: DataFrame, rule: Anchoring) -> DataFrame:
         digests = np.frombuffer(row["edge_digests"], "S16")
         answers = yield digests.view(np.int64)[::2] % shards, {"digest": digests}
         starts = np.frombuffer(row["edge_windows"], np.int64)[answers["repeated"]]
-        known = np.frombuffer(row["spans"], np.int64).reshape(2, -1)
-        spans = merge_spans(*np.hstack([known, [starts, starts + rule.length]]))
-        yield {"bundle": [row["bundle"]], "spans": [np.stack(spans).tobytes()]}
+        spans = merge_spans(*np.hstack([_unpacked(row["spans"]), [starts, starts + rule.length]]))
+        yield {"bundle": [row["origin"]], "spans": [np.stack(spans).tobytes()]}
 
     def compare(windows: Records, _: list) -> Records:
         return {"repeated": occurs_twice(windows["digest"])}
@@ -206,7 +213,7 @@ def _cut(bundles: DataFrame, carried: StructType) -> DataFrame:
         for batch in batches:
             for bundle in each_row(batch):
                 rows = unpack(bundle)
-                removed = np.frombuffer(bundle["spans"] or b"", np.int64).reshape(2, -1)
+                removed = merge_spans(*np.hstack([*map(_unpacked, bundle["spans"] or [b""])]))
                 others = {name: rows[name] for name in carried_names}
                 yield pa.record_batch(others | _cut_texts(rows["text"], *removed), columns)
 
