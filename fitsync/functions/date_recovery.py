@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitsync.functions import ColumnOrName, column
+from fitsync.functions import ColumnOrName
 
 # How month names begin, in Italian and in English, from January to December.
 MONTH_NAMES = (
@@ -23,7 +23,7 @@ _THREE_PARTS = rf"(?<!\d)\d{{1,4}}{_GAP}(?:\d{{1,2}}|[a-z]{{3,9}}){_GAP}\d{{1,4}
 
 
 def date_parts(text: ColumnOrName) -> Column:
-    """The three numbers of the first date in a text, as written; a month name is its number."""
+    """The three numbers of each date in a text, or null if it has none. Months may be named."""
     text = F.lower(text)
     text = F.regexp_replace(text, r"\b((?:19|20)\d\d)(0[1-9]|1[0-2])(\d\d)\b", "$1-$2-$3")
     text = F.regexp_replace(text, r"\b(\d\d)(\d\d)((?:19|20)\d\d)\b", "$1-$2-$3")
@@ -33,22 +33,25 @@ def date_parts(text: ColumnOrName) -> Column:
         place = F.nullifzero(F.find_in_set(F.substring(part, 1, 3), F.lit(names)))
         return F.coalesce(part.try_cast("int"), (place - 1) % 12 + 1)
 
-    return F.transform(F.split(F.regexp_substr(text, F.lit(_THREE_PARTS)), _GAP), number)
+    dates = F.regexp_extract_all(text, F.lit(_THREE_PARTS), 0)
+    parts = F.transform(dates, lambda date: F.transform(F.split(date, _GAP), number))
+    return F.when(text.rlike(_THREE_PARTS), parts)
 
 
-def best_reading(parts: ColumnOrName, near: ColumnOrName, within_days: int) -> Column:
-    """The first reading of the parts that is a real date close to a known one, else null.
+def best_reading(dates: ColumnOrName, near: ColumnOrName, within_days: int) -> Column:
+    """The first reading of any ``date_parts`` that is a real date close to a known one, else null.
 
     The result is a struct of ``form`` and ``date``. Closeness settles whether 03/04/25 is in March
     or April only where the usual reading is implausible, and keeps typos from becoming dates.
     """
-    parts = column(parts)
 
-    def reading(form: str, year: int, month: int, day: int) -> Column:
+    def reading(parts: Column, form: str, year: int, month: int, day: int) -> Column:
         full_year = F.when(parts[year] < 100, parts[year] + 2000).otherwise(parts[year])
         date = F.format_string("%04d-%d-%d", full_year, parts[month], parts[day]).try_cast("date")
         plausible = F.abs(F.datediff(date, near)) <= within_days
         return F.when(plausible, F.struct(F.lit(form).alias("form"), date.alias("date")))
 
-    readings = [reading(form, *places) for form, places in READINGS.items()]
-    return F.when(parts.isNotNull(), F.coalesce(*readings))
+    def first_reading(parts: Column) -> Column:
+        return F.coalesce(*[reading(parts, form, *places) for form, places in READINGS.items()])
+
+    return F.get(F.array_compact(F.transform(dates, first_reading)), 0)

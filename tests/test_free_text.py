@@ -28,6 +28,7 @@ def test_unusual_orders_are_a_last_resort_and_nothing_is_guessed(spark, tmp_path
     cases = {
         "03/04/2025": ("day_first", date(2025, 4, 3)),
         "firmato il 7 Giugno 2025.": ("day_first", date(2025, 6, 7)),
+        "prot. 12/99/7 del 05/06/2025": ("day_first", date(2025, 6, 5)),
         "06/13/2025": ("month_first", date(2025, 6, 13)),
         "2025-13-06": ("implausible", None),
         "31/02/2025": ("implausible", None),
