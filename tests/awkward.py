@@ -183,6 +183,9 @@ def _stored_rows(dice: Dice) -> list[dict]:
     rows += [unchanged | {"kind": "snapshot", "_hash": h} for h in (fingerprint_of(unchanged), "")]
     rows.append(unchanged | {"kind": "export"})
     dice.shuffle(rows)
+    # These are as bare as the records in the run log, so some of those prove them accepted.
+    bare = {"company_id": 9, "kind": "export", "version": VERSIONS[0]}
+    rows += [bare | {"fiscal_code": f"C{number % 8}"} for number in range(12)]
     return [row | {"row_id": number} for number, row in enumerate(rows, 1)]
 
 
@@ -200,7 +203,10 @@ def _sync_runs(dice: Dice) -> list[dict]:
     runs = []
     for run_id in dice.sample(range(1, 1000), 260):
         sent = [pick(codes) for _ in range(dice.randrange(7))]
-        entries = [{"taxIdCode": code, "visitFrequency": pick([None, 6])} for code in sent]
+        entries = [
+            {"taxIdCode": code, "visitFrequency": pick([None, 6]), "prescriptionsLimitations": "-"}
+            for code in sent
+        ]
         successes = [True, True, True, "true", False, "TRUE", 1, None]
         answers = [
             {"taxIdCode": code, "success": pick(successes)}
