@@ -114,27 +114,33 @@ def fit_latent_space(
     The result is about two megabytes whatever the corpus. A corpus with fewer independent passages
     than ``rank`` gives a space of that many dimensions.
     """
-    context = docs.sparkSession.sparkContext
-    idf = _signed_idf(docs)
-    product = np.random.default_rng(seed).normal(size=(_COLUMNS, rank + _OVERSAMPLING))
-    for _ in range(1 + power_iterations):
-        probes = np.linalg.qr(product)[0].astype(np.float32)
-        sketch = context.broadcast(LatentSpace(idf, probes))
-
-        def multiply(total: np.ndarray, texts: pa.Array, sketch=sketch) -> None:
-            cells = Terms(texts).blocks(PASSAGE_WORDS)[0]
-            rows = sketch.value.tf_idf(cells)
-            squared_lengths = np.maximum(np.einsum("ij,ij->i", rows, rows), 1e-9)
-            total += rows.T @ (sketch.value.project(cells) / squared_lengths[:, None])
-
-        product = sum_over_texts(docs, multiply, probes.shape)
-
-    values, vectors = np.linalg.eigh(probes.T @ product)
+    idf, width = _signed_idf(docs), rank + _OVERSAMPLING
+    latest = np.random.default_rng(seed).normal(size=(_COLUMNS, width))
+    probes = products = np.empty((_COLUMNS, 0))
+    # The probes of every scan are kept, as in block Krylov iteration (Musco and Musco, 2015).
+    while probes.shape[1] < min(width * (1 + power_iterations), _COLUMNS):
+        fresh = np.linalg.qr(np.hstack([probes, latest]))[0][:, probes.shape[1] :]
+        latest = _gram_product(docs, LatentSpace(idf, np.ascontiguousarray(fresh, np.float32)))
+        probes, products = np.hstack([probes, fresh]), np.hstack([products, latest])
+
+    values, vectors = np.linalg.eigh(probes.T @ products)
     kept = values > 1e-5 * values[-1]
-    singular = np.linalg.svd(product @ vectors[:, kept] / np.sqrt(values[kept]), False)[0]
+    singular = np.linalg.svd(products @ vectors[:, kept] / np.sqrt(values[kept]), False)[0]
     return LatentSpace(idf, np.ascontiguousarray(singular[:, :rank], np.float32))
 
 
+def _gram_product(docs: DataFrame, probes: LatentSpace) -> np.ndarray:
+    shared = docs.sparkSession.sparkContext.broadcast(probes)
+
+    def multiply(total: np.ndarray, texts: pa.Array) -> None:
+        cells = Terms(texts).blocks(PASSAGE_WORDS)[0]
+        rows = shared.value.tf_idf(cells)
+        squared_lengths = np.maximum(np.einsum("ij,ij->i", rows, rows), 1e-9)
+        total += rows.T @ (shared.value.project(cells) / squared_lengths[:, None])
+
+    return sum_over_texts(docs, multiply, probes.basis.shape)
+
+
 def _signed_idf(docs: DataFrame) -> np.ndarray:
     def count(frequencies: np.ndarray, texts: pa.Array) -> None:
         cells = Terms(texts).blocks(PASSAGE_WORDS)[0]
