@@ -69,13 +69,9 @@ def near_duplicate_classes(
     """
     with workspace(docs.sparkSession) as store:
         signed = _signatures(docs, similarity, bundle_bytes, store)
-        may_link = F.col("digest").isNotNull()
-        distinct_sets = signed.where(may_link).drop("key").dropDuplicates(["group", "digest"])
-        sets = store(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
-        postings = store(_postings(sets, similarity))
+        sets = store(_distinct_sets(signed))
+        postings, members = store(_postings(sets, similarity)), _unlinked(sets)
 
-        members = sets.select("group", "digest", "node", "size", "bitmap")
-        members = members.withColumn("component", F.col("node"))
         links = store(_verified(_pairs_with_centres(members, postings), sets, similarity))
         members = store(_joined(members, links))
         groups = _open_group_pairs(members, postings, tile_rows)
@@ -83,10 +79,10 @@ def near_duplicate_classes(
         links = store(_verified(pairs, sets, similarity))
         classes = _joined(members, links).select("group", "digest", "component")
 
+        may_link = F.col("digest").isNotNull()
         copies = signed.where(may_link).select("key", "size", "group", "digest")
         linked = store(copies.join(classes, ["group", "digest"]))
-        least = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key")).alias("least")
-        named = lookup(linked, linked.groupBy("component").agg(least), ["component"])
+        named = lookup(linked, linked.groupBy("component").agg(_least_key()), ["component"])
         alone = signed.where(~may_link).select("key", "size", F.col("key").alias("least"))
         return stored(
             alone.unionByName(named.select(*alone.columns)).select(
@@ -107,6 +103,38 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return once.join(others.select(F.col("key").alias(key)), key, "left_anti").drop(key)
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the rows that have each set.
+
+    The first table has ``doc_id``, ``other_id`` and ``jaccard``, once per link, with each set named
+    by its least id. The second gives that name as ``set_id`` for every ``doc_id``. Links are found
+    in tiles, but a family of near copies has quadratically many; for classes alone, use
+    ``near_duplicate_classes``, whose rules for odd rows apply here too.
+    """
+    same_set = ["group", "digest"]
+    with workspace(docs.sparkSession) as store:
+        signed = _signatures(docs, similarity, BUNDLE_BYTES, store)
+        sets = store(_distinct_sets(signed))
+        groups = _open_group_pairs(_unlinked(sets), store(_postings(sets, similarity)), tile_rows)
+        pairs = _expanded(groups, _unlinked(sets), similarity, tile_rows)
+
+        copies = signed.where("digest IS NOT NULL")
+        names = store(copies.groupBy(same_set).agg(F.min("key.doc_id").alias("set_id")))
+        nodes = sets.join(names, same_set).select("node", "set_id")
+        links = (
+            _verified(pairs, sets, similarity)
+            .join(nodes, "node")
+            .join(nodes.toDF("neighbour", "other_id"), "neighbour")
+            .select(F.sort_array(F.array("set_id", "other_id")).alias("ids"), "jaccard")
+            .selectExpr("ids[0] AS doc_id", "ids[1] AS other_id", "jaccard")
+        )
+        alone = signed.where("digest IS NULL").selectExpr("key.doc_id", "key.doc_id AS set_id")
+        membership = copies.join(names, same_set).select("key.doc_id", "set_id").union(alone)
+        return stored(links.distinct()), stored(membership)
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = Words.of(texts, lower=True)
     hashes = words.hashes()
@@ -160,6 +188,20 @@ def _signatures(
         return store(with_corpus_counts(bundles, shingles_of, sign, schema).withColumns(names))
 
 
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """The sets that may link, each once and with a ``node`` id. Store this to fix the ids."""
+    once = signed.where("digest IS NOT NULL").drop("key").dropDuplicates(["group", "digest"])
+    return once.withColumn("node", F.monotonically_increasing_id())
+
+
+def _unlinked(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("group", "digest", "node", "size", "bitmap", "node AS component")
+
+
+def _least_key() -> Column:
+    return F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key")).alias("least")
+
+
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per group and token that can be the first which it shares with a similar group.
 
@@ -262,7 +304,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     sizes = F.size("shingles").cast("long") + F.size("other_shingles")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     linked = both.where(similarity.allows(sizes - 2 * shared, sizes))
-    return linked.select("component", "other_component").toDF("node", "neighbour")
+    links = linked.select("component", "other_component", shared / (sizes - shared))
+    return links.toDF("node", "neighbour", "jaccard")
 
 
 def _joined(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
 """Near-duplicate classes against comparing all pairs."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from fitsync.llm import jaccard
-from fitsync.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes
-from tests.llm.brute_force import similarity_classes
+from fitsync.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
+from tests.llm.brute_force import shingles_of, similarity_classes
 from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents, table
 from tests.support import AS_IF_LARGE, session_settings
 
@@ -37,6 +44,19 @@ def test_classes_are_those_of_all_pairs(spark, words, percent):
     assert found == similarity_classes(texts, words, percent)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    texts = families(Prose())
+    sets = [shingles_of(text, 3) for text in texts]
+    set_ids = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    pairs, membership = similar_pairs(documents(spark, texts), Similarity(3, 70), tile_rows=7)
+    assert [row.set_id for row in by_id(membership)] == set_ids
+    assert sorted(map(tuple, pairs.collect())) == [
+        (a, b, shared / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(set_ids)), 2)
+        if (shared := len(sets[a] & sets[b])) and 100 * shared >= 70 * len(sets[a] | sets[b])
+    ]
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_defined_classes(spark):
     def spelled(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(count))
