@@ -21,6 +21,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is judged by compressed bytes, and the rows of a hot key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Ten thousand long texts in one Arrow batch would be held off the heap, and again in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # JSON allows a key to repeat within an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep state per employee or visit, which must not have to fit on the heap.
