@@ -1,4 +1,4 @@
-"""Which source rows one company's extract rests on, as a database predicate or as semi joins."""
+"""Which source rows one company's extract rests on, as a database query or as semi joins."""
 
 from __future__ import annotations
 
@@ -38,13 +38,17 @@ SCOPES = {
 }
 
 
-def predicate(name: str, company_id: int) -> str:
-    """A condition in plain SQL that selects the company's rows of a table."""
+def query_for(name: str, company_id: int, columns: str = "t.*") -> str:
+    """Plain SQL that selects the company's rows of a table.
+
+    It joins distinct keys, since a database may run nested IN conditions anew for every row.
+    """
     scope = SCOPES[name]
+    rows = f"SELECT {columns} FROM {scope.table} t"
     if scope.parent is None:
-        return f"{scope.column} = {company_id:d}"
-    parents = f"{SCOPES[scope.parent].table} WHERE {predicate(scope.parent, company_id)}"
-    return f"{scope.column} IN (SELECT {scope.parent_column} FROM {parents})"
+        return f"{rows} WHERE t.{scope.column} = {company_id:d}"
+    keys = query_for(scope.parent, company_id, f"DISTINCT t.{scope.parent_column} AS wanted")
+    return f"{rows} JOIN ({keys}) p ON t.{scope.column} = p.wanted"
 
 
 def rows_in_scope(name: str, company_id: int, table: Callable[[str], DataFrame]) -> DataFrame:

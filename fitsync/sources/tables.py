@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitsync.session import configure, materialize
 from fitsync.settings import Settings
 from fitsync.sources import folders
-from fitsync.sources.company_scope import predicate, rows_in_scope
+from fitsync.sources.company_scope import query_for, rows_in_scope
 from fitsync.sources.schemas import TABLES
 from fitsync.sources.stored_table import StoredTable
 
@@ -128,21 +128,21 @@ class DatabaseSource(Source):
     def _read(self, name: str, company_id: int | None = None) -> DataFrame:
         whole = company_id is None
         declared = {field.name: field.dataType.simpleString() for field in TABLES[name]}
-        rows = self._scan(name, declared, None if whole else predicate(name, company_id))
+        rows = self._scan(name, declared, None if whole else query_for(name, company_id))
         if name == "offices" and "business_name" not in rows.columns:
-            own = None if whole else f"id = {company_id:d}"
+            own = None if whole else f"SELECT * FROM companies WHERE id = {company_id:d}"
             companies = self._scan("companies", {"id": "bigint"}, own)
             names = companies.select(F.col("id").alias("company_id"), "business_name")
             rows = rows.join(names, "company_id", "left")
         _require(name, rows.columns)
         return rows.select(*declared)
 
-    def _scan(self, name: str, types: Mapping[str, str], condition: str | None) -> DataFrame:
+    def _scan(self, name: str, types: Mapping[str, str], query: str | None) -> DataFrame:
         """Ask the database for the declared types, so that zero dates arrive as text."""
         span = f"SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {name}"
         low, high = self._reader().option("query", span).load().first()
         reader = self._reader().options(
-            dbtable=f"(SELECT * FROM {name} WHERE {condition}) wanted" if condition else name,
+            dbtable=f"({query}) wanted" if query else name,
             customSchema=", ".join(f"`{column}` {kind}" for column, kind in types.items()),
         )
         if low is not None:

@@ -246,7 +246,7 @@ def test_a_database_is_asked_once_per_table_for_just_the_company(
     extract = company_extract(spark, database, 189)
     assert len(fetched) == len(DATABASE_TABLES)
     for name, plan in zip(DATABASE_TABLES, fetched):
-        assert f"FROM {name} WHERE" in plan and "company_id = 189" in plan
+        assert f"SELECT t.* FROM {name} t" in plan and "company_id = 189" in plan
     assert "JDBC" not in extract._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(extract.toArrow(), company_extract(spark, files, 189).toArrow())
 
