@@ -66,7 +66,7 @@ def test_the_recurring_sync_neither_skips_nor_repeats_a_committed_run(spark, tmp
     rows = awkward_tables()["stored_rows"]
     earlier = [row for row in rows if row["version"] < VERSIONS[-1]]
     location, output = write_tables(tmp_path / "in", stored_rows=earlier), str(tmp_path / "out")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         stop_after(patch, SyncStore, "commit")
         recurring_sync(spark, location, output)
 
