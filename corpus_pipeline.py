@@ -24,11 +24,11 @@ REPEAT_BYTES = 200
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled documents, rejects.
+    """Drop what a classifier, trained on the labelled rows of ``documents``, rejects.
 
     Null and empty texts are scored like any other. Without labels every document stays.
     """
-    model = train_classifier(docs, quality_labels(spark, sf_dir))
+    model = train_classifier(read_documents(spark, sf_dir), quality_labels(spark, sf_dir))
     return _restored(score_quality(_shielded(docs), model).where("predicted = 1"), docs)
 
 
@@ -46,6 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     was_cut = F.size("spans") > 0
     cut = remove_repeats(_shielded(docs), REPEAT_BYTES)
     left = cut.where(~was_cut | F.col("text").rlike(r"\S"))
+    if "n_chars" not in docs.columns:
+        return _restored(left, docs)
     length = F.when(was_cut, F.length("text")).otherwise(F.col("others.n_chars"))
     return _restored(left, docs, n_chars=length)
 
