@@ -45,7 +45,8 @@ def snapshot_rebuild(spark: SparkSession, location: str, output: str | None = No
 
     An export row is proven if the log shows an accepted record of its company with the same 18
     fields. The proven rows become a new snapshot in the store at ``output``, once per fingerprint,
-    and the cursors move to it. Each is returned with the first run that proves it.
+    and the cursors move to it. Each is returned with the first run that proves it. To replace a
+    damaged store, give a new folder.
     """
     sent_as = ["company_id", "digest"]
     digest = F.unhex(F.sha2(F.to_json("payload"), 256))

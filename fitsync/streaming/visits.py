@@ -61,9 +61,7 @@ def stream_latest_visit(
     return table.read().drop("batch_no")
 
 
-def _merge_visits(
-    arrived: DataFrame, batch_no: int, held: StoredTable, table: StoredTable
-) -> None:
+def _merge_visits(arrived: DataFrame, batch_no: int, held: StoredTable, table: StoredTable) -> None:
     latest = latest_per_key(arrived, ["assumption_id"], VISIT_ORDER, eligible_visits=F.count("*"))
     with scratch_folder(arrived.sparkSession) as scratch:
         latest = write_and_read(latest, f"{scratch}/latest")
