@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 from fitsync.llm.arrays import bounds_of, distinct, long_lists, row_sums, scale_down, window_hashes
 from fitsync.llm.batches import row_key, unused_name, whole_text
 from fitsync.llm.bundles import BUNDLE_BYTES, pack_bundles, with_corpus_counts
+from fitsync.llm.components import component_roots
 from fitsync.llm.storage import Store, stored, workspace
 from fitsync.llm.words import Words
-from fitsync.operators.components import connected_components
 from fitsync.operators.joins import lookup
 
 # No row is compared with more rows than this under one join key.
@@ -73,11 +73,11 @@ def near_duplicate_classes(
         postings, members = store(_postings(sets, similarity)), _unlinked(sets)
 
         links = store(_verified(_pairs_with_centres(members, postings), sets, similarity))
-        members = store(_joined(members, links))
-        groups = _open_group_pairs(members, postings, tile_rows)
-        pairs = _expanded(groups, members, similarity, tile_rows)
+        members = store(_joined(members, links, store))
+        groups = store(_open_group_pairs(members, postings, tile_rows))
+        pairs = store(_expanded(groups, members, similarity, tile_rows))
         links = store(_verified(pairs, sets, similarity))
-        classes = _joined(members, links).select("group", "digest", "component")
+        classes = _joined(members, links, store).select("group", "digest", "component")
 
         may_link = F.col("digest").isNotNull()
         copies = signed.where(may_link).select("key", "size", "group", "digest")
@@ -308,8 +308,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return links.toDF("node", "neighbour", "jaccard")
 
 
-def _joined(members: DataFrame, links: DataFrame) -> DataFrame:
+def _joined(members: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """Move the members of linked components into one."""
-    roots = connected_components(links).withColumnRenamed("node", "component")
+    roots = component_roots(links, store).withColumnRenamed("node", "component")
     moved = lookup(members, roots, ["component"])
     return moved.withColumn("component", F.coalesce("root", "component")).drop("root")

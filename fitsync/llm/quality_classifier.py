@@ -143,13 +143,19 @@ def _averaged_pass(
             {"shard": shard["shard"][:1], "size": [len(bags)], "weights": [own.weights.tobytes()]}
         )
 
+    def average(fitted: pa.Table) -> pa.Table:
+        fitted = fitted.sort_by("shard")
+        sizes = fitted["size"].to_pylist()
+        models = (np.frombuffer(own.as_buffer(), np.float32) for own in fitted["weights"])
+        mean = sum(size * own for size, own in zip(sizes, models)) / sum(sizes)
+        return pa.table({"weights": [mean.tobytes()]})
+
     shards = examples.repartitionById(training.shards, "shard").groupBy("shard")
-    fitted = sorted(shards.applyInArrow(descend, "shard int, size long, weights binary").collect())
+    fitted = shards.applyInArrow(descend, "shard int, size long, weights binary")
+    for (weights,) in fitted.groupBy().applyInArrow(average, "weights binary").collect():
+        model = SubwordModel(np.frombuffer(weights, np.float32).reshape(model.weights.shape))
     start.destroy()
-    if not fitted:
-        return model
-    total = sum(row.size * np.frombuffer(row.weights, np.float32) for row in fitted)
-    return SubwordModel(total.reshape(model.weights.shape) / sum(row.size for row in fitted))
+    return model
 
 
 def _bags(texts: pa.Array) -> Iterator[Example]:

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitsync.llm import jaccard
+from fitsync.llm.components import component_roots
 from fitsync.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
     near_duplicate_classes,
     similar_pairs,
 )
+from fitsync.llm.storage import stored
 from tests.llm.brute_force import shingles_of, similarity_classes
 from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents, table
 from tests.support import AS_IF_LARGE, session_settings
@@ -88,5 +90,14 @@ def test_a_large_family_is_joined_without_forming_its_pairs(spark, monkeypatch):
     assert sum(verified) < 5 * len(texts)
 
 
+@pytest.mark.parametrize("links_per_task", [1000, 40])
+def test_chains_are_joined_within_a_task_and_across_tasks(spark, links_per_task):
+    nodes = Prose().dice.sample(range(1000), 120)
+    links = table(spark, list(zip(nodes, nodes[3:])), "node long, neighbour long")
+    root_of = dict(component_roots(links, stored, links_per_task).collect())
+    roots = [root_of[node] for node in nodes]
+    assert roots == roots[:3] * 40 and len(set(roots)) == 3
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitsync.llm.bloom_filter import build_filter, estimate_counts
 from fitsync.llm.language_model import Smoothing, score_texts, train_ngrams
 from tests.llm.brute_force import unigram_scores, words_of
-from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents, table
+from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents
 
 PROSE = Prose()
 PHRASES = [PROSE.text(6) for _ in range(40)]
