@@ -26,7 +26,6 @@ from fitsync.llm.bundles import (
     Records,
     Step,
     address_of,
-    block_columns,
     exchange,
     pack_bundles,
     records_of,
@@ -46,6 +45,9 @@ _KEY = {"upper": "u4", "lower": "u4"}
 _TOKEN_MARK = np.uint64(2**32)
 _END = GOLDEN | _TOKEN_MARK
 
+# How the counts of tokens, and of n-grams, travel to their shards. Nearly all fit into a byte.
+_TALLY = {"key": "u8", "count": "u1"}, {"key": "u4", "count": "u1"}
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -83,27 +85,31 @@ def train_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count the n-grams of up to ``order`` tokens in every text; a repeated row counts again."""
     texts = docs.select(whole_text())
     shards = shard_count(texts.agg(F.sum(F.octet_length("text"))).first()[0])
-    layout = {**_KEY, "count": "u4"}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, BUNDLE_BYTES):
-            tallies = [tally(keys) for keys in _Tokens(batch["text"]).keys(order, shards, True)]
-            owners, records = _records([keys for keys, _ in tallies], shards)
-            records["count"] = np.concatenate([counts for _, counts in tallies])
-            yield pa.record_batch(shard_blocks(owners, records, layout))
+            for length, keys in enumerate(_Tokens(batch["text"]).keys(order, shards, True), 1):
+                keys, counts = _in_small_counts(*tally(keys))
+                owners = keys >> 32 if length > 1 else scale_down(keys, shards)
+                blocks = shard_blocks(owners, {"key": keys, "count": counts}, _TALLY[length > 1])
+                is_ngram = np.full(len(blocks["shard"]), length > 1)
+                yield pa.record_batch({"is_ngram": is_ngram, **blocks})
 
     def build(blocks: pa.Table) -> pa.Table:
-        records = records_of(blocks, layout)
-        keys, counts = tally(_joined_halves(records), records["count"])
-        ngrams = np.searchsorted(keys, _TOKEN_MARK)
-        words = build_filter(keys[:ngrams], counts[:ngrams] - 1)
+        def totals(is_ngram: bool) -> tuple[np.ndarray, np.ndarray]:
+            own = blocks.filter(blocks["is_ngram"].to_numpy() == is_ngram)
+            return tally(*records_of(own, _TALLY[is_ngram]).values())
+
+        fingerprints, counts = totals(is_ngram=True)
+        words = build_filter(fingerprints[counts > 1], counts[counts > 1] - 1)
+        hashes, counts = totals(is_ngram=False)
         part = {
             "shard": blocks["shard"][0].as_py(),
-            "hashes": keys[ngrams:].tobytes(),
-            "counts": counts[ngrams:].tobytes(),
+            "hashes": hashes.tobytes(),
+            "counts": counts.tobytes(),
             "filter": words.tobytes(),
-            "tokens": int(counts[ngrams:].sum()),
-            "vocabulary": len(keys) - int(ngrams),
+            "tokens": int(counts.sum()),
+            "vocabulary": len(hashes),
             "filter_words": len(words),
         }
         return pa.Table.from_pylist([part])
@@ -111,7 +117,7 @@ def train_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
     sizes = ("tokens", "vocabulary", "filter_words")
     schema = "shard long, hashes binary, counts binary, `filter` binary, "
     schema += ", ".join(f"{name} long" for name in sizes)
-    blocks = texts.mapInArrow(count, f"shard long, {block_columns(layout)}")
+    blocks = texts.mapInArrow(count, "is_ngram boolean, shard long, key binary, count binary")
     parts = stored(blocks.groupBy("shard").applyInArrow(build, schema))
     sums = parts.agg(*[F.zeroifnull(F.sum(name)) for name in sizes]).first()
     return NgramModel(parts, Totals(order, shards, *sums))
@@ -151,7 +157,7 @@ def score_texts(
             running = scoring(texts)
             return running.send(shared.value.of(*next(running)))
 
-        return with_measures(docs, score_here, _SCORES, slice_bytes=1024**2)
+        return with_measures(docs, score_here, _SCORES)
 
     def score_bundle(bundle: dict) -> Step:
         rows = unpack(bundle)
@@ -191,7 +197,7 @@ class _Counts:
     """Parts of a model, laid end to end in memory."""
 
     def __init__(self, parts: Iterable[dict], totals: Totals):
-        hashes, counts = np.empty(totals.vocabulary, np.uint64), np.empty(totals.vocabulary)
+        hashes, counts = np.empty(totals.vocabulary, np.uint64), np.empty(totals.vocabulary, int)
         # Word 0 stays empty, as the filter of any shard without a part.
         self._filter = np.zeros(1 + totals.filter_words, np.uint64)
         self._firsts, self._sizes = np.zeros(totals.shards, int), np.ones(totals.shards, int)
@@ -203,14 +209,15 @@ class _Counts:
             self._filter[word : word + words] = np.frombuffer(part["filter"], np.uint64)
             self._firsts[part["shard"]], self._sizes[part["shard"]] = word, words
             token, word = token + tokens, word + words
-        self._counts = np.append(counts[np.argsort(hashes)], 0)
+        counts = np.append(counts[np.argsort(hashes)], 0)
+        self._counts = counts.astype(np.min_scalar_type(counts.max()))
         hashes.sort()
         self._hashes = np.append(hashes, np.iinfo(np.uint64).max)
 
     def of(self, shards: np.ndarray, keys: Records) -> Records:
         is_token = keys["upper"] > 0
         counts = np.zeros(len(shards))
-        hashes = _joined_halves(keys)[is_token]
+        hashes = keys["upper"][is_token].astype(np.uint64) << 32 | keys["lower"][is_token]
         place = np.searchsorted(self._hashes, hashes)
         counts[is_token] = self._counts[place] * (self._hashes[place] == hashes)
         owners, fingerprints = shards[~is_token], keys["lower"][~is_token]
@@ -233,8 +240,10 @@ def _records(keys: list[np.ndarray], shards: int) -> tuple[np.ndarray, Records]:
     return owners, {"upper": upper, "lower": every.astype(np.uint32)}
 
 
-def _joined_halves(keys: Records) -> np.ndarray:
-    return keys["upper"].astype(np.uint64) << 32 | keys["lower"]
+def _in_small_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same totals in counts of at most 255, with a key repeated where it has more."""
+    full = np.repeat(keys, counts // 255)
+    return np.append(keys, full), np.append(counts % 255, np.full(len(full), 255)).astype(np.uint8)
 
 
 def _scores(
