@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitsync.functions.responses import run_status
 from fitsync.plans.archive.backlog import backlog_requests
 from fitsync.plans.archive.versions import Archive
-from fitsync.session import new_folder, write_and_read
+from fitsync.session import new_folder
 from fitsync.settings import Settings, SettingsError
 from fitsync.sync.delivery import post, reconcile_deliveries
 from fitsync.sync.receivers import Receiver
@@ -29,8 +29,8 @@ def post_backlog(
             raise SettingsError("This job always posts, but the settings ask for a dry run")
         receiver, connections = settings.http_receiver(), settings.connections
     output = output or new_folder(spark, "deliveries")
-    requests = write_and_read(backlog_requests(Archive(spark, location)), f"{output}/requests")
-    stored = post(requests, receiver, f"{output}/responses", connections)
+    requests = backlog_requests(Archive(spark, location))
+    stored = post(requests, receiver, f"{output}/requests", f"{output}/responses", connections)
     failed_codes = F.size("failed_tax_codes")
     status = run_status(
         nothing_pending=F.lit(False),

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fitsync.sources import folders
 
@@ -85,6 +85,13 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_and_total(rows: DataFrame, path: str, **totals: Column) -> tuple[DataFrame, dict]:
+    """Like ``write_and_read``, with aggregates that the writing tasks add up as they go."""
+    observation = Observation()
+    observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
+    return write_and_read(observed, path), observation.get
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table that outlives any executor and goes with the application.
 

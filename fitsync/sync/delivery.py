@@ -13,7 +13,7 @@ from fitsync.functions.json_text import strict_json
 from fitsync.functions.payload import request_body
 from fitsync.functions.responses import acknowledgements, failure_reason, outcome
 from fitsync.operators.ordered import chunk_of, in_order
-from fitsync.session import scratch_folder, write_and_read
+from fitsync.session import scratch_folder, write_and_read, write_and_total
 from fitsync.sources.schemas import ID, INT, TEXT, schema
 from fitsync.sync.options import REQUESTS_PER_TASK
 from fitsync.sync.receivers import Receiver, Request
@@ -48,18 +48,20 @@ def build_requests(
 def post(
     requests: DataFrame,
     receiver: Receiver,
-    path: str,
+    requests_path: str,
+    responses_path: str,
     connections: int | None = None,
     requests_per_task: int = REQUESTS_PER_TASK,
 ) -> DataFrame:
-    """Post stored requests now, write the answers to ``path``, and return the two together.
+    """Store the requests, post them now, store the answers, and return the two together.
 
     Requests are dealt evenly to tasks, and the answers of a task are safe once it ends. So a task
     that is lost posts about ``requests_per_task`` again, however long the backlog: the receiver
     gets each request at least once. With ``connections``, the tasks run in waves of that many.
     """
-    spark, count = requests.sparkSession, requests.count()
-    tasks = max(1, math.ceil(count / requests_per_task))
+    spark = requests.sparkSession
+    requests, totals = write_and_total(requests, requests_path, requests=F.count("*"))
+    tasks = max(1, math.ceil(totals["requests"] / requests_per_task))
     width = connections or max(tasks, spark.sparkContext.defaultParallelism)
     waves, columns = math.ceil(tasks / width), schema(**_REQUEST_KEY, **_RESPONSE)
 
@@ -84,8 +86,8 @@ def post(
             queue = write_and_read(queue.hint("rebalance", "wave"), f"{scratch}/queue", "wave")
         for wave in range(waves):
             dealt = queue.where(F.col("wave") == wave).drop("wave").repartition(width)
-            dealt.mapInArrow(answer, columns).write.parquet(f"{path}/wave={wave}")
-    responses = spark.read.schema(columns).parquet(path).drop("wave")
+            dealt.mapInArrow(answer, columns).write.parquet(f"{responses_path}/wave={wave}")
+    responses = spark.read.schema(columns).parquet(responses_path).drop("wave")
     return requests.join(responses, list(_REQUEST_KEY))
 
 

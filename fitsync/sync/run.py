@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitsync.functions.payload import payload
@@ -19,7 +19,14 @@ from fitsync.functions.responses import (
     SUCCESS,
 )
 from fitsync.operators.joins import with_all_matches
-from fitsync.session import configure, materialize, scratch_folder, side_by_side, write_and_read
+from fitsync.session import (
+    configure,
+    materialize,
+    scratch_folder,
+    side_by_side,
+    write_and_read,
+    write_and_total,
+)
 from fitsync.sources.csv_exports import export_folder, write_exports
 from fitsync.sources.folders import Folder
 from fitsync.sources.schemas import RECORD_FIELDS
@@ -112,13 +119,13 @@ class SyncRun:
     def _gained(self) -> DataFrame:
         """The accepted rows, and the baseline too where a company opens a new version."""
         accepted = self.sent_rows().where(F.col("outcome") == ACCEPTED).select(_ROW)
-        rows = once_per_version(accepted).withColumn("accepted_in", F.lit(self.folder.number))
+        just_accepted = {"accepted_in": F.lit(self.folder.number), "version": F.lit(None)}
+        rows = once_per_version(accepted).withColumns(just_accepted)
         if self.totals["copied_baselines"]:
-            moving = self.report.where("current_version != compared_to")
-            copied = hashed_rows(self.baseline_rows).join(moving, "company_id", "left_semi")
-            rows = rows.unionByName(copied.drop("version"))
-        versions = self.report.selectExpr("company_id", "current_version AS version")
-        return rows.join(versions, "company_id")
+            rows = rows.unionByName(hashed_rows(self.baseline_rows))
+        cursors = self.report.select("company_id", "current_version")
+        entering = rows.join(cursors, "company_id").where("NOT version <=> current_version")
+        return entering.withColumn("version", F.col("current_version"))
 
 
 def freeze_extract(rows: DataFrame) -> DataFrame:
@@ -185,8 +192,7 @@ def deliver(
         deliveries = write_and_read(reconcile_deliveries(answered), f"{folder.path}/deliveries")
         comparison = Comparison(extract, expected, baselines, baseline_rows, pending)
         report = build_report(comparison, deliveries, options, folder.number, audit_export)
-        report = write_and_read(report, f"{folder.path}/report")
-    totals = _totals(report)
+        report, totals = write_and_total(report, f"{folder.path}/report", **_totals())
     level = logging.ERROR if totals["failed_requests"] else logging.INFO
     log_event("run_reported", level, execution_id=options.execution_id, path=folder.path, **totals)
     return SyncRun(store, folder, options, baseline_rows, deliveries, report, totals)
@@ -200,9 +206,8 @@ def _answered_requests(
     requests = build_requests(chosen, options.execution_id_column(), as_sent, options.batch_size)
     if options.dry_run:
         return unsent(requests)
-    requests = write_and_read(requests, f"{scratch}/requests")
-    responses = f"{folder.path}/responses"
-    return post(requests, receiver, responses, options.connections, options.requests_per_task)
+    paths = f"{scratch}/requests", f"{folder.path}/responses"
+    return post(requests, receiver, *paths, options.connections, options.requests_per_task)
 
 
 def _expected_companies(store: SyncStore, options: RunOptions) -> DataFrame | None:
@@ -228,13 +233,12 @@ def _baselines(store: SyncStore, options: RunOptions) -> DataFrame:
     return stored.join(named, "company_id", "left_anti").unionByName(named)
 
 
-def _totals(report: DataFrame) -> dict[str, int]:
+def _totals() -> dict[str, Column]:
     statuses = SUCCESS, PARTIAL_FAILURE, FAILED, NO_CHANGES, DRY_RUN
     rows = "total_rows", "changed_rows", "sent_rows", "accepted_rows"
     sums = *rows, "failed_codes", "failed_requests"
-    [totals] = report.selectExpr(
-        *[f"count_if(status = '{status}') AS {status}" for status in statuses],
-        *[f"zeroifnull(sum({name})) AS {name}" for name in sums],
-        "count_if(current_version != compared_to) AS copied_baselines",
-    ).collect()
-    return totals.asDict()
+    return {
+        **{status: F.count_if(F.col("status") == status) for status in statuses},
+        **{name: F.zeroifnull(F.sum(name)) for name in sums},
+        "copied_baselines": F.expr("count_if(current_version != compared_to)"),
+    }

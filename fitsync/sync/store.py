@@ -141,8 +141,10 @@ class SyncStore:
         state: DataFrame,
         failed_codes: DataFrame | None = None,
     ) -> None:
-        """Write the gained rows and failed codes, then the state. Other companies keep theirs."""
-        writes = []
+        """Write the tables, then the record that makes them count. Other companies keep theirs."""
+        others = self.state().join(state, "company_id", "left_anti")
+        whole_state = others.unionByName(state, allowMissingColumns=True)
+        writes = [partial(whole_state.write.parquet, f"{run.path}/state")]
         if gained is not None:
             rows = gained.select(SNAPSHOT.names)
             writes.append(partial(write_by_company, rows, f"{run.path}/snapshot", "version"))
@@ -150,8 +152,6 @@ class SyncStore:
             codes = failed_codes.withColumn("run_number", F.lit(run.number))
             writes.append(partial(codes.write.parquet, f"{run.path}/failed"))
         side_by_side(self.spark, *writes)
-        others = self.state().join(state, "company_id", "left_anti")
-        others.unionByName(state, allowMissingColumns=True).write.parquet(f"{run.path}/state")
 
         head = self._head()
         if head and head.number >= run.number:
