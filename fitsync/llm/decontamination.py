@@ -63,7 +63,8 @@ def find_leaks(
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Returns ``key`` (the row's
     ``row_key``), ``item_id``, ``cosine``, ``coverage`` and ``answer_found``. Case and punctuation
     are ignored. Null and empty texts match nothing on either side, and a repeated row or item is
-    reported once. ``space`` is fitted on the documents unless it is given.
+    reported once; an id with several texts gets the evidence of the one that is best covered.
+    ``space`` is fitted on the documents unless it is given.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", whole_text(), answer.cast("string").alias("answer"))
@@ -79,9 +80,11 @@ def find_leaks(
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = docs.sparkSession.sparkContext.broadcast(_Index(own, space, rule))
-        found.append(stored(_searched(texts, index, schema).dropDuplicates(["key", "item_id"])))
+        found.append(stored(_searched(texts, index, schema)))
         index.destroy()
-    return reduce(DataFrame.union, found)
+    best = F.max(F.struct("coverage", "cosine", "answer_found")).alias("best")
+    leaks = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(best)
+    return leaks.select("key", "item_id", *[f"best.{name}" for name in evidence.names])
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -99,3 +99,14 @@ def test_empty_tables_leak_nothing(spark, space):
     benchmark = table(spark, list(enumerate(ITEMS)), ITEM)
     assert find_leaks(documents(spark, []), benchmark).isEmpty()
     assert find_leaks(documents(spark, COPIES), benchmark.limit(0), space=space).isEmpty()
+
+
+@pytest.mark.parametrize("block_bytes", [400, 10**6])
+def test_an_id_with_several_wordings_is_reported_once_with_its_best_evidence(spark, block_bytes):
+    prose = Prose(11)
+    item = prose.text(30)
+    wordings = [*(prose.edited(item, edits) for edits in (1, 2, 3, 4)), item]
+    benchmark = table(spark, [(0, text) for text in wordings], ITEM)
+    docs = documents(spark, [item, *(prose.text(100) for _ in range(20))])
+    leaks = find_leaks(docs, benchmark, block_bytes=block_bytes).collect()
+    assert [(leak.key.doc_id, leak.item_id, leak.coverage) for leak in leaks] == [(0, 0, 1.0)]
