@@ -19,7 +19,7 @@ from fitsync.llm.storage import stored, workspace
 
 NEAR_DUPLICATE = Similarity(words=5, percent=80)
 
-# About 50 tokens. Any repeated passage of over 50 words is longer than this.
+# About 50 tokens. A passage of over 50 words is longer if they have three letters on average.
 REPEAT_BYTES = 200
 
 
