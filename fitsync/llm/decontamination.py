@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitsync.llm.batches import arrow_schema, row_key, sliced, unused_name, whole_text
-from fitsync.llm.latent import PASSAGE_WORDS, LatentSpace, Terms, fit_latent_space
+from fitsync.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Terms, fit_latent_space
 from fitsync.llm.storage import stored
 
 # The benchmark is searched for in blocks of about this much text, each one broadcast for one scan.
 # The index of a block takes about ten times as much.
 BLOCK_BYTES = 4 * 1024**2
 
+# Cosines are computed in tiles of 32 MB, however long a text is.
 _QUERIES_AT_ONCE = 2048
+_PASSAGES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,8 @@ class LeakRule:
 
     Passages are checked from a cosine of ``cosine``. A shorter item can fill only part of a
     passage, and its limit is lower in proportion to the square root of that part. An item of fewer
-    than ``min_words`` could be written by chance, and is never reported.
+    than ``min_words`` could be written by chance. It counts only where it stands word for word and
+    makes up ``short_share`` of the whole text.
     """
 
     cosine: float = 0.4
@@ -49,6 +53,7 @@ class LeakRule:
     answer_share: float = 0.5
     quoted_words: int = 13
     min_words: int = 8
+    short_share: float = 0.5
 
 
 def find_leaks(
@@ -135,16 +140,21 @@ class _Index:
         self._answers = Terms(items["answer"].combine_chunks())
         passages = space.passages(self._items)
         words = np.diff(self._items.bounds)[passages.text]
-        self._item, self._start, self._vectors = (own[words >= rule.min_words] for own in passages)
-        filled = np.minimum(words[words >= rule.min_words] - self._start, PASSAGE_WORDS)
-        self._limits = (rule.cosine * np.sqrt(filled / PASSAGE_WORDS)).astype(np.float32)
+        filled = np.minimum((words - passages.start) / PASSAGE_WORDS, 1)
+        filled[words < rule.min_words] = rule.short_share
+        self._item, self._start, self._vectors = (own[words > 0] for own in passages)
+        self._limits = (rule.cosine * np.sqrt(filled[words > 0])).astype(np.float32)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """The number of each text that holds an item, and the evidence."""
-        terms, best = Terms(texts), {}
+        terms, best, checked = Terms(texts), {}, set()
         for text, item, start, cosine in self._candidates(terms):
             known = best.get((text, item), {"coverage": 0})
-            if known["coverage"] < 1:
+            # A check looks half an item to either side, so it settles all starts within a quarter.
+            quarter = len(self._items.of(item)) // 4 + 1
+            if known["coverage"] < 1 and (text, item, start // quarter) not in checked:
+                if quarter > STRIDE:
+                    checked.add((text, item, start // quarter))
                 evidence = self._check(terms.of(text), item, start)
                 if evidence and evidence["coverage"] > known["coverage"]:
                     best[text, item] = {**evidence, "item_id": self._ids[item], "cosine": cosine}
@@ -153,17 +163,22 @@ class _Index:
     def _candidates(self, terms: Terms) -> Iterator[tuple[int, int, int, float]]:
         """Text, item, the word at which the item would start, and the cosine of close passages."""
         passages = self._space.passages(terms)
-        for first in range(0, len(self._item), _QUERIES_AT_ONCE):
-            queries = slice(first, first + _QUERIES_AT_ONCE)
-            cosines = passages.vectors @ self._vectors[queries].T
+        for queries, rows in product(
+            _slices(len(self._item), _QUERIES_AT_ONCE),
+            _slices(len(passages.text), _PASSAGES_AT_ONCE),
+        ):
+            cosines = passages.vectors[rows] @ self._vectors[queries].T
             close = np.flatnonzero(cosines >= self._limits[queries])
             own, query = np.divmod(close, cosines.shape[1])
-            start = passages.start[own] - self._start[queries][query]
-            found = passages.text[own], self._item[queries][query], start, cosines[own, query]
+            own, query = own + rows.start, query + queries.start
+            start = passages.start[own] - self._start[query]
+            found = passages.text[own], self._item[query], start, cosines.take(close)
             yield from zip(*(column.tolist() for column in found))
 
     def _check(self, words: np.ndarray, item: int, start: int) -> dict | None:
         wanted, rule = self._items.of(item), self._rule
+        if len(wanted) < rule.min_words and not _fills(words, wanted, rule.short_share):
+            return None
         slack = len(wanted) // 2
         stretch = words[max(start - PASSAGE_WORDS // 2 - slack, 0) :]
         stretch = stretch[: len(wanted) + 2 * slack + 3 * PASSAGE_WORDS // 2].tolist()
@@ -189,6 +204,15 @@ class _Index:
         return set(words.tolist())
 
 
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, count, size)]
+
+
+def _fills(words: np.ndarray, item: np.ndarray, share: float) -> bool:
+    """Whether the item stands in the text word for word, and is at least this share of it."""
+    return len(item) >= share * len(words) and tuple(item) in _runs(words.tolist(), len(item))
+
+
 def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[shift:] for shift in range(length))))
 

@@ -81,6 +81,22 @@ def test_a_loose_match_counts_only_with_the_answer(spark, space):
     assert found == {0: (0.63, True), 2: (1.0, False)}
 
 
+def test_a_short_item_counts_only_word_for_word_in_a_text_that_it_fills(spark, space):
+    question = "Who painted the harbour gate?"
+    reordered = "The harbour gate, who painted?"
+    texts = [question.upper(), f"Quiz: {question} Nobody.", reordered, f"{question} {ITEMS[0]}"]
+    leaks = find_leaks(documents(spark, texts), table(spark, [(0, question)], ITEM), space=space)
+    assert pairs(leaks) == {(0, 0), (1, 0)}
+
+
+def test_a_reworded_item_as_long_as_a_book_is_found(spark, space):
+    prose = Prose(12)
+    item = prose.text(30_000)
+    docs = documents(spark, [prose.edited(item, 300), prose.text(400)])
+    [leak] = find_leaks(docs, table(spark, [(0, item)], ITEM), space=space).collect()
+    assert leak.key.doc_id == 0 and 0.99 <= leak.coverage < 1
+
+
 def test_odd_rows_on_both_sides(spark):
     at_the_end = f"{PROSE.text(100_000)} {ITEMS[0]}"
     rows = [*ODD_ROWS, (1, at_the_end), (None, ITEMS[1]), *[(2, ITEMS[1])] * 2, (2, "clean")]
@@ -90,9 +106,9 @@ def test_odd_rows_on_both_sides(spark):
     flagged = flag_leaks(docs, leaks).collect()
     assert len(flagged) == len(rows)
     hit = sorted(repr((row.doc_id, row.item_ids)) for row in flagged if row.contaminated)
-    assert hit == ["(1, [0])", "(2, [1])", "(2, [1])", "(None, [1])"]
+    assert hit == ["(-4, [4])", "(1, [0])", "(2, [1])", "(2, [1])", "(None, [1])"]
     assert {(row.coverage, *row.item_ids) for row in flagged if not row.contaminated} == {(0,)}
-    assert drop_leaks(docs, leaks).count() == len(rows) - 4
+    assert drop_leaks(docs, leaks).count() == len(rows) - 5
 
 
 def test_empty_tables_leak_nothing(spark, space):
