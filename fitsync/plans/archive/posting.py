@@ -10,7 +10,7 @@ from fitsync.plans.archive.backlog import backlog_requests
 from fitsync.plans.archive.versions import Archive
 from fitsync.session import new_folder
 from fitsync.settings import Settings, SettingsError
-from fitsync.sync.delivery import post, reconcile_deliveries
+from fitsync.sync.delivery import post
 from fitsync.sync.receivers import Receiver
 
 
@@ -30,7 +30,7 @@ def post_backlog(
         receiver, connections = settings.http_receiver(), settings.connections
     output = output or new_folder(spark, "deliveries")
     requests = backlog_requests(Archive(spark, location))
-    stored = post(requests, receiver, f"{output}/requests", f"{output}/responses", connections)
+    stored = post(requests, receiver, f"{output}/deliveries", connections)
     failed_codes = F.size("failed_tax_codes")
     status = run_status(
         nothing_pending=F.lit(False),
@@ -38,7 +38,7 @@ def post_backlog(
         answered=F.col("failure").isNull(),
         any_failure=failed_codes > 0,
     )
-    return reconcile_deliveries(stored).select(
+    return stored.select(
         "company_id",
         "batch_no",
         "record_count",

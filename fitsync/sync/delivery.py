@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,11 +13,10 @@ from fitsync.functions.payload import request_body
 from fitsync.functions.responses import acknowledgements, failure_reason, outcome
 from fitsync.operators.ordered import chunk_of, in_order
 from fitsync.session import scratch_folder, write_and_read, write_and_total
-from fitsync.sources.schemas import ID, INT, TEXT, schema
+from fitsync.sources.schemas import INT, TEXT, schema
 from fitsync.sync.options import REQUESTS_PER_TASK
 from fitsync.sync.receivers import Receiver, Request
 
-_REQUEST_KEY = {"company_id": ID, "batch_no": ID}
 _RESPONSE = {"status_code": INT, "response_body": TEXT, "transport_error": TEXT}
 
 
@@ -48,53 +46,52 @@ def build_requests(
 def post(
     requests: DataFrame,
     receiver: Receiver,
-    requests_path: str,
-    responses_path: str,
+    path: str,
     connections: int | None = None,
     requests_per_task: int = REQUESTS_PER_TASK,
 ) -> DataFrame:
-    """Store the requests, post them now, store the answers, and return the two together.
+    """Post the requests now, store each with its reconciled response, and return what was stored.
 
-    Requests are dealt evenly to tasks, and the answers of a task are safe once it ends. So a task
-    that is lost posts about ``requests_per_task`` again, however long the backlog: the receiver
-    gets each request at least once. With ``connections``, the tasks run in waves of that many.
+    All requests are built before the first is posted. They are dealt evenly to tasks, and the
+    answers of a task are safe once it ends. So a task that is lost posts about
+    ``requests_per_task`` again, however long the backlog: the receiver gets each request at least
+    once. With ``connections``, the tasks run in waves of that many.
     """
     spark = requests.sparkSession
-    requests, totals = write_and_total(requests, requests_path, requests=F.count("*"))
-    tasks = max(1, math.ceil(totals["requests"] / requests_per_task))
-    width = connections or max(tasks, spark.sparkContext.defaultParallelism)
-    waves, columns = math.ceil(tasks / width), schema(**_REQUEST_KEY, **_RESPONSE)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            bodies = batch["request_body"]
-            sent = map(Request, batch["company_id"].to_pylist(), bodies.to_pylist())
-            statuses, texts, errors = zip(*map(receiver, sent))
-            yield (
-                batch.drop_columns("request_body")
-                .append_column("status_code", pa.array(statuses, pa.int32()))
-                .append_column("response_body", pa.array(texts, bodies.type))
-                .append_column("transport_error", pa.array(errors, bodies.type))
-            )
-
-    keys = [F.col(name).cast(kind) for name, kind in _REQUEST_KEY.items()]
-    queue = requests.select(*keys, "request_body")
-    in_turn = F.hash("company_id") + F.col("batch_no")
-    queue = queue.withColumn("wave", F.pmod(in_turn, F.lit(waves)))
     with scratch_folder(spark) as scratch:
+        queue, totals = write_and_total(requests, f"{scratch}/requests", requests=F.count("*"))
+        tasks = max(1, math.ceil(totals["requests"] / requests_per_task))
+        width = connections or max(tasks, spark.sparkContext.defaultParallelism)
+        waves = math.ceil(tasks / width)
+        in_turn = F.hash("company_id") + F.col("batch_no").cast("long")
+        queue = queue.withColumn("wave", F.pmod(in_turn, F.lit(waves)))
         if waves > 1:
             queue = write_and_read(queue.hint("rebalance", "wave"), f"{scratch}/queue", "wave")
         for wave in range(waves):
             dealt = queue.where(F.col("wave") == wave).drop("wave").repartition(width)
-            dealt.mapInArrow(answer, columns).write.parquet(f"{responses_path}/wave={wave}")
-    responses = spark.read.schema(columns).parquet(responses_path).drop("wave")
-    return requests.join(responses, list(_REQUEST_KEY))
+            deliveries = reconcile_deliveries(_answered(dealt, receiver))
+            deliveries.write.parquet(f"{path}/wave={wave}")
+    return spark.read.schema(deliveries.schema).parquet(path).drop("wave")
 
 
-def unsent(requests: DataFrame) -> DataFrame:
-    """The requests with empty responses, as a dry run leaves them."""
+def withhold(requests: DataFrame, path: str) -> DataFrame:
+    """Store the requests as ``post`` does, but unsent and with empty responses."""
     nulls = {name: F.lit(None).cast(kind) for name, kind in _RESPONSE.items()}
-    return requests.withColumns(nulls)
+    return write_and_read(reconcile_deliveries(requests.withColumns(nulls)), path)
+
+
+def _answered(requests: DataFrame, receiver: Receiver) -> DataFrame:
+    """Add the receiver's response. Only the company and the body cross into Python."""
+
+    def answer(company_ids: pa.Array, bodies: pa.Array) -> pa.Array:
+        sent = map(Request, company_ids.to_pylist(), bodies.to_pylist())
+        fields = pa.struct(zip(_RESPONSE, (pa.int32(), bodies.type, bodies.type)))
+        return pa.array([tuple(receiver(request)) for request in sent], fields)
+
+    # Spark may repeat a deterministic function for every field that is read from its result.
+    once = F.arrow_udf(answer, schema(**_RESPONSE)).asNondeterministic()
+    answered = requests.withColumn("_answer", once("company_id", "request_body"))
+    return answered.select(*requests.columns, "_answer.*")
 
 
 def read_responses(exchanges: DataFrame) -> DataFrame:
@@ -128,7 +125,7 @@ def reconcile(exchanges: DataFrame) -> DataFrame:
 
 
 def reconcile_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Reconcile the output of ``post``. No response can make this fail, however broken it is."""
+    """Reconcile answered requests. No response can make this fail, however broken it is."""
     exchanges = deliveries.withColumn("sent_codes", F.col("rows.fiscal_code"))
     return reconcile(read_responses(exchanges)).drop("sent_codes", "acks")
 

@@ -37,7 +37,7 @@ from fitsync.sync.changes import (
     once_per_version,
     pending_rows,
 )
-from fitsync.sync.delivery import build_requests, post, reconcile_deliveries, row_outcomes, unsent
+from fitsync.sync.delivery import build_requests, post, row_outcomes, withhold
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver
@@ -71,8 +71,7 @@ class SyncRun:
 
     def failed_codes(self) -> DataFrame:
         """Each company's distinct ``tax_code`` values that were rejected or left unanswered."""
-        codes = F.explode("failed_tax_codes").alias("tax_code")
-        return self.deliveries.select("company_id", codes).distinct()
+        return self._failures().distinct()
 
     def results(self) -> DataFrame:
         """All that a caller needs to know: one row per request, or per company without any.
@@ -112,10 +111,13 @@ class SyncRun:
         answered = self.totals[SUCCESS] + self.totals[PARTIAL_FAILURE] > 0
         completed = self.report.where(F.col("status") != FAILED)
         gained = self._gained() if answered else None
-        failed_codes = self.failed_codes() if self.totals["failed_codes"] else None
+        failed_codes = self._failures() if self.totals["failed_codes"] else None
         self.store.commit(self.folder, gained, state_from(completed), failed_codes)
         log_event("run_committed", execution_id=self.options.execution_id, path=self.folder.path)
 
+    def _failures(self) -> DataFrame:
+        return self.deliveries.select("company_id", F.explode("failed_tax_codes").alias("tax_code"))
+
     def _gained(self) -> DataFrame:
         """The accepted rows, and the baseline too where a company opens a new version."""
         accepted = self.sent_rows().where(F.col("outcome") == ACCEPTED).select(_ROW)
@@ -188,8 +190,7 @@ def deliver(
         differences = pending_rows(extract.select(_ROW), baseline_rows)
         steps.append(partial(write_and_read, differences, f"{scratch}/pending"))
         *_, pending = side_by_side(store.spark, *steps)
-        answered = _answered_requests(pending, receiver, options, folder, scratch)
-        deliveries = write_and_read(reconcile_deliveries(answered), f"{folder.path}/deliveries")
+        deliveries = _deliveries(pending, receiver, options, f"{folder.path}/deliveries")
         comparison = Comparison(extract, expected, baselines, baseline_rows, pending)
         report = build_report(comparison, deliveries, options, folder.number, audit_export)
         report, totals = write_and_total(report, f"{folder.path}/report", **_totals())
@@ -198,16 +199,15 @@ def deliver(
     return SyncRun(store, folder, options, baseline_rows, deliveries, report, totals)
 
 
-def _answered_requests(
-    pending: DataFrame, receiver: Receiver, options: RunOptions, folder: Folder, scratch: str
+def _deliveries(
+    pending: DataFrame, receiver: Receiver | None, options: RunOptions, path: str
 ) -> DataFrame:
     as_sent = payload(options.strict_dates, options.shift_hours)
     chosen = changeset(pending, options.cap)
     requests = build_requests(chosen, options.execution_id_column(), as_sent, options.batch_size)
     if options.dry_run:
-        return unsent(requests)
-    paths = f"{scratch}/requests", f"{folder.path}/responses"
-    return post(requests, receiver, *paths, options.connections, options.requests_per_task)
+        return withhold(requests, path)
+    return post(requests, receiver, path, options.connections, options.requests_per_task)
 
 
 def _expected_companies(store: SyncStore, options: RunOptions) -> DataFrame | None:

@@ -1,8 +1,7 @@
 """Where a sync keeps its audit exports, its snapshots and its state.
 
     exports/<time>-<execution id>/company_id=<id>/   the full extract as CSV
-    runs/<number>-<kind>-<random>/responses/         the receiver's answers, wave by wave
-                                 /deliveries/        every request with its response
+    runs/<number>-<kind>-<random>/deliveries/        every request with its response, wave by wave
                                  /report/            the outcome per company
                                  /snapshot/          the rows that snapshots gained, in ranges
                                  /failed/            the tax codes that failed
@@ -103,7 +102,7 @@ class SyncStore:
         """Each ``tax_code`` that failed in its company's last committed run."""
         last_runs = self.state().selectExpr("company_id", "last_run_number AS run_number")
         codes = self._read(FAILED_CODES, self._of_every_run("failed"))
-        return codes.join(last_runs, last_runs.columns, "left_semi").drop("run_number")
+        return codes.join(last_runs, last_runs.columns, "left_semi").drop("run_number").distinct()
 
     def snapshots(
         self, versions: DataFrame | None = None, company_id: int | None = None

@@ -78,7 +78,7 @@ def test_accepted_rows_are_committed_and_not_sent_again(extract, store, sync):
     assert by_company(first.report, "status", "snapshot_rows") == {1: ("success", 2)}
     assert first.totals["sent_rows"] == 3
     committed = {"snapshot", "state", "commit.json"}
-    assert written(store) == {"exports", "responses", "deliveries", "report", *committed}
+    assert written(store) == {"exports", "deliveries", "report", *committed}
     assert first.report.first().audit_export.endswith("Z-first")
     cursor = store.cursors().collect()
 
