@@ -1,7 +1,9 @@
 """Finding benchmark items, copied or reworded, in a corpus.
 
-Passages of both are compared by their cosine in a latent semantic space (see ``latent``). Each
-close pair is then checked word by word, in the task that read the document; no text is shuffled.
+Passages of both are compared by their cosine in a latent semantic space (see ``latent``). A short
+quote hardly moves that cosine, so quotes are also looked up exactly (see ``quotes``). Each close
+pair and each quote is then checked word by word, in the task that read the document; no text is
+shuffled.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitsync.llm.arrays import run_starts
 from fitsync.llm.batches import arrow_schema, row_key, sliced, unused_name, whole_text
-from fitsync.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Terms, fit_latent_space
+from fitsync.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, Terms, fit_latent_space
+from fitsync.llm.quotes import QuoteIndex
 from fitsync.llm.storage import stored
 
 # The benchmark is searched for in blocks of about this much text, each one broadcast for one scan.
-# The index of a block takes about ten times as much.
+# The index of a block takes about fifteen times as much.
 BLOCK_BYTES = 4 * 1024**2
 
 # Cosines are computed in tiles of 32 MB, however long a text is.
@@ -39,7 +43,7 @@ class LeakRule:
     Its *coverage* is the share of the item's words in their longest common subsequence. ``copied``
     suffices alone. From ``reworded`` on, the stretch must also hold ``answer_share`` of the words
     of the item's answer. For an item without an answer, its rarest third of words stands in. A part
-    of an item counts if ``quoted_words`` of it stand there in a row.
+    of an item counts if ``quoted_words`` of it stand there in a row, whatever the cosine.
 
     Passages are checked from a cosine of ``cosine``. A shorter item can fill only part of a
     passage, and its limit is lower in proportion to the square root of that part. An item of fewer
@@ -144,11 +148,14 @@ class _Index:
         filled[words < rule.min_words] = rule.short_share
         self._item, self._start, self._vectors = (own[words > 0] for own in passages)
         self._limits = (rule.cosine * np.sqrt(filled[words > 0])).astype(np.float32)
+        self._quotes = QuoteIndex(self._items, rule.quoted_words)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """The number of each text that holds an item, and the evidence."""
         terms, best, checked = Terms(texts), {}, set()
-        for text, item, start, cosine in self._candidates(terms):
+        passages = self._space.passages(terms)
+        candidates = chain(self._close(passages), self._quoted(terms, passages))
+        for text, item, start, cosine in candidates:
             known = best.get((text, item), {"coverage": 0})
             # A check looks half an item to either side, so it settles all starts within a quarter.
             quarter = len(self._items.of(item)) // 4 + 1
@@ -160,9 +167,8 @@ class _Index:
                     best[text, item] = {**evidence, "item_id": self._ids[item], "cosine": cosine}
         return ((text, evidence) for (text, _), evidence in best.items())
 
-    def _candidates(self, terms: Terms) -> Iterator[tuple[int, int, int, float]]:
+    def _close(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """Text, item, the word at which the item would start, and the cosine of close passages."""
-        passages = self._space.passages(terms)
         for queries, rows in product(
             _slices(len(self._item), _QUERIES_AT_ONCE),
             _slices(len(passages.text), _PASSAGES_AT_ONCE),
@@ -175,6 +181,19 @@ class _Index:
             found = passages.text[own], self._item[query], start, cosines.take(close)
             yield from zip(*(column.tolist() for column in found))
 
+    def _quoted(self, terms: Terms, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+        """The same for quotes. One check serves all those that put an item at about one place."""
+        for quotes in self._quotes.find(terms):
+            start = quotes.in_text - quotes.in_item
+            keys = start // STRIDE, quotes.item, quotes.text
+            order = np.lexsort(keys)
+            kept = order[np.any([run_starts(key[order]) for key in keys], axis=0)]
+            text, in_text, item, in_item = (column[kept] for column in quotes)
+            own = passages.vectors[_passage_at(passages.text, text, in_text)]
+            query = self._vectors[_passage_at(self._item, item, in_item)]
+            found = text, item, start[kept], np.einsum("ij,ij->i", own, query)
+            yield from zip(*(column.tolist() for column in found))
+
     def _check(self, words: np.ndarray, item: int, start: int) -> dict | None:
         wanted, rule = self._items.of(item), self._rule
         if len(wanted) < rule.min_words and not _fills(words, wanted, rule.short_share):
@@ -208,6 +227,12 @@ def _slices(count: int, size: int) -> list[slice]:
     return [slice(first, first + size) for first in range(0, count, size)]
 
 
+def _passage_at(owners: np.ndarray, text: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The last passage of each text to start at or before a word. ``owners`` are their texts."""
+    last = np.searchsorted(owners, text, "right") - 1
+    return np.minimum(np.searchsorted(owners, text) + word // STRIDE, last)
+
+
 def _fills(words: np.ndarray, item: np.ndarray, share: float) -> bool:
     """Whether the item stands in the text word for word, and is at least this share of it."""
     return len(item) >= share * len(words) and tuple(item) in _runs(words.tolist(), len(item))

@@ -71,6 +71,30 @@ def test_half_an_item_is_found_and_so_is_one_between_repeated_words(spark, space
     assert pairs(find_leaks(documents(spark, texts), benchmark, space=space)) == {(0, 5), (1, 0)}
 
 
+def test_every_quote_of_thirteen_words_or_more_is_found(spark, space):
+    prose, texts, planted = Prose(21), [], set()
+    items = [prose.text(size) for size in (48, 60, 200, 700)]
+    for length in [*range(12, 26)] * 2:
+        for item, words in enumerate(map(str.split, items)):
+            first = prose.dice.randrange(len(words) - length + 1)
+            before, after = (prose.text(prose.dice.randrange(150)) for _ in range(2))
+            planted |= {(len(texts), item)} if length >= 13 else set()
+            texts.append(f"{before} quote {' '.join(words[first : first + length])} end {after}")
+    docs, benchmark = documents(spark, texts), table(spark, list(enumerate(items)), ITEM)
+    exhaustive = pairs(find_leaks(docs, benchmark, LeakRule(cosine=-9), space))
+    assert pairs(find_leaks(docs, benchmark, space=space)) == exhaustive == planted
+
+
+def test_a_quote_counts_for_every_item_that_has_it_but_not_across_texts(spark, space):
+    prose = Prose(22)
+    head, tail = prose.text(6), prose.text(7)
+    items = [(item, f"{prose.text(40)} {head} {tail}") for item in range(30)]
+    texts = [f"{prose.text(60)} {head}", f"{tail} {prose.text(60)}", f"{head} {tail} {ITEMS[5]}"]
+    docs = documents(spark, texts, partitions=1).sortWithinPartitions("doc_id")
+    leaks = find_leaks(docs, table(spark, items, ITEM), space=space)
+    assert pairs(leaks) == {(2, item) for item, _ in items}
+
+
 def test_a_loose_match_counts_only_with_the_answer(spark, space):
     question = " ".join(f"clue{number}" for number in range(30))
     reworded = question.replace("clue1", "hint1")
