@@ -1,4 +1,14 @@
-"""The wording by which licences are recognised: their usual short notices and standard headers."""
+"""The wording by which licences are recognised: full texts, short notices and standard headers."""
+
+import re
+from importlib.resources import files
+
+# The published texts, by SPDX identifier.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (files("fitsync.llm") / "license_texts").iterdir()
+    if file.name.endswith(".txt")
+}
 
 # Says only that no licence is granted, so any grant in the same file takes precedence.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -49,6 +59,48 @@ def _named(name: str) -> tuple[str, ...]:
     return (f"Licensed under the {name}.", f"Released under the {name}.")
 
 
+def _affero_text() -> str:
+    """An approximation of the published text: the GPL under the other name, and section 13."""
+    return re.sub(r"(?i)GNU\s+(?=General)", "GNU Affero ", FULL_TEXTS["GPL-3.0"]) + (
+        "Remote Network Interaction. Notwithstanding any other provision of this License, if you "
+        "modify the Program, your modified version must prominently offer all users interacting "
+        "with it remotely through a computer network (if your version supports such interaction) "
+        "an opportunity to receive the Corresponding Source of your version by providing access "
+        "to the Corresponding Source from a network server at no charge, through some standard or "
+        "customary means of facilitating copying of software."
+    )
+
+
+def _creative_commons_text(*elements: str) -> str:
+    """An approximation of the published text: BY-SA with the clauses of these elements."""
+    clauses = {
+        "NonCommercial": "The licensed rights are for NonCommercial purposes only. NonCommercial "
+        "means not primarily intended for or directed towards commercial advantage or monetary "
+        "compensation. The exchange of the Licensed Material for other material by digital "
+        "file-sharing is NonCommercial provided there is no payment of monetary compensation in "
+        "connection with the exchange.",
+        "NoDerivatives": "You may produce and reproduce, but not Share, Adapted Material. You do "
+        "not have permission under this Public License to Share Adapted Material.",
+    }
+    name = "-".join(["Attribution", *elements])
+    paragraphs = FULL_TEXTS["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", name).split("\n\n")
+    if "ShareAlike" not in elements:
+        share_alike = re.compile(r"ShareAlike|BY-SA|Elements|Adapter's\s+License\s+You\s+apply")
+        paragraphs = [paragraph for paragraph in paragraphs if not share_alike.search(paragraph)]
+    return "\n\n".join([*paragraphs, *filter(None, map(clauses.get, elements))])
+
+
+# These differ from a relative in a few clauses. Without a long text they would be taken for it.
+_LONG_TEXTS = {
+    "AGPL-3.0": _affero_text(),
+    "CC-BY-4.0": _creative_commons_text(),
+    "CC-BY-NC-4.0": _creative_commons_text("NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons_text("NonCommercial", "NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons_text("NonCommercial", "ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons_text("NoDerivatives"),
+    **FULL_TEXTS,
+}
+
 _WORDINGS = {
     "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3"),
     "Apache-2.0": (
@@ -105,8 +157,14 @@ _WORDINGS = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
+
+def _templates(name: str) -> tuple[str, ...]:
+    texts = f"SPDX-License-Identifier: {name}", _LONG_TEXTS.get(name), *_WORDINGS.get(name, ())
+    return tuple(filter(None, texts))
+
+
 # Each licence under its SPDX identifier, which is also one of the ways to name it.
 TEMPLATES = {
-    **{name: (f"SPDX-License-Identifier: {name}", *texts) for name, texts in _WORDINGS.items()},
+    **{name: _templates(name) for name in sorted({*_WORDINGS, *_LONG_TEXTS})},
     ALL_RIGHTS_RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }

@@ -39,7 +39,8 @@ def scan_licenses(
     A file's *notices* are its opening comment and each of its lines, wherever they use a legal
     word; the whole text of a file named like LICENSE or COPYING is one too. Each notice gets the
     template with the highest TF-IDF cosine, if that reaches ``min_similarity``. Of a file's
-    matches a grant beats "all rights reserved", then the higher cosine wins, then the first name.
+    matches a grant beats "all rights reserved", then the whole text of a licence file beats its
+    parts, which may name other licences, then the higher cosine wins, then the first name.
     A file without a match inherits from the licence file in its nearest directory that has one. A
     licence file that matches nothing is ``NOASSERTION``, and hides those further up.
 
@@ -54,19 +55,21 @@ def scan_licenses(
         texts = files.select("doc_id", "path", F.lower(whole_text()).alias("text"))
         texts = texts.withColumn("is_license_file", is_license_file)
         scanned = store(texts.withColumn("notices", _notices()).drop("text"))
-        scanned = scanned.withColumn("wording", F.unhex(F.md5(F.to_json("notices"))))
+        read = ["is_license_file", "notices"]
+        scanned = scanned.withColumn("wording", F.unhex(F.md5(F.to_json(F.struct(*read)))))
         # Notices repeat across millions of files, so each distinct set is matched once.
-        wordings = scanned.where(F.size("notices") > 0).select("wording", "notices").distinct()
+        wordings = scanned.where(F.size("notices") > 0).select("wording", *read).distinct()
         matches = store(_best_matches(wordings, _vectors(spark, templates, store), min_similarity))
         return stored(_inherited(store(_with_own_license(scanned, matches))))
 
 
 def _notices() -> Column:
+    """A text's different notices. In a licence file the first one is the whole text."""
     text = F.col("text")
     parts = F.array_append(F.split(text, r"[\r\n]+"), F.regexp_extract(text, _OPENING_COMMENT, 1))
     legal = F.when(text.rlike(_LEGAL_WORD), F.filter(parts, lambda part: part.rlike(_LEGAL_WORD)))
     whole = F.when(F.col("is_license_file"), text)
-    return F.array_distinct(F.array_compact(F.array_append(legal.otherwise(F.array(whole)), whole)))
+    return F.array_distinct(F.array_compact(F.concat(F.array(whole), legal.otherwise(F.array()))))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -101,7 +104,9 @@ def _best_matches(
     wordings: DataFrame, vectors: tuple[DataFrame, Column], min_similarity: float
 ) -> DataFrame:
     vocabulary, unknown_idf = vectors
-    notices = wordings.select("wording", F.posexplode("notices").alias("notice", "text"))
+    notices = wordings.select("*", F.posexplode("notices").alias("place", "text"))
+    is_part = (~F.col("is_license_file") | (F.col("place") > 0)).alias("is_part")
+    notices = notices.select("wording", F.struct("place", is_part).alias("notice"), "text")
     # All that follows groups by wording first, so this one shuffle serves every step.
     terms = _term_frequencies(notices.repartition("wording"), "wording", "notice")
     weight = F.col("frequency") * F.coalesce("idf", unknown_idf)
@@ -115,14 +120,15 @@ def _best_matches(
     cosine = F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("similarity")
     cosines = products.groupBy("wording", "notice", "template", "license").agg(cosine)
     close = cosines.where(F.col("similarity") >= min_similarity)
-    best = F.min_by(F.struct("license", "similarity"), _precedence())
+    best = F.min_by(F.struct("license", "similarity"), _precedence("notice.is_part"))
     return close.groupBy("wording").agg(best.alias("best")).select("wording", "best.*")
 
 
-def _precedence(*tie_breaks: str) -> Column:
+def _precedence(*ranks: str) -> Column:
+    """Least for the match that wins. ``ranks`` count before the similarity."""
     name = F.col("license")
     return F.struct(
-        name == UNRECOGNISED, name == ALL_RIGHTS_RESERVED, -F.col("similarity"), name, *tie_breaks
+        name == UNRECOGNISED, name == ALL_RIGHTS_RESERVED, *ranks, -F.col("similarity"), name
     )
 
 
@@ -147,7 +153,7 @@ def _inherited(files: DataFrame) -> DataFrame:
     declared = (
         files.where("is_license_file")
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.min_by(stated, _precedence("path")).alias("stated"))
+        .agg(F.min_by(stated, F.struct(_precedence(), "path")).alias("stated"))
     )
     steps = F.split("directory", "/")
     ancestors = F.transform(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitsync.llm import storage
-from fitsync.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from fitsync.llm.license_templates import ALL_RIGHTS_RESERVED, FULL_TEXTS, TEMPLATES
 from fitsync.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_ROWS, Prose, by_id, table
 
@@ -29,7 +29,10 @@ def header(name: str, mark: str) -> str:
 
 def test_every_template_is_told_from_its_neighbours(spark):
     listed = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
-    files = {f"{n}.txt": f"{FILLER}\n{text}\n{FILLER}" for n, (_, text) in enumerate(listed)}
+    files = dict(
+        (f"{n}/LICENSE", text) if "\n" in text else (f"{n}.txt", f"{FILLER}\n{text}\n{FILLER}")
+        for n, (_, text) in enumerate(listed)
+    )
     assert [row.license for row in scanned(spark, files)] == [name for name, _ in listed]
 
 
@@ -49,6 +52,25 @@ def test_headers_reworded_notices_and_mere_mentions(spark):
     assert [row.license for row in scanned(spark, files)] == list(cases.values())
 
 
+def test_a_licence_file_with_the_full_text_passes_that_licence_down(spark):
+    files = {}
+    for name, text in FULL_TEXTS.items():
+        # As projects ship them: under their own name, wrapped anew and without the appendix.
+        terms = textwrap.fill(text.partition("END OF TERMS AND CONDITIONS")[0], 60)
+        for folder, own in (("as_published", text), ("edited", f"(c) 2020 Ada Verdi\n\n{terms}")):
+            files |= {f"{name}/{folder}/COPYING": own, f"{name}/{folder}/src/main.c": "int x;"}
+    assert {"GPL-2.0", "LGPL-2.1", "CC0-1.0", "Apache-2.0", "MPL-2.0"} <= FULL_TEXTS.keys()
+    rows = scanned(spark, files)
+    assert {row.path: row.license for row in rows} == {path: path.split("/")[0] for path in files}
+    assert min(row.similarity for row in rows) > 0.85
+
+
+def test_the_whole_text_of_a_licence_file_outranks_its_lines(spark):
+    text = f"{header('MIT', '')}\nThe fonts:\nLicensed under the Apache License, Version 2.0."
+    rows = scanned(spark, {"a/LICENSE": text, "b/notes.txt": text})
+    assert [row.license for row in rows] == ["MIT", "Apache-2.0"]
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     templates = {"one": ["license to fish and to fish"], "two": ["license to hunt"]}
     notice = "a license to fish"
