@@ -22,10 +22,20 @@ MAX_TEMPLATE_CHARS = 4 * 1024**2
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 _LEGAL_WORD = r"licen[cs]|copyright|rights reserved|public domain|creative commons|redistribut"
-_OPENING_COMMENT = (
-    r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}"
-    r"|(?:#|//|--|;).*?(?=\n(?![ \t]*+(?:#|//|--|;|\r?\n))|\z))"
+# A notice goes on through grants, conditions and disclaimers, which need not use a legal word.
+_LEGAL_CONTEXT = (
+    rf"{_LEGAL_WORD}|permi[st]|distribut|conditions|warrant|liab|merchantab|disclaim|damages"
+    r"|[gm]pl\b"
 )
+_BLOCK_COMMENT = r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|\"{3}.*?\"{3}|'{3}.*?'{3}"
+_COMMENT_LINE = r"[ \t]*+(?:#(?!!)|//|--|;|%|\*).*+"
+_LINE_COMMENTS = rf"(?dm)^{_COMMENT_LINE}(?:\n\s*+{_COMMENT_LINE})*+"
+# Nothing else may set a notice off from the text around it, so its lines are found by their words.
+_LEGAL_LINE = rf"(?=.*?(?:{_LEGAL_CONTEXT})).*+"
+_NEARBY_LEGAL_LINES = rf"(?dm)^{_LEGAL_LINE}(?:(?:\n++.*+){{0,4}}?\n++{_LEGAL_LINE})*+"
+_FIRST_TO_LAST_LEGAL_LINE = rf"(?dm)^{_LEGAL_LINE}(?s:.*)\n{_LEGAL_LINE}"
+# An empty line, or one with nothing but the marks of a comment or a rule.
+_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 _TERM = r"\d[\d.]*\d|\d|\p{L}+"
 
 Templates = Mapping[str, Sequence[str]]
@@ -36,11 +46,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each row of ``doc_id``, ``path`` and ``text`` its licence.
 
-    A file's *notices* are its opening comment and each of its lines, wherever they use a legal
-    word; the whole text of a file named like LICENSE or COPYING is one too. Each notice gets the
-    template with the highest TF-IDF cosine, if that reaches ``min_similarity``. Of a file's
-    matches a grant beats "all rights reserved", then the whole text of a licence file beats its
-    parts, which may name other licences, then the higher cosine wins, then the first name.
+    A file's *notices* are its lines, comments, paragraphs and runs of legal lines or paragraphs,
+    anywhere in the text, that use a legal word; the whole text of a file named like LICENSE or
+    COPYING is one too. Each notice gets the template with the highest TF-IDF cosine, if that
+    reaches ``min_similarity``. Of a file's matches a grant beats "all rights reserved", then the
+    whole text of a licence file beats its parts, which may name other licences, then the higher
+    cosine wins, then the first name.
+
     A file without a match inherits from the licence file in its nearest directory that has one. A
     licence file that matches nothing is ``NOASSERTION``, and hides those further up.
 
@@ -54,22 +66,41 @@ def scan_licenses(
     with workspace(spark) as store:
         texts = files.select("doc_id", "path", F.lower(whole_text()).alias("text"))
         texts = texts.withColumn("is_license_file", is_license_file)
-        scanned = store(texts.withColumn("notices", _notices()).drop("text"))
+        notices = F.when(is_license_file, F.array("text")).otherwise(_notices(F.col("text")))
+        scanned = store(texts.withColumn("notices", notices).drop("text"))
         read = ["is_license_file", "notices"]
         scanned = scanned.withColumn("wording", F.unhex(F.md5(F.to_json(F.struct(*read)))))
         # Notices repeat across millions of files, so each distinct set is matched once.
         wordings = scanned.where(F.size("notices") > 0).select("wording", *read).distinct()
+        # Stored, or Spark would push a filter on the parts below the distinct and cut every copy.
+        wordings = _with_parts_of_license_files(store(wordings))
         matches = store(_best_matches(wordings, _vectors(spark, templates, store), min_similarity))
         return stored(_inherited(store(_with_own_license(scanned, matches))))
 
 
-def _notices() -> Column:
-    """A text's different notices. In a licence file the first one is the whole text."""
-    text = F.col("text")
-    parts = F.array_append(F.split(text, r"[\r\n]+"), F.regexp_extract(text, _OPENING_COMMENT, 1))
-    legal = F.when(text.rlike(_LEGAL_WORD), F.filter(parts, lambda part: part.rlike(_LEGAL_WORD)))
-    whole = F.when(F.col("is_license_file"), text)
-    return F.array_distinct(F.array_compact(F.concat(F.array(whole), legal.otherwise(F.array()))))
+def _with_parts_of_license_files(wordings: DataFrame) -> DataFrame:
+    """Add the parts after the whole text. These files are mostly copies, so each is cut once."""
+    own = F.col("notices")
+    with_parts = F.when(F.col("is_license_file"), F.array_union(own, _notices(own[0])))
+    return wordings.withColumn("notices", with_parts.otherwise(own))
+
+
+def _notices(whole: Column) -> Column:
+    text = F.regexp_replace(whole, r"\r\n?", "\n")
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    # No carriage return is left in the text, so one can stand for each paragraph that ends a run.
+    marked = F.transform(
+        paragraphs, lambda part: F.when(part.rlike(_LEGAL_CONTEXT), part).otherwise("\r")
+    )
+    blocks = _BLOCK_COMMENT, _LINE_COMMENTS, _NEARBY_LEGAL_LINES, _FIRST_TO_LAST_LEGAL_LINE
+    parts = F.concat(
+        F.split(text, "\n"),
+        paragraphs,
+        F.split(F.array_join(marked, "\n"), r"\n?\r\n?"),
+        *[F.regexp_extract_all(text, F.lit(block), 0) for block in blocks],
+    )
+    legal = F.array_distinct(F.filter(parts, lambda part: part.rlike(_LEGAL_WORD)))
+    return F.when(whole.rlike(_LEGAL_WORD), legal).otherwise(F.array())
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:

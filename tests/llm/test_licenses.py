@@ -29,10 +29,7 @@ def header(name: str, mark: str) -> str:
 
 def test_every_template_is_told_from_its_neighbours(spark):
     listed = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
-    files = dict(
-        (f"{n}/LICENSE", text) if "\n" in text else (f"{n}.txt", f"{FILLER}\n{text}\n{FILLER}")
-        for n, (_, text) in enumerate(listed)
-    )
+    files = {f"{n}.txt": f"{FILLER}\n{text}\n{FILLER}" for n, (_, text) in enumerate(listed)}
     assert [row.license for row in scanned(spark, files)] == [name for name, _ in listed]
 
 
@@ -52,6 +49,33 @@ def test_headers_reworded_notices_and_mere_mentions(spark):
     assert [row.license for row in scanned(spark, files)] == list(cases.values())
 
 
+def test_a_wrapped_notice_is_read_whole_wherever_it_stands(spark):
+    prose, cases = textwrap.fill(FILLER), {}
+    names = "MIT BSD-2-Clause BSD-3-Clause GPL-2.0 GPL-3.0 LGPL-2.1 ISC MPL-2.0 Apache-2.0"
+    for name in names.split():
+        plain = textwrap.fill(TEMPLATES[name][-1], 76)
+        texts = [
+            f"<?php\n/*\n{header(name, ' *')} */\necho 1;",
+            f'<?xml version="1.0"?>\n<!--\n{header(name, "")}-->\n<a/>',
+            f"package x;\n{header(name, '//')}class X {{}}".replace("\n", "\r\n"),
+            f'#!/usr/bin/env python\n"""\n{header(name, "")}"""\nimport os',
+            f"/* First. */\n{prose}\n/*\n{header(name, ' *')} */",
+            f"{prose}\n\n{plain}\n\n{prose}",
+            "\n\n".join([prose, *map(textwrap.fill, TEMPLATES[name][-1].split(": ")), prose]),
+            f"{prose}\n{plain}\n{prose}\nA driving license lay under the sofa.",
+        ]
+        cases |= dict.fromkeys(texts, name)
+    files = {f"{number}.txt": text for number, text in enumerate(cases)}
+    assert [row.license for row in scanned(spark, files)] == list(cases.values())
+
+
+def test_a_notice_is_found_after_very_many_lines_and_unclosed_comments(spark):
+    lines = ["# no license here\n", "/* x\n", "\n", "-\n"]
+    notice = f"\n{textwrap.fill(FILLER)}\n\n{header('MIT', '')}"
+    files = {f"{number}.txt": line * 20_000 + notice for number, line in enumerate(lines)}
+    assert [row.license for row in scanned(spark, files)] == ["MIT"] * len(lines)
+
+
 def test_a_licence_file_with_the_full_text_passes_that_licence_down(spark):
     files = {}
     for name, text in FULL_TEXTS.items():
