@@ -9,6 +9,7 @@ shuffled.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitsync.llm.arrays import run_starts
+from fitsync.llm.arrays import distinct, run_starts
 from fitsync.llm.batches import arrow_schema, row_key, sliced, unused_name, whole_text
 from fitsync.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, Terms, fit_latent_space
 from fitsync.llm.quotes import QuoteIndex
@@ -43,12 +44,14 @@ class LeakRule:
     Its *coverage* is the share of the item's words in their longest common subsequence. ``copied``
     suffices alone. From ``reworded`` on, the stretch must also hold ``answer_share`` of the words
     of the item's answer. For an item without an answer, its rarest third of words stands in. A part
-    of an item counts if ``quoted_words`` of it stand there in a row, whatever the cosine.
+    of an item counts if ``quoted_words`` of it stand there in a row, whatever the cosine. In such a
+    quote, two characters of Chinese or Japanese are one word.
 
     Passages are checked from a cosine of ``cosine``. A shorter item can fill only part of a
     passage, and its limit is lower in proportion to the square root of that part. An item of fewer
-    than ``min_words`` could be written by chance. It counts only where it stands word for word and
-    makes up ``short_share`` of the whole text.
+    than ``min_words`` could be written by chance. It counts where it stands word for word, in a
+    text of any length, if its answer stands beside it or the summed IDF of its words is above the
+    highest that one word can have. Failing both, it must make up ``short_share`` of the text.
     """
 
     cosine: float = 0.4
@@ -148,7 +151,11 @@ class _Index:
         filled[words < rule.min_words] = rule.short_share
         self._item, self._start, self._vectors = (own[words > 0] for own in passages)
         self._limits = (rule.cosine * np.sqrt(filled[words > 0])).astype(np.float32)
-        self._quotes = QuoteIndex(self._items, rule.quoted_words)
+        lengths = np.maximum(np.diff(self._items.bounds), 1)
+        terms_per_word = lengths / (lengths - self._items.unspaced / 2)
+        self._quoted_terms = np.rint(rule.quoted_words * terms_per_word).astype(np.int64)
+        self._quotes = QuoteIndex(self._items, self._quoted_terms)
+        self._highest_idf = np.abs(space.signed_idf).max()
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """The number of each text that holds an item, and the evidence."""
@@ -196,11 +203,11 @@ class _Index:
 
     def _check(self, words: np.ndarray, item: int, start: int) -> dict | None:
         wanted, rule = self._items.of(item), self._rule
-        if len(wanted) < rule.min_words and not _fills(words, wanted, rule.short_share):
-            return None
         slack = len(wanted) // 2
         stretch = words[max(start - PASSAGE_WORDS // 2 - slack, 0) :]
         stretch = stretch[: len(wanted) + 2 * slack + 3 * PASSAGE_WORDS // 2].tolist()
+        if len(wanted) * rule.quoted_words < rule.min_words * self._quoted_terms[item]:
+            return self._check_short(stretch, item, len(words))
         own, present = wanted.tolist(), set(stretch)
         if sum(word in present for word in own) < min(rule.reworded * len(own), rule.quoted_words):
             return None
@@ -209,11 +216,27 @@ class _Index:
         answer_found = len(answer & present) >= rule.answer_share * len(answer)
         if (
             coverage >= (rule.reworded if answer_found else rule.copied)
-            or _runs(own, rule.quoted_words) & _runs(stretch, rule.quoted_words)
+            or _runs(own, self._quoted_terms[item]) & _runs(stretch, self._quoted_terms[item])
         ):
             return {"coverage": coverage, "answer_found": answer_found}
         return None
 
+    def _check_short(self, stretch: list[int], item: int, text_words: int) -> dict | None:
+        wanted, rule = self._items.of(item), self._rule
+        own = wanted.tolist()
+        if tuple(own) not in _runs(stretch, len(own)):
+            return None
+        # A question may name its own answer, so only the words around it count.
+        beside, answer = Counter(stretch) - Counter(own), set(self._answers.of(item).tolist())
+        answer_found = len(answer & beside.keys()) >= rule.answer_share * len(answer)
+        if (
+            (answer and answer_found)
+            or len(own) >= rule.short_share * text_words
+            or self._space.rarity(distinct(wanted)).sum() > self._highest_idf
+        ):
+            return {"coverage": 1.0, "answer_found": answer_found}
+        return None
+
     def _answer_words(self, item: int) -> set[int]:
         words = self._answers.of(item)
         if not len(words):
@@ -233,11 +256,6 @@ def _passage_at(owners: np.ndarray, text: np.ndarray, word: np.ndarray) -> np.nd
     return np.minimum(np.searchsorted(owners, text) + word // STRIDE, last)
 
 
-def _fills(words: np.ndarray, item: np.ndarray, share: float) -> bool:
-    """Whether the item stands in the text word for word, and is at least this share of it."""
-    return len(item) >= share * len(words) and tuple(item) in _runs(words.tolist(), len(item))
-
-
 def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[shift:] for shift in range(length))))
 

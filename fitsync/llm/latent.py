@@ -35,7 +35,11 @@ _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(25
 
 
 class Terms:
-    """The words of some texts, without case and punctuation, as hashes."""
+    """The words of some texts, without case and punctuation, as hashes.
+
+    Chinese and Japanese have no spaces, so each of their characters is a term. ``unspaced`` is the
+    number of those in each text.
+    """
 
     def __init__(self, texts: pa.Array):
         data, bounds = text_bytes(pc.utf8_lower(texts))
@@ -43,8 +47,11 @@ class Terms:
         # U+0080 to U+00BF and U+2000 to U+2FFF hold typographic spaces, quotes, dashes and signs.
         for lead, length in ((0xC2, 2), (0xE2, 3)):
             in_word[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
-        words = Words.marked(data, bounds, in_word)
-        self.hashes, self.bounds = words.hashes(), words.bounds
+        characters, marks = _unspaced(data)
+        in_word[marks[:, None] + np.arange(3)] = False
+        words = Words.marked(data, np.concatenate([bounds, characters, characters + 3]), in_word)
+        self.hashes, self.bounds = words.hashes(), words.bounds[: len(bounds)]
+        self.unspaced = np.diff(np.searchsorted(characters, bounds))
 
     def of(self, text: int) -> np.ndarray:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
@@ -155,5 +162,16 @@ def _signed_idf(docs: DataFrame) -> np.ndarray:
     return (signs * idf).astype(np.float32)
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ideographs and kana start, and where their punctuation does. Each has three bytes."""
+    firsts = np.flatnonzero(data >= 0xE3)
+    firsts = firsts[data[firsts] <= 0xEF]
+    codes = (data[firsts[:, None] + np.arange(3)] & [0x0F, 0x3F, 0x3F]) @ [4096, 64, 1]
+    points, place = np.unique(codes, return_inverse=True)
+    is_letter = np.array([chr(point).isalnum() for point in points.tolist()], bool)[place]
+    is_unspaced, is_full_width = codes < 0xA000, (codes >= 0xFF00) & (codes <= 0xFF65)
+    return firsts[is_unspaced & is_letter], firsts[(is_unspaced | is_full_width) & ~is_letter]
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _CELL_BITS)).view(np.int64)

@@ -24,9 +24,9 @@ class Quotes(NamedTuple):
 
 
 class QuoteIndex:
-    """Every different run of ``words`` words in each item. A shorter item is a single run."""
+    """Every different run of ``words[item]`` words in each item. A shorter item is a single run."""
 
-    def __init__(self, items: Terms, words: int):
+    def __init__(self, items: Terms, words: np.ndarray):
         lengths = np.diff(items.bounds)
         item, place = unroll(lengths)
         widths = np.minimum(lengths, words)[item]

@@ -1,5 +1,7 @@
 """Benchmark items are found when copied or reworded, and clean texts are left alone."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -105,12 +107,29 @@ def test_a_loose_match_counts_only_with_the_answer(spark, space):
     assert found == {0: (0.63, True), 2: (1.0, False)}
 
 
-def test_a_short_item_counts_only_word_for_word_in_a_text_that_it_fills(spark, space):
+def test_a_short_item_of_rare_words_counts_word_for_word_in_any_text(spark, space):
     question = "Who painted the harbour gate?"
     reordered = "The harbour gate, who painted?"
     texts = [question.upper(), f"Quiz: {question} Nobody.", reordered, f"{question} {ITEMS[0]}"]
     leaks = find_leaks(documents(spark, texts), table(spark, [(0, question)], ITEM), space=space)
-    assert pairs(leaks) == {(0, 0), (1, 0)}
+    assert pairs(leaks) == {(0, 0), (1, 0), (3, 0)}
+
+
+def test_a_short_item_of_common_words_needs_its_answer_beside_it(spark, space):
+    first, second = (word for word, _ in Counter(" ".join(TEXTS).split()).most_common(2))
+    question, filler = f"{first} {second}?", "filler " * 200
+    texts = [f"{filler}{question} Forty-two. {filler}", f"{filler}{question} {filler} Forty-two."]
+    items = [(0, question, "forty two"), (1, question, None), (2, question, second)]
+    benchmark = table(spark, items, f"{ITEM}, answer string")
+    assert pairs(find_leaks(documents(spark, texts), benchmark, space=space)) == {(0, 0)}
+
+
+def test_an_item_without_spaces_is_found_inside_a_longer_clause(spark, space):
+    # A question made up for the test.
+    question = "港口的大门是哪一位画家在春天画成的，他后来又搬到了哪座城市？"
+    texts = [f"{ITEMS[5]} 老师问{part}请回答" for part in (question.replace("，", ", "), question[:14])]
+    leaks = find_leaks(documents(spark, texts), table(spark, [(0, question)], ITEM), space=space)
+    assert pairs(leaks) == {(0, 0)}
 
 
 def test_a_reworded_item_as_long_as_a_book_is_found(spark, space):
