@@ -1,9 +1,9 @@
 """Scoring texts with an n-gram model whose counts are held in a log-frequency Bloom filter.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-text. They are counted exactly, by 63-bit hashes. Longer n-grams have their counts lowered by one
-and quantised into the filter (see ``bloom_filter``). The discount keeps a training text from
-explaining itself, and lets the many n-grams that were seen once take no room.
+text. They are counted exactly, by 63-bit hashes. Longer n-grams have their counts quantised into
+the filter (see ``bloom_filter``), also those seen once. Counts are discounted when they are read,
+which limits how far a training text explains itself.
 """
 
 from __future__ import annotations
@@ -75,10 +75,12 @@ class Smoothing:
     """Jelinek-Mercer interpolation that trusts a context more the more often it was seen.
 
     A context gets up to ``weight`` against the shorter ones, and half of that at ``half_count``.
+    Each count is first lowered by ``discount``.
     """
 
     weight: float = 0.6
     half_count: float = 200.0
+    discount: float = 0.75
 
 
 def train_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
@@ -101,7 +103,7 @@ def train_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
             return tally(*records_of(own, _TALLY[is_ngram]).values())
 
         fingerprints, counts = totals(is_ngram=True)
-        words = build_filter(fingerprints[counts > 1], counts[counts > 1] - 1)
+        words = build_filter(fingerprints, counts)
         hashes, counts = totals(is_ngram=False)
         part = {
             "shard": blocks["shard"][0].as_py(),
@@ -250,9 +252,10 @@ def _scores(
     tokens: _Tokens, counts: list[np.ndarray], totals: Totals, smoothing: Smoothing
 ) -> dict:
     base = (counts[0] + 1) / (totals.tokens + totals.vocabulary + 1)
-    probability, shorter = base, np.maximum(counts[0] - 1, 0)
+    probability, shorter = base, np.maximum(counts[0] - smoothing.discount, 0)
     for length, probed in enumerate(counts[1:], 2):
         context = np.roll(shorter, 1) * tokens.ends_ngram(length)
+        probed = np.maximum(probed - smoothing.discount, 0)
         # No n-gram is more frequent than its two parts, which undoes most false hits.
         shorter = np.minimum(probed, np.minimum(shorter, context))
         trust = smoothing.weight / (context + smoothing.half_count)

@@ -27,10 +27,11 @@ def exact_score(counts: Counter, text: str, smoothing: Smoothing = Smoothing())
     """The same model from a dictionary, so without false hits."""
 
     def held(gram: tuple) -> float:
-        count = max(counts[gram] - 1, 0)
+        count = counts[gram]
         if len(gram) == 1 or not count:
-            return count
-        return min((3 * 2 ** (count.bit_length() - 1) - 1) / 2, held(gram[1:]), held(gram[:-1]))
+            return max(count - smoothing.discount, 0)
+        quantised = (3 * 2 ** (count.bit_length() - 1) - 1) / 2
+        return min(quantised - smoothing.discount, held(gram[1:]), held(gram[:-1]))
 
     total = 1 + sum(count + 1 for gram, count in counts.items() if len(gram) == 1)
     tokens, score = (None, *words_of(text, True), None), 0.0
@@ -65,6 +66,14 @@ def test_scores_are_close_to_those_from_exact_counts(spark, model):
     assert scores == pytest.approx([exact_score(counts, text) for text in HELD_OUT], rel=0.02)
 
 
+def test_ngrams_seen_once_score_above_unseen_ones(spark):
+    words = [f"word{number}" for number in range(50)]
+    seen, unseen = " ".join(words), " ".join(reversed(words))
+    once = train_ngrams(documents(spark, [seen]))
+    known, new = by_id(score_texts(documents(spark, [seen, unseen]), once))
+    assert known.score > new.score + 0.1
+
+
 def test_word_order_matters_to_the_model_but_not_to_its_base(spark, model):
     shuffled = " ".join(sorted(HELD_OUT[0].split(), key=lambda _: PROSE.dice.random()))
     fluent, salad = by_id(score_texts(documents(spark, [HELD_OUT[0], shuffled]), model))
