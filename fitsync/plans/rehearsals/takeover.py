@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.functions.responses import ACCEPTED
 from fitsync.plans.archive.versions import Archive, newest_versions
 from fitsync.plans.rehearsals.rollout import RUN_COUNTS, numbered_runs
-from fitsync.plans.rehearsals.stand_in import (
-    receiver_in_outage,
-    stand_in_accepts,
-    stand_in_receiver,
-)
+from fitsync.plans.rehearsals.stand_in import receiver_in_outage, stand_in_receiver
 from fitsync.plans.run_log.runs import logged_cursors, run_log
 from fitsync.session import materialize, new_folder, side_by_side
 from fitsync.sources.snapshot_documents import read_documents, write_cursors, write_documents
@@ -22,6 +16,7 @@ from fitsync.sync.changes import flag_known, merge_snapshot, pending_rows
 from fitsync.sync.drain import forecast_drain
 from fitsync.sync.handover import export_store, import_store
 from fitsync.sync.options import DEFAULT_CAP, RunOptions, utc_now, version_at
+from fitsync.sync.receivers import Receiver
 from fitsync.sync.run import deliver, freeze_extract, run_sync
 from fitsync.sync.store import SyncStore
 
@@ -166,16 +161,20 @@ def backlog_drain(
     location: str,
     output: str | None = None,
     cap: int = DEFAULT_CAP,
-    accepts: Callable[[str], Column] = stand_in_accepts,
+    receiver: Receiver = stand_in_receiver,
 ) -> DataFrame:
     """Which rows capped runs would clear, and which would stay blocked behind failing ones.
 
-    ``accepts`` gives the receiver's verdict on a column of tax codes. The snapshots that these runs
-    would end with are committed to a new store at ``output``.
+    Every pending row is really posted to ``receiver`` once, in an uncapped pass, for its verdict.
+    The snapshots that the capped runs would end with are committed to a new store at ``output``.
     """
     archive = Archive(spark, location)
     pending = materialize(archive.pending())
-    fates = forecast_drain(pending.withColumn("accepted", accepts("fiscal_code")), cap)
+    trial, extract = take_over(archive, None)
+    sent = deliver(extract, trial, receiver, RunOptions(cap=None, audit=False)).sent_rows()
+    equal_rows, accepted = ["company_id", "_hash"], F.bool_or(F.col("outcome") == ACCEPTED)
+    verdicts = materialize(sent.groupBy(*equal_rows).agg(accepted.alias("accepted")))
+    fates = forecast_drain(pending.join(verdicts, equal_rows), cap)
     cleared = pending.join(fates.where("state = 'cleared'"), "row_id", "left_semi")
     final = merge_snapshot(archive.newest_snapshots(), cleared)
     final = materialize(final.withColumn("version", F.lit(version_at(utc_now()))))

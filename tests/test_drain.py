@@ -1,14 +1,15 @@
 """The forecast of a draining backlog against making the runs one by one."""
 
+import json
 import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from fitsync.plans.rehearsals.takeover import backlog_drain
 from fitsync.sql_checks import expand
 from fitsync.sync.drain import forecast_drain
+from fitsync.sync.receivers import Response
 from fitsync.sync.store import SyncStore
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, session_settings
 
@@ -70,5 +71,15 @@ def test_the_final_snapshot_gains_exactly_the_cleared_rows(spark, awkward, tmp_p
 
 
 def test_a_receiver_that_accepts_everything_clears_the_backlog(spark, awkward):
-    fates = backlog_drain(spark, awkward, accepts=lambda _: F.lit(True))
-    assert {row.state for row in fates.collect()} == {"cleared"}
+    def accept_all(request):
+        records = json.loads(request.body)["employeeDataList"]
+        results = [{"taxIdCode": record["taxIdCode"], "success": True} for record in records]
+        return Response(200, json.dumps({"saveResultList": results}))
+
+    fates = backlog_drain(spark, awkward, receiver=accept_all)
+    # Answers are matched by tax code, so no receiver can acknowledge a row without one.
+    expected = """
+        SELECT row_id, CASE WHEN fiscal_code <> '' THEN 'cleared' ELSE 'failing' END AS state
+        FROM ({{pending_changes}})
+    """
+    assert_same_rows(fates.select("row_id", "state").toArrow(), run_sql(awkward, expand(expected)))
