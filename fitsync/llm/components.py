@@ -25,10 +25,8 @@ def component_roots(
     """
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if ends := [np.stack([own.to_numpy() for own in batch.columns]) for batch in batches]:
-            nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
-            roots = nodes[_least_linked(*numbered.reshape(2, -1), len(nodes))]
-            yield pa.record_batch({"node": nodes, "root": roots})
+        if share := list(batches):
+            yield as_stars(pa.concat_batches(share))
 
     tasks = max(1, math.ceil(links.count() / links_per_task))
     shares = links.select("node", "neighbour").repartition(tasks)
@@ -36,6 +34,14 @@ def component_roots(
     return roots if tasks == 1 else connected_components(roots.toDF("node", "neighbour"))
 
 
+def as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Each ``node`` in two columns of links, with the least node that they lead to as ``root``."""
+    ends = np.stack([column.to_numpy() for column in links.columns])
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    roots = nodes[_least_linked(*numbered.reshape(2, -1), len(nodes))]
+    return pa.record_batch({"node": nodes, "root": roots})
+
+
 def _least_linked(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
     """Hook the greater root of every link under the lesser, and flatten, until they all agree."""
     root = np.arange(nodes)

@@ -1,16 +1,19 @@
 """The operators applied, with their production settings, to the corpus tables in a folder.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet``
-(doc_id, quality) and ``benchmark.parquet`` (item_id, text).
+(doc_id, quality), ``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id,
+embedding, label).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitsync.llm.collocations import PhraseRule, mine_collocations, top_collocations
 from fitsync.llm.decontamination import find_leaks, flag_leaks
 from fitsync.llm.jaccard import Similarity, near_duplicate_classes
 from fitsync.llm.language_id import identify_language, train_languages
@@ -20,7 +23,10 @@ from fitsync.llm.quality_classifier import score_quality, train_classifier
 from fitsync.llm.quality_rules import judge_quality
 from fitsync.llm.repeats import remove_repeats
 from fitsync.llm.sampling import in_fold
+from fitsync.llm.simhash import simhash_classes
+from fitsync.llm.storage import stored
 from fitsync.llm.token_counts import count_tokens
+from fitsync.llm.vector_codes import Quantizer, encode_vectors, train_codebooks
 from fitsync.operators.ordered import OrderedGroups
 from fitsync.operators.sizes import spread
 from fitsync.session import configure
@@ -28,6 +34,7 @@ from fitsync.session import configure
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 512
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -122,3 +129,37 @@ def document_tokens(
     counted = count_tokens(read_documents(spark, location), f"{folder}/{TOKENIZER_FILE}")
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def fingerprint_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's SimHash of 4-word shingles, and its class by links of up to 4 bits."""
+    classes = simhash_classes(read_documents(spark, location), words=4, distance=4)
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return classes.withColumn("fingerprint", digits)
+
+
+def embedding_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Each vector's code of eight parts, with its error, its label's and the codebooks' digest."""
+    vectors = read_table(spark, location, "embeddings")
+    books = train_codebooks(vectors, Quantizer(parts=8, entries=16, rounds=6, fraction_bits=12))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    # Structs are equal in a join even where they hold a null.
+    label = F.struct("label").alias("label")
+    codes = stored(encode_vectors(vectors, books).select("vec_id", "code", "error", label))
+    per_label = stored(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return codes.join(per_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def top_phrases(spark: SparkSession, location: str) -> DataFrame:
+    """Each language's strongest collocations of two to five words that occur 100 times or more."""
+    rule = PhraseRule(min_count=100, max_words=5, nested_percent=100)
+    phrases = mine_collocations(read_documents(spark, location), rule)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "words AS n"
+    best = top_collocations(phrases, PHRASES_PER_LANGUAGE)
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")

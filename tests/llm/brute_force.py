@@ -1,9 +1,14 @@
 """Slow and obvious versions of the operators, to compare with."""
 
 import math
+import re
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, groupby
 
+import numpy as np
+from xxhash import xxh64_intdigest
+
 
 def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     raw = (text or "").encode()
@@ -80,3 +85,74 @@ def longest_common_subsequence(first: list, second: list) -> int:
         for at, other in enumerate(second):
             row.append(above[at] + 1 if element == other else max(above[at + 1], row[-1]))
     return row[-1]
+
+
+def simhash_of(text: str | None, width: int) -> int:
+    words = words_of(text, lower=True)
+    starts = range(max(len(words) - width + 1, 1) if words else 0)
+    hashes = [xxh64_intdigest(b" ".join(words[at : at + width]), 42) for at in starts]
+    majority = [2 * sum(own >> bit & 1 for own in hashes) > len(hashes) for bit in range(64)]
+    return sum(is_set << bit for bit, is_set in enumerate(majority))
+
+
+def hamming_classes_of(fingerprints: list[int], distance: int) -> list[int]:
+    """For each fingerprint, the first one that links lead to."""
+    points = np.array(fingerprints, np.uint64)
+    classes = np.full(len(points), -1)
+    for first in range(len(points)):
+        waiting = [first] if classes[first] < 0 else []
+        while waiting:
+            near = np.bitwise_count(points ^ points[waiting.pop()]) <= distance
+            waiting += np.flatnonzero(near & (classes < 0)).tolist()
+            classes[near] = first
+    return classes.tolist()
+
+
+def product_codes(vectors: list[list[float]], parts: int, entries: int, rounds: int) -> tuple:
+    """The codebooks, and each vector's code and error. The first vectors are the first entries."""
+    width = math.ceil(max(map(len, vectors)) / parts)
+    scaled = [[math.floor(Fraction(x) * 4096) for x in own] for own in vectors]
+    padded = [own + [0] * (parts * width - len(own)) for own in scaled]
+
+    def nearest(part: list[int], book: list[list[int]]) -> tuple[int, int]:
+        distances = [sum((a - b) ** 2 for a, b in zip(part, entry)) for entry in book]
+        return min(distances), distances.index(min(distances))
+
+    books, found = [], []
+    for start in range(0, parts * width, width):
+        own = [vector[start : start + width] for vector in padded]
+        book = own[:entries]
+        for _ in range(rounds):
+            chosen = [nearest(part, book)[1] for part in own]
+            for at in set(chosen):
+                members = [part for part, entry in zip(own, chosen) if entry == at]
+                book[at] = [sum(column) // len(members) for column in zip(*members)]
+        books.append(book)
+        found.append([nearest(part, book) for part in own])
+    return books, [(bytes(at for _, at in own), sum(far for far, _ in own)) for own in zip(*found)]
+
+
+def collocations_of(rows: list[tuple], min_count: int, max_words: int, percent: int) -> list[tuple]:
+    """Language, phrase, count, words, and the score, place and two counts of the weakest cut."""
+    counts, words = Counter(), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(rb"[.,;:!?\n-\r]", (text or "").encode().lower()):
+            own = tuple(re.findall(rb"[^ \t]+", piece))
+            words[lang] += len(own)
+            for size in range(1, max_words + 1):
+                counts.update((lang, own[at : at + size]) for at in range(len(own) - size + 1))
+    frequent = {key: count for key, count in counts.items() if count >= min_count}
+    nested = {
+        (lang, own[start:end])
+        for (lang, own), count in frequent.items()
+        for start, end in combinations(range(len(own) + 1), 2)
+        if end - start < len(own) and 100 * count >= percent * counts[lang, own[start:end]]
+    }
+    found = []
+    for (lang, own), count in frequent.items():
+        if len(own) > 1 and (lang, own) not in nested:
+            sides = [(k, counts[lang, own[:k]], counts[lang, own[k:]]) for k in range(1, len(own))]
+            weakest = min((1000 * count * words[lang] // (a * b), k, a, b) for k, a, b in sides)
+            found.append((lang, b" ".join(own).decode(), count, words[lang], *weakest))
+    return sorted(found)
