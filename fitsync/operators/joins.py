@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The sieve of ``flag_possible_matches`` has at most this many 64-bit words.
+SIEVE_WORDS = 2**21
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that was grouped by the key, such that Spark can split a hot key.
@@ -36,6 +39,23 @@ def flag_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: st
     return lookup(rows, found, on).withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
+def flag_possible_matches(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str
+) -> DataFrame:
+    """Add whether each row's key may occur in ``others``, without shuffling the rows.
+
+    Each key of ``others`` sets one bit of a sieve, whose size is bounded however many they are. No
+    match is missed, and with ten million keys about one other row in fourteen is flagged too. Only
+    the flagged rows need an exact join, which spares wide rows its shuffle.
+    """
+    key_hash, place, bits = F.xxhash64(*on), f"_{flag}_word", f"_{flag}_bits"
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    sieve = others.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits))
+    sifted = rows.join(F.broadcast(sieve), word == F.col(place), "left")
+    return sifted.withColumn(flag, F.zeroifnull(bits).bitwiseAND(bit) != 0).drop(place, bits)
+
+
 def with_all_matches(owners: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join from one owner per key to its many rows.
 
