@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from fitsync.llm.arrays import mix, scale_down, unroll
+from fitsync.llm.arrays import mix, scale_down
 
 # With five bits set per entry, about one probe in a hundred is a false hit.
 BITS_PER_ENTRY = 12
@@ -20,28 +20,33 @@ _PATTERNS = np.bitwise_or.reduce(
 )
 
 
-def build_filter(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The words of a filter that is just large enough for these 32-bit keys and their counts."""
-    entry, level = unroll(np.frexp(counts)[1])
-    words = np.zeros(len(entry) * BITS_PER_ENTRY // 64 + 1, np.uint64)
-    np.bitwise_or.at(words, *_probe(fingerprints[entry], level, len(words)))
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    return np.frexp(counts)[1]
+
+
+def typical_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of the range of counts that have so many levels."""
+    return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0)
+
+
+def build_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The words of a filter that is just large enough for these keys of up to 56 bits."""
+    words = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    for level in range(levels.max(initial=0)):
+        np.bitwise_or.at(words, *_probe(keys[levels > level], level, len(words)))
     return words
 
 
-def estimate_counts(
-    words: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, fingerprints: np.ndarray
-) -> np.ndarray:
-    """The middle of each key's range of counts. Its filter is ``sizes`` words from ``firsts``."""
-    counts = np.zeros(len(fingerprints))
-    present, level = np.arange(len(counts)), 0
+def read_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    levels = np.zeros(len(keys), np.int64)
+    present, level = np.arange(len(keys)), 0
     while len(present):
-        word, pattern = _probe(fingerprints[present], level, sizes[present])
-        present = present[words[firsts[present] + word] & pattern == pattern]
-        counts[present] = (3 * 2**level - 1) / 2
-        level += 1
-    return counts
+        word, pattern = _probe(keys[present], level, len(words))
+        present = present[words[word] & pattern == pattern]
+        levels[present] = level = level + 1
+    return levels
 
 
-def _probe(fingerprints: np.ndarray, level, size) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(fingerprints.astype(np.int64) + (level << 32))
+def _probe(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = mix(keys.astype(np.int64) + (level << 56))
     return scale_down(hashes, size), _PATTERNS[hashes.view(np.int64) & (len(_PATTERNS) - 1)]

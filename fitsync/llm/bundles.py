@@ -2,26 +2,28 @@
 
 Documents are packed into *bundles* of a few megabytes. A bundle sends its distinct keys to the
 *shards* that own them, one block of packed columns per shard, and gets the answers back in the
-same order. So a key costs a few bytes in a shuffle and carries no document id. And as each bundle
-asks about a key only once, a key found in a third of all documents weighs no more than one that is
-found once per bundle.
+same order. So a key costs a few bytes in a shuffle and carries no document id. Each bundle asks
+about a key only once, and where the bundles are very many, relays merge their questions further
+(see ``blocks``). A key found in a third of all documents therefore overloads no task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Generator, Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitsync.llm.arrays import run_starts, scale_down
+from fitsync.llm.arrays import scale_down
 from fitsync.llm.batches import Columns, arrow_schema, sliced
+from fitsync.llm.blocks import Layout, Records, Route, records_of, reply_schema, select
+from fitsync.llm.storage import stored
 from fitsync.llm.words import text_bytes
 
 BUNDLE_BYTES = 4 * 1024**2
@@ -30,10 +32,6 @@ TEXT_BYTES_PER_SHARD = 8 * 1024**2
 _MIN_SHARDS = 16
 _MAX_COUNT = np.iinfo(np.uint16).max
 
-# Equally long arrays by name, and the NumPy types that they travel as.
-Records = dict[str, np.ndarray]
-Layout = Mapping[str, str]
-
 # Yields the shard of each question with the questions, is sent the answers, and yields its rows.
 Step = Generator[tuple[np.ndarray, Records] | Columns, Records, None]
 
@@ -43,12 +41,14 @@ class Lookup:
     """``respond(questions, state)`` answers all questions that reach one shard, in their order.
 
     ``states`` may hold one row per ``shard``; ``state`` is a list with that row, if there is one.
+    Give the number of ``shards`` if equal questions may be merged on their way (see ``blocks``).
     """
 
     question: Layout
     answer: Layout
     respond: Callable[[Records, list[dict]], Records]
     states: DataFrame | None = None
+    shards: int | None = None
 
 
 def pack_bundles(docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
@@ -86,74 +86,56 @@ def address_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return scale_down(hashes, shards) << 32 | hashes.view(np.int64) & 0xFFFFFFFF
 
 
-def block_columns(layout: Layout) -> str:
-    return ", ".join(f"`{name}` binary" for name in layout)
-
-
-def shard_blocks(shards: np.ndarray, records: Records, layout: Layout) -> dict[str, pa.Array]:
-    """One row per ``shard``, with that shard's records packed into a binary value per column."""
-    order = np.argsort(shards, kind="stable")
-    ordered = shards[order].astype(np.int64)
-    firsts = np.flatnonzero(run_starts(ordered))
-    blocks = _blocks(select(records, order), np.append(firsts, len(order)), layout)
-    return {"shard": pa.array(ordered[firsts]), **blocks}
-
-
-def records_of(blocks: pa.Table, layout: Layout) -> Records:
-    """The records of all rows of blocks, end to end."""
-    return {
-        name: text_bytes(blocks[name].cast(pa.large_binary()).combine_chunks())[0].view(dtype)
-        for name, dtype in layout.items()
-    }
-
-
-def select(records: Records, rows: np.ndarray | slice) -> Records:
-    return {name: values[rows] for name, values in records.items()}
-
-
 def exchange(
-    bundles: DataFrame, step: Callable[[dict], Step], lookup: Lookup, schema: str | StructType
+    bundles: DataFrame,
+    step: Callable[[dict], Step],
+    lookup: Lookup,
+    schema: str | StructType,
+    waves: int = 1,
 ) -> DataFrame:
     """Run ``step`` on each row of a stored table, with its questions answered by their shards.
 
     The step runs twice, up to its questions and then to the end, and must ask the same both times.
-    Nothing is kept on an executor in between, so any task can be repeated.
+    Nothing is kept on an executor in between, so any task can be repeated. With several ``waves``
+    the bundles ask in turn and their answers are stored, so the disks hold one wave's questions.
     """
-    question, answer, respond = lookup.question, lookup.answer, lookup.respond
-    columns = arrow_schema(schema)
+    answer, respond, columns = lookup.answer, lookup.respond, arrow_schema(schema)
+    route = Route(lookup.question)
+    if lookup.shards:
+        route = Route.between(bundles.sparkSession, bundles.count(), lookup.shards, lookup.question)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle in each_row(batch):
-                blocks = shard_blocks(*next(step(bundle)), question)
-                sender = np.full(len(blocks["shard"]), bundle["bundle"])
-                yield pa.record_batch({"bundle": sender, **blocks})
+                yield route.blocks(bundle["bundle"], *next(step(bundle)))
 
     def reply(blocks: pa.Table, state: list[dict]) -> pa.Table:
-        name, dtype = next(iter(question.items()))
-        sizes = pc.binary_length(blocks[name]).to_numpy() // np.dtype(dtype).itemsize
-        answers = respond(records_of(blocks, question), state)
-        replies = _blocks(answers, np.append(0, np.cumsum(sizes, dtype=np.int64)), answer)
-        return pa.table({"bundle": blocks["bundle"], "shard": blocks["shard"], **replies})
+        answers = respond(records_of(blocks, route.last.layout), state)
+        return route.last.reply(blocks, answers, answer)
+
+    def at_shards(blocks: DataFrame) -> DataFrame:
+        questions = blocks.groupBy("shard")
+        if lookup.states is None:
+            return questions.applyInArrow(lambda own: reply(own, []), reply_schema(answer))
+        return questions.cogroup(lookup.states.groupBy("shard")).applyInArrow(
+            lambda own, state: reply(own, state.to_pylist()), reply_schema(answer)
+        )
+
+    def replies_to(wave: int) -> DataFrame:
+        asking = bundles.where(F.pmod(F.xxhash64("bundle"), F.lit(waves)) == wave)
+        replies = route.answered(asking.mapInArrow(ask, route.schema), answer, at_shards)
+        return replies if waves == 1 else stored(replies)
 
     def finish(own: pa.Table, replies: pa.Table) -> pa.Table:
         running = step(next(each_row(own)))
-        order = np.argsort(next(running)[0], kind="stable")
+        order = np.argsort(next(running)[0] // route.span, kind="stable")
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         answers = select(records_of(replies.sort_by("shard"), answer), places)
         return pa.table(running.send(answers), schema=columns)
 
-    address = "bundle long, shard long, "
-    questions = bundles.mapInArrow(ask, address + block_columns(question)).groupBy("shard")
-    reply_schema = address + block_columns(answer)
-    if lookup.states is None:
-        replies = questions.applyInArrow(lambda blocks: reply(blocks, []), reply_schema)
-    else:
-        replies = questions.cogroup(lookup.states.groupBy("shard")).applyInArrow(
-            lambda blocks, state: reply(blocks, state.to_pylist()), reply_schema
-        )
-    return bundles.groupBy("bundle").cogroup(replies.groupBy("bundle")).applyInArrow(finish, schema)
+    replies = reduce(DataFrame.union, map(replies_to, range(waves))).groupBy("sender")
+    return bundles.groupBy("bundle").cogroup(replies).applyInArrow(finish, schema)
 
 
 def with_corpus_counts(
@@ -185,15 +167,5 @@ def with_corpus_counts(
         totals = np.bincount(entry_of, questions["count"])
         return {"count": np.minimum(totals, _MAX_COUNT).astype(np.uint16)[entry_of]}
 
-    counting = Lookup({"fingerprint": "u4", "count": "u2"}, {"count": "u2"}, add_up)
+    counting = Lookup({"fingerprint": "u4", "count": "u2"}, {"count": "u2"}, add_up, shards=shards)
     return exchange(bundles, step, counting, schema)
-
-
-def _blocks(records: Records, bounds: np.ndarray, layout: Layout) -> dict[str, pa.Array]:
-    blocks = {}
-    for name, dtype in layout.items():
-        values = np.ascontiguousarray(records[name], dtype)
-        offsets, data = pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))
-        packed = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, data])
-        blocks[name] = packed.cast(pa.binary())
-    return blocks

@@ -4,39 +4,44 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 text. They are counted exactly, by 63-bit hashes. Longer n-grams have their counts quantised into
 the filter (see ``bloom_filter``), also those seen once. Counts are discounted when they are read,
 which limits how far a training text explains itself.
+
+The model grows with the corpus, so it lies in shards. Its most frequent entries are also broadcast,
+in a filter of bounded size. Each worker probes that first and asks the shards only about the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitsync.llm.arrays import GOLDEN, row_sums, scale_down, tally, unroll
-from fitsync.llm.batches import sliced, whole_text, with_measures
-from fitsync.llm.bloom_filter import build_filter, estimate_counts
+from fitsync.llm.batches import sliced, whole_text
+from fitsync.llm.blocks import Records, Route, records_of, select
+from fitsync.llm.bloom_filter import build_filter, levels_of, read_levels, typical_counts
 from fitsync.llm.bundles import (
     BUNDLE_BYTES,
     Lookup,
-    Records,
     Step,
     address_of,
+    each_row,
     exchange,
     pack_bundles,
-    records_of,
-    shard_blocks,
     shard_count,
     unpack,
 )
 from fitsync.llm.storage import stored
 from fitsync.llm.words import Words
 
-MAX_BROADCAST_BYTES = 256 * 1024**2
+# The most entries that are broadcast, at 17 bytes each on their way. One in four is a token.
+BROADCAST_ENTRIES = 2**20
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -45,8 +50,13 @@ _KEY = {"upper": "u4", "lower": "u4"}
 _TOKEN_MARK = np.uint64(2**32)
 _END = GOLDEN | _TOKEN_MARK
 
-# How the counts of tokens, and of n-grams, travel to their shards. Nearly all fit into a byte.
-_TALLY = {"key": "u8", "count": "u1"}, {"key": "u4", "count": "u1"}
+# What the model holds for a token, and for an n-gram. The other column's zeros compress away.
+_HELD = {"count": "i8", "levels": "u1"}
+
+# Broadcast n-grams get this many extra levels, so that no other one is mistaken for one of them.
+_GUARD_LEVELS = 4
+
+_SCORING_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -55,16 +65,11 @@ class Totals:
     shards: int
     tokens: int
     vocabulary: int
-    filter_words: int
-
-    @property
-    def model_bytes(self) -> int:
-        return 16 * self.vocabulary + 8 * self.filter_words + 16 * self.shards
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``parts`` has one row per shard: its tokens, their counts and its piece of the filter."""
+    """``parts`` has one row per shard: its tokens, their counts, its filter and its top n-grams."""
 
     parts: DataFrame
     totals: Totals
@@ -86,42 +91,41 @@ class Smoothing:
 def train_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count the n-grams of up to ``order`` tokens in every text; a repeated row counts again."""
     texts = docs.select(whole_text())
-    shards = shard_count(texts.agg(F.sum(F.octet_length("text"))).first()[0])
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards, senders = shard_count(text_bytes), text_bytes // BUNDLE_BYTES
+    route = Route.between(docs.sparkSession, senders, shards, {**_KEY, "count": "u1"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, BUNDLE_BYTES):
-            for length, keys in enumerate(_Tokens(batch["text"]).keys(order, shards, True), 1):
-                keys, counts = _in_small_counts(*tally(keys))
-                owners = keys >> 32 if length > 1 else scale_down(keys, shards)
-                blocks = shard_blocks(owners, {"key": keys, "count": counts}, _TALLY[length > 1])
-                is_ngram = np.full(len(blocks["shard"]), length > 1)
-                yield pa.record_batch({"is_ngram": is_ngram, **blocks})
+            by_length = _Tokens(batch["text"]).keys(order, shards, only_whole=True)
+            keys, counts = zip(*(_in_small_counts(*tally(own)) for own in by_length))
+            owners, records = _records(keys, shards)
+            records["count"] = np.concatenate(counts)
+            yield route.blocks(TaskContext.get().partitionId(), owners, records)
 
     def build(blocks: pa.Table) -> pa.Table:
-        def totals(is_ngram: bool) -> tuple[np.ndarray, np.ndarray]:
-            own = blocks.filter(blocks["is_ngram"].to_numpy() == is_ngram)
-            return tally(*records_of(own, _TALLY[is_ngram]).values())
-
-        fingerprints, counts = totals(is_ngram=True)
-        words = build_filter(fingerprints, counts)
-        hashes, counts = totals(is_ngram=False)
+        records = records_of(blocks, route.last.layout)
+        is_token = records["upper"] > 0
+        hashes, counts = tally(_token_hashes(select(records, is_token)), records["count"][is_token])
+        ngrams, seen = tally(records["lower"][~is_token], records["count"][~is_token])
+        levels = levels_of(seen).astype(np.int8)
+        top = np.argsort(-levels, kind="stable")[: math.ceil(BROADCAST_ENTRIES / shards)]
         part = {
             "shard": blocks["shard"][0].as_py(),
             "hashes": hashes.tobytes(),
             "counts": counts.tobytes(),
-            "filter": words.tobytes(),
+            "filter": build_filter(ngrams, levels).tobytes(),
+            "top": ngrams[top].tobytes(),
             "tokens": int(counts.sum()),
             "vocabulary": len(hashes),
-            "filter_words": len(words),
         }
         return pa.Table.from_pylist([part])
 
-    sizes = ("tokens", "vocabulary", "filter_words")
-    schema = "shard long, hashes binary, counts binary, `filter` binary, "
-    schema += ", ".join(f"{name} long" for name in sizes)
-    blocks = texts.mapInArrow(count, "is_ngram boolean, shard long, key binary, count binary")
+    schema = "shard long, hashes binary, counts binary, `filter` binary, top binary, "
+    schema += "tokens long, vocabulary long"
+    blocks = route.delivered(texts.mapInArrow(count, route.schema))
     parts = stored(blocks.groupBy("shard").applyInArrow(build, schema))
-    sums = parts.agg(*[F.zeroifnull(F.sum(name)) for name in sizes]).first()
+    sums = parts.agg(*[F.zeroifnull(F.sum(name)) for name in ("tokens", "vocabulary")]).first()
     return NgramModel(parts, Totals(order, shards, *sums))
 
 
@@ -129,49 +133,37 @@ def score_texts(
     docs: DataFrame,
     model: NgramModel,
     smoothing: Smoothing = Smoothing(),
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> DataFrame:
     """Add the model's log10 probability of each whole text as ``score``.
 
     Also adds ``n_tokens``, ``n_known`` (tokens seen in training) and ``base_score``, the same
     probability under add-one unigrams, which the model falls back on. A null or empty text is just
     the end token. Equal texts score the same, and a model of no text gives every text 0.
-
-    A model within ``max_broadcast_bytes`` is broadcast and the texts are not shuffled. A larger
-    one stays in its shards and the probes travel to them; the scores are the same.
+    ``broadcast_entries`` decides how many probes travel to the shards, and changes no score.
     """
     totals = model.totals
+    frequent = _FrequentEntries(_most_frequent(model, broadcast_entries).toArrow())
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def scoring(texts: pa.Array) -> Step:
-        tokens = _Tokens(texts)
-        keys = tokens.keys(totals.order, totals.shards)
-        keys = [np.unique(own, return_inverse=True) for own in keys]
-        answers = yield _records([own for own, _ in keys], totals.shards)
-        by_order = np.split(answers["count"], np.cumsum([len(own) for own, _ in keys]))
-        counts = [found[entry_of] for found, (_, entry_of) in zip(by_order, keys)]
-        yield _scores(tokens, counts, totals, smoothing)
-
-    if totals.model_bytes <= max_broadcast_bytes:
-        parts = (row.asDict() for row in model.parts.toLocalIterator(prefetchPartitions=True))
-        shared = docs.sparkSession.sparkContext.broadcast(_Counts(parts, totals))
-
-        def score_here(texts: pa.Array) -> dict:
-            running = scoring(texts)
-            return running.send(shared.value.of(*next(running)))
-
-        return with_measures(docs, score_here, _SCORES)
-
-    def score_bundle(bundle: dict) -> Step:
+    def score(bundle: dict) -> Step:
         rows = unpack(bundle)
-        running = scoring(rows["text"])
-        scores = running.send((yield next(running)))
+        tokens = _Tokens(rows["text"])
+        by_length = tokens.keys(totals.order, totals.shards)
+        keys, places = zip(*(np.unique(own, return_inverse=True) for own in by_length))
+        owners, records = _records(keys, totals.shards)
+        counts = _counts(shared.value.held(owners, records))
+        missing = counts == 0
+        counts[missing] = _counts((yield owners[missing], select(records, missing)))
+        counts = np.split(counts, np.cumsum([len(own) for own in keys]))
+        scores = _scores(tokens, [own[at] for own, at in zip(counts, places)], totals, smoothing)
         yield dict(zip(rows.column_names, rows.columns)) | scores
 
     added = StructType.fromDDL(_SCORES)
     docs = docs.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
-    probing = Lookup(_KEY, {"count": "f8"}, _counts_in_part, model.parts)
+    probing = Lookup(_KEY, _HELD, _held_in_part, model.parts.drop("top"), totals.shards)
     schema = StructType([*docs.schema, *added])
-    return exchange(stored(pack_bundles(docs)), score_bundle, probing, schema)
+    return exchange(stored(pack_bundles(docs)), score, probing, schema, _SCORING_WAVES)
 
 
 class _Tokens:
@@ -195,46 +187,75 @@ class _Tokens:
             yield address_of(grams[self.ends_ngram(length)] if only_whole else grams, shards)
 
 
-class _Counts:
-    """Parts of a model, laid end to end in memory."""
-
-    def __init__(self, parts: Iterable[dict], totals: Totals):
-        hashes, counts = np.empty(totals.vocabulary, np.uint64), np.empty(totals.vocabulary, int)
-        # Word 0 stays empty, as the filter of any shard without a part.
-        self._filter = np.zeros(1 + totals.filter_words, np.uint64)
-        self._firsts, self._sizes = np.zeros(totals.shards, int), np.ones(totals.shards, int)
-        token, word = 0, 1
-        for part in parts:
-            tokens, words = part["vocabulary"], part["filter_words"]
-            hashes[token : token + tokens] = np.frombuffer(part["hashes"], np.uint64)
-            counts[token : token + tokens] = np.frombuffer(part["counts"], np.int64)
-            self._filter[word : word + words] = np.frombuffer(part["filter"], np.uint64)
-            self._firsts[part["shard"]], self._sizes[part["shard"]] = word, words
-            token, word = token + tokens, word + words
-        counts = np.append(counts[np.argsort(hashes)], 0)
-        self._counts = counts.astype(np.min_scalar_type(counts.max()))
-        hashes.sort()
-        self._hashes = np.append(hashes, np.iinfo(np.uint64).max)
-
-    def of(self, shards: np.ndarray, keys: Records) -> Records:
-        is_token = keys["upper"] > 0
-        counts = np.zeros(len(shards))
-        hashes = keys["upper"][is_token].astype(np.uint64) << 32 | keys["lower"][is_token]
-        place = np.searchsorted(self._hashes, hashes)
-        counts[is_token] = self._counts[place] * (self._hashes[place] == hashes)
-        owners, fingerprints = shards[~is_token], keys["lower"][~is_token]
-        pieces = self._firsts[owners], self._sizes[owners]
-        counts[~is_token] = estimate_counts(self._filter, *pieces, fingerprints)
-        return {"count": counts}
-
-
-def _counts_in_part(keys: Records, parts: list[dict]) -> Records:
-    sizes = (sum(part[name] for part in parts) for name in ("tokens", "vocabulary", "filter_words"))
-    own = _Counts(({**part, "shard": 0} for part in parts), Totals(0, 1, *sizes))
-    return own.of(np.zeros(len(keys["lower"]), int), keys)
-
-
-def _records(keys: list[np.ndarray], shards: int) -> tuple[np.ndarray, Records]:
+class _FrequentEntries:
+    """Answers as the shards would for some tokens and n-grams, and with zero for all others."""
+
+    def __init__(self, entries: pa.Table):
+        is_token, keys, held = (column.to_numpy() for column in entries.columns)
+        self._hashes, self._counts = tally(keys[is_token].view(np.uint64), held[is_token])
+        addresses, levels = keys[~is_token], held[~is_token] + _GUARD_LEVELS
+        self._filter = build_filter(addresses, levels)
+        self._misread = addresses[read_levels(self._filter, addresses) != levels]
+
+    def held(self, shards: np.ndarray, keys: Records) -> Records:
+        addresses = shards << 32 | keys["lower"]
+        levels = np.maximum(read_levels(self._filter, addresses) - _GUARD_LEVELS, 0)
+        found = np.flatnonzero(levels)
+        levels[found[np.isin(addresses[found], self._misread)]] = 0
+        return _held(keys, self._hashes, self._counts, levels)
+
+
+def _most_frequent(model: NgramModel, entries: int) -> DataFrame:
+    """Each shard's share of the entries: a token's hash and count, or an address and its levels."""
+    share = max(entries // model.totals.shards, 4)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (row for batch in batches for row in each_row(batch)):
+            hashes, counts, words = _arrays_of(part)
+            tokens = np.argsort(-counts, kind="stable")[: share // 4]
+            ngrams = np.frombuffer(part["top"], np.uint32)[: share - len(tokens)].astype(np.int64)
+            keys = np.append(hashes[tokens].view(np.int64), part["shard"] << 32 | ngrams)
+            held = np.append(counts[tokens], read_levels(words, ngrams))
+            is_token = np.arange(len(keys)) < len(tokens)
+            yield pa.record_batch({"is_token": is_token, "key": keys, "held": held})
+
+    chosen = model.parts.mapInArrow(choose, "is_token boolean, key long, held long")
+    if share * model.totals.shards <= entries:
+        return chosen
+    return chosen.orderBy(F.expr("IF(is_token, log2(held), held)").desc(), "key").limit(entries)
+
+
+def _arrays_of(part: dict) -> Iterator[np.ndarray]:
+    kinds = {"hashes": np.uint64, "counts": np.int64, "filter": np.uint64}
+    return (np.frombuffer(part[name], kind) for name, kind in kinds.items())
+
+
+def _held_in_part(keys: Records, parts: list[dict]) -> Records:
+    if not parts:
+        return {name: np.zeros(len(keys["lower"]), kind) for name, kind in _HELD.items()}
+    hashes, counts, words = _arrays_of(*parts)
+    return _held(keys, hashes, counts, read_levels(words, keys["lower"]))
+
+
+def _held(keys: Records, hashes: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> Records:
+    """The ``levels`` of the keys that are n-grams, and the counts of those among the hashes."""
+    is_token, found = keys["upper"] > 0, np.zeros(len(levels), np.int64)
+    if len(hashes):
+        wanted = _token_hashes(select(keys, is_token))
+        place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+        found[is_token] = counts[place] * (hashes[place] == wanted)
+    return {"count": found, "levels": np.where(is_token, 0, levels)}
+
+
+def _counts(held: Records) -> np.ndarray:
+    return held["count"] + typical_counts(held["levels"])
+
+
+def _token_hashes(keys: Records) -> np.ndarray:
+    return keys["upper"].astype(np.uint64) << 32 | keys["lower"]
+
+
+def _records(keys: Sequence[np.ndarray], shards: int) -> tuple[np.ndarray, Records]:
     """The shards and the halves of the keys: first the tokens' hashes, then n-gram addresses."""
     tokens, every = keys[0], np.concatenate([own.view(np.int64) for own in keys])
     owners, upper = every >> 32, np.zeros(len(every), np.uint32)

@@ -8,7 +8,8 @@ A suffix array of every byte would be many times the size of the corpus, so this
 2. The phrases are sorted and named, and the difference-cover algorithm sorts the suffixes of these
    strings of names (see ``suffix_array``).
 3. The suffixes between anchors are merged in by the bytes that precede their anchor, and adjacent
-   suffixes are compared. Nothing but this comparison declares a window repeated.
+   suffixes are compared. Where neighbours lie in different sorted ranges, their windows are
+   compared by 128-bit digests instead.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from pyspark.sql.types import StructType
 from fitsync.llm.anchors import ANCHOR, DEPTH, AnchoredBundle, Anchoring, as_bytes, as_strings
 from fitsync.llm.arrays import merge_spans, occurs_twice
 from fitsync.llm.batches import arrow_schema
+from fitsync.llm.blocks import Records
 from fitsync.llm.bundles import (
     BUNDLE_BYTES,
     Lookup,
-    Records,
     Step,
     each_row,
     exchange,

@@ -22,18 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from fitsync.llm.arrays import mix
-from fitsync.llm.bundles import (
-    Layout,
-    Lookup,
-    Records,
-    Step,
-    block_columns,
-    each_row,
-    exchange,
-    records_of,
-    select,
-    shard_blocks,
-)
+from fitsync.llm.blocks import Layout, Records, block_columns, records_of, select, shard_blocks
+from fitsync.llm.bundles import Lookup, Step, each_row, exchange
 from fitsync.llm.storage import Store
 
 PLACE_BITS = 40

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitsync.llm.bloom_filter import build_filter, estimate_counts
+from fitsync.llm.bloom_filter import build_filter, levels_of, read_levels, typical_counts
 from fitsync.llm.language_model import Smoothing, score_texts, train_ngrams
 from tests.llm.brute_force import unigram_scores, words_of
 from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents
@@ -47,8 +47,8 @@ def exact_score(counts: Counter, text: str, smoothing: Smoothing = Smoothing())
 def test_the_filter_never_undercounts_a_level_and_seldom_overcounts():
     keys = np.arange(200_000, dtype=np.uint32)
     counts = np.where(keys % 2, np.random.default_rng(0).zipf(2, len(keys)), 0)
-    words = build_filter(keys, counts)
-    found = estimate_counts(words, np.zeros(len(keys), int), np.full(len(keys), len(words)), keys)
+    words = build_filter(keys, levels_of(counts))
+    found = typical_counts(read_levels(words, keys))
     surplus = np.frexp(found)[1] - np.frexp(counts)[1]
     assert surplus.min() == 0 and np.mean(surplus > 0) < 0.02
     assert words.nbytes < 3 * np.count_nonzero(counts)
@@ -84,17 +84,18 @@ def test_word_order_matters_to_the_model_but_not_to_its_base(spark, model):
 def test_the_base_is_exact_and_a_model_too_large_to_broadcast_scores_the_same(spark, model):
     texts = [*HELD_OUT, HELD_OUT[0].upper(), PROSE.text(200_000), *(text for _, text in ODD_ROWS)]
     docs = documents(spark, texts).withColumns({"score": F.lit("x"), "shard": F.lit("kept")})
-    here, routed = (by_id(score_texts(docs, model, max_broadcast_bytes=n)) for n in (10**8, 0))
-    assert here == routed and {row.shard for row in here} == {"kept"}
+    sizes = 10**6, 500, 0
+    here, partly, routed = (by_id(score_texts(docs, model, broadcast_entries=n)) for n in sizes)
+    assert here == partly == routed and {row.shard for row in here} == {"kept"}
     for row, expected in zip(here, unigram_scores(TRAINING, texts), strict=True):
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected)
     assert model.totals.tokens == sum(len(words_of(text)) + 1 for text in TRAINING)
 
 
-@pytest.mark.parametrize("limit", [10**8, 0])
+@pytest.mark.parametrize("limit", [10**6, 0])
 def test_empty_tables(spark, limit):
     nothing = documents(spark, [])
     untrained = train_ngrams(nothing)
-    assert score_texts(nothing, untrained, max_broadcast_bytes=limit).collect() == []
-    [row] = score_texts(documents(spark, ["a b"]), untrained, max_broadcast_bytes=limit).collect()
+    assert score_texts(nothing, untrained, broadcast_entries=limit).collect() == []
+    [row] = score_texts(documents(spark, ["a b"]), untrained, broadcast_entries=limit).collect()
     assert tuple(row)[2:] == (3, 0, 0, 0)
