@@ -71,15 +71,12 @@ class LanguageModel:
         return scores
 
 
-def train_languages(
-    docs: DataFrame, sample: SampleBound = TRAINING_SAMPLE, max_entries: int = 3_000_000
-) -> LanguageModel:
+def train_languages(docs: DataFrame, sample: SampleBound = TRAINING_SAMPLE) -> LanguageModel:
     """Count words and character n-grams per ``lang``; rows with a null one teach nothing.
 
     ``sample`` bounds the rows that are learned from and is shared evenly among the languages, so a
-    rare one is not crowded out. A repeated row counts once. The model, which is broadcast, has at
-    most ``max_entries`` pairs of feature and language, of at most 24 bytes each. If there are more,
-    the rarest are left out, and words without an entry back off like any unseen word.
+    rare one is not crowded out. A repeated row counts once. Every feature of the sample is kept, so
+    the sample also bounds the model, which is broadcast: a character adds at most six entries.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     entries = lookup(tickets(labelled, "lang"), labelled.groupBy("lang").count(), ["lang"])
@@ -87,9 +84,8 @@ def train_languages(
     with workspace(docs.sparkSession) as store:
         counts = store(_feature_counts(examples))
         totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
-        frequent = counts.where(F.col("n") > _highest_count_left_out(counts, max_entries))
         frequency = F.log10(F.col("n") / F.col("total")).alias("frequency")
-        model = lookup(frequent, totals, ["lang", "length"])
+        model = lookup(counts, totals, ["lang", "length"])
         return _model_of(model.select("length", "feature", "lang", frequency).toArrow())
 
 
@@ -166,14 +162,6 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n"))
 
 
-def _highest_count_left_out(counts: DataFrame, max_entries: int) -> int:
-    for count, entries in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        max_entries -= entries
-        if max_entries < 0:
-            return count
-    return 0
-
-
 def _model_of(entries: pa.Table) -> LanguageModel:
     languages = sorted(entries["lang"].unique().to_pylist())
     tables = {}

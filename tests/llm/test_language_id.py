@@ -1,5 +1,10 @@
 """Language identification on held-out texts of invented languages."""
 
+from collections import Counter
+from itertools import product
+from math import log10
+from statistics import fmean
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,11 +60,37 @@ def test_odd_rows(spark, model):
     assert [(row.lang_pred, row.score) for row in found if row.doc_id == 2] == [("aa", 1 / 3)]
 
 
-def test_the_model_keeps_its_size_bound(spark):
-    rows = [(n, prose.text(2000), name) for n, (name, prose) in enumerate(LANGUAGES.items())]
-    small = train_languages(table(spark, rows, LABELLED), max_entries=300)
-    assert 200 < sum(len(own.language) for own in small.tables.values()) <= 300
-    assert predictions(spark, small, [LANGUAGES["bb"].text(20)])[0].lang_pred == "bb"
+def test_every_feature_is_kept_and_scores_are_those_of_plain_dictionaries(spark):
+    def features(word: str, length: int) -> list[str]:
+        edged = f" {word} " if length > 1 else word
+        grams = [edged[at : at + length] for at in range(len(edged) - length + 1)]
+        return grams if length else [word]
+
+    texts = {name: prose.text(300) for name, prose in LANGUAGES.items()}
+    counts = {
+        length: [
+            Counter(own for word in text.split() for own in features(word, length))
+            for text in texts.values()
+        ]
+        for length in (0, 5, 4, 3, 2, 1)
+    }
+
+    def word_scores(word: str) -> list[float]:
+        for length, tables in counts.items():
+            if known := [own for own in features(word, length) if any(own in t for t in tables)]:
+                return [fmean(log10(t[own] / t.total() or 1e-8) for own in known) for t in tables]
+        return [-8.0] * len(texts)
+
+    rows = [(number, text, name) for number, (name, text) in enumerate(texts.items())]
+    trained = train_languages(table(spark, rows, LABELLED))
+    assert {length: len(own.language) for length, own in trained.tables.items()} == {
+        length: sum(map(len, tables)) for length, tables in counts.items()
+    }
+    mixed = [f"{a.text(5)} {b.text(4)} qx" for a, b in product(LANGUAGES.values(), repeat=2)]
+    for text, row in zip(mixed, predictions(spark, trained, mixed), strict=True):
+        likelihoods = [10 ** fmean(own) for own in zip(*map(word_scores, text.split()))]
+        assert row.lang_pred == list(texts)[likelihoods.index(max(likelihoods))]
+        assert row.score == pytest.approx(max(likelihoods) / sum(likelihoods), rel=1e-4)
 
 
 def test_nothing_learned_and_nothing_to_identify(spark, model):
