@@ -17,8 +17,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from fitsync.llm.arrays import row_sums, run_starts
 from fitsync.llm.words import SPACE, text_bytes
@@ -56,7 +54,9 @@ class JsonEncoder:
         self._opens_word = _word_openers(parts)
 
     @cached_property
-    def _library(self) -> Tokenizer:
+    def _library(self):
+        from tokenizers import Tokenizer
+
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = Tokenizer.from_str(self._definition)
@@ -112,12 +112,17 @@ class SentencePieceEncoder:
 
     def __init__(self, definition: bytes):
         self._definition = definition
-        library = SentencePieceProcessor(model_proto=definition)
+        library = self._load()
         pieces = (library.id_to_piece(number) for number in range(library.get_piece_size()))
         self._splits_at_spaces = not any(_WORD_MARK in p.lstrip(_WORD_MARK) for p in pieces)
 
     @cached_property
-    def _library(self) -> SentencePieceProcessor:
+    def _library(self):
+        return self._load()
+
+    def _load(self):
+        from sentencepiece import SentencePieceProcessor
+
         return SentencePieceProcessor(model_proto=self._definition)
 
     def count(self, texts: pa.Array) -> np.ndarray:
