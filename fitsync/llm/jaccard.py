@@ -28,7 +28,7 @@ from fitsync.llm.bundles import BUNDLE_BYTES, pack_bundles, with_corpus_counts
 from fitsync.llm.components import component_roots
 from fitsync.llm.storage import Store, stored, workspace
 from fitsync.llm.words import Words
-from fitsync.operators.joins import lookup
+from fitsync.operators.joins import flag_possible_matches, lookup
 
 # No row is compared with more rows than this under one join key.
 TILE_ROWS = 500
@@ -96,11 +96,18 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each class, with all its columns; of rows equal in id and text, any one."""
-    key = unused_name()
-    others = near_duplicate_classes(docs, similarity).where("NOT representative")
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return once.join(others.select(F.col("key").alias(key)), key, "left_anti").drop(key)
+    """Keep one row of each class, with all its columns; of rows equal in id and text, any one.
+
+    Only the texts that may have to go are shuffled.
+    """
+    key, in_doubt = unused_name(), unused_name()
+    classes = near_duplicate_classes(docs, similarity)
+    keys = classes.groupBy(F.col("key").alias(key), "representative").count()
+    surplus = stored(keys.where("NOT representative OR count > 1"))
+    sifted = flag_possible_matches(docs.withColumn(key, row_key()), surplus, [key], in_doubt)
+    once = sifted.where(in_doubt).dropDuplicates([key])
+    cleared = once.join(surplus.where("NOT representative"), key, "left_anti")
+    return sifted.where(~F.col(in_doubt)).unionByName(cleared).drop(key, in_doubt)
 
 
 def similar_pairs(
