@@ -5,6 +5,7 @@ Everything here is a built-in Spark function; no Python runs on the executors.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,12 @@ UNRECOGNISED = "NOASSERTION"
 # The templates' vectors are broadcast, and have fewer entries than the templates have characters.
 MAX_TEMPLATE_CHARS = 4 * 1024**2
 
-_LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/]*|\.(txt|md|rst|lesser))?$"
+# LICENSE, MIT-LICENSE.txt and COPYING.LESSER are licence files, but license_utils.py is none.
+_SHORT_NAME = r"(apache|bsd|cc|gfdl|[al]?gpl|isc|lesser|lib|mit|mpl|zlib)v?\d*+"
+_LICENSE_FILE = (
+    rf"(?i)(^|/)({_SHORT_NAME}[-_.])?(licen[cs]e|copying|unlicense)v?\d*+"
+    rf"([-_][^/.]*+|\.({_SHORT_NAME}|\d++|txt|md|markdown|rst))*$"
+)
 _LEGAL_WORD = r"licen[cs]|copyright|rights reserved|public domain|creative commons|redistribut"
 # A notice goes on through grants, conditions and disclaimers, which need not use a legal word.
 _LEGAL_CONTEXT = (
@@ -38,6 +44,10 @@ _FIRST_TO_LAST_LEGAL_LINE = rf"(?dm)^{_LEGAL_LINE}(?s:.*)\n{_LEGAL_LINE}"
 _PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 _TERM = r"\d[\d.]*\d|\d|\p{L}+"
 
+# A section of a licence file opens with the first words of a template at least this long.
+_SECTION_CHARS = 300
+_OPENING_WORDS = 8
+
 Templates = Mapping[str, Sequence[str]]
 
 
@@ -47,17 +57,19 @@ def scan_licenses(
     """Give each row of ``doc_id``, ``path`` and ``text`` its licence.
 
     A file's *notices* are its lines, comments, paragraphs and runs of legal lines or paragraphs,
-    anywhere in the text, that use a legal word; the whole text of a file named like LICENSE or
-    COPYING is one too. Each notice gets the template with the highest TF-IDF cosine, if that
-    reaches ``min_similarity``. Of a file's matches a grant beats "all rights reserved", then the
-    whole text of a licence file beats its parts, which may name other licences, then the higher
-    cosine wins, then the first name.
+    anywhere in the text, that use a legal word. A file named like LICENSE or COPYING also has its
+    *sections*, which start where the text of a licence does. Each notice gets the template with the
+    highest TF-IDF cosine, if that reaches ``min_similarity``. Of a file's matches a grant beats
+    "all rights reserved". Then the first section wins, since later ones are mostly those of bundled
+    works and single lines may name any licence; then the higher cosine, then the first name.
 
-    A file without a match inherits from the licence file in its nearest directory that has one. A
-    licence file that matches nothing is ``NOASSERTION``, and hides those further up.
+    A file without a match inherits from the licence files in its nearest directory that has any.
+    There the Lesser GPL beats the GPL, whose text it must come with. A licence file that matches
+    nothing is ``NOASSERTION``, and hides those further up.
 
     Returns one row per input row: ``doc_id``, ``path``, ``origin`` (``own``, ``inherited`` or
-    ``none``), ``license``, ``similarity`` and ``license_path``, the file that states the licence.
+    ``none``), ``license``, ``similarity``, ``license_path``, the file that states the licence, and
+    ``licenses``, all that its sections or, if inherited, its directory's licence files state.
     Other columns are ignored. A null or empty text has no notice, and a null path no directory.
     Directories are separated by ``/`` and compared as text.
     """
@@ -67,22 +79,41 @@ def scan_licenses(
         texts = files.select("doc_id", "path", F.lower(whole_text()).alias("text"))
         texts = texts.withColumn("is_license_file", is_license_file)
         notices = F.when(is_license_file, F.array("text")).otherwise(_notices(F.col("text")))
-        scanned = store(texts.withColumn("notices", notices).drop("text"))
         read = ["is_license_file", "notices"]
-        scanned = scanned.withColumn("wording", F.unhex(F.md5(F.to_json(F.struct(*read)))))
-        # Notices repeat across millions of files, so each distinct set is matched once.
-        wordings = scanned.where(F.size("notices") > 0).select("wording", *read).distinct()
-        # Stored, or Spark would push a filter on the parts below the distinct and cut every copy.
-        wordings = _with_parts_of_license_files(store(wordings))
-        matches = store(_best_matches(wordings, _vectors(spark, templates, store), min_similarity))
+        names = {
+            "wording": F.when(F.size("notices") > 0, F.unhex(F.md5(F.to_json(F.struct(*read))))),
+            "file_no": F.monotonically_increasing_id(),
+        }
+        scanned = store(texts.withColumn("notices", notices).drop("text").withColumns(names))
+        # Notices repeat across millions of files, so each distinct set is matched in just one.
+        worded = scanned.where("wording IS NOT NULL")
+        first = F.min("file_no").alias("file_no")
+        firsts = store(worded.groupBy("wording").agg(first).drop("wording"))
+        # Stored, or Spark would push a filter on the parts below the join and cut every copy.
+        wordings = store(worded.join(firsts, "file_no", "left_semi").select("wording", *read))
+        vectors = _vectors(spark, templates, store)
+        matches = store(_best_matches(_with_sections(wordings, templates), vectors, min_similarity))
         return stored(_inherited(store(_with_own_license(scanned, matches))))
 
 
-def _with_parts_of_license_files(wordings: DataFrame) -> DataFrame:
-    """Add the parts after the whole text. These files are mostly copies, so each is cut once."""
-    own = F.col("notices")
-    with_parts = F.when(F.col("is_license_file"), F.array_union(own, _notices(own[0])))
-    return wordings.withColumn("notices", with_parts.otherwise(own))
+def _with_sections(wordings: DataFrame, templates: Templates) -> DataFrame:
+    """Give a licence file its notices, of which the first few are its ``sections``."""
+    longest = (max(texts, key=len).lower() for texts in templates.values() if texts)
+    openings = {
+        r"\W++".join(re.findall(r"\w+", text, re.ASCII)[:_OPENING_WORDS])
+        for text in longest
+        if len(text) >= _SECTION_CHARS
+    }
+    whole, is_license_file = F.col("notices")[0], F.col("is_license_file")
+    cut = F.split(whole, rf"(?m)^(?=[^\w\n]*+(?:{'|'.join(['(?!)', *sorted(openings)])}))")
+    long_ones = F.filter(cut, lambda part: F.length(part) >= _SECTION_CHARS)
+    sections = F.when(F.size(long_ones) > 1, long_ones).otherwise(F.col("notices"))
+    with_parts = F.when(is_license_file, F.concat("sections", _notices(whole)))
+    return wordings.withColumn("sections", F.when(is_license_file, sections)).select(
+        "wording",
+        with_parts.otherwise(F.col("notices")).alias("notices"),
+        F.zeroifnull(F.array_size("sections")).alias("sections"),
+    )
 
 
 def _notices(whole: Column) -> Column:
@@ -136,8 +167,7 @@ def _best_matches(
 ) -> DataFrame:
     vocabulary, unknown_idf = vectors
     notices = wordings.select("*", F.posexplode("notices").alias("place", "text"))
-    is_part = (~F.col("is_license_file") | (F.col("place") > 0)).alias("is_part")
-    notices = notices.select("wording", F.struct("place", is_part).alias("notice"), "text")
+    notices = notices.select("wording", F.struct("place", "sections").alias("notice"), "text")
     # All that follows groups by wording first, so this one shuffle serves every step.
     terms = _term_frequencies(notices.repartition("wording"), "wording", "notice")
     weight = F.col("frequency") * F.coalesce("idf", unknown_idf)
@@ -151,11 +181,21 @@ def _best_matches(
     cosine = F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("similarity")
     cosines = products.groupBy("wording", "notice", "template", "license").agg(cosine)
     close = cosines.where(F.col("similarity") >= min_similarity)
-    best = F.min_by(F.struct("license", "similarity"), _precedence("notice.is_part"))
-    return close.groupBy("wording").agg(best.alias("best")).select("wording", "best.*")
+    match = F.struct("license", "similarity")
+    by_notice = close.groupBy("wording", "notice").agg(F.min_by(match, _precedence()).alias("best"))
+    is_granting = (F.col("place") < F.col("sections")) & (F.col("license") != ALL_RIGHTS_RESERVED)
+    return (
+        by_notice.select("wording", "notice.*", "best.*")
+        .groupBy("wording")
+        .agg(
+            F.min_by(match, _precedence(F.least("place", "sections"))).alias("best"),
+            F.collect_set(F.when(is_granting, F.col("license"))).alias("licenses"),
+        )
+        .select("wording", "best.*", "licenses")
+    )
 
 
-def _precedence(*ranks: str) -> Column:
+def _precedence(*ranks: Column) -> Column:
     """Least for the match that wins. ``ranks`` count before the similarity."""
     name = F.col("license")
     return F.struct(
@@ -165,27 +205,41 @@ def _precedence(*ranks: str) -> Column:
 
 def _with_own_license(scanned: DataFrame, matches: DataFrame) -> DataFrame:
     # Most files have no notice, and would all meet in one task of the join.
-    has_notice = F.size("notices") > 0
+    has_notice = F.col("wording").isNotNull()
     matched = scanned.where(has_notice).join(matches, "wording", "left")
     files = matched.unionByName(scanned.where(~has_notice), allowMissingColumns=True)
-    unknown = F.when(F.col("is_license_file"), UNRECOGNISED)
+    own = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
+    listed = F.array_union(F.array(own), F.coalesce("licenses", F.array()))
     steps = F.split("path", "/")
-    return files.drop("wording", "notices").withColumns(
+    return files.drop("wording", "notices", "file_no").withColumns(
         {
-            "license": F.coalesce("license", unknown),
+            "license": own,
+            "licenses": F.sort_array(listed),
             "directory": F.array_join(F.slice(steps, 1, F.array_size(steps) - 1), "/"),
         }
     )
 
 
-def _inherited(files: DataFrame) -> DataFrame:
-    """Resolve each directory once, by joining all its ancestors to those with a licence file."""
-    stated = F.struct("license", "similarity", F.col("path").alias("license_path"))
-    declared = (
-        files.where("is_license_file")
+def _stated_per_directory(license_files: DataFrame, stated: Column) -> DataFrame:
+    order = F.struct(_precedence(), "path")
+    lesser = F.when(F.col("best.license").startswith("GPL-"), F.col("lesser"))
+    applies = F.coalesce(lesser, "best").withField("licenses", F.sort_array("listed"))
+    return (
+        license_files.withColumn("listed", F.explode("licenses"))
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.min_by(stated, F.struct(_precedence(), "path")).alias("stated"))
+        .agg(
+            F.min_by(stated, order).alias("best"),
+            F.min_by(stated, F.when(F.col("license").startswith("LGPL-"), order)).alias("lesser"),
+            F.collect_set("listed").alias("listed"),
+        )
+        .select("ancestor", applies.alias("stated"))
     )
+
+
+def _inherited(files: DataFrame) -> DataFrame:
+    """Resolve each directory once, by joining all its ancestors to those with a licence file."""
+    stated = F.struct("license", "similarity", F.col("path").alias("license_path"), "licenses")
+    declared = _stated_per_directory(files.where("is_license_file"), stated)
     steps = F.split("directory", "/")
     ancestors = F.transform(
         F.sequence(F.lit(0), F.array_size(steps)),

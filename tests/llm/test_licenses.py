@@ -87,6 +87,7 @@ def test_a_licence_file_with_the_full_text_passes_that_licence_down(spark):
     rows = scanned(spark, files)
     assert {row.path: row.license for row in rows} == {path: path.split("/")[0] for path in files}
     assert min(row.similarity for row in rows) > 0.85
+    assert all(row.licenses == [row.license] for row in rows)
 
 
 def test_the_whole_text_of_a_licence_file_outranks_its_lines(spark):
@@ -131,6 +132,32 @@ def test_the_nearest_licence_file_applies(spark):
         assert row.origin == ("own" if row.path == row.license_path else "inherited")
 
 
+def test_licence_files_as_projects_name_and_combine_them(spark):
+    mit, gpl, bsd = "MIT", "GPL-3.0", "BSD-3-Clause"
+    bundled = f"{FULL_TEXTS[bsd]}\n\nThe bundled library comes under:\n\n{FULL_TEXTS[gpl]}"
+    files = {
+        "helper/LICENSE": FULL_TEXTS[mit],
+        "helper/src/license_utils.py": "def read_license(): ...",
+        "helper/src/license-checker.min.js": "check()",
+        "suffix/LICENSE.MIT": FULL_TEXTS[mit],
+        "prefix/MIT-LICENSE.txt": FULL_TEXTS[mit],
+        "version/LICENSE-2.0.txt": FULL_TEXTS["Apache-2.0"],
+        "lesser/COPYING": FULL_TEXTS[gpl],
+        "lesser/COPYING.LESSER": FULL_TEXTS["LGPL-3.0"],
+        "bundled/LICENSE.txt": bundled,
+    }
+    expected = {
+        "helper": (mit, [mit]),
+        "suffix": (mit, [mit]),
+        "prefix": (mit, [mit]),
+        "version": ("Apache-2.0", ["Apache-2.0"]),
+        "lesser": ("LGPL-3.0", [gpl, "LGPL-3.0"]),
+        "bundled": (bsd, [bsd, gpl]),
+    }
+    rows = scanned(spark, {f"{name}/src/main.c": "int x;" for name in expected} | files)
+    assert dict(zip(expected, ((row.license, row.licenses) for row in rows))) == expected
+
+
 def test_odd_rows_need_no_python_and_no_cross_join(spark, monkeypatch):
     plans, write = [], storage.write_and_read
 
