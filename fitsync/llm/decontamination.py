@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitsync.llm.arrays import distinct, run_starts
+from fitsync.llm.arrays import distinct, run_starts, window_hashes
 from fitsync.llm.batches import arrow_schema, row_key, sliced, unused_name, whole_text
 from fitsync.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, Terms, fit_latent_space
 from fitsync.llm.quotes import QuoteIndex
 from fitsync.llm.storage import stored
+from fitsync.operators.joins import lookup
 
 # The benchmark is searched for in blocks of about this much text, each one broadcast for one scan.
 # The index of a block takes about fifteen times as much.
@@ -36,6 +37,9 @@ BLOCK_BYTES = 4 * 1024**2
 _QUERIES_AT_ONCE = 2048
 _PASSAGES_AT_ONCE = 4096
 
+# A match that rests on nothing but the rarity of a short item has the hash of that phrase.
+_EVIDENCE = "cosine double, coverage double, answer_found boolean, phrase long"
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -50,8 +54,10 @@ class LeakRule:
     Passages are checked from a cosine of ``cosine``. A shorter item can fill only part of a
     passage, and its limit is lower in proportion to the square root of that part. An item of fewer
     than ``min_words`` could be written by chance. It counts where it stands word for word, in a
-    text of any length, if its answer stands beside it or the summed IDF of its words is above the
-    highest that one word can have. Failing both, it must make up ``short_share`` of the text.
+    text of any length, if its answer stands beside it or it makes up ``short_share`` of the text.
+    Failing both, it must be rare: the summed IDF of its words is above the highest that one word
+    can have, and it is no *common phrase*. That is one which stands so in over ``common_texts``
+    different texts, and in over ``common_share`` of all documents.
     """
 
     cosine: float = 0.4
@@ -61,6 +67,8 @@ class LeakRule:
     quoted_words: int = 13
     min_words: int = 8
     short_share: float = 0.5
+    common_texts: int = 10
+    common_share: float = 1e-5
 
 
 def find_leaks(
@@ -78,6 +86,18 @@ def find_leaks(
     reported once; an id with several texts gets the evidence of the one that is best covered.
     ``space`` is fitted on the documents unless it is given.
     """
+    matches = find_matches(docs, benchmark, rule, space, block_bytes)
+    return matches.where("NOT common_phrase").drop("common_phrase")
+
+
+def find_matches(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    space: LatentSpace | None = None,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of ``find_leaks``, and with ``common_phrase`` set, those it leaves out as such."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", whole_text(), answer.cast("string").alias("answer"))
     items = items.distinct()
@@ -86,7 +106,7 @@ def find_leaks(
     space = space or fit_latent_space(docs)
 
     texts = docs.select(row_key().alias("key"), whole_text())
-    evidence = StructType.fromDDL("cosine double, coverage double, answer_found boolean")
+    evidence = StructType.fromDDL(_EVIDENCE)
     schema = StructType([texts.schema["key"], items.schema["item_id"], *evidence])
     found = []
     for block in range(blocks):
@@ -94,9 +114,11 @@ def find_leaks(
         index = docs.sparkSession.sparkContext.broadcast(_Index(own, space, rule))
         found.append(stored(_searched(texts, index, schema)))
         index.destroy()
-    best = F.max(F.struct("coverage", "cosine", "answer_found")).alias("best")
-    leaks = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(best)
-    return leaks.select("key", "item_id", *[f"best.{name}" for name in evidence.names])
+    matches = _with_common_phrases(reduce(DataFrame.union, found), docs, rule)
+    shown = "cosine", "coverage", "answer_found", "common_phrase"
+    best = F.max(F.struct(~F.col("common_phrase"), F.col("coverage").alias("rank"), *shown))
+    by_item = matches.groupBy("key", "item_id").agg(best.alias("best"))
+    return by_item.select("key", "item_id", *[f"best.{name}" for name in shown])
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -229,12 +251,11 @@ class _Index:
         # A question may name its own answer, so only the words around it count.
         beside, answer = Counter(stretch) - Counter(own), set(self._answers.of(item).tolist())
         answer_found = len(answer & beside.keys()) >= rule.answer_share * len(answer)
-        if (
-            (answer and answer_found)
-            or len(own) >= rule.short_share * text_words
-            or self._space.rarity(distinct(wanted)).sum() > self._highest_idf
-        ):
-            return {"coverage": 1.0, "answer_found": answer_found}
+        evidence = {"coverage": 1.0, "answer_found": answer_found}
+        if (answer and answer_found) or len(own) >= rule.short_share * text_words:
+            return evidence
+        if self._space.rarity(distinct(wanted)).sum() > self._highest_idf:
+            return evidence | {"phrase": window_hashes(wanted, len(own)).view(np.int64)[0]}
         return None
 
     def _answer_words(self, item: int) -> set[int]:
@@ -246,6 +267,18 @@ class _Index:
         return set(words.tolist())
 
 
+def _with_common_phrases(matches: DataFrame, docs: DataFrame, rule: LeakRule) -> DataFrame:
+    """Words can be rare one by one and still make a stock phrase, so the phrase is counted."""
+    by_rarity = matches.where("phrase IS NOT NULL")
+    others = matches.where("phrase IS NULL").withColumn("common_phrase", F.lit(False))
+    if by_rarity.isEmpty():
+        return others
+    limit = max(rule.common_texts, rule.common_share * docs.count())
+    is_common = (F.count_distinct("key.text_hash") > limit).alias("common_phrase")
+    phrases = by_rarity.groupBy("phrase").agg(is_common)
+    return others.unionByName(lookup(by_rarity, phrases, ["phrase"]))
+
+
 def _slices(count: int, size: int) -> list[slice]:
     return [slice(first, first + size) for first in range(0, count, size)]
 

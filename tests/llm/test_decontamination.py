@@ -14,6 +14,7 @@ from fitsync.llm.decontamination import (
     common_subsequence,
     drop_leaks,
     find_leaks,
+    find_matches,
     flag_leaks,
 )
 from fitsync.llm.latent import PASSAGE_WORDS, Terms, fit_latent_space
@@ -115,6 +116,16 @@ def test_a_short_item_of_rare_words_counts_word_for_word_in_any_text(spark, spac
     assert pairs(leaks) == {(0, 0), (1, 0), (3, 0)}
 
 
+def test_a_stock_phrase_of_rare_words_is_reported_apart_and_is_no_leak(spark, space):
+    prose, stock, rare = Prose(31), "subscribe to our newsletter", "who painted the harbour gate"
+    texts = [f"{prose.text(60)} {stock}" for _ in range(30)] + [f"{ITEMS[0]} {rare}"] * 30 + [stock]
+    docs, benchmark = documents(spark, texts), table(spark, [(0, stock), (1, rare)], ITEM)
+    leaks = {*((doc, 1) for doc in range(30, 60)), (60, 0)}
+    assert pairs(find_leaks(docs, benchmark, space=space)) == leaks
+    common = find_matches(docs, benchmark, space=space).where("common_phrase")
+    assert pairs(common) == {(doc, 0) for doc in range(30)}
+
+
 def test_a_short_item_of_common_words_needs_its_answer_beside_it(spark, space):
     first, second = (word for word, _ in Counter(" ".join(TEXTS).split()).most_common(2))
     question, filler = f"{first} {second}?", "filler " * 200
