@@ -44,7 +44,7 @@ def mix_sources(
     repeats). A null source is a source of its own. One without a positive weight gets nothing,
     and one with several gets their sum. A document without words, or with a null or non-positive
     priority, gets only the whole copies. The draw depends on id, text and ``seed``, so reruns
-    agree and rows equal in both share one fate.
+    agree. Rows equal in both tie; where they outnumber the places left, only that many get one.
     """
     sized = with_measures(docs, lambda texts: {"size": Words.of(texts).per_text}, "size long")
     unit = _sampling_unit(F.col(priority) if isinstance(priority, str) else priority, seed)
@@ -55,20 +55,19 @@ def mix_sources(
         places = store(_allocated(strata, _with_targets(sources, budget, max_copies)))
         plans = stored(_with_cutoffs(places, units))
 
-    own, plan = unused_name(), unused_name()
+    own, plan, drawn = unused_name(), unused_name(), unused_name()
     planned = sized.withColumn(own, unit).join(
         plans.select(F.struct("*").alias(plan)), F.col(own)["stratum"] == F.col(plan)["stratum"]
     )
-    drawn = F.when(_pareto_rank(F.col(own), F.col(plan)) <= F.col(plan)["cutoff"], 1).otherwise(0)
-    copies = (F.col(plan)["whole_copies"] + drawn).cast("int")
-    return planned.withColumns(
+    copies = (F.col(plan)["whole_copies"] + F.col(drawn).cast("int")).cast("int")
+    return _with_draw(planned, plans, own, plan, drawn).withColumns(
         {
             "source_size": F.col(plan)["source_size"],
             "target": F.col(plan)["target"],
             "copies": copies,
             "taken": copies * F.col("size"),
         }
-    ).drop(own, plan)
+    ).drop(own, plan, drawn)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -159,9 +158,26 @@ def _with_cutoffs(places: DataFrame, units: DataFrame) -> DataFrame:
     contenders = units.join(plans, F.col("unit.stratum") == F.col("stratum"))
     rank = _pareto_rank(F.col("unit"), F.col("plan")).alias("rank")
     contenders = contenders.select("stratum", "plan.places", rank)
-    ranked = OrderedGroups.of(contenders, ["stratum"], ["rank"])
-    last = ranked.numbered("position").where("position = places")
-    return places.join(last.select("stratum", F.col("rank").alias("cutoff")), "stratum", "left")
+    ranked = OrderedGroups.of(contenders, ["stratum"], ["rank"]).numbered("position")
+    ties = ranked.groupBy("stratum", "places", "rank").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    cutoffs = ties.where("places BETWEEN first AND last").selectExpr(
+        "stratum", "rank AS cutoff", "IF(places < last, places - first + 1, NULL) AS tied_places"
+    )
+    return places.join(cutoffs, "stratum", "left")
+
+
+def _with_draw(rows: DataFrame, plans: DataFrame, unit: str, plan: str, drawn: str) -> DataFrame:
+    """Add whether each row gets a place. Only those that tie for too few have to be numbered."""
+    rank, cutoff = _pareto_rank(F.col(unit), F.col(plan)), F.col(plan)["cutoff"]
+    rows = rows.withColumn(drawn, (rank <= cutoff).eqNullSafe(True))
+    if plans.where("tied_places IS NOT NULL").isEmpty():
+        return rows
+    places = F.col(plan)["tied_places"]
+    is_tied = places.isNotNull() & rank.eqNullSafe(cutoff)
+    tied = OrderedGroups.of(rows.where(is_tied), [plan], [F.col(unit)["draw"]]).numbered(drawn)
+    return rows.where(~is_tied).unionByName(tied.withColumn(drawn, F.col(drawn) <= places))
 
 
 def _pareto_rank(unit: Column, plan: Column) -> Column:

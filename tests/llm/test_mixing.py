@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fitsync.llm.batches import row_key
 from fitsync.llm.mixing import mix_sources, repeat_copies
 from fitsync.llm.queries import cycling_weights
+from fitsync.llm.sampling import uniform
 from tests.llm.corpora import ODD_ROWS, by_id, table
 
 SOURCED = "doc_id long, text string, source string"
@@ -59,6 +61,26 @@ def test_the_sample_has_a_fixed_size_and_follows_the_priorities(spark):
     assert taken[0] == pytest.approx(200, abs=35)
 
 
+def test_the_drawn_documents_are_those_of_a_plain_pareto_ranking(spark):
+    docs, weights = corpus(spark, {"a": [5] * 300}), table(spark, [("a", 1.0)], WEIGHTED)
+    mixed = mix_sources(docs, weights, budget=1.2, priority=1 + F.col("doc_id") % 5, seed=3)
+    rows = by_id(mixed.withColumn("draw", uniform(row_key(), F.lit(3))))
+
+    def rank(row) -> float:
+        inclusion = 60 * (1 + row.doc_id % 5) / 900
+        return row.draw / (1 - row.draw) / (inclusion / (1 - inclusion))
+
+    assert [row.copies for row in sorted(rows, key=rank)] == [2] * 60 + [1] * 240
+
+
+def test_equal_rows_get_no_more_places_than_there_are(spark):
+    rows = [(1, "w " * 5, "a")] * 100 + [(number, "w " * 50, "a") for number in range(10)]
+    docs = table(spark, rows, SOURCED)
+    mixed = mix_sources(docs, cycling_weights(docs)).collect()
+    taken = Counter((row.size, row.copies) for row in mixed)
+    assert taken == {(5, 1): 50, (5, 2): 50, (50, 1): 5, (50, 2): 5}
+
+
 def test_odd_rows_and_weights(spark):
     rows = [(*row, "odd") for row in ODD_ROWS] + [(1, "", "silent"), (2, "a b", "unweighted")]
     docs = table(spark, rows, SOURCED).withColumns({"size": F.lit("x"), "stratum": F.lit("kept")})
