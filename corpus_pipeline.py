@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 is the folder with the ``documents``, ``labels`` and ``benchmark`` tables.
+
+In every stage an empty table gives an empty one, a text is read whole however long it is, and
+further columns are passed on untouched, whatever their names and also if they hold nulls.
 """
 
 from __future__ import annotations
@@ -26,14 +29,18 @@ REPEAT_BYTES = 200
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the labelled rows of ``documents``, rejects.
 
-    Null and empty texts are scored like any other. Without labels every document stays.
+    Null, empty and very long texts are scored like any other, and repeated rows share one verdict.
+    A score of just one half passes, so without labels every document stays.
     """
     model = train_classifier(read_documents(spark, sf_dir), quality_labels(spark, sf_dir))
     return _restored(score_quality(_shielded(docs), model).where("predicted = 1"), docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies keep the least id. Texts without words all stay."""
+    """Of each class of exact and near copies keep the least id, and a null id last of all.
+
+    Null, empty and blank texts link with nothing and stay. Of rows equal in id and text one stays.
+    """
     return drop_near_duplicates(docs, NEAR_DUPLICATE)
 
 
@@ -41,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every occurrence of a repeated passage, and update ``n_chars`` of the texts that change.
 
     A document with nothing but white space left goes. One that loses nothing stays as it is, also
-    if its text is null or empty.
+    if its text is null or empty. Repeats count between equal rows too, and within one long text.
     """
     was_cut = F.size("spans") > 0
     cut = remove_repeats(_shielded(docs), REPEAT_BYTES)
@@ -53,14 +60,25 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item anywhere, with all repeats of their rows.
+
+    Null and empty texts hold none, and an empty benchmark drops nothing.
+    """
     return drop_leaks(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the mix takes a document, numbered in ``copy``."""
+    """One row for each time that the mix takes a document, numbered in ``copy``.
+
+    If the documents have a column of that name, underscores are added to the new one. A null source
+    is a source of its own, and a null or empty text has no words. Repeated rows count and are drawn
+    one by one; where they tie for the last places, only that many get one.
+    """
+    name = "copy"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     mixed = mix_sources(_shielded(docs, "doc_id", "source"), cycling_weights(docs))
-    return _restored(repeat_copies(mixed), docs, copy=F.col("copy"))
+    return _restored(repeat_copies(mixed), docs, **{name: F.col("copy")})
 
 
 STAGES = [
