@@ -21,7 +21,7 @@ PLANTED = {
     205: PASSAGE,
     206: f"{PROSE.text(70)} {PROSE.edited(ITEM, 3)} {PROSE.text(70)}",
 }
-EXTRA_COLUMNS = ("score", "key", "kept", "size", "others")
+EXTRA_COLUMNS = ("score", "key", "kept", "size", "others", "copy")
 
 
 def write_corpus(spark, folder, rows: list) -> str:
@@ -66,7 +66,7 @@ def dropped(seen, stage: int) -> Counter:
 
 
 def test_every_stage_keeps_the_columns_and_the_last_adds_one(seen):
-    assert [types for types, _ in seen] == [seen[0][0]] * 5 + [[*seen[0][0], ("copy", "int")]]
+    assert [types for types, _ in seen] == [seen[0][0]] * 5 + [[*seen[0][0], ("copy_", "int")]]
     assert all(row[name] == name for row in seen[-1][1] for name in EXTRA_COLUMNS)
 
 
@@ -91,7 +91,7 @@ def test_only_the_repeated_passage_is_cut(seen):
 def test_the_mix_is_half_as_large_again(seen):
     kept, mixed = (sum(len((row.text or "").split()) for row in seen[at][1]) for at in (4, 5))
     assert mixed == pytest.approx(1.5 * kept, rel=0.03)
-    assert {row.copy for row in seen[5][1]} == {1, 2}
+    assert {row.copy_ for row in seen[5][1]} == {1, 2}
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
