@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The sieve of ``flag_possible_matches`` has at most this many 64-bit words.
+# The sieve of ``flag_possible_matches`` has at most this many 64-bit words, a power of two.
 SIEVE_WORDS = 2**21
 
 
@@ -49,7 +49,7 @@ def flag_possible_matches(
     the flagged rows need an exact join, which spares wide rows its shuffle.
     """
     key_hash, place, bits = F.xxhash64(*on), f"_{flag}_word", f"_{flag}_bits"
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(SIEVE_WORDS))
+    word = F.shiftright(key_hash, 6).bitwiseAND(SIEVE_WORDS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
     sieve = others.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits))
     sifted = rows.join(F.broadcast(sieve), word == F.col(place), "left")
