@@ -1,13 +1,24 @@
-"""The as-of join: what was the last known value before this moment?"""
+"""The as-of join: what was the last known value before this moment?
+
+Rows and donors are merged into one timeline, which is shuffled once and scanned. A key with a long
+history is first cut into buckets of time, at moments drawn from that history. A small *carry* table
+gives each bucket the last values of those before it. The draw decides no result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitsync.operators.ordered import OrderedGroups
+from fitsync.operators.sizes import fits_one_task
+from fitsync.session import materialize
+
+ROWS_PER_BUCKET = 200_000
+
+# Bounds both broadcasts: the cuts, and the carry table with up to three rows for each.
+MAX_CUTS = 4096
 
 
 def with_earlier_values(
@@ -17,19 +28,67 @@ def with_earlier_values(
     time: str,
     tiebreak: str,
     values: Mapping[str, Column],
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add each value from the latest donor of the same key that is strictly earlier and has it.
 
     ``values`` maps new column names to expressions over ``donors``; null means that the donor has
     nothing to give, and each value finds its own donor. Among donors at one instant the greatest
-    ``tiebreak`` wins. Rows and donors are merged into one timeline instead of being paired, so the
-    work stays linear however long a key's history is.
+    ``tiebreak`` wins. The work stays linear however long a key's history is.
     """
     offers = donors.select(key, time, tiebreak, *[v.alias(name) for name, v in values.items()])
     timeline = rows.withColumn("_is_donor", F.lit(False)).unionByName(
         offers.withColumn("_is_donor", F.lit(True)), allowMissingColumns=True
     )
     # At one instant the rows sort ahead of the donors, which makes "earlier" strict.
-    ordered = OrderedGroups.of(timeline, [key], [time, "_is_donor", tiebreak])
-    filled = ordered.with_last_before(**{name: F.col(name) for name in values})
-    return filled.rows.where(~F.col("_is_donor")).drop("_is_donor")
+    order = [time, "_is_donor", tiebreak]
+    if fits_one_task(timeline):
+        filled = timeline.withColumns(_last_before(values, [key], order))
+    else:
+        bucketed = _with_buckets(materialize(timeline), key, time, tiebreak, rows_per_bucket)
+        carried = {name: f"_carried_{name}" for name in values}
+        lasts = [
+            F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(carried[name])
+            for name in values
+        ]
+        carry = bucketed.where("_is_cut").groupBy(key, "_bucket").agg(*lasts)
+        carry = materialize(carry.withColumns(_last_before(carried.values(), [key], ["_bucket"])))
+        filled = (
+            bucketed.withColumns(_last_before(values, [key, "_bucket", "_salt"], order))
+            .join(F.broadcast(carry), [key, "_bucket"], "left")
+            .withColumns({name: F.coalesce(name, carried[name]) for name in values})
+        )
+    return filled.where("NOT _is_donor").select(*rows.columns, *values)
+
+
+def _last_before(names: Iterable[str], group: list[str], order: list[str]) -> dict[str, Column]:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {name: F.last(name, ignorenulls=True).over(earlier) for name in names}
+
+
+def _with_buckets(
+    timeline: DataFrame, key: str, time: str, tiebreak: str, rows_per_bucket: int
+) -> DataFrame:
+    """Cut at the time of one row in ``rows_per_bucket``, which leaves nearly all keys whole.
+
+    The instant of a cut is a bucket of its own. Its rows take nothing from each other, so they are
+    salted, and even a key whose rows all share one instant is spread.
+    """
+    draw = F.xxhash64(key, time, "_is_donor", tiebreak)
+    drawn = timeline.where(F.pmod(draw, F.lit(rows_per_bucket)) == 0).orderBy(draw).limit(MAX_CUTS)
+    cuts = materialize(drawn.groupBy(key).agg(F.sort_array(F.collect_list(time)).alias("_cuts")))
+
+    def advanced(passed: Column, step: Column) -> Column:
+        is_earlier = F.get("_cuts", passed + step - 1) < F.col(time)
+        return F.when(is_earlier, passed + step).otherwise(passed)
+
+    halving = F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))])
+    passed = F.nvl2("_cuts", F.aggregate(halving, F.lit(0), advanced), F.lit(0))
+    rows = timeline.join(F.broadcast(cuts), key, "left").withColumn("_passed", passed)
+    at_cut = (F.get("_cuts", "_passed") == F.col(time)).eqNullSafe(True)
+    places = {
+        "_is_cut": F.col("_cuts").isNotNull(),
+        "_bucket": 2 * F.col("_passed") + at_cut.cast("int"),
+        "_salt": F.when(at_cut, F.pmod(F.xxhash64(tiebreak), F.size("_cuts"))).otherwise(0),
+    }
+    return rows.withColumns(places).drop("_cuts", "_passed")

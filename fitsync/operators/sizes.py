@@ -10,6 +10,7 @@ from fitsync.session import materialize
 SMALL_INPUT_SETTING = "spark.fitsync.smallInputBytesPerCore"
 _SMALL_INPUT_DEFAULT = 8 * 1024**2
 
+_SMALL_INPUTS_PER_TASK = 8
 _FULL_SPLIT = 128 * 1024**2
 
 
@@ -46,13 +47,30 @@ def task_count(rows: DataFrame) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def can_be_broadcast(rows: DataFrame) -> bool:
+    """Whether all that the rows are computed from is within the session's limit for a broadcast."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _stored_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the input is so small that no key of it is worth splitting, on any cluster."""
+    return _stored_bytes(rows) < _SMALL_INPUTS_PER_TASK * _small_input(rows)
+
+
 def _has_small_input(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_DEFAULT))
-    return _bytes_per_core(rows) < int(limit)
+    return _bytes_per_core(rows) < _small_input(rows)
+
+
+def _small_input(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_DEFAULT)))
 
 
 def _bytes_per_core(rows: DataFrame) -> float:
-    """The stored size of everything that the rows are computed from, shared among all cores."""
+    return _stored_bytes(rows) / rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that the rows are computed from."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
-    return stored_bytes / rows.sparkSession.sparkContext.defaultParallelism
+    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))

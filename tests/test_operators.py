@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from fitsync.operators import joins
 from fitsync.operators.asof import with_earlier_values
 from fitsync.operators.components import connected_components
 from fitsync.operators.joins import flag_matches, lookup, matching
@@ -59,8 +61,10 @@ def test_running_values_and_positions_carry_across_slices(rows, history):
     assert {row.id: (row["last"], row["count"], row.position) for row in found} == expected
 
 
-def test_earlier_values_come_from_strictly_earlier_rows(rows, history):
-    found = with_earlier_values(rows, rows, "key", "time", "id", {"earlier": F.col("value")})
+@pytest.mark.parametrize("bucket", [1, 7, 100, 10**6])
+def test_earlier_values_come_from_strictly_earlier_rows(rows, history, bucket):
+    values = {"earlier": F.col("value")}
+    found = with_earlier_values(rows, rows, "key", "time", "id", values, rows_per_bucket=bucket)
 
     def earlier(key, time):
         donors = [row for row in history if row[0] == key and row[1] < time and row[3]]
@@ -70,6 +74,15 @@ def test_earlier_values_come_from_strictly_earlier_rows(rows, history):
     assert {row.id: row.earlier for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("time", ["id", "IF(id % 2 = 0, 7, id)"])
+def test_a_timeline_is_shuffled_once_and_its_hot_key_is_split(spark, time):
+    rows = spark.range(20_000).selectExpr("IF(id % 2 = 0, 0, id) AS key", f"{time} AS time", "id")
+    found = with_earlier_values(rows, rows, "key", "time", "id", {"earlier": F.col("id")}, 100)
+    assert len(re.findall(r"\bExchange ", final_plan(found))) == 1
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("earlier")).collect()
+    assert max(row[1] for row in per_task) < 20_000 / 5
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_the_first_rows_agree_on_either_side_of_the_threshold(spark, rows, history, threshold):
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
@@ -105,6 +118,15 @@ def test_matching_keeps_repeats_and_never_matches_null(spark):
     assert column_of(unmatched, "key") == [None, "b"]
 
 
+def test_a_sieve_of_any_size_flags_every_match(spark, monkeypatch):
+    rows, others = spark.range(5000), spark.range(0, 5000, 50)
+    for words, at_most in (joins.SIEVE_WORDS, 101), (8, 1200):
+        monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+        flagged = joins.flag_possible_matches(rows, others, ["id"], "likely").where("likely")
+        ids = set(column_of(flagged, "id"))
+        assert ids >= set(range(0, 5000, 50)) and len(ids) <= at_most
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(node, node + 1) for node in range(200)]
     star = [(1000, leaf) for leaf in range(1001, 1100)]
