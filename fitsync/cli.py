@@ -17,13 +17,15 @@ from fitsync.plans.sync_job import SyncJob
 from fitsync.session import build_session
 from fitsync.settings import Settings, SettingsError
 from fitsync.sources.snapshot_documents import read_cursors
-from fitsync.streaming.recurring import LateExportError
+from fitsync.streaming.recurring import LateExportError, intake_of
 from fitsync.sync.handover import export_store, import_documents
+from fitsync.sync.leases import LEASE_SECONDS, ConcurrentRunError
 from fitsync.sync.log import LOGGER
 from fitsync.sync.options import DEFAULT_BATCH_SIZE, DEFAULT_CAP, utc_now, version_at
+from fitsync.sync.retention import RUNS_KEPT, expire_runs
 from fitsync.sync.store import SyncStore
 
-EXIT_OK, EXIT_REQUEST_FAILED, EXIT_BAD_USAGE = 0, 1, 2
+EXIT_OK, EXIT_REQUEST_FAILED, EXIT_BAD_USAGE, EXIT_BUSY = 0, 1, 2, 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -38,6 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SettingsError as error:
         print(error, file=sys.stderr)
         return EXIT_BAD_USAGE
+    except ConcurrentRunError as error:
+        print(error, file=sys.stderr)
+        return EXIT_BUSY
 
 
 def _sync(arguments: argparse.Namespace, settings: Settings) -> int:
@@ -47,6 +52,8 @@ def _sync(arguments: argparse.Namespace, settings: Settings) -> int:
         "cap": None if arguments.uncapped else arguments.cap,
         "batch_size": arguments.batch_size,
         "strict_dates": arguments.strict_dates,
+        "lease_seconds": arguments.lease,
+        "take_over": arguments.take_over,
     }
     if arguments.true_utc:
         options["shift_hours"] = None
@@ -72,7 +79,7 @@ def _follow(arguments: argparse.Namespace, settings: Settings) -> int:
     spark, exit_code = build_session(), EXIT_OK
     while True:
         try:
-            job.follow(spark, arguments.settle)
+            job.follow(spark, arguments.manifests, lease_seconds=arguments.lease)
         except LateExportError as error:
             print(error, file=sys.stderr)
             exit_code = EXIT_REQUEST_FAILED
@@ -85,7 +92,11 @@ def _status(arguments: argparse.Namespace, settings: Settings) -> int:
     settings.require("store")
     company = settings.company()
     store = SyncStore(build_session(), settings.store)
-    rows = store.failed_codes() if arguments.failed_codes else store.state()
+    if arguments.waiting:
+        exports = intake_of(store).exports().where("NOT handled_rows <=> distinct_rows")
+        rows = exports.select(*exports.columns[:2], "declared_rows", "distinct_rows", "late_rows")
+    else:
+        rows = store.failed_codes(company) if arguments.failed_codes else store.state(company)
     if company is not None:
         rows = rows.where(rows["company_id"] == company)
     if arguments.result:
@@ -102,6 +113,13 @@ def _compact(_: argparse.Namespace, settings: Settings) -> int:
     return EXIT_OK
 
 
+def _expire(arguments: argparse.Namespace, settings: Settings) -> int:
+    settings.require("store")
+    for path in expire_runs(SyncStore(build_session(), settings.store), arguments.keep):
+        print(path)
+    return EXIT_OK
+
+
 def _import(arguments: argparse.Namespace, settings: Settings) -> int:
     settings.require("store")
     company = settings.company()
@@ -176,20 +194,27 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--strict-dates", action="store_true", help="fail on an unreadable one")
     sync.add_argument("--pretty", action="store_true", help="indent the printed summary")
     sync.add_argument("--show-request", action="store_true", help="print what a dry run withheld")
+    sync.add_argument("--take-over", action="store_true", help="end the lease of a dead run")
 
     follow = commands.add_parser("follow", help="sync each full export as it arrives")
     follow.set_defaults(command=_follow)
     follow.add_argument("--every", type=_at_least_one, help="look again after so many seconds")
-    follow.add_argument("--settle", type=int, default=0, help="seconds until an export is whole")
+    follow.add_argument("--manifests", help="their row counts; export_manifests.parquet by default")
 
     status = commands.add_parser("status", help="print every company's state as a line of JSON")
     status.set_defaults(command=_status)
-    status.add_argument("--failed-codes", action="store_true", help="list the failed tax codes")
+    listing = status.add_mutually_exclusive_group()
+    listing.add_argument("--failed-codes", action="store_true", help="list the failed tax codes")
+    listing.add_argument("--waiting", action="store_true", help="list exports that have not run")
     status.add_argument("--result", help="write the rows here as Parquet instead")
 
     compact = commands.add_parser("compact", help="keep only each employee's last accepted row")
     compact.set_defaults(command=_compact)
 
+    expire = commands.add_parser("expire", help="forget old runs and list the folders set free")
+    expire.set_defaults(command=_expire)
+    expire.add_argument("--keep", type=_at_least_one, default=RUNS_KEPT, help="runs per company")
+
     restore = commands.add_parser("import", help="start a store from JSON snapshot documents")
     restore.set_defaults(command=_import)
     restore.add_argument("documents", help="one document, or a folder of them")
@@ -209,9 +234,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("parameters", nargs="*", metavar="parameter=value")
     run.add_argument("--result", help="write the result here as Parquet instead of showing some")
 
+    for command in (sync, follow):
+        command.add_argument(
+            "--lease", type=_at_least_one, default=LEASE_SECONDS, help="seconds a run may be silent"
+        )
     for command in (sync, follow, run):
         command.add_argument("--source", help="a Parquet folder, staged:<folder> or jdbc:<address>")
-    for command in (sync, follow, status, compact, restore, export):
+    for command in (sync, follow, status, compact, expire, restore, export):
         command.add_argument("--store", help="the folder for audit exports, snapshots and state")
     for command in (sync, follow, status, restore, export):
         command.add_argument("--company-id", help="one company's id, or 'all'")

@@ -11,7 +11,7 @@ from fitsync.functions.text import has_text
 from fitsync.operators.joins import lookup
 from fitsync.operators.sizes import measured, spread
 from fitsync.plans.archive.versions import Archive
-from fitsync.session import new_folder
+from fitsync.session import materialize, new_folder
 from fitsync.sources.csv_exports import read_exports, write_exports
 from fitsync.sources.schemas import RECORD_FIELDS
 
@@ -122,3 +122,14 @@ def audit_csv_reload(spark: SparkSession, location: str, output: str | None = No
     output = output or new_folder(spark, "csv-archive")
     write_exports(Archive(spark, location).exports, output, per=_EXPORT)
     return read_exports(spark, output, per=_EXPORT).fillna({"version": ""})
+
+
+def export_manifests(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Declare every export whole as it now stands, by adding its row count to the manifests.
+
+    Whoever delivers exports runs this when a delivery is complete; no sync takes one before that.
+    """
+    exports = Archive(spark, location).exports.groupBy("company_id", "version")
+    manifests = materialize(exports.agg(F.count_distinct("row_id").alias("row_count")))
+    manifests.write.parquet(output or new_folder(spark, "manifests"), mode="append")
+    return manifests

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.plans.extract.records import DEFAULT_COMPANY
-from fitsync.session import new_folder, side_by_side
+from fitsync.session import new_folder
 from fitsync.settings import parse_company_id
+from fitsync.sources.cut import parse_cut
 from fitsync.sources.schemas import DATABASE_TABLES
 from fitsync.sources.tables import Source, StagedSource, open_source
 
@@ -26,17 +27,18 @@ FOREIGN_KEYS = {
 }
 
 
-def source_table_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Copy the ten source tables unchanged and report each copy's rows, ids and broken links.
+def source_table_load(
+    spark: SparkSession, location: str, output: str | None = None, cut: str | None = None
+) -> DataFrame:
+    """Copy the ten source tables and report each copy's rows, ids and broken links.
 
-    All tables are checked before the first is copied. A second load replaces the first. Other jobs
+    They are copied unchanged, or as of a ``cut``: an ISO time or ``now``. All tables are checked
+    before the first is copied. A second load replaces the first, once it has all ten. Other jobs
     read the copies from the location ``staged:<output>``.
     """
-    source = open_source(spark, location)
-    source.check(DATABASE_TABLES)
+    moment = parse_cut(cut) if cut else None
     staged = StagedSource(spark, output or new_folder(spark, "staged"))
-    copies = [partial(staged.replace, name, source.table(name)) for name in DATABASE_TABLES]
-    side_by_side(spark, *copies)
+    staged.load(open_source(spark, location), moment)
     return reduce(DataFrame.unionByName, [profile(staged, name) for name in DATABASE_TABLES])
 
 
@@ -53,11 +55,8 @@ def company_source_load(
     copies from the location ``staged:<output>``.
     """
     company = parse_company_id(company_id)
-    source = open_source(spark, location)
-    source.check(DATABASE_TABLES)
     staged = StagedSource(spark, output or new_folder(spark, "staged"))
-    wanted = {name: source.company_rows(name, company) for name in DATABASE_TABLES}
-    side_by_side(spark, *[partial(staged.replace, name, rows) for name, rows in wanted.items()])
+    staged.load(open_source(spark, location), company_id=company)
 
     copies = {name: staged.table(name).withColumn("own", F.lit(True)) for name in DATABASE_TABLES}
     for name, link in (("assumptions", "office_id"), ("examinations", "assumption_id")):

@@ -71,10 +71,19 @@ def sync_run_result(
 
 
 def recurring_sync(
-    spark: SparkSession, location: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    manifests: str | None = None,
 ) -> DataFrame:
-    """One run for each whole archived export, read as a stream, carrying the snapshots forward."""
+    """One run for each whole archived export, read as a stream, carrying the snapshots forward.
+
+    The folder ``manifests`` says when an export is whole. For an archive that is known to be
+    complete, the job ``export_manifests`` writes it.
+    """
     store = SyncStore(spark, output or new_folder(spark, "store"))
-    exports = export_rows(ParquetSource(spark, location).stream("stored_rows", batch_bytes))
-    sync_arrived_exports(exports, store, stand_in_receiver)
+    source = ParquetSource(spark, location)
+    rows = export_rows(source.stream("stored_rows", batch_bytes))
+    sync_arrived_exports(rows, source.manifests(manifests), store, stand_in_receiver)
     return store.reports().selectExpr("company_id", "extract_version AS version", *RUN_COUNTS)

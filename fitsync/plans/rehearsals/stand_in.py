@@ -4,10 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from fitsync.functions.text import has_text
 from fitsync.sync.receivers import Request, Response
 
 REJECTED_ENDING = "3"
@@ -35,9 +31,3 @@ def stand_in_receiver(request: Request) -> Response:
 def receiver_in_outage(request: Request) -> Response:
     """The stand-in for one company in four, and a different breakdown for each of the others."""
     return _BREAKDOWNS[request.company_id % len(_BREAKDOWNS)] or stand_in_receiver(request)
-
-
-def stand_in_accepts(tax_code: str) -> Column:
-    """The stand-in's verdict on a column of codes."""
-    ending = F.right(tax_code, F.lit(1))
-    return has_text(tax_code) & ~ending.isin(REJECTED_ENDING, UNANSWERED_ENDING)

@@ -12,12 +12,12 @@ from fitsync.plans.rehearsals.stand_in import receiver_in_outage, stand_in_recei
 from fitsync.plans.run_log.runs import logged_cursors, run_log
 from fitsync.session import materialize, new_folder, side_by_side
 from fitsync.sources.snapshot_documents import read_documents, write_cursors, write_documents
-from fitsync.sync.changes import flag_known, merge_snapshot, pending_rows
-from fitsync.sync.drain import forecast_drain
+from fitsync.sync.changes import ROW_VERSION, flag_known, pending_rows
+from fitsync.sync.drain import drain, row_fates
 from fitsync.sync.handover import export_store, import_store
-from fitsync.sync.options import DEFAULT_CAP, RunOptions, utc_now, version_at
+from fitsync.sync.options import DEFAULT_CAP, RunOptions
 from fitsync.sync.receivers import Receiver
-from fitsync.sync.run import deliver, freeze_extract, run_sync
+from fitsync.sync.run import SyncRun, deliver, freeze_extract, run_sync
 from fitsync.sync.store import SyncStore
 
 
@@ -135,8 +135,9 @@ def sync_restart_after_stop(
 ) -> DataFrame:
     """What the snapshots gain when a run stops between delivery and commit and is started again.
 
-    The first attempt is abandoned once its answers are stored. The second knows only what is in
-    storage, sends the same requests again and commits, so the result is that of a single run.
+    The first attempt dies once its answers are stored, still holding its lease. The second knows
+    only what is in storage. It takes the lease over, finds those answers and commits them, so the
+    result is that of a single run.
     """
     archive = Archive(spark, location)
     store, extract = take_over(archive, output)
@@ -144,8 +145,9 @@ def sync_restart_after_stop(
     deliver(extract, store, stand_in_receiver)
 
     reopened = SyncStore(spark, store.root)
-    run_sync(freeze_extract(archive.newest_exports()), reopened, stand_in_receiver)
-    gained = pending_rows(reopened.snapshots(), before).where("_hash != ''")
+    extract = freeze_extract(archive.newest_exports())
+    run_sync(extract, reopened, stand_in_receiver, RunOptions(take_over=True))
+    gained = flag_known(reopened.snapshots(), before).where("_hash != '' AND NOT known")
     return gained.select("company_id", "_hash", "fiscal_code", "last_name")
 
 
@@ -163,20 +165,15 @@ def backlog_drain(
     cap: int = DEFAULT_CAP,
     receiver: Receiver = stand_in_receiver,
 ) -> DataFrame:
-    """Which rows capped runs would clear, and which would stay blocked behind failing ones.
+    """Repeat the capped sync while it makes progress, and list which rows it clears or never sends.
 
-    Every pending row is really posted to ``receiver`` once, in an uncapped pass, for its verdict.
-    The snapshots that the capped runs would end with are committed to a new store at ``output``.
+    Each run posts to ``receiver`` and commits to a new store at ``output``. Rows that fail keep
+    their places, so ``cap`` of them block every row that is sorted after them.
     """
-    archive = Archive(spark, location)
-    pending = materialize(archive.pending())
-    trial, extract = take_over(archive, None)
-    sent = deliver(extract, trial, receiver, RunOptions(cap=None, audit=False)).sent_rows()
-    equal_rows, accepted = ["company_id", "_hash"], F.bool_or(F.col("outcome") == ACCEPTED)
-    verdicts = materialize(sent.groupBy(*equal_rows).agg(accepted.alias("accepted")))
-    fates = forecast_drain(pending.join(verdicts, equal_rows), cap)
-    cleared = pending.join(fates.where("state = 'cleared'"), "row_id", "left_semi")
-    final = merge_snapshot(archive.newest_snapshots(), cleared)
-    final = materialize(final.withColumn("version", F.lit(version_at(utc_now()))))
-    SyncStore(spark, output or new_folder(spark, "store")).adopt(final, newest_versions(final))
-    return fates.withColumns({n: F.col(n).cast("int") for n in ("cleared_in_run", "times_sent")})
+    store, extract = take_over(Archive(spark, location), output)
+    backlog = pending_rows(extract.select(*ROW_VERSION, "row_id"), store.snapshots())
+
+    def run(rows: DataFrame, **options) -> SyncRun:
+        return run_sync(rows, store, receiver, RunOptions(cap=cap, audit=False, **options))
+
+    return row_fates(backlog, drain(extract, run))

@@ -12,6 +12,7 @@ from fitsync.plans.extract.records import build_extract
 from fitsync.settings import RECEIVER_LOGIN, Settings
 from fitsync.sources.tables import ParquetSource, Source, open_source
 from fitsync.streaming.recurring import sync_arrived_exports
+from fitsync.sync.drain import drain
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver, masked_request
@@ -48,7 +49,7 @@ class SyncJob:
         """
         store = SyncStore(extract.sparkSession, self._settings.store)
         options = {"connections": self._connections, **options}
-        if self._company is None:
+        if self._company is None and "companies" not in options:
             offices = self._source(store.spark).table("offices").select("company_id")
             options["companies"] = offices.union(store.state().select("company_id")).distinct()
         chosen = RunOptions(dry_run=self.dry_run, company_id=self._company, **options)
@@ -63,22 +64,18 @@ class SyncJob:
         return run
 
     def drain(self, extract: DataFrame, **options) -> Iterator[SyncRun]:
-        """Run again and again, up to and including the first run that gets nothing accepted."""
-        while True:
-            run = self.run(extract, **options)
-            yield run
-            if not run.totals["accepted_rows"]:
-                return
-            options.pop("compare_version", None)
+        """Run again and again, each company up to its first run that gets nothing accepted."""
+        return drain(extract, self.run, **options)
 
-    def follow(self, spark: SparkSession, settle_seconds: int = 0, **options) -> None:
-        """Instead of extracting, make one run for each new export in ``stored_rows``."""
-        exports = export_rows(ParquetSource(spark, self._settings.source).stream("stored_rows"))
+    def follow(self, spark: SparkSession, manifests: str | None = None, **options) -> None:
+        """Instead of extracting, run each export in ``stored_rows`` once its manifest is met."""
+        source = ParquetSource(spark, self._settings.source)
+        streams = [export_rows(source.stream("stored_rows")), source.manifests(manifests)]
         if self._company is not None:
-            exports = exports.where(F.col("company_id") == self._company)
+            streams = [own.where(F.col("company_id") == self._company) for own in streams]
         options = {"connections": self._connections, **options, "dry_run": self.dry_run}
         store = SyncStore(spark, self._settings.store)
-        sync_arrived_exports(exports, store, self._receiver, settle_seconds, **options)
+        sync_arrived_exports(*streams, store, self._receiver, company_id=self._company, **options)
 
     def _source(self, spark: SparkSession) -> Source:
         return open_source(spark, self._settings.source, self._settings.database_options())

@@ -27,9 +27,14 @@ def write_by_company(rows: DataFrame, path: str, *order: str) -> None:
     )
 
 
-def range_folder(company_id: int) -> str:
-    """The name of the folder in which ``write_by_company`` puts a company's rows."""
-    return f"companies_from={company_id - company_id % COMPANIES_PER_FOLDER}"
+def range_start(company_id: int) -> int:
+    """The number that names the folder in which ``write_by_company`` puts a company's rows."""
+    return company_id - company_id % COMPANIES_PER_FOLDER
+
+
+def ranges_of(rows: DataFrame) -> set[int]:
+    starts = rows.select(_folder_of(F.col("company_id"))).distinct()
+    return {start for (start,) in starts.collect()}
 
 
 def read_extract(spark: SparkSession, path: str, company_id: int | None = None) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Nothing stored is ever overwritten. Each change goes into a new numbered folder, which counts from
 the moment Spark marks its write as finished. A job that stops halfway leaves a folder that readers
-ignore. One writer at a time is assumed.
+ignore. Where there can be several writers, a ``Journal`` says which folders count.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -17,6 +18,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 _NUMBERED = re.compile(r"(\d{8})-([a-z]+)-[0-9a-f]{12}")
+_LOOKUPS_PER_THREAD, _MAX_THREADS = 32, 16
+
+
+class DamagedStoreError(RuntimeError):
+    """Committed files are missing or changed. Going on would take their rows for absent."""
 
 
 class Folder(NamedTuple):
@@ -24,11 +30,23 @@ class Folder(NamedTuple):
     kind: str
     path: str
 
+    @classmethod
+    def new(cls, root: str, number: int, kind: str) -> Folder:
+        """A new name. Its random part keeps it apart from attempts that never finished."""
+        return cls(number, kind, f"{root}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
+
+    @classmethod
+    def at(cls, path: str) -> Folder | None:
+        match = _NUMBERED.fullmatch(path.rpartition("/")[2])
+        return match and cls(int(match[1]), match[2], path)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 def next_folder(root: str, kind: str, after: Folder | None) -> Folder:
-    """A new folder name. Its random part keeps it apart from attempts that never finished."""
-    number = after.number + 1 if after else 1
-    return Folder(number, kind, f"{root}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
+    return Folder.new(root, after.number + 1 if after else 1, kind)
 
 
 def finish(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -37,16 +55,17 @@ def finish(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def finished(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> Iterator[Folder]:
-    """The numbered folders under ``root`` that hold the marker file, newest first."""
-    file_system, location = locate(spark, root)
-    if not file_system.exists(location):
-        return
-    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
-    for name in sorted(names, reverse=True):
-        match = _NUMBERED.fullmatch(name)
-        if match and file_system.exists(location.suffix(f"/{name}/{marker}")):
-            yield Folder(int(match[1]), match[2], f"{root}/{name}")
+def is_finished(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def numbered(spark: SparkSession, root: str) -> list[Folder]:
+    """The numbered folders under ``root``, newest first."""
+    return sorted(filter(None, map(Folder.at, subfolders(spark, root))), reverse=True)
+
+
+def finished(spark: SparkSession, root: str) -> Iterator[Folder]:
+    return (folder for folder in numbered(spark, root) if is_finished(spark, folder.path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -74,14 +93,46 @@ def size(spark: SparkSession, path: str) -> list[int]:
     return [summary.getFileCount(), summary.getLength()]
 
 
+def sizes(spark: SparkSession, root: str, paths: Iterable[str]) -> dict[str, list[int]]:
+    """The ``size`` of each path under ``root``."""
+    paths = list(paths)
+    with ThreadPoolExecutor(min(len(paths) // _LOOKUPS_PER_THREAD + 1, _MAX_THREADS)) as pool:
+        return dict(zip(paths, pool.map(lambda path: size(spark, f"{root}/{path}"), paths)))
+
+
+def verified(spark: SparkSession, root: str, committed: Mapping[str, list[int]]) -> list[str]:
+    """The full paths, if they still have these ``sizes``. Spark would skip an emptied file."""
+    for path, found in sizes(spark, root, committed).items():
+        if found != committed[path]:
+            raise DamagedStoreError(f"{root}/{path} is not as it was committed")
+    return [f"{root}/{path}" for path in committed]
+
+
+def create_once(spark: SparkSession, path: str, name: str, text: str) -> bool:
+    """Make a folder with one file, unless it exists. Of all who try at once, just one succeeds.
+
+    The folder is filled under another name and then renamed, which must be atomic, as on HDFS,
+    POSIX file systems and object stores with a hierarchical namespace. Renaming onto a filled
+    folder either fails or moves the source into it; a file would be replaced on some of them.
+    """
+    file_system, location = locate(spark, path)
+    suffix = f".{uuid.uuid4().hex}"
+    write_text(spark, f"{path}{suffix}/{name}", text)
+    attempt = location.suffix(suffix)
+    if file_system.rename(attempt, location):
+        attempt = location.suffix(f"/{attempt.getName()}")
+        if not file_system.exists(attempt):
+            return True
+    file_system.delete(attempt, True)
+    if not file_system.exists(location):
+        raise OSError(f"{path} could not be created")
+    return False
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file that appears whole or not at all."""
     file_system, location = locate(spark, path)
-    unfinished = location.suffix(".unfinished")
-    with closing(file_system.create(unfinished, False)) as stream:
+    with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
-    if not file_system.rename(unfinished, location):
-        raise OSError(f"{path} could not be written")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -113,3 +113,6 @@ HISTORY_TABLES = {
 }
 
 TABLES = DATABASE_TABLES | HISTORY_TABLES
+
+# What whoever delivers an export says about it, so that its receiver knows when it is whole.
+MANIFESTS = schema(company_id=ID, version=TEXT, row_count=COUNT)

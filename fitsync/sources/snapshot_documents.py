@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,6 +20,9 @@ _DOCUMENT = schema(version=TEXT, rows=ArrayType(_ROW))
 _FILE = schema(file=TEXT, value=TEXT, company_id=ID, from_row=ID)
 _CURSOR = schema(company_id=ID, version=TEXT)
 
+# The file that says how many rows were written to its folder. Spark's readers skip such names.
+_COUNT = "_COUNT"
+
 
 def write_documents(
     snapshots: DataFrame,
@@ -33,9 +36,9 @@ def write_documents(
     under ``company_id=<id>/snapshot=<version>/from_row=<position>``.
     """
     snapshot = ["company_id", "version"]
+    ordered = OrderedGroups.of(snapshots, snapshot, order)
     (
-        OrderedGroups.of(snapshots, snapshot, order)
-        .numbered("position")
+        ordered.numbered("position")
         .groupBy(*snapshot, chunk_of("position", rows_per_document))
         .agg(
             in_order(F.struct(*_ROW.names), "position").alias("rows"),
@@ -47,6 +50,7 @@ def write_documents(
         .options(**JSON_OPTIONS)
         .json(path)
     )
+    folders.write_text(snapshots.sparkSession, f"{path}/{_COUNT}", str(ordered.rows.count()))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -71,15 +75,33 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def write_cursors(cursors: DataFrame, path: str) -> None:
     """Write one line of JSON per company: its ``company_id`` and the ``version`` to resume from."""
-    cursors.select(_CURSOR.names).write.json(path)
+    written = Observation()
+    cursors.select(_CURSOR.names).observe(written, F.count("*").alias("rows")).write.json(path)
+    folders.write_text(cursors.sparkSession, f"{path}/{_COUNT}", str(written.get["rows"]))
 
 
 def read_cursors(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.json(path, _CURSOR, mode="FAILFAST")
+    """Load cursors. A lost one would have its company's rows sent again, so it is an error."""
+    cursors = spark.read.json(path, _CURSOR, mode="FAILFAST")
+    found = cursors.where("company_id IS NOT NULL").count()
+    if not check_count(spark, path, found):
+        _refuse_empty_files(spark, path)
+        if not found:
+            raise ValueError(f"MALFORMED: {path} holds no cursor")
+    return cursors
+
+
+def check_count(spark: SparkSession, path: str, rows: int) -> bool:
+    """Fail unless a folder gave as many rows as were written to it; false if it has no count."""
+    if not folders.exists(spark, f"{path}/{_COUNT}"):
+        return False
+    if (written := folders.read_text(spark, f"{path}/{_COUNT}")) != str(rows):
+        raise ValueError(f"MALFORMED: {path} holds {rows} rows, but {written} were written")
+    return True
 
 
 def _refuse_empty_files(spark: SparkSession, path: str) -> None:
     """Spark lists an empty file, but no reader gives a row for it."""
     files = spark.read.format("binaryFile").load(path)
     if files.count() < len(files.inputFiles()):
-        raise ValueError(f"MALFORMED snapshot document: a file under {path} is empty")
+        raise ValueError(f"MALFORMED: a file under {path} is empty")

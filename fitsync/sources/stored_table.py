@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from fitsync.operators.latest import latest_per_key
 from fitsync.sources import folders
-from fitsync.sources.schemas import FLAG, ID, INT, schema
+from fitsync.sources.schemas import FLAG, INT, schema
 
 _FULL, _CHANGES = "full", "changes"
 _CHANGE_COLUMNS = schema(_change_no=INT, _deleted=FLAG)
@@ -22,7 +22,7 @@ class StoredTable:
 
     A write costs only as much as the rows it changes, and a DataFrame from ``read`` keeps showing
     the table as it was. After ``max_changes`` writes the changes are folded into a new full copy.
-    Keys must not be null. With ``key_range``, a number computed from the keys, a full copy has a
+    Keys must not be null. With ``key_range``, a number computed from the keys, each write has a
     folder per range, and a reader of a few keys opens only theirs.
     """
 
@@ -50,17 +50,15 @@ class StoredTable:
         live = self._live_folders()
         if not live:
             return empty_table(self._spark, self._columns)
-        wanted = F.lit(True)
+        touched = None
         if near is not None and self._ranges:
-            touched = near.select(self._ranges).distinct().collect()
-            wanted = F.col(_RANGE).isin([key_range for (key_range,) in touched])
-        *changed, full = [folder.path for folder in live]
-        stored = StructType([*self._columns, *schema(**{_RANGE: ID})])
-        rows = self._spark.read.schema(stored).parquet(full).where(wanted).drop(_RANGE)
-        if not changed:
+            touched = {str(own) for (own,) in near.select(self._ranges).distinct().collect()}
+        *changed, full = [self._parts(folder, touched) for folder in live]
+        rows = read_folders(self._spark, self._columns, full)
+        if not any(changed):
             return rows
-        logged = StructType([*stored, *_CHANGE_COLUMNS])
-        changes = self._spark.read.schema(logged).parquet(*changed).where(wanted).drop(_RANGE)
+        logged = StructType([*self._columns, *_CHANGE_COLUMNS])
+        changes = read_folders(self._spark, logged, [path for own in changed for path in own])
         current = latest_per_key(changes, self._keys, ["_change_no"]).where(~F.col("_deleted"))
         untouched = rows.join(changes, self._keys, "left_anti")
         return current.select(self._columns.names).unionByName(untouched)
@@ -68,12 +66,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         newest = next(folders.finished(self._spark, self._path), None)
-        folder = folders.next_folder(self._path, _FULL, newest)
-        rows = rows.select(*self._columns.names, *self._ranges)
-        if self._ranges:
-            folders.finish(rows.hint("rebalance", _RANGE), folder.path, _RANGE)
-        else:
-            folders.finish(rows, folder.path)
+        self._write(rows, folders.next_folder(self._path, _FULL, newest))
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Set the row of each key, or remove it where ``delete`` holds. Keys must not repeat."""
@@ -84,7 +77,7 @@ class StoredTable:
             return
         folder = folders.next_folder(self._path, _CHANGES, live[0])
         marks = F.lit(folder.number).alias("_change_no"), delete.alias("_deleted")
-        folders.finish(rows.select(*self._columns.names, *self._ranges, *marks), folder.path)
+        self._write(rows, folder, *marks)
         if len(live) >= self._max_changes:
             self.replace(self.read())
 
@@ -92,6 +85,19 @@ class StoredTable:
         """Add the rows whose keys the table does not hold yet."""
         self.upsert(rows.join(self.read(), self._keys, "left_anti"))
 
+    def _write(self, rows: DataFrame, folder: folders.Folder, *marks: Column) -> None:
+        rows = rows.select(*self._columns.names, *self._ranges, *marks)
+        if self._ranges:
+            folders.finish(rows.hint("rebalance", _RANGE), folder.path, _RANGE)
+        else:
+            folders.finish(rows, folder.path)
+
+    def _parts(self, folder: folders.Folder, ranges: set[str] | None) -> list[str]:
+        if not self._ranges:
+            return [folder.path]
+        paths = folders.subfolders(self._spark, folder.path)
+        return [path for path in paths if ranges is None or path.rpartition("=")[2] in ranges]
+
     def _live_folders(self) -> list[folders.Folder]:
         live = []
         for folder in folders.finished(self._spark, self._path):
@@ -101,6 +107,14 @@ class StoredTable:
         return live
 
 
+def read_folders(spark: SparkSession, columns: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows in some Parquet folders. A lost or unreadable file is an error in any session."""
+    if not paths:
+        return empty_table(spark, columns)
+    strictly = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+    return spark.read.schema(columns).options(**strictly).parquet(*paths)
+
+
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
     """No rows, in a form that Spark knows to be empty, so that it drops the joins against them."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in columns]

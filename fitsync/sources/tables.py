@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
+from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fitsync.session import configure, materialize
-from fitsync.settings import Settings
+from fitsync.session import configure, materialize, side_by_side
+from fitsync.settings import Settings, SettingsError
 from fitsync.sources import folders
 from fitsync.sources.company_scope import query_for, rows_in_scope
-from fitsync.sources.schemas import TABLES
-from fitsync.sources.stored_table import StoredTable
+from fitsync.sources.cut import entered_before, not_yet_deleted, parse_cut, query_before
+from fitsync.sources.journal import Journal
+from fitsync.sources.schemas import DATABASE_TABLES, MANIFESTS, TABLES
+from fitsync.sources.stored_table import read_folders
+
+# Each connection runs a company's whole query, so one is opened only for this many of its rows.
+ROWS_PER_CONNECTION = 250_000
 
 
 class MissingColumnsError(ValueError):
@@ -37,9 +46,13 @@ class Source(ABC):
         for name in names:
             _require(name, self._stored_columns(name))
 
-    def company_rows(self, name: str, company_id: int) -> DataFrame:
-        """The rows of a table that one company's extract rests on."""
-        return rows_in_scope(name, company_id, self.table)
+    def select(
+        self, name: str, company_id: int | None = None, cut: datetime | None = None
+    ) -> DataFrame:
+        """The rows of a table: all or those that a company's extract rests on, as of a cut."""
+        whole = company_id is None
+        rows = self.table(name) if whole else rows_in_scope(name, company_id, self.table)
+        return not_yet_deleted(entered_before(rows, name, cut, self.table), cut) if cut else rows
 
     def for_extract(self, company_id: int | None) -> Source:
         """Tables that stay the same however often they are read, with at least a company's rows."""
@@ -61,13 +74,23 @@ class ParquetSource(Source):
 
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it, however old they are."""
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+        return self._stream(f"{self.folder}/{name}.parquet", TABLES[name], batch_bytes)
+
+    def manifests(self, path: str | None = None) -> DataFrame:
+        """The stream of the exports' manifests, by default from ``export_manifests.parquet``."""
+        path = path or f"{self.folder}/export_manifests.parquet"
+        if not folders.exists(self.spark, path):
+            raise SettingsError(f"Without manifests at {path}, no export is known to be whole")
+        return self._stream(path, MANIFESTS, None)
+
+    def _stream(self, path: str, columns: StructType, batch_bytes: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(columns).option("maxFileAge", "36500d")
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        path = f"{self.folder}/{name}.parquet"
         if folders.is_file(self.spark, path):
             # A stream takes a folder or a pattern, and this pattern matches just the one file.
-            path = f"{self.folder}/{{{name}.parquet}}"
+            folder, _, file = path.rpartition("/")
+            path = f"{folder}/{{{file}}}"
         return reader.parquet(path)
 
     def _read(self, name: str) -> DataFrame:
@@ -81,24 +104,55 @@ class ParquetSource(Source):
 
 
 class StagedSource(Source):
-    """A folder of copies, each of which stays readable while the next load replaces it."""
+    """Copies of the ten source tables, which each load replaces together or not at all.
+
+    A load writes its tables under ``loads`` and then publishes them with one entry in ``log``. An
+    instance keeps to the set that was published when it first looked, whatever is loaded later.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = folder.rstrip("/")
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self._copy(name).replace(rows)
-        self._opened.pop(name, None)
+        self._log = Journal(spark, f"{self.folder}/log")
+
+    @property
+    def cut(self) -> datetime | None:
+        """The instant that the tables show, if they were loaded as of one."""
+        return self._published["cut"] and parse_cut(self._published["cut"])
+
+    def load(
+        self, source: Source, cut: datetime | None = None, company_id: int | None = None
+    ) -> None:
+        """Check all tables, copy them, publish them, and from then on show those copies."""
+        source.check(DATABASE_TABLES)
+        number = self._log.read().get("number", 0) + 1
+        folder = folders.Folder.new(f"{self.folder}/loads", number, "load")
+
+        def copy(name: str) -> None:
+            source.select(name, company_id, cut).write.parquet(f"{folder.path}/{name}")
+
+        side_by_side(self.spark, *[partial(copy, name) for name in DATABASE_TABLES])
+        published = {
+            "number": number,
+            "folder": folder.name,
+            "cut": cut and cut.isoformat(),
+            "sizes": folders.sizes(self.spark, folder.path, DATABASE_TABLES),
+        }
+        self._log.update(lambda entry: entry.update(published))
+        self._published, self._opened = published, {}
+
+    @cached_property
+    def _published(self) -> dict:
+        if not (published := self._log.read()):
+            raise FileNotFoundError(f"No load into {self.folder} has finished")
+        return published
 
     def _read(self, name: str) -> DataFrame:
-        copy = self._copy(name)
-        if not copy.exists():
-            raise FileNotFoundError(f"Table {name} was never loaded into {self.folder}")
-        return copy.read()
-
-    def _copy(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", TABLES[name], ["id"])
+        root, sizes = f"{self.folder}/loads/{self._published['folder']}", self._published["sizes"]
+        if name not in sizes:
+            raise FileNotFoundError(f"Table {name} is not among those staged in {self.folder}")
+        paths = folders.verified(self.spark, root, {name: sizes[name]})
+        return read_folders(self.spark, TABLES[name], paths)
 
 
 class DatabaseSource(Source):
@@ -118,59 +172,64 @@ class DatabaseSource(Source):
         self._options = {"url": url, "fetchsize": "10000", **(options or {})}
         self._connections = connections
 
-    def company_rows(self, name: str, company_id: int) -> DataFrame:
+    def select(
+        self, name: str, company_id: int | None = None, cut: datetime | None = None
+    ) -> DataFrame:
         """The database selects them, and sends nothing else."""
-        return self._read(name, company_id)
-
-    def for_extract(self, company_id: int | None) -> Source:
-        return _FetchedSource(self, company_id)
-
-    def _read(self, name: str, company_id: int | None = None) -> DataFrame:
         whole = company_id is None
         declared = {field.name: field.dataType.simpleString() for field in TABLES[name]}
-        rows = self._scan(name, declared, None if whole else query_for(name, company_id))
+        rows = self._scan(name, declared, None if whole else query_for(name, company_id), cut)
         if name == "offices" and "business_name" not in rows.columns:
             own = None if whole else f"SELECT * FROM companies WHERE id = {company_id:d}"
-            companies = self._scan("companies", {"id": "bigint"}, own)
+            companies = self._scan("companies", {"id": "bigint"}, own, cut)
             names = companies.select(F.col("id").alias("company_id"), "business_name")
             rows = rows.join(names, "company_id", "left")
         _require(name, rows.columns)
-        return rows.select(*declared)
+        return not_yet_deleted(rows.select(*declared), cut) if cut else rows.select(*declared)
 
-    def _scan(self, name: str, types: Mapping[str, str], query: str | None) -> DataFrame:
+    def for_extract(self, company_id: int | None) -> Source:
+        return _FetchedSource(self, company_id)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.select(name)
+
+    def _scan(
+        self, name: str, types: Mapping[str, str], query: str | None, cut: datetime | None
+    ) -> DataFrame:
         """Ask the database for the declared types, so that zero dates arrive as text."""
-        span = f"SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {name}"
-        low, high = self._reader().option("query", span).load().first()
+        wanted = query_before(query, name, cut) if cut else query
         reader = self._reader().options(
-            dbtable=f"({query}) wanted" if query else name,
+            dbtable=f"({wanted}) wanted" if wanted else name,
             customSchema=", ".join(f"`{column}` {kind}" for column, kind in types.items()),
+            **self._split(name, query),
         )
-        if low is not None:
-            reader = reader.options(
-                partitionColumn="id",
-                lowerBound=int(low),
-                upperBound=int(high),
-                numPartitions=self._connections,
-            )
         rows = reader.load()
         return rows.toDF(*[column.lower() for column in rows.columns])
 
+    def _split(self, name: str, query: str | None) -> dict[str, str | int]:
+        """The ranges of ids in which to read a whole table, or the rows of a query."""
+        counted = f", COUNT(*) AS row_total FROM ({query}) wanted" if query else f" FROM {name}"
+        span = f"SELECT MIN(id) AS low_id, MAX(id) AS high_id{counted}"
+        low, high, *count = self._reader().option("query", span).load().first()
+        if low is None:
+            return {}
+        needed = math.ceil(count[0] / ROWS_PER_CONNECTION) if query else self._connections
+        bounds = {"lowerBound": int(low), "upperBound": int(high)}
+        return {"partitionColumn": "id", **bounds, "numPartitions": min(needed, self._connections)}
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
 
 
 class _FetchedSource(Source):
-    """Fetches each table of a database once, so that all its readers see one state of it."""
+    """Fetches each table of a database once, and all as of the moment before the first."""
 
     def __init__(self, database: DatabaseSource, company_id: int | None):
         super().__init__(database.spark)
-        self._database = database
-        self._company_id = company_id
+        self._select = partial(database.select, company_id=company_id, cut=parse_cut("now"))
 
     def _read(self, name: str) -> DataFrame:
-        if self._company_id is None:
-            return materialize(self._database.table(name))
-        return materialize(self._database.company_rows(name, self._company_id))
+        return materialize(self._select(name))
 
 
 def open_source(

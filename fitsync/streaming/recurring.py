@@ -1,29 +1,19 @@
-"""The sync as a stream: one run for each full export that arrives.
+"""The sync as a stream: one run for each whole export that arrives.
 
-An export may come in several files and micro-batches, so the stream only stages what arrives:
-
-    arrivals/<batch>-<random>/   the rows of one micro-batch
-    inbox/                       the parts of exports that wait for their run
-    late/                        the parts that came after their export, or a newer one, had run
-
-The runs are made once the stream has caught up. Their state lives in the store, because a row
-counts as seen only when it has been accepted.
+The stream only assembles exports, under ``intake`` in the store. The runs are made once it has
+caught up. Their state lives in the store, because a row counts as seen only when it is accepted.
 """
 
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitsync.session import scratch_folder, write_and_read
+from fitsync.session import scratch_folder, write_and_read, write_and_total
 from fitsync.settings import SettingsError
-from fitsync.sources.schemas import COUNT, FLAG, ID, TEXT, schema
-from fitsync.sources.stored_table import StoredTable
-from fitsync.streaming.upserts import catch_up
+from fitsync.streaming.intake import EXPORT, ExportIntake
 from fitsync.sync.changes import fingerprinted
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
@@ -31,87 +21,65 @@ from fitsync.sync.receivers import Receiver
 from fitsync.sync.run import run_sync
 from fitsync.sync.store import SyncStore
 
-_EXPORT = ["company_id", "version"]
-_PART = schema(
-    company_id=ID, version=TEXT, batch_no=COUNT, rows=COUNT, path=TEXT, arrived=COUNT, late=FLAG
-)
-
 
 class LateExportError(RuntimeError):
-    """Rows came too late for their run and were not sent. All other exports have been synced."""
+    """Rows came after a newer export and were not sent. All other exports have been synced."""
 
 
 def sync_arrived_exports(
-    exports: DataFrame, store: SyncStore, receiver: Receiver, settle_seconds: int = 0, **options
+    rows: DataFrame, manifests: DataFrame, store: SyncStore, receiver: Receiver, **options
 ) -> None:
-    """Take in all that the stream has, then run once per company and ``version``, in order.
+    """Take in all that the two streams have, then run every export that this releases.
 
-    An export counts as whole when nothing has been added to it for ``settle_seconds``. Until then
-    it waits for a later call, and so do its company's newer ones. A call that was stopped is
-    resumed by the next, which repeats no committed run. ``options`` are those of ``RunOptions``.
+    An export waits until it has the rows that its manifest declares; see ``ExportIntake``. A call
+    that was stopped is resumed by the next, which repeats no committed run. The next call also
+    tries a company's newest export again if its run failed. ``options`` go to ``RunOptions``.
 
-    Rows whose export has already run, or is older than one that has, are not sent, since they could
-    overwrite newer values. They stay staged, ``late_exports`` lists them, and this call raises.
+    Late rows stay in the intake, ``late_exports`` lists them, and the call that gets them raises.
     """
     if options.get("dry_run"):
         raise SettingsError("A stream cannot be a dry run: it would count the exports as done")
-    inbox = _parts_table(store, "inbox")
-    exports = fingerprinted(exports)
-    catch_up(exports, store.root, lambda rows, number: inbox.upsert(_staged(rows, number, store)))
-
+    intake = intake_of(store)
+    late_rows = intake.load(rows, manifests)
     with scratch_folder(store.spark) as scratch:
-        parts = _with_turns(inbox.read(), store, int(time.time()) - settle_seconds)
-        parts = write_and_read(parts, f"{scratch}/parts")
-        last_turn, paths, late_rows = parts.agg(
-            F.max("turn"),
-            F.collect_set(F.when(F.col("turn") > 0, F.col("path"))),
-            F.sum(F.when(F.col("late"), F.col("rows"))),
-        ).first()
-        if paths:
-            turns = parts.where("turn > 0").select(*_EXPORT, "turn").distinct()
-            due = store.spark.read.schema(exports.schema).parquet(*paths).join(turns, _EXPORT)
-            due = write_and_read(due, f"{scratch}/exports", "turn")
-            for turn in range(1, last_turn + 1):
-                run_sync(due.where(F.col("turn") == turn), store, receiver, RunOptions(**options))
-        if late_rows:
-            _parts_table(store, "late").upsert(parts.where("late"))
-            log_event("exports_late", logging.ERROR, rows=late_rows, path=f"{store.root}/late")
-        inbox.replace(parts.where("waits"))
+        released = write_and_read(intake.unhandled(), f"{scratch}/released")
+        if not released.isEmpty():
+            due = _with_progress(released, store).where("NOT has_run")
+            run_in_order(due, intake.released_rows(due), store, receiver, **options)
+            intake.mark_handled(_with_progress(released, store).where("has_run"))
     if late_rows:
-        raise LateExportError(f"{late_rows} rows came too late to be sent; see {store.root}/late")
+        log_event("exports_late", logging.ERROR, rows=late_rows)
+        raise LateExportError(f"{late_rows} rows came after a newer export and were not sent")
+
+
+def run_in_order(
+    exports: DataFrame, rows: DataFrame, store: SyncStore, receiver: Receiver, **options
+) -> None:
+    """Run once per company and ``version``: all companies' first exports together, and so on."""
+    turn = F.row_number().over(Window.partitionBy("company_id").orderBy("version")).alias("turn")
+    with scratch_folder(store.spark) as scratch:
+        turns = exports.select(*EXPORT, turn)
+        turns, totals = write_and_total(turns, f"{scratch}/turns", last=F.zeroifnull(F.max("turn")))
+        rows = write_and_read(fingerprinted(rows.join(turns, EXPORT)), f"{scratch}/rows", "turn")
+        for number in range(1, totals["last"] + 1):
+            extract, companies = (own.where(F.col("turn") == number) for own in (rows, turns))
+            run_sync(extract, store, receiver, RunOptions(companies=companies, **options))
+
+
+def intake_of(store: SyncStore) -> ExportIntake:
+    return ExportIntake(store.spark, f"{store.root}/intake")
 
 
 def late_exports(store: SyncStore) -> DataFrame:
-    """Per company, version and micro-batch, how many ``rows`` came too late, and their ``path``."""
-    return _parts_table(store, "late").read().select(*_EXPORT, "rows", "path")
-
-
-def _parts_table(store: SyncStore, name: str) -> StoredTable:
-    return StoredTable(store.spark, f"{store.root}/{name}", _PART, [*_EXPORT, "batch_no"])
-
-
-def _staged(rows: DataFrame, batch_no: int, store: SyncStore) -> DataFrame:
-    """Write a micro-batch and describe its parts. A repeated batch replaces its first attempt."""
-    path = f"{store.root}/arrivals/{batch_no:08d}-{uuid.uuid4().hex[:12]}"
-    sizes = write_and_read(rows, path).groupBy(*_EXPORT).agg(F.count("*").alias("rows"))
-    state = SyncStore(rows.sparkSession, store.root).state()
-    return sizes.join(state, "company_id", "left").select(
-        *_EXPORT,
-        "rows",
-        F.lit(batch_no).cast("long").alias("batch_no"),
-        F.lit(path).alias("path"),
-        F.lit(int(time.time())).cast("long").alias("arrived"),
-        F.expr("(version <= last_extract_version) IS TRUE AS late"),
-    )
-
-
-def _with_turns(parts: DataFrame, store: SyncStore, settled_at: int) -> DataFrame:
-    """Every company's first whole export has turn 1, its second turn 2, and so on."""
-    done = store.state().select("company_id", "last_extract_version")
-    is_new = F.expr("(version <= last_extract_version) IS NOT TRUE")
-    by_version = Window.partitionBy("company_id", is_new).orderBy("version")
-    return (
-        parts.join(done, "company_id", "left")
-        .withColumn("waits", is_new & (F.max("arrived").over(by_version) > settled_at))
-        .withColumn("turn", F.when(is_new & ~F.col("waits"), F.dense_rank().over(by_version)))
-    )
+    """Per company and version, how many ``rows`` came too late."""
+    late = intake_of(store).exports().where("late_rows > 0")
+    return late.selectExpr(*EXPORT, "late_rows AS rows")
+
+
+def _with_progress(exports: DataFrame, store: SyncStore) -> DataFrame:
+    """An export only ever grows, so its number of rows tells its releases apart."""
+    last_runs = store.state().select("company_id", "last_extract_version", "last_total_rows")
+    has_run = """version < last_extract_version
+        OR (version = last_extract_version AND released_rows <= last_total_rows)"""
+    joined = exports.join(last_runs, "company_id", "left")
+    return joined.withColumn("has_run", F.expr(has_run).eqNullSafe(True))

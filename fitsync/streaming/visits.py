@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.functions.text import label_list
 from fitsync.functions.visits import is_active, is_eligible
 from fitsync.operators.joins import matching
 from fitsync.operators.latest import latest_per_key
-from fitsync.plans.visits.history import EMPLOYEE, VISIT_ORDER, employments
+from fitsync.plans.visits.history import EMPLOYEE, VISIT_ORDER, all_employments, office_companies
 from fitsync.plans.visits.labels import integrative_tests
 from fitsync.session import new_folder, scratch_folder, write_and_read
 from fitsync.sources.schemas import COUNT, FLAG, ID, TEXT, TIME, schema
 from fitsync.sources.stored_table import StoredTable
-from fitsync.sources.tables import ParquetSource
+from fitsync.sources.tables import ParquetSource, Source
 from fitsync.streaming.upserts import BATCH_BYTES, catch_up, keep_current
 
 IDS_PER_FOLDER = 1_000_000
@@ -39,37 +41,34 @@ def stream_latest_visit(
 
     Spark cannot split a skewed join ahead of a streaming aggregation. So the table itself is the
     state: each micro-batch is reduced to one visit per employment, joined, and merged into it.
-    The employments are joined up once per call. Both they and the table lie in folders by ranges
-    of ids, and a micro-batch reads only the folders that its visits touch.
+    The table and its changes lie in folders by ranges of patients, and a micro-batch reads only
+    the folders that its visits touch.
     """
     source = ParquetSource(spark, location)
     output = output or new_folder(spark, "latest-visits")
-    by_patient = _range_of("patient_id")
+    by_patient = F.expr(f"patient_id DIV {IDS_PER_FOLDER:d}")
     table = StoredTable(spark, f"{output}/table", _LATEST_VISIT, EMPLOYEE, key_range=by_patient)
-    held = employments(source).select("assumption_id", *EMPLOYEE, is_active().alias("active"))
     visits = _eligible_visits(source, batch_bytes).select("assumption_id", *VISIT_ORDER, "result")
-    with scratch_folder(spark) as scratch:
-        by_employment = _range_of("assumption_id")
-        known = StoredTable(spark, scratch, held.schema, ["assumption_id"], key_range=by_employment)
-
-        def merge(arrived: DataFrame, batch_no: int) -> None:
-            if not known.exists():
-                known.replace(held)
-            _merge_visits(arrived, batch_no, known, table)
-
-        catch_up(visits, output, merge)
+    catch_up(visits, output, partial(_merge_visits, source=source, table=table))
     return table.read().drop("batch_no")
 
 
-def _merge_visits(arrived: DataFrame, batch_no: int, held: StoredTable, table: StoredTable) -> None:
-    latest = latest_per_key(arrived, ["assumption_id"], VISIT_ORDER, eligible_visits=F.count("*"))
+def _merge_visits(arrived: DataFrame, batch_no: int, source: Source, table: StoredTable) -> None:
+    # The batch comes first in every join, so that it is the side which Spark can broadcast.
+    fresh = (
+        latest_per_key(arrived, ["assumption_id"], VISIT_ORDER, eligible_visits=F.count("*"))
+        .join(all_employments(source), "assumption_id")
+        .join(office_companies(source), "office_id")
+        .join(source.table("patients").selectExpr("id AS patient_id"), "patient_id")
+        .withColumns({"active": is_active(), "batch_no": F.lit(None).cast("long")})
+        .select(_LATEST_VISIT.names)
+    )
     with scratch_folder(arrived.sparkSession) as scratch:
-        latest = write_and_read(latest, f"{scratch}/latest")
-        fresh = latest.join(held.read(near=latest), "assumption_id").drop("assumption_id")
-        fresh = write_and_read(fresh, f"{scratch}/fresh")
-        stored = matching(table.read(near=fresh), fresh, EMPLOYEE)
+        if table.exists():
+            fresh = write_and_read(fresh, f"{scratch}/fresh")
+            fresh = fresh.unionByName(matching(table.read(near=fresh), fresh, EMPLOYEE))
         merged = latest_per_key(
-            stored.unionByName(fresh, allowMissingColumns=True),
+            fresh,
             EMPLOYEE,
             VISIT_ORDER,
             eligible_visits=F.sum("eligible_visits"),
@@ -105,10 +104,6 @@ def stream_visit_tests(
     return keep_current(lists, output or new_folder(spark, "visit-tests"), ["examination_id"])
 
 
-def _range_of(key: str) -> Column:
-    return F.expr(f"{key} DIV {IDS_PER_FOLDER:d}")
-
-
 def _eligible_visits(source: ParquetSource, batch_bytes: int) -> DataFrame:
     visits = source.stream("examinations", batch_bytes)
     return visits.where(is_eligible()).withColumnRenamed("id", "examination_id")

@@ -1,6 +1,6 @@
 """Change detection: which rows a snapshot lacks, which go first, and how it takes them in.
 
-Rows here have a ``company_id``, a ``row_id`` that breaks ties within the company, the record fields
+Rows here have a ``company_id``, a ``row_id`` that is unique within the company, the record fields
 and, once fingerprinted, a ``_hash``. A snapshot argument holds one snapshot per company.
 """
 
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from fitsync.functions.records import fingerprint, surname_order
 from fitsync.functions.text import has_text
-from fitsync.operators.joins import flag_matches
+from fitsync.operators.joins import flag_matches, flag_possible_matches
 from fitsync.operators.latest import earliest_per_key, latest_per_key
 from fitsync.operators.ordered import first_per_key
+from fitsync.operators.sizes import can_be_broadcast
 
 ROW_VERSION = ["company_id", "_hash"]
 TAX_CODE = ["company_id", "fiscal_code"]
 
+_SAME_ROW = ["company_id", "row_id"]
+
 
 def fingerprinted(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_hash", fingerprint())
@@ -34,8 +37,19 @@ def flag_known(rows: DataFrame, snapshot: DataFrame, flag: str = "known") -> Dat
 
 
 def pending_rows(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The rows that the snapshot does not hold. Equal rows all stay; removals are not reported."""
-    return flag_known(rows, snapshot).where("NOT known").drop("known")
+    """The rows that the snapshot does not hold. Equal rows all stay; removals are not reported.
+
+    Unless the snapshot can be broadcast, only companies, row ids and hashes are shuffled to meet
+    it. The records are fetched afterwards, through a sieve that stops nearly all unchanged ones at
+    the scan.
+    """
+    if can_be_broadcast(snapshot):
+        return _unknown(rows, snapshot)
+    keys = _unknown(rows.select(*_SAME_ROW, "_hash"), snapshot)
+    # The join below implies this filter. Stating it lets both readers of the keys share a shuffle.
+    keys = keys.where("company_id IS NOT NULL AND row_id IS NOT NULL")
+    likely = flag_possible_matches(rows.drop("_hash"), keys, _SAME_ROW, "likely").where("likely")
+    return likely.join(keys, _SAME_ROW).select(rows.columns)
 
 
 def changeset(pending: DataFrame, cap: int | None) -> DataFrame:
@@ -63,3 +77,7 @@ def held_rows(snapshot: DataFrame, *acceptance_order: str) -> DataFrame:
     coded = snapshot.where(has_text("fiscal_code"))
     order = [*acceptance_order, "row_id"]
     return latest_per_key(coded, TAX_CODE, order, superseded_rows=F.count("*") - 1)
+
+
+def _unknown(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
+    return flag_known(rows, snapshot).where("NOT known").select(rows.columns)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.functions.json_text import strict_json
@@ -13,6 +14,7 @@ from fitsync.functions.payload import request_body
 from fitsync.functions.responses import acknowledgements, failure_reason, outcome
 from fitsync.operators.ordered import chunk_of, in_order
 from fitsync.session import scratch_folder, write_and_read, write_and_total
+from fitsync.sources import folders
 from fitsync.sources.schemas import INT, TEXT, schema
 from fitsync.sync.options import REQUESTS_PER_TASK
 from fitsync.sync.receivers import Receiver, Request
@@ -49,31 +51,39 @@ def post(
     path: str,
     connections: int | None = None,
     requests_per_task: int = REQUESTS_PER_TASK,
+    before_wave: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Post the requests now, store each with its reconciled response, and return what was stored.
 
     All requests are built before the first is posted. They are dealt evenly to tasks, and the
     answers of a task are safe once it ends. So a task that is lost posts about
     ``requests_per_task`` again, however long the backlog: the receiver gets each request at least
-    once. With ``connections``, the tasks run in waves of that many.
+    once. The tasks run in waves of ``connections``, by default one per core, and each wave is
+    stored before the next. ``before_wave`` can stop the delivery by raising.
     """
     spark = requests.sparkSession
     with scratch_folder(spark) as scratch:
         queue, totals = write_and_total(requests, f"{scratch}/requests", requests=F.count("*"))
         tasks = max(1, math.ceil(totals["requests"] / requests_per_task))
-        width = connections or max(tasks, spark.sparkContext.defaultParallelism)
+        width = connections or spark.sparkContext.defaultParallelism
         waves = math.ceil(tasks / width)
         in_turn = F.hash("company_id") + F.col("batch_no").cast("long")
         queue = queue.withColumn("wave", F.pmod(in_turn, F.lit(waves)))
         if waves > 1:
             queue = write_and_read(queue.hint("rebalance", "wave"), f"{scratch}/queue", "wave")
         for wave in range(waves):
+            before_wave()
             dealt = queue.where(F.col("wave") == wave).drop("wave").repartition(width)
             deliveries = reconcile_deliveries(_answered(dealt, receiver))
-            deliveries.write.parquet(f"{path}/wave={wave}")
+            folders.finish(deliveries, f"{path}/wave={wave}")
     return spark.read.schema(deliveries.schema).parquet(path).drop("wave")
 
 
+def finished_waves(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the waves that ``post`` had stored at a path when it ended or stopped."""
+    return [wave for wave in folders.subfolders(spark, path) if folders.is_finished(spark, wave)]
+
+
 def withhold(requests: DataFrame, path: str) -> DataFrame:
     """Store the requests as ``post`` does, but unsent and with empty responses."""
     nulls = {name: F.lit(None).cast(kind) for name, kind in _RESPONSE.items()}
@@ -133,5 +143,5 @@ def reconcile_deliveries(deliveries: DataFrame) -> DataFrame:
 def row_outcomes(reconciled: DataFrame) -> DataFrame:
     """One row per row sent, with its ``outcome``. The rows of a failed request are unanswered."""
     answers = "accepted_codes", "rejected_codes"
-    rows = reconciled.select("company_id", *answers, F.inline("rows"))
+    rows = reconciled.select("company_id", "posted_in", *answers, F.inline("rows"))
     return rows.withColumn("outcome", outcome("fiscal_code")).drop(*answers)

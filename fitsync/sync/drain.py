@@ -1,165 +1,49 @@
-"""How a backlog would drain under the cap, worked out without making the runs one by one.
-
-A large company needs far too many runs to make a Spark job of each. But a run is decided by where
-it starts. Call *entry* a failing row, or an accepted row together with its equal copies. A run that
-starts at an entry resends all failing rows before it and fills the other places from that entry on.
-So it covers at most ``cap`` entries, and the next run starts after them.
-
-The entries are cut into blocks. A block's first run starts at one of its first ``cap`` entries.
-Each block works out for all its entries at once where the next run would start, and follows these
-links by pointer doubling. The short summaries are chained to find the true start of each block, and
-a second parallel pass from there numbers the runs.
-"""
+"""Working off a backlog in capped runs, for a receiver that takes only so many rows per run."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitsync.functions.records import surname_order
-from fitsync.functions.text import collated
+from fitsync.functions.responses import ACCEPTED
 from fitsync.operators.joins import lookup
-from fitsync.operators.ordered import OrderedGroups, first_per_key
-from fitsync.session import materialize
-
-_ENTRY = ["company_id", "entry"]
-_BLOCK = ["company_id", "block"]
+from fitsync.sync.changes import ROW_VERSION
+from fitsync.sync.run import SyncRun
 
 
-def forecast_drain(pending: DataFrame, cap: int, block_size: int = 20_000) -> DataFrame:
-    """What repeated runs do to each pending row, until a run gets nothing accepted.
+def drain(extract: DataFrame, run: Callable[..., SyncRun], **options) -> Iterator[SyncRun]:
+    """Call ``run(extract, **options)`` until it gets nothing accepted. Each run is committed.
 
-    ``pending`` has a boolean ``accepted``: the receiver's verdict, which equal rows must share. The
-    result has each row's ``state``, ``cleared_in_run`` and ``times_sent``. A row is ``cleared``
-    when it or an equal row is accepted, ``failing`` if it is sent in vain, and ``blocked`` if
-    ``cap`` failing rows stand before it.
+    A company takes part up to its own first run that gets nothing accepted, so its failing rows
+    are not posted again while others go on.
     """
-    failing_row = F.when(~F.col("accepted"), F.col("row_id")).alias("failing_row")
-    rows = pending.withColumn("entry", F.struct("_hash", failing_row))
-    first_runs = _first_runs(_blocks(rows, cap, max(block_size, cap)), cap)
-    sent = materialize(
-        first_runs.join(rows, ["company_id", "row_id"]).select(*_ENTRY, "accepted", "run", "sent")
-    )
-    last_accepting = F.zeroifnull(F.max(F.when(F.col("accepted"), F.col("run"))))
-    ends = sent.groupBy("company_id").agg((last_accepting + 1).alias("last_run"))
-
-    fates = lookup(rows.join(sent.drop("accepted"), _ENTRY, "left"), ends, ["company_id"])
-    return fates.selectExpr(
-        "row_id",
-        "company_id",
-        "IF(run IS NULL, 'blocked', IF(accepted, 'cleared', 'failing')) AS state",
-        "IF(accepted, run, NULL) AS cleared_in_run",
-        "CASE WHEN run IS NULL THEN 0 WHEN accepted THEN int(array_contains(sent, row_id))"
-        " ELSE last_run - run + 1 END AS times_sent",
-    )
-
-
-def _blocks(rows: DataFrame, cap: int, block_size: int) -> DataFrame:
-    """The entries that are ever sent, in blocks that each also see ``cap`` entries of the next."""
-    entries = (
-        first_per_key(rows, _ENTRY, ["row_id"], cap, "copy")
-        .groupBy(*_ENTRY, "last_name", "accepted")
-        .agg(F.min("row_id").alias("row_id"), F.collect_list("row_id").alias("row_ids"))
-        .drop("entry")
-    )
-    own_block = F.expr(f"index DIV {block_size:d}")
-    looking_ahead = F.expr(f"greatest(index - {cap:d}, 0) DIV {block_size:d}")
-    by_surname = Window.partitionBy(*_BLOCK).orderBy(collated("last_name"))
-    return (
-        OrderedGroups.of(entries, ["company_id"], surname_order())
-        .with_count_before(index=F.lit(True), failing_before=~F.col("accepted"))
-        .rows.where(F.col("failing_before") < cap)
-        .withColumn("block", F.explode(F.sequence(looking_ahead, own_block)))
-        .withColumn("own", F.col("block") == own_block)
-        .withColumn("surname_rank", F.dense_rank().over(by_surname))
-        .drop("last_name", "accepted")
-    )
+    last = run(extract, **options)
+    yield last
+    while last.totals["accepted_rows"]:
+        going_on = last.report.where("accepted_rows > 0").select("company_id")
+        options |= {"compare_version": None, "companies": going_on}
+        last = run(extract.join(going_on, "company_id", "left_semi"), **options)
+        yield last
 
 
-def _first_runs(blocks: DataFrame, cap: int) -> DataFrame:
-    """Per entry, named by its first row: the ``run`` that first sends it, and the rows ``sent``."""
+def row_fates(backlog: DataFrame, runs: Iterable[SyncRun]) -> DataFrame:
+    """What some runs, numbered from 1, did with each row that was pending before them.
 
-    def summarise(block: pa.Table) -> pa.Table:
-        walks = _Block(block, cap).walks()
-        return block.select(_BLOCK).slice(0, 1).append_column("walks", pa.array([walks]))
-
-    def chain(summaries: pa.Table) -> pa.Table:
-        """Each block's true start and the number of runs before it."""
-        summaries = summaries.sort_by("block")
-        origins, start, runs_before = [], 0, 0
-        for walks in summaries["walks"]:
-            origins.append([start, runs_before])
-            runs, start = walks[start].as_py()
-            runs_before += runs
-        return summaries.select(_BLOCK).append_column("origin", pa.array(origins))
-
-    def number(block: pa.Table, origin: pa.Table) -> pa.Table:
-        return _Block(block, cap).runs_from(*origin["origin"][0].as_py())
-
-    origins = (
-        blocks.groupBy(*_BLOCK)
-        .applyInArrow(summarise, "company_id long, block long, walks array<array<long>>")
-        .groupBy("company_id")
-        .applyInArrow(chain, "company_id long, block long, origin array<long>")
+    A row is ``cleared`` once it or an equal one is accepted, ``failing`` if it was sent in vain,
+    and ``blocked`` if its turn never came.
+    """
+    numbered = [run.sent_rows().withColumn("run_no", F.lit(no)) for no, run in enumerate(runs, 1)]
+    sent, same_row = reduce(DataFrame.unionByName, numbered), ["company_id", "row_id"]
+    attempts = sent.groupBy(same_row).count()
+    accepted = sent.where(F.col("outcome") == ACCEPTED).groupBy(ROW_VERSION)
+    cleared = accepted.agg(F.min("run_no").alias("cleared_in_run"))
+    return lookup(lookup(backlog, attempts, same_row), cleared, ROW_VERSION).selectExpr(
+        "row_id",
+        "company_id",
+        "nvl2(cleared_in_run, 'cleared', nvl2(count, 'failing', 'blocked')) AS state",
+        "cleared_in_run",
+        "int(zeroifnull(count)) AS times_sent",
     )
-    paired = blocks.groupBy(*_BLOCK).cogroup(origins.groupBy(*_BLOCK))
-    return paired.applyInArrow(number, "company_id long, row_id long, run long, sent array<long>")
-
-
-class _Block:
-    """A block's entries in order, each with the start of the run after one that starts at it."""
-
-    def __init__(self, block: pa.Table, cap: int):
-        self._entries = entries = block.sort_by("index")
-        self._cap, self._own = cap, pc.sum(entries["own"]).as_py()
-        self._places = cap - entries["failing_before"].to_numpy()
-        copies = entries["row_ids"].combine_chunks()
-        self._row_ids = copies.flatten().to_numpy()
-        self._entry_of = pc.list_parent_indices(copies).to_numpy()
-        surnames = entries["surname_rank"].to_numpy()[self._entry_of]
-        self._turns = np.argsort(np.lexsort([self._row_ids, surnames]))
-        # An entry of the next block leads to itself, so every chain of runs ends in one.
-        self._next = np.arange(self._own + cap)
-        self._next[: self._own] += self._entries_covered()[: self._own]
-
-    def walks(self) -> list[list[int]]:
-        """For each possible start: how many runs begin in the block, and where the next begins."""
-        jump, runs = self._next, (np.arange(len(self._next)) < self._own).astype(np.int64)
-        for _ in range(self._own.bit_length()):
-            jump, runs = jump[jump], runs + runs[jump]
-        return np.column_stack([runs, jump - self._own])[: self._cap].tolist()
-
-    def runs_from(self, start: int, runs_before: int) -> pa.Table:
-        jump, starts = self._next, np.array([start])
-        for _ in range(self._own.bit_length()):
-            jump, starts = jump[jump], np.union1d(starts, jump[starts])
-        covered = np.arange(start, starts[-1])
-        run_of = np.searchsorted(starts, covered, side="right") - 1
-
-        rows = np.flatnonzero((start <= self._entry_of) & (self._entry_of < starts[-1]))
-        runs = run_of[self._entry_of[rows] - start]
-        place = np.argsort(np.lexsort([self._turns[rows], runs])) - np.searchsorted(runs, runs)
-        sent = rows[place < self._places[starts[runs]]]
-        bounds = np.searchsorted(self._entry_of[sent], np.append(covered, starts[-1]))
-        return (
-            self._entries.take(covered)
-            .select(["company_id", "row_id"])
-            .append_column("run", pa.array(runs_before + 1 + run_of))
-            .append_column("sent", pa.ListArray.from_arrays(bounds, self._row_ids[sent]))
-        )
-
-    def _entries_covered(self) -> np.ndarray:
-        """A run reaches an entry if the rows ahead of its first one leave it a place."""
-        size = len(self._places)
-        copy = np.arange(len(self._turns)) - np.searchsorted(self._entry_of, self._entry_of)
-        turns = np.full((size, copy.max() + 1), len(self._turns))
-        turns[self._entry_of, copy] = self._turns
-        firsts = turns.min(axis=1, keepdims=True)
-        covered, ahead = np.ones(size, np.int64), np.zeros(size, np.int64)
-        for distance in range(1, min(self._cap, size)):
-            ahead[distance:] += np.sum(turns[:-distance] < firsts[distance:], axis=1)
-            covered[:-distance] += ahead[distance:] < self._places[:-distance]
-        return covered

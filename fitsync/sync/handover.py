@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fitsync.session import scratch_folder, write_and_read
 from fitsync.sources import folders
 from fitsync.sources.snapshot_documents import (
+    check_count,
     read_cursors,
     read_documents,
     write_cursors,
@@ -33,9 +34,11 @@ def import_documents(
         raise FileNotFoundError(f"There are no snapshot documents at {path}")
     is_wanted = F.lit(True) if company_id is None else F.col("company_id") == company_id
     owner = F.coalesce("company_id", F.lit(company_id))
-    rows = read_documents(store.spark, path).withColumn("company_id", owner).where(is_wanted)
+    rows = read_documents(store.spark, path).withColumn("company_id", owner)
     with scratch_folder(store.spark) as scratch:
         rows = write_and_read(rows, f"{scratch}/rows")
+        check_count(store.spark, path, rows.count())
+        rows = rows.where(is_wanted)
         total, assigned = rows.agg(F.count("*"), F.count("company_id")).first()
         if assigned < total or not (total or isinstance(cursors, DataFrame)):
             raise ValueError(f"{path} holds no snapshot rows, or rows of an unknown company")

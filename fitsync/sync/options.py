@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitsync.functions.payload import CLOCK_SHIFT_HOURS
+from fitsync.sync.leases import LEASE_SECONDS, Claim
 
 # The most rows that one run sends for a company, and the most that one request holds.
 DEFAULT_CAP = 20
@@ -51,6 +52,10 @@ class RunOptions:
         shift_hours: What is taken off local visit times. ``None`` sends true UTC instead.
         company_id: The company of a run that has only one. It gets a result even without rows.
         companies: For a run of all companies, a table of those that get one even without rows.
+            A ``version`` in it is reported as theirs.
+        lease_seconds: How long the run may stay silent before another may take its companies over.
+            It must outlast the comparison, and any one wave of requests.
+        take_over: Do not wait for the lease of a run that is known to be dead.
     """
 
     execution_id: str = field(default_factory=new_execution_id)
@@ -66,6 +71,8 @@ class RunOptions:
     shift_hours: int | None = CLOCK_SHIFT_HOURS
     company_id: int | None = None
     companies: DataFrame | None = None
+    lease_seconds: float = LEASE_SECONDS
+    take_over: bool = False
 
     def __post_init__(self) -> None:
         for name in ("cap", "batch_size", "requests_per_task", "connections"):
@@ -73,6 +80,15 @@ class RunOptions:
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
+    def claim(self) -> Claim:
+        """Runs with the same baseline may resume each other; a table of versions is never that."""
+        named = self.compare_version
+        if named is None:
+            purpose = "cursor"
+        else:
+            purpose = f"version {named}" if isinstance(named, str) else f"table {uuid.uuid4()}"
+        return Claim(self.company_id, purpose, self.lease_seconds, self.take_over)
+
     def execution_id_column(self) -> Column:
         company = F.col("company_id").cast("string")
         return F.replace(F.lit(self.execution_id), F.lit("{company_id}"), company)

@@ -90,7 +90,6 @@ def _facts(comparison: Comparison, deliveries: DataFrame) -> DataFrame:
     """Everything that is counted, stacked so that one aggregation serves where five joins would."""
     extract, expected = comparison.extract, comparison.expected
     expected = extract.limit(0) if expected is None else expected
-    version = "version" if "version" in extract.columns else "string(NULL) AS version"
     about_request = "record_count", "accepted_rows", "failure", "status_code", "transport_error"
     counted_once = """inline(concat(
         transform(
@@ -102,9 +101,9 @@ def _facts(comparison: Comparison, deliveries: DataFrame) -> DataFrame:
             sent -> (NULL AS failed_code, sent._hash AS gained_hash)
         )
     ))"""
-    facts = extract.selectExpr("company_id", "true AS extracted", version)
+    facts = extract.selectExpr("company_id", "true AS extracted", _version_of(extract))
     for more in (
-        expected.selectExpr("company_id", "true AS expected"),
+        expected.selectExpr("company_id", "true AS expected", _version_of(expected)),
         comparison.pending.selectExpr("company_id", "true AS pending"),
         comparison.baselines.selectExpr("company_id", "version AS compared_to", "named"),
         comparison.baseline_rows.selectExpr("company_id", "coalesce(_hash != '', false) AS hashed"),
@@ -113,3 +112,7 @@ def _facts(comparison: Comparison, deliveries: DataFrame) -> DataFrame:
     ):
         facts = facts.unionByName(more, allowMissingColumns=True)
     return facts
+
+
+def _version_of(rows: DataFrame) -> str:
+    return "version" if "version" in rows.columns else "string(NULL) AS version"

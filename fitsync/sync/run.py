@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,18 +40,20 @@ from fitsync.sync.changes import (
     pending_rows,
 )
 from fitsync.sync.delivery import build_requests, post, row_outcomes, withhold
+from fitsync.sync.leases import Lease
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
+from fitsync.sync.outbox import stored_answers, unanswered
 from fitsync.sync.receivers import Receiver
 from fitsync.sync.report import Comparison, build_report
-from fitsync.sync.store import LIVE, OVERRIDE, PREVIEW, SyncStore, state_from
+from fitsync.sync.store import LIVE, OVERRIDE, PREVIEW, SyncStore
 
 _ROW = ["company_id", "row_id", *RECORD_FIELDS, "_hash"]
 
 
 @dataclass(frozen=True)
 class SyncRun:
-    """A run whose requests have been answered and stored.
+    """A run whose requests have been answered and stored. It holds its lease until it commits.
 
     Attributes:
         deliveries: One row per request, with its body, its response and the codes that failed.
@@ -58,13 +62,17 @@ class SyncRun:
     """
 
     store: SyncStore
-    folder: Folder
+    lease: Lease
     options: RunOptions
     baseline_rows: DataFrame
     deliveries: DataFrame
     report: DataFrame
     totals: dict[str, int]
 
+    @property
+    def folder(self) -> Folder:
+        return self.lease.folder
+
     def sent_rows(self) -> DataFrame:
         """Every row sent, with its ``row_position`` and its ``outcome``."""
         return row_outcomes(self.deliveries)
@@ -109,10 +117,10 @@ class SyncRun:
     def commit(self) -> None:
         """Advance the snapshots by the accepted rows. A company that failed stays as it was."""
         answered = self.totals[SUCCESS] + self.totals[PARTIAL_FAILURE] > 0
-        completed = self.report.where(F.col("status") != FAILED)
         gained = self._gained() if answered else None
         failed_codes = self._failures() if self.totals["failed_codes"] else None
-        self.store.commit(self.folder, gained, state_from(completed), failed_codes)
+        with _abandoned_on_error(self.store, self.lease):
+            self.store.commit(self.lease, self.report, gained, failed_codes)
         log_event("run_committed", execution_id=self.options.execution_id, path=self.folder.path)
 
     def _failures(self) -> DataFrame:
@@ -120,9 +128,9 @@ class SyncRun:
 
     def _gained(self) -> DataFrame:
         """The accepted rows, and the baseline too where a company opens a new version."""
-        accepted = self.sent_rows().where(F.col("outcome") == ACCEPTED).select(_ROW)
-        just_accepted = {"accepted_in": F.lit(self.folder.number), "version": F.lit(None)}
-        rows = once_per_version(accepted).withColumns(just_accepted)
+        accepted = self.sent_rows().where(F.col("outcome") == ACCEPTED)
+        accepted = accepted.select(*_ROW, F.col("posted_in").alias("accepted_in"))
+        rows = once_per_version(accepted).withColumn("version", F.lit(None))
         if self.totals["copied_baselines"]:
             rows = rows.unionByName(hashed_rows(self.baseline_rows))
         cursors = self.report.select("company_id", "current_version")
@@ -149,6 +157,9 @@ def run_sync(
 
     A failed request raises nothing: it is reported, commits none of its rows and leaves the other
     requests alone. Whatever was not accepted is still pending for the next run.
+
+    While another run works for one of its companies, this one raises ``ConcurrentRunError`` before
+    it posts anything. After a run that stopped, it posts only what that one has no answer to.
     """
     options = options or RunOptions()
     try:
@@ -176,8 +187,31 @@ def deliver(
     configure(store.spark)
     log_event("run_started", execution_id=options.execution_id, dry_run=options.dry_run)
 
-    overridden = options.compare_version is not None
-    folder = store.begin(PREVIEW if options.dry_run else OVERRIDE if overridden else LIVE)
+    if options.company_id is not None:
+        extract = extract.where(F.col("company_id") == options.company_id)
+    kind = PREVIEW if options.dry_run else LIVE if options.compare_version is None else OVERRIDE
+    lease = store.begin(kind, options.claim())
+    with _abandoned_on_error(store, lease):
+        return _deliver(extract, store, lease, receiver, options)
+
+
+@contextmanager
+def _abandoned_on_error(store: SyncStore, lease: Lease) -> Iterator[None]:
+    try:
+        yield
+    except BaseException:
+        store.abandon(lease)
+        raise
+
+
+def _deliver(
+    extract: DataFrame,
+    store: SyncStore,
+    lease: Lease,
+    receiver: Receiver | None,
+    options: RunOptions,
+) -> SyncRun:
+    folder, overridden = lease.folder, options.compare_version is not None
     baselines, expected = _baselines(store, options), _expected_companies(store, options)
     baseline_rows = store.snapshots(baselines if overridden else None, options.company_id)
 
@@ -190,24 +224,39 @@ def deliver(
         differences = pending_rows(extract.select(_ROW), baseline_rows)
         steps.append(partial(write_and_read, differences, f"{scratch}/pending"))
         *_, pending = side_by_side(store.spark, *steps)
-        deliveries = _deliveries(pending, receiver, options, f"{folder.path}/deliveries")
+        deliveries = _deliveries(pending, store, lease, receiver, options)
         comparison = Comparison(extract, expected, baselines, baseline_rows, pending)
         report = build_report(comparison, deliveries, options, folder.number, audit_export)
         report, totals = write_and_total(report, f"{folder.path}/report", **_totals())
     level = logging.ERROR if totals["failed_requests"] else logging.INFO
     log_event("run_reported", level, execution_id=options.execution_id, path=folder.path, **totals)
-    return SyncRun(store, folder, options, baseline_rows, deliveries, report, totals)
+    return SyncRun(store, lease, options, baseline_rows, deliveries, report, totals)
 
 
 def _deliveries(
-    pending: DataFrame, receiver: Receiver | None, options: RunOptions, path: str
+    pending: DataFrame,
+    store: SyncStore,
+    lease: Lease,
+    receiver: Receiver | None,
+    options: RunOptions,
 ) -> DataFrame:
+    """The run's requests with their answers, and the number of the run that they were posted in."""
+    path, chosen = f"{lease.folder.path}/deliveries", changeset(pending, options.cap)
+    earlier = stored_answers(store, lease, pending)
+    if earlier is not None:
+        log_event("run_resumed", execution_id=options.execution_id, stopped=lease.stopped)
+        chosen = unanswered(chosen, earlier)
     as_sent = payload(options.strict_dates, options.shift_hours)
-    chosen = changeset(pending, options.cap)
     requests = build_requests(chosen, options.execution_id_column(), as_sent, options.batch_size)
     if options.dry_run:
-        return withhold(requests, path)
-    return post(requests, receiver, path, options.connections, options.requests_per_task)
+        own = withhold(requests, path)
+    else:
+        sizes = options.connections, options.requests_per_task
+        own = post(requests, receiver, path, *sizes, before_wave=partial(store.renew, lease))
+    own = own.withColumn("posted_in", F.lit(lease.folder.number))
+    if earlier is None:
+        return own
+    return own.unionByName(write_and_read(earlier, f"{lease.folder.path}/resumed"))
 
 
 def _expected_companies(store: SyncStore, options: RunOptions) -> DataFrame | None:
@@ -218,11 +267,9 @@ def _expected_companies(store: SyncStore, options: RunOptions) -> DataFrame | No
 
 def _baselines(store: SyncStore, options: RunOptions) -> DataFrame:
     """Each company's baseline ``version``: the one ``named`` by the caller, else its cursor."""
-    cursors, named = store.cursors(), options.compare_version
-    if options.company_id is not None:
-        cursors = cursors.where(F.col("company_id") == options.company_id)
-        if isinstance(named, str):
-            named = _expected_companies(store, options).withColumn("version", F.lit(named))
+    cursors, named = store.cursors(options.company_id), options.compare_version
+    if isinstance(named, str) and options.company_id is not None:
+        named = _expected_companies(store, options).withColumn("version", F.lit(named))
     elif isinstance(named, str):
         # A company that never had this version would otherwise start again from nothing.
         named = store.versions().where(F.col("version") == named)

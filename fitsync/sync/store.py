@@ -2,40 +2,54 @@
 
     exports/<time>-<execution id>/company_id=<id>/   the full extract as CSV
     runs/<number>-<kind>-<random>/deliveries/        every request with its response, wave by wave
+                                 /resumed/           those taken over from a run that stopped
                                  /report/            the outcome per company
-                                 /snapshot/          the rows that snapshots gained, in ranges
-                                 /failed/            the tax codes that failed
-                                 /state/             every company's cursor and last outcome
-                                 /commit.json        the record that commits the run
-
-The record lists every folder that the cursors can reach, with its size. So a run finds its baseline
-without going through the history, opens only its own company's range, and notices a lost file.
+                                 /<table>/<range>/   the parts that the run added to the tables
+    log/                                             the leases, and the parts that count
+
+The tables are ``state``, ``failed`` (the tax codes of each last run), ``ledger`` (all reports),
+``snapshot`` and ``retired`` (snapshots that no cursor can name). A part holds one range of company
+ids. A run reads and rewrites only the ranges of its companies, and merges small parts as it goes
+(see ``parts``), so its work does not grow with the runs before it. One change to the log commits
+all its tables. The log also has the size of every part, so that a lost file is noticed.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-from functools import partial
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from fitsync.functions.responses import FAILED
 from fitsync.operators.joins import lookup
 from fitsync.session import side_by_side
 from fitsync.sources import folders
-from fitsync.sources.extract_table import range_folder, write_by_company
-from fitsync.sources.folders import Folder
+from fitsync.sources.extract_table import range_start, ranges_of, write_by_company
+from fitsync.sources.folders import DamagedStoreError, Folder
+from fitsync.sources.journal import Journal, Result
 from fitsync.sources.schemas import COUNT, FLAG, ID, INT, RECORD_TYPES, TEXT, TIME, schema
-from fitsync.sources.stored_table import empty_table
+from fitsync.sources.stored_table import read_folders
 from fitsync.sync.changes import held_rows
+from fitsync.sync.leases import Claim, Lease
+from fitsync.sync.parts import (
+    MAX_PARTS_PER_RANGE,
+    Parts,
+    due_for_merging,
+    in_ranges,
+    range_of,
+    without,
+)
 
-# accepted_in is the number of the run that first stored a row. Copies of the row keep it.
+# accepted_in is the number of the run that got a row accepted. Copies of the row keep it.
 SNAPSHOT = schema(
     company_id=ID, version=TEXT, accepted_in=INT, row_id=ID, **RECORD_TYPES, _hash=TEXT
 )
-FAILED_CODES = schema(company_id=ID, tax_code=TEXT, run_number=INT)
+FAILED_CODES = schema(company_id=ID, tax_code=TEXT)
 
 # What a report says about a company's run; the state repeats it for the last committed one.
 _OUTCOME = {
@@ -66,43 +80,57 @@ STATE = schema(
     company_id=ID, current_version=TEXT, **{f"last_{name}": kind for name, kind in _OUTCOME.items()}
 )
 
-# The kinds of run. An override is a live run against a version that the caller named.
-LIVE, OVERRIDE, PREVIEW, IMPORT, COMPACTION = "live", "override", "preview", "import", "compaction"
+_TABLES = {
+    "state": STATE,
+    "failed": FAILED_CODES,
+    "ledger": REPORT,
+    "snapshot": SNAPSHOT,
+    "retired": SNAPSHOT,
+}
+
+_RECORDS_OF_A_RUN = "deliveries", "resumed", "report"
 
-_RECORD = "commit.json"
+# The kinds of run. An override is a live run against a version that the caller named.
+LIVE, OVERRIDE, PREVIEW = "live", "override", "preview"
+IMPORT, COMPACTION, RETENTION = "import", "compaction", "retention"
 
-# Folders, by their path under ``runs``, with the number of their files and bytes.
-Sizes = dict[str, list[int]]
 
+class _Content(NamedTuple):
+    """A table after a commit: the parts that it keeps, and the rows of its new ones."""
 
-class ConcurrentRunError(RuntimeError):
-    """Another run was committed after this one had read its baseline."""
+    parts: Parts
+    rows: DataFrame | None = None
 
 
-class DamagedStoreError(RuntimeError):
-    """Committed files are missing or changed. Going on would send accepted records again."""
+class _RangeChangedError(Exception):
+    """A run for another company of the same range was committed in between."""
 
 
 class SyncStore:
-    """A DataFrame from here keeps showing the store as it was when it was asked for."""
+    """A DataFrame from here keeps showing the store as it was, until its files are freed."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = MAX_PARTS_PER_RANGE):
         self.spark = spark
         self.root = root.rstrip("/")
         self._runs = f"{self.root}/runs"
+        self._log = Journal(spark, f"{self.root}/log")
+        self._max_parts = max_parts
+        self._own_runs: list[Folder] = []
 
-    def state(self) -> DataFrame:
+    def state(self, company_id: int | None = None) -> DataFrame:
         """One row per company: its cursor and its last committed run."""
-        return self._read_verified(STATE, self._record(self._head())["state"])
+        return self._read(self._tables(), ["state"], company_id)
 
-    def cursors(self) -> DataFrame:
-        return self.state().selectExpr("company_id", "current_version AS version")
+    def cursors(self, company_id: int | None = None) -> DataFrame:
+        return _cursors(self.state(company_id))
 
-    def failed_codes(self) -> DataFrame:
+    def failed_codes(self, company_id: int | None = None) -> DataFrame:
         """Each ``tax_code`` that failed in its company's last committed run."""
-        last_runs = self.state().selectExpr("company_id", "last_run_number AS run_number")
-        codes = self._read(FAILED_CODES, self._of_every_run("failed"))
-        return codes.join(last_runs, last_runs.columns, "left_semi").drop("run_number").distinct()
+        return self._read(self._tables(), ["failed"], company_id).distinct()
+
+    def reports(self, company_id: int | None = None) -> DataFrame:
+        """The outcome per company of every committed run, including the companies that failed."""
+        return self._read(self._tables(), ["ledger"], company_id)
 
     def snapshots(
         self, versions: DataFrame | None = None, company_id: int | None = None
@@ -111,123 +139,245 @@ class SyncStore:
 
         A version that was never stored gives no rows. A lost or unreadable file is an error.
         """
-        parts = self._snapshot_parts([self._head()] if versions is None else self._committed())
-        versions = self.cursors() if versions is None else versions
-        wanted = F.lit(True)
-        if company_id is not None:
-            own_range = f"/{range_folder(company_id)}"
-            parts = {path: size for path, size in parts.items() if path.endswith(own_range)}
-            wanted = F.col("company_id") == company_id
-        rows = self._read_verified(SNAPSHOT, parts).where(wanted)
+        tables, names = self._tables(), ["snapshot", "retired"]
+        if versions is None:
+            versions, names = _cursors(self._read(tables, ["state"], company_id)), ["snapshot"]
+        rows = self._read(tables, names, company_id)
         return lookup(rows, versions, ["company_id", "version"], "left_semi")
 
+    def all_snapshots(self) -> DataFrame:
+        return self._read(self._tables(), ["snapshot", "retired"])
+
     def versions(self) -> DataFrame:
         """Every stored snapshot, as its ``company_id`` and ``version``."""
-        rows = self._read_verified(SNAPSHOT, self._snapshot_parts(self._committed()))
-        return rows.select("company_id", "version").distinct()
+        return self.all_snapshots().select("company_id", "version").distinct()
 
-    def reports(self) -> DataFrame:
-        """The outcome per company of every committed run, including the companies that failed."""
-        return self._read(REPORT, self._of_every_run("report"))
+    def run_folder(self, name: str) -> Folder:
+        return Folder.at(f"{self._runs}/{name}")
+
+    def begin(self, kind: str, claim: Claim = Claim()) -> Lease:
+        """Start a run, unless another holds a lease on its companies. A preview takes no lease."""
 
-    def begin(self, kind: str) -> Folder:
-        return folders.next_folder(self._runs, kind, self._head())
+        def start(log: dict) -> Lease:
+            log["runs"] += 1
+            folder = Folder.new(self._runs, log["runs"], kind)
+            return Lease.take({} if kind == PREVIEW else log["leases"], folder, claim)
+
+        lease = start(self._entry()) if kind == PREVIEW else self._update(start)
+        self._own_runs.append(lease.folder)
+        return lease
+
+    def renew(self, lease: Lease) -> None:
+        """Fail if the lease was taken over, and extend it if a tenth of it is used up."""
+        if lease.check(self._entry()["leases"]) < 0.9 * lease.claim.seconds:
+            self._update(lambda log: lease.extend(log["leases"]))
+
+    def abandon(self, lease: Lease) -> None:
+        """End a run that has not committed, so that the next need not wait for its lease."""
+        if lease.folder.name in self._entry()["leases"]:
+            self._update(lambda log: lease.abandon(log["leases"]))
+
+    @contextmanager
+    def leased(self, kind: str) -> Iterator[Lease]:
+        """Hold all companies for one block of upkeep."""
+        lease = self.begin(kind)
+        try:
+            yield lease
+        finally:
+            self.abandon(lease)
 
     def commit(
         self,
-        run: Folder,
+        lease: Lease,
+        report: DataFrame,
         gained: DataFrame | None,
-        state: DataFrame,
-        failed_codes: DataFrame | None = None,
+        failed_codes: DataFrame | None,
     ) -> None:
-        """Write the tables, then the record that makes them count. Other companies keep theirs."""
-        others = self.state().join(state, "company_id", "left_anti")
-        whole_state = others.unionByName(state, allowMissingColumns=True)
-        writes = [partial(whole_state.write.parquet, f"{run.path}/state")]
-        if gained is not None:
-            rows = gained.select(SNAPSHOT.names)
-            writes.append(partial(write_by_company, rows, f"{run.path}/snapshot", "version"))
-        if failed_codes is not None:
-            codes = failed_codes.withColumn("run_number", F.lit(run.number))
-            writes.append(partial(codes.write.parquet, f"{run.path}/failed"))
-        side_by_side(self.spark, *writes)
-
-        head = self._head()
-        if head and head.number >= run.number:
-            raise ConcurrentRunError(f"{head.path} was committed while {run.path} was running")
-        # A compaction moves every cursor past all earlier runs; only an override moves one back.
-        earlier = {COMPACTION: [], OVERRIDE: self._committed()}.get(run.kind, [head])
-        new_parts = self._sizes(folders.subfolders(self.spark, f"{run.path}/snapshot"))
-        record = {
-            "state": self._sizes([f"{run.path}/state"]),
-            "snapshots": self._snapshot_parts(earlier) | new_parts,
-        }
-        folders.write_text(self.spark, f"{run.path}/{_RECORD}", json.dumps(record))
+        """Record a run. The companies that completed it get new states and failed codes."""
+        company_id = lease.claim.company_id
+        ranges = ranges_of(report) if company_id is None else {range_start(company_id)}
+        last = [f"{name} AS last_{name}" for name in _OUTCOME]
+        completed = report.where(F.col("status") != FAILED)
+        state = completed.selectExpr("company_id", "current_version", *last)
+
+        def contents(tables: dict[str, Parts]) -> dict[str, _Content]:
+            # Only an override can move a cursor back to a retired snapshot.
+            revived = in_ranges(tables["retired"], ranges if lease.folder.kind == OVERRIDE else ())
+            live = revived | tables["snapshot"]
+            return {
+                "state": self._replaced("state", tables["state"], ranges, state, state),
+                "failed": self._replaced("failed", tables["failed"], ranges, state, failed_codes),
+                "ledger": self._extended("ledger", tables["ledger"], ranges, report),
+                "snapshot": self._extended("snapshot", live, ranges, gained),
+                "retired": _Content(without(tables["retired"], revived)),
+            }
+
+        self._commit(lease, contents)
 
     def adopt(self, snapshot_rows: DataFrame, cursors: DataFrame) -> None:
         """Start with snapshots made elsewhere, and a ``version`` per company to resume from."""
-        if self._head():
-            raise FileExistsError(f"{self.root} already holds a sync")
-        state = cursors.selectExpr("company_id", "version AS current_version")
-        run = self.begin(IMPORT)
-        self.commit(run, snapshot_rows.withColumn("accepted_in", F.lit(run.number)), state)
+        with self.leased(IMPORT) as lease:
+            if any(self._tables().values()):
+                raise FileExistsError(f"{self.root} already holds a sync")
+            rows = snapshot_rows.withColumn("accepted_in", F.lit(lease.folder.number))
+            state = cursors.selectExpr("company_id", "version AS current_version")
+            adopted = {"snapshot": _Content({}, rows), "state": _Content({}, state)}
+            self._commit(lease, lambda _: adopted)
 
     def open_version(self, rows: DataFrame, version: str) -> None:
         """Make stored rows a new snapshot of their companies, and move those cursors to it."""
-        run = self.begin(IMPORT)
-        moved = rows.select("company_id").distinct().join(self.state(), "company_id", "left")
-        numbered = rows.withColumns({"version": F.lit(version), "accepted_in": F.lit(run.number)})
-        self.commit(run, numbered, moved.withColumn("current_version", F.lit(version)))
+        with self.leased(IMPORT) as lease:
+            about = {"version": F.lit(version), "accepted_in": F.lit(lease.folder.number)}
+            rows, ranges, tables = rows.withColumns(about), ranges_of(rows), self._tables()
+            moved = rows.select("company_id").distinct().join(self.state(), "company_id", "left")
+            moved = moved.withColumn("current_version", F.lit(version))
+            opened = {
+                "snapshot": self._extended("snapshot", tables["snapshot"], ranges, rows),
+                "state": self._replaced("state", tables["state"], ranges, moved, moved),
+            }
+            self._commit(lease, lambda _: opened)
 
     def compact(self, version: str) -> None:
         """Move every cursor to a new snapshot that holds only each employee's last accepted row.
 
         A value that changes back to an earlier one is then sent again. Old versions stay readable.
         """
-        run = self.begin(COMPACTION)
-        kept = held_rows(self.snapshots(), "accepted_in").withColumn("version", F.lit(version))
-        self.commit(run, kept, self.state().withColumn("current_version", F.lit(version)))
+        with self.leased(COMPACTION) as lease:
+            held, tables = held_rows(self.snapshots(), "accepted_in"), self._tables()
+            compacted = {
+                "snapshot": _Content({}, held.withColumn("version", F.lit(version))),
+                "retired": _Content(tables["retired"] | tables["snapshot"]),
+                "state": _Content({}, self.state().withColumn("current_version", F.lit(version))),
+            }
+            self._commit(lease, lambda _: compacted)
+
+    def rewrite(self, lease: Lease, reports: DataFrame, other_snapshots: DataFrame) -> None:
+        """Write all tables anew, with just these reports, and these snapshots beside the live."""
+        rows = {
+            "state": self.state(),
+            "failed": self.failed_codes(),
+            "ledger": reports,
+            "snapshot": self.snapshots(),
+            "retired": other_snapshots,
+        }
+        self._commit(lease, lambda _: {name: _Content({}, own) for name, own in rows.items()})
 
-    def _head(self) -> Folder | None:
-        return next(self._committed(), None)
+    def is_as_left_by(self, kind: str) -> bool:
+        """Whether every part was written by a run of that kind."""
+        runs = {path.partition("/")[0] for parts in self._tables().values() for path in parts}
+        return all(self.run_folder(name).kind == kind for name in runs)
 
-    def _committed(self) -> Iterator[Folder]:
-        return folders.finished(self.spark, self._runs, _RECORD)
+    def free(self) -> list[str]:
+        """Remove the folders that nothing needs, as far as this object made them; list the rest.
 
-    def _record(self, run: Folder | None) -> dict[str, Sizes]:
-        if run is None:
-            return {"state": {}, "snapshots": {}}
-        try:
-            return json.loads(folders.read_text(self.spark, f"{run.path}/{_RECORD}"))
-        except ValueError as error:
-            raise DamagedStoreError(f"The record of {run.path} cannot be read") from error
-
-    def _snapshot_parts(self, runs: Iterable[Folder | None]) -> Sizes:
-        return {path: size for run in runs for path, size in self._record(run)["snapshots"].items()}
-
-    def _sizes(self, paths: Iterable[str]) -> Sizes:
-        prefix = f"{self._runs}/"
-        return {path.removeprefix(prefix): folders.size(self.spark, path) for path in paths}
-
-    def _of_every_run(self, name: str) -> list[str]:
-        paths = [f"{run.path}/{name}" for run in self._committed()]
-        return [path for path in paths if folders.exists(self.spark, path)]
-
-    def _read_verified(self, columns: StructType, committed: Sizes) -> DataFrame:
-        """Spark takes an emptied or deleted file for one without rows, so sizes are compared."""
-        paths = [f"{self._runs}/{path}" for path in committed]
-        for path, size in self._sizes(paths).items():
-            if size != committed[path]:
-                raise DamagedStoreError(f"{self._runs}/{path} is not as it was committed")
-        return self._read(columns, paths)
-
-    def _read(self, columns: StructType, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, columns)
-        strictly = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
-        return self.spark.read.schema(columns).options(**strictly).parquet(*paths)
-
-
-def state_from(report: DataFrame) -> DataFrame:
-    last = [f"{name} AS last_{name}" for name in _OUTCOME]
-    return report.selectExpr("company_id", "current_version", *last)
+        Those of other jobs are left to the owner of the storage. A run's requests and responses are
+        needed for as long as it has a report or may be resumed. Audit exports are never listed.
+        """
+        runs, log = folders.numbered(self.spark, self._runs), self._entry()
+        reported = self._read(log["tables"], ["ledger"]).select("run_number").distinct().collect()
+        reported = {number for (number,) in reported}
+        parts = [path for own in log["tables"].values() for path in own]
+        needed = {f"{self._runs}/{path.rpartition('/')[0]}" for path in parts}
+
+        def unused(run: Folder) -> list[str]:
+            if run.name in log["leases"] or run.number > log["runs"]:
+                return []
+            if run.number in reported and run.kind != PREVIEW:
+                needed.update(f"{run.path}/{name}" for name in _RECORDS_OF_A_RUN)
+            inside = set(folders.subfolders(self.spark, run.path))
+            return sorted(inside - needed) if inside & needed else [run.path]
+
+        for path in [path for run in self._own_runs for path in unused(run)]:
+            file_system, own_folder = folders.locate(self.spark, path)
+            file_system.delete(own_folder, True)
+        return [path for run in reversed(runs) if run not in self._own_runs for path in unused(run)]
+
+    def _entry(self) -> dict:
+        return self._started(self._log.read())
+
+    def _tables(self) -> dict[str, Parts]:
+        return self._entry()["tables"]
+
+    def _update(self, change: Callable[[dict], Result]) -> Result:
+        return self._log.update(lambda log: change(self._started(log)))
+
+    def _started(self, log: dict) -> dict:
+        if not log:
+            has_runs = any(run.kind != PREVIEW for run in folders.numbered(self.spark, self._runs))
+            if has_runs and not self._log.read():
+                raise DamagedStoreError(f"{self.root} has runs but no log")
+            log.update(runs=0, leases={}, tables={name: {} for name in _TABLES})
+        return log
+
+    def _read(
+        self, tables: dict[str, Parts], names: list[str], company_id: int | None = None
+    ) -> DataFrame:
+        parts = reduce(dict.__or__, [tables[name] for name in names])
+        if company_id is None:
+            return self._rows(names[0], parts)
+        own_range = self._rows(names[0], in_ranges(parts, {range_start(company_id)}))
+        return own_range.where(F.col("company_id") == company_id)
+
+    def _rows(self, name: str, parts: Parts) -> DataFrame:
+        paths = folders.verified(self.spark, self._runs, parts)
+        return read_folders(self.spark, _TABLES[name], paths)
+
+    def _extended(
+        self, name: str, parts: Parts, ranges: set[int], rows: DataFrame | None
+    ) -> _Content:
+        """A table with more rows. They are written together with any parts that are due."""
+        if rows is None:
+            return _Content(parts)
+        due = due_for_merging(in_ranges(parts, ranges), self._max_parts)
+        merged = self._rows(name, due).unionByName(rows, allowMissingColumns=True)
+        return _Content(without(parts, due), merged)
+
+    def _replaced(
+        self, name: str, parts: Parts, ranges: set[int], of: DataFrame, rows: DataFrame | None
+    ) -> _Content:
+        """A table in which the companies ``of`` have these rows in place of their earlier ones."""
+        old = in_ranges(parts, ranges)
+        if not old:
+            return _Content(parts, rows)
+        others = self._rows(name, old).join(of, "company_id", "left_anti")
+        return _Content(without(parts, old), others if rows is None else others.unionByName(rows))
+
+    def _commit(
+        self, lease: Lease, contents: Callable[[dict[str, Parts]], dict[str, _Content]]
+    ) -> None:
+        """Write the new parts and enter them in the log, anew if their ranges change meanwhile."""
+        for attempt in itertools.count():
+            before = self._tables()
+            after = self._written(contents(before), lease.folder, f"-{attempt}" if attempt else "")
+            with suppress(_RangeChangedError):
+                self._update(partial(_enter, lease=lease, before=before, after=after))
+                return
+
+    def _written(self, contents: dict[str, _Content], run: Folder, suffix: str) -> dict[str, Parts]:
+        def write(name: str) -> Parts:
+            parts, rows = contents[name]
+            if rows is None:
+                return parts
+            path, columns = f"{run.path}/{name}{suffix}", _TABLES[name].names
+            rows = self._rows(name, {}).unionByName(rows, allowMissingColumns=True).select(columns)
+            write_by_company(rows, path, columns[1])
+            written = folders.subfolders(self.spark, path)
+            new = [own.removeprefix(f"{self._runs}/") for own in written]
+            return parts | folders.sizes(self.spark, self._runs, new)
+
+        return dict(zip(contents, side_by_side(self.spark, *[partial(write, n) for n in contents])))
+
+
+def _cursors(state: DataFrame) -> DataFrame:
+    return state.selectExpr("company_id", "current_version AS version")
+
+
+def _enter(log: dict, lease: Lease, before: dict[str, Parts], after: dict[str, Parts]) -> None:
+    """Replace the ranges that a commit changes, and leave all others as the log now has them."""
+    lease.finish(log["leases"])
+    for name, parts in after.items():
+        ranges = set(map(range_of, parts.keys() ^ before[name].keys()))
+        current = in_ranges(log["tables"][name], ranges)
+        if current != in_ranges(before[name], ranges):
+            raise _RangeChangedError
+        log["tables"][name] = without(log["tables"][name], current) | in_ranges(parts, ranges)

@@ -6,8 +6,12 @@ from pyspark import cloudpickle
 
 import tests
 from fitsync.session import build_session
+from fitsync.sync.options import RunOptions
+from fitsync.sync.run import freeze_extract, run_sync
+from fitsync.sync.store import SyncStore
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import records, write_tables
+from tests.syncing import accept_all
 
 # Receivers that the tests define run on the executors.
 cloudpickle.register_pickle_by_value(tests)
@@ -47,3 +51,21 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return SyncStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def extract(spark):
+    return lambda *rows: freeze_extract(records(spark, *rows))
+
+
+@pytest.fixture
+def sync(store):
+    def run(extract, receiver=accept_all, **options):
+        return run_sync(extract, store, receiver, RunOptions(**{"audit": False, **options}))
+
+    return run

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fitsync.operators.sizes import SMALL_INPUT_SETTING
-from fitsync.sources.schemas import TABLES
+from fitsync.sources.schemas import MANIFESTS, TABLES
 
 # Values for the columns that a test leaves out: one eligible visit of one active employee.
 DEFAULTS = {
@@ -30,12 +30,13 @@ DEFAULTS = {
     "duties": {"description": "Addetto"},
     "tests": {"periodicity": 0},
     "stored_rows": {"company_id": 1, "kind": "export", "version": "v1"},
+    "export_manifests": {"company_id": 1, "version": "v1"},
 }
 
 
 def arrow_table(name: str, rows) -> pa.Table:
     filled = [DEFAULTS.get(name, {}) | row for row in rows]
-    return pa.Table.from_pylist(filled, to_arrow_schema(TABLES[name]))
+    return pa.Table.from_pylist(filled, to_arrow_schema(TABLES.get(name, MANIFESTS)))
 
 
 def add_file(folder, name: str, rows) -> None:
@@ -91,6 +92,17 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def stop_after(monkeypatch, owner, method: str) -> None:
+    """Make the job die right after a write, before the stream can record that it happened."""
+    original = getattr(owner, method)
+
+    def write_and_die(*arguments, **options):
+        original(*arguments, **options)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(owner, method, write_and_die)
+
+
 @contextmanager
 def session_settings(spark, settings: dict):
     before = {name: spark.conf.get(name, None) for name in settings}

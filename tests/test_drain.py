@@ -1,61 +1,47 @@
-"""The forecast of a draining backlog against making the runs one by one."""
+"""Draining a backlog: what the receiver really gets, against a plain loop over a queue."""
 
-import json
-import random
 from collections import Counter
 
-import pytest
-
+from fitsync.plans.rehearsals.stand_in import stand_in_receiver
 from fitsync.plans.rehearsals.takeover import backlog_drain
 from fitsync.sql_checks import expand
-from fitsync.sync.drain import forecast_drain
-from fitsync.sync.receivers import Response
 from fitsync.sync.store import SyncStore
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, session_settings
-
-
-def backlog(dice: random.Random) -> list[tuple]:
-    """Companies from no failing rows to only failing ones, with many copies and few surnames."""
-    rows = []
-    for company, (size, failing) in enumerate(
-        [(400, 0), (300, 0.01), (60, 0.3), (30, 1), (1, 0), (1, 1), *[(n, 0.05) for n in range(40)]]
-    ):
-        versions = [
-            (company, dice.choice([None, "a", "A ", "b", "c"]), f"h{n}", dice.random() >= failing)
-            for n in range(size)
-        ]
-        rows += [dice.choice([versions[0], *dice.choices(versions, k=3)]) for _ in range(size)]
-    dice.shuffle(rows)
-    return [(row_id, *row) for row_id, row in enumerate(rows)]
+from tests.support import assert_same_rows, column_of, run_sql, write_tables
+from tests.syncing import Recording, accept_all, person
 
 
-def run_by_run(rows: list[tuple], cap: int) -> dict:
+def run_by_run(rows: list[dict], cap: int) -> dict:
     cleared, sent = {}, Counter()
-    for company in {row[1] for row in rows}:
-        queue = [row for row in rows if row[1] == company]
-        queue.sort(key=lambda row: ((row[2] or "").strip().lower(), row[0]))
+    for company in {row["company_id"] for row in rows}:
+        queue = [row for row in rows if row["company_id"] == company]
+        queue.sort(key=lambda row: (row["last_name"], row["row_id"]))
         for run_no in range(1, len(rows)):
-            sent.update(row[0] for row in queue[:cap])
-            accepted = {row[3] for row in queue[:cap] if row[4]}
+            sent.update(row["row_id"] for row in queue[:cap])
+            accepted = {row["fiscal_code"] for row in queue[:cap] if row["fiscal_code"][-1] == "1"}
             if not accepted:
                 break
-            cleared |= {row[0]: run_no for row in queue if row[3] in accepted}
-            queue = [row for row in queue if row[3] not in accepted]
+            cleared |= {row["row_id"]: run_no for row in queue if row["fiscal_code"] in accepted}
+            queue = [row for row in queue if row["fiscal_code"] not in accepted]
 
     def state(row_id):
         return "cleared" if row_id in cleared else "failing" if sent[row_id] else "blocked"
 
-    return {row[0]: (state(row[0]), cleared.get(row[0]), sent[row[0]]) for row in rows}
+    return {id_: (state(id_), cleared.get(id_), sent[id_]) for id_ in range(len(rows))}
 
 
-@pytest.mark.parametrize(("cap", "block_size"), [(1, 1), (4, 5), (20, 32), (20, 10_000)])
-def test_the_forecast_equals_the_runs(spark, cap, block_size):
-    rows = backlog(random.Random(cap + block_size))
-    columns = "row_id long, company_id long, last_name string, _hash string, accepted boolean"
-    with session_settings(spark, AS_IF_LARGE):
-        fates = forecast_drain(spark.createDataFrame(rows, columns), cap, block_size).collect()
-    assert len(fates) == len(rows)
-    assert {row.row_id: tuple(row)[2:] for row in fates} == run_by_run(rows, cap)
+def test_the_receiver_gets_each_row_exactly_as_often_as_reported(spark, tmp_path):
+    queues = {1: "a3 b1 c1 c1 c1 d7 e1 f1", 2: "g3 h7 i1", 3: "j1 j1 j1", 4: "k3"}
+    rows = [person(code, company) for company, own in queues.items() for code in own.split()]
+    rows = [row | {"row_id": number} for number, row in enumerate(reversed(rows))]
+    location, output = write_tables(tmp_path / "in", stored_rows=rows), str(tmp_path / "out")
+    receiver = Recording(tmp_path, stand_in_receiver)
+    fates = backlog_drain(spark, location, output, cap=2, receiver=receiver).collect()
+
+    assert {row.row_id: tuple(row)[2:] for row in fates} == run_by_run(rows, cap=2)
+    assert {row.state for row in fates} == {"cleared", "failing", "blocked"}
+    reported = [rows[row.row_id]["fiscal_code"] for row in fates for _ in range(row.times_sent)]
+    assert sorted(receiver.codes) == sorted(reported)
+    assert column_of(SyncStore(spark, output).snapshots(), "fiscal_code") == ["b1", "c1", "j1"]
 
 
 def test_the_final_snapshot_gains_exactly_the_cleared_rows(spark, awkward, tmp_path):
@@ -71,11 +57,6 @@ def test_the_final_snapshot_gains_exactly_the_cleared_rows(spark, awkward, tmp_p
 
 
 def test_a_receiver_that_accepts_everything_clears_the_backlog(spark, awkward):
-    def accept_all(request):
-        records = json.loads(request.body)["employeeDataList"]
-        results = [{"taxIdCode": record["taxIdCode"], "success": True} for record in records]
-        return Response(200, json.dumps({"saveResultList": results}))
-
     fates = backlog_drain(spark, awkward, receiver=accept_all)
     # Answers are matched by tax code, so no receiver can acknowledge a row without one.
     expected = """

@@ -1,6 +1,7 @@
 """Readers and writers: what they put on disk, and what they refuse."""
 
 import json
+import re
 import uuid
 from datetime import date, datetime
 from pathlib import Path
@@ -188,6 +189,46 @@ def test_a_second_load_replaces_the_first_and_jobs_can_read_it(spark, awkward, t
         assert_same_rows(copy.table(name).toArrow(), original.table(name).toArrow())
 
 
+def test_a_load_that_stops_halfway_leaves_the_earlier_ten_as_a_set(spark, tmp_path):
+    def loaded(name: str, number: int) -> str:
+        return write_tables(tmp_path / name, **dict.fromkeys(DATABASE_TABLES, [{"id": number}]))
+
+    def ids(source) -> set[int]:
+        return {row.id for name in DATABASE_TABLES for row in source.table(name).collect()}
+
+    staged = str(tmp_path / "staged")
+    source_table_load(spark, loaded("first", 1), staged)
+    reader = open_source(spark, f"staged:{staged}")
+    reader.table("patients")
+    broken = loaded("broken", 2)
+    put(Path(broken, "users.parquet/part-1.parquet"), "corrupted on purpose, made up for the test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        source_table_load(spark, broken, staged)
+    assert len(list(tmp_path.glob("staged/loads/*/patients/_SUCCESS"))) == 2
+    assert ids(open_source(spark, f"staged:{staged}")) == {1}
+
+    source_table_load(spark, loaded("third", 3), staged)
+    assert (ids(reader), ids(open_source(spark, f"staged:{staged}"))) == ({1}, {3})
+
+
+def test_a_cut_hides_what_was_entered_and_undoes_what_was_deleted_from_then_on(spark, tmp_path):
+    cut = datetime(2025, 7, 1)
+    moments = [None, datetime(2025, 6, 30, 23, 59, 59, 999_999), cut]
+    details = [{"id": id_, "examination_id": visit} for id_, visit in enumerate([0, 1, 2, 99])]
+    location = write_tables(
+        tmp_path / "in",
+        examinations=[{"id": id_, "created_at": at} for id_, at in enumerate(moments)],
+        examination_details=[*details, {"id": 4, "created_at": cut}],
+        users=[{"id": id_, "deleted_at": at} for id_, at in enumerate(moments)],
+    )
+    source_table_load(spark, location, str(tmp_path / "out"), cut="2025-07-01T02:00+02:00")
+    staged = open_source(spark, f"staged:{tmp_path / 'out'}")
+    assert staged.cut == cut
+    assert column_of(staged.table("examinations"), "id") == [0, 1]
+    assert column_of(staged.table("examination_details"), "id") == [0, 1, 3]
+    assert column_of(staged.table("users"), "deleted_at") == [None, None, moments[1]]
+
+
 def test_a_missing_column_stops_the_load_before_anything_is_copied(spark, tmp_path):
     location = write_tables(tmp_path / "in")
     narrow = arrow_table("users", [{"id": 1}]).drop_columns("deleted_at")
@@ -247,10 +288,23 @@ def test_a_database_is_asked_once_per_table_for_just_the_company(
     assert len(fetched) == len(DATABASE_TABLES)
     for name, plan in zip(DATABASE_TABLES, fetched):
         assert f"SELECT t.* FROM {name} t" in plan and "company_id = 189" in plan
+    assert len(set(re.findall(r"created_at \S+ {ts '(.+?)'}", "".join(fetched)))) == 1
     assert "JDBC" not in extract._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(extract.toArrow(), company_extract(spark, files, 189).toArrow())
 
 
+@pytest.mark.parametrize("company", [None, 189])
+def test_a_database_applies_the_cut_itself(spark, files, database, company):
+    cut = datetime(2024, 7, 1, 0, 0, 0, 500)
+    sources = open_source(spark, database), open_source(spark, files)
+    for name in ("examinations", "examination_details", "patients"):
+        fetched, read = (source.select(name, company, cut) for source in sources)
+        assert_same_rows(fetched.toArrow(), read.toArrow())
+        plan = fetched._jdf.queryExecution().optimizedPlan().toString()
+        assert "Filter" not in plan and "Join " not in plan
+        assert fetched.rdd.getNumPartitions() == (1 if company else 16)
+
+
 def test_a_companys_staged_rows_give_the_same_extract(spark, files, database, tmp_path):
     listed = company_source_load(spark, database, str(tmp_path))
     assert_same_rows(listed.toArrow(), company_source_load(spark, files).toArrow())

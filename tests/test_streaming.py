@@ -5,31 +5,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from fitsync.plans.rehearsals.rollout import recurring_sync
-from fitsync.plans.rehearsals.stand_in import stand_in_receiver
-from fitsync.plans.sync_job import SyncJob
-from fitsync.settings import Settings
 from fitsync.sources.stored_table import StoredTable
 from fitsync.sql_checks import check_sql
 from fitsync.streaming.exports import stream_row_versions
-from fitsync.streaming.recurring import LateExportError, late_exports
 from fitsync.streaming.run_log import stream_retry_queue, stream_sync_health
 from fitsync.streaming.visits import IDS_PER_FOLDER, stream_latest_visit, stream_visit_tests
-from fitsync.sync.store import SyncStore
-from tests.awkward import VERSIONS, awkward_tables
-from tests.support import add_file, assert_same_rows, column_of, run_sql, write_tables
-
-
-def stop_after(monkeypatch, owner, method: str) -> None:
-    """Make the job die right after a write, before the stream can record that it happened."""
-    original = getattr(owner, method)
-
-    def write_and_die(*arguments, **options):
-        original(*arguments, **options)
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(owner, method, write_and_die)
+from tests.awkward import awkward_tables
+from tests.support import add_file, assert_same_rows, column_of, run_sql, stop_after, write_tables
 
 
 @pytest.mark.parametrize(
@@ -62,54 +46,6 @@ def test_shuffled_arrival_and_a_stop_change_nothing(spark, tmp_path, monkeypatch
     assert_same_rows(result.toArrow(), run_sql(location, check_sql(job.__name__)))
 
 
-def test_the_recurring_sync_neither_skips_nor_repeats_a_committed_run(spark, tmp_path, monkeypatch):
-    rows = awkward_tables()["stored_rows"]
-    earlier = [row for row in rows if row["version"] < VERSIONS[-1]]
-    location, output = write_tables(tmp_path / "in", stored_rows=earlier), str(tmp_path / "out")
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        stop_after(patch, SyncStore, "commit")
-        recurring_sync(spark, location, output)
-
-    add_file(location, "stored_rows", [row for row in rows if row["version"] == VERSIONS[-1]])
-    expected = run_sql(location, check_sql("recurring_sync"))
-    assert_same_rows(recurring_sync(spark, location, output).toArrow(), expected)
-
-    add_file(location, "stored_rows", [{"row_id": 0, "version": "2020", "fiscal_code": "stale"}])
-    with pytest.raises(LateExportError, match="1 rows"):
-        recurring_sync(spark, location, output)
-    assert [row[:3] for row in late_exports(SyncStore(spark, output)).collect()] == [(1, "2020", 1)]
-    assert_same_rows(recurring_sync(spark, location, output).toArrow(), expected)
-
-
-def employees(*codes: str, **fields) -> list[dict]:
-    return [{"row_id": ord(code), "fiscal_code": code, **fields} for code in codes]
-
-
-def test_an_export_in_several_batches_runs_whole_and_a_straggler_fails_loudly(spark, tmp_path):
-    location, output = write_tables(tmp_path / "in", stored_rows=employees(*"AB")), tmp_path / "out"
-    add_file(location, "stored_rows", employees(*"CD"))
-    [run] = recurring_sync(spark, location, str(output), batch_bytes=1).collect()
-    assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 2
-    assert (run.status, run.total_rows, run.snapshot_rows) == ("success", 4, 4)
-    assert list(output.glob("exports/*/company_id=1/*.csv"))
-
-    add_file(location, "stored_rows", employees("E") + employees("F", company_id=2))
-    with pytest.raises(LateExportError):
-        recurring_sync(spark, location, str(output))
-    assert column_of(SyncStore(spark, str(output)).snapshots(), "fiscal_code") == list("ABCDF")
-
-
-def test_an_export_that_has_not_settled_waits_for_a_later_call(spark, tmp_path):
-    location = write_tables(tmp_path / "in", stored_rows=employees(*"AB"))
-    job = SyncJob(Settings(location, str(tmp_path / "out")), stand_in_receiver)
-    store = SyncStore(spark, str(tmp_path / "out"))
-    job.follow(spark, settle_seconds=3600)
-    assert store.state().isEmpty()
-    add_file(location, "stored_rows", employees("C"))
-    job.follow(spark)
-    assert column_of(store.reports(), "total_rows") == [3]
-
-
 def test_a_micro_batch_reads_only_its_key_range_and_leaves_no_scratch_folder(spark, tmp_path):
     far = 5 * IDS_PER_FOLDER
     location = write_tables(
@@ -133,6 +69,28 @@ def test_a_micro_batch_reads_only_its_key_range_and_leaves_no_scratch_folder(spa
     assert set(shared.glob("*/*")) == before
 
 
+def test_a_small_micro_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, monkeypatch):
+    location = write_tables(
+        tmp_path / "in",
+        offices=[{"id": 1}],
+        patients=[{"id": id_} for id_ in range(50)],
+        assumptions=[{"id": id_, "patient_id": id_} for id_ in range(50)],
+        examinations=[{"id": id_, "assumption_id": id_} for id_ in range(50)],
+    )
+    stream_latest_visit(spark, location, str(tmp_path / "out"))
+    written, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        write(writer, path)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    add_file(location, "examinations", [{"id": 99}])
+    stream_latest_visit(spark, location, str(tmp_path / "out"))
+    assert written == [1, 1]
+    assert list(tmp_path.glob("out/table/*-changes-*/key_range=0"))
+
+
 def test_a_stream_reads_columns_from_the_names_of_partition_folders(spark, awkward, tmp_path):
     rows = spark.read.parquet(f"{awkward}/stored_rows.parquet")
     rows.write.partitionBy("kind", "version").parquet(str(tmp_path / "stored_rows.parquet"))

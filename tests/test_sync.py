@@ -10,39 +10,16 @@ import pytest
 from pyspark import TaskContext
 
 from fitsync.plans.rehearsals.stand_in import stand_in_receiver
+from fitsync.sources.folders import DamagedStoreError
 from fitsync.sync import run as run_module
 from fitsync.sync.changes import fingerprinted, merge_snapshot
 from fitsync.sync.handover import export_store, import_store
-from fitsync.sync.options import RunOptions
+from fitsync.sync.leases import ConcurrentRunError
 from fitsync.sync.receivers import Response
-from fitsync.sync.run import deliver, freeze_extract, run_sync
-from fitsync.sync.store import ConcurrentRunError, DamagedStoreError, SyncStore
+from fitsync.sync.run import deliver
+from fitsync.sync.store import SyncStore
 from tests.support import assert_same_rows, column_of, records
-
-
-def sent_codes(request) -> list:
-    return [record["taxIdCode"] for record in json.loads(request.body)["employeeDataList"]]
-
-
-def answer(*verdicts) -> Response:
-    results = [{"taxIdCode": code, "success": success} for code, success in verdicts]
-    return Response(200, json.dumps({"saveResultList": results}))
-
-
-def accept_all(request) -> Response:
-    return answer(*[(code, True) for code in sent_codes(request)])
-
-
-def never_called(request) -> Response:
-    raise AssertionError("Nothing should have been sent")
-
-
-def person(code, company=1, **fields) -> dict:
-    return {"company_id": company, "fiscal_code": code, "last_name": code} | fields
-
-
-def by_company(rows, *columns) -> dict:
-    return {row[0]: tuple(row)[1:] for row in rows.select("company_id", *columns).collect()}
+from tests.syncing import accept_all, answer, by_company, never_called, person, sent_codes
 
 
 def written(store) -> set[str]:
@@ -52,24 +29,6 @@ def written(store) -> set[str]:
     return exports | {part.name for part in root.glob("runs/*/[!.]*")}
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return SyncStore(spark, str(tmp_path / "store"))
-
-
-@pytest.fixture
-def extract(spark):
-    return lambda *rows: freeze_extract(records(spark, *rows))
-
-
-@pytest.fixture
-def sync(store):
-    def run(extract, receiver=accept_all, **options):
-        return run_sync(extract, store, receiver, RunOptions(**{"audit": False, **options}))
-
-    return run
-
-
 def test_accepted_rows_are_committed_and_not_sent_again(extract, store, sync):
     rows = extract(person("B"), person("A"), person("A"))
     first = sync(rows, audit=True, execution_id="first")
@@ -77,7 +36,7 @@ def test_accepted_rows_are_committed_and_not_sent_again(extract, store, sync):
     assert json.loads(request.request_body)["executionId"] == "first"
     assert by_company(first.report, "status", "snapshot_rows") == {1: ("success", 2)}
     assert first.totals["sent_rows"] == 3
-    committed = {"snapshot", "state", "commit.json"}
+    committed = {"snapshot", "state", "ledger"}
     assert written(store) == {"exports", "deliveries", "report", *committed}
     assert first.report.first().audit_export.endswith("Z-first")
     cursor = store.cursors().collect()
@@ -246,7 +205,7 @@ def test_a_damaged_store_is_an_error_and_not_an_empty_baseline(extract, store, s
     for checksum in folder.rglob("*.crc"):
         checksum.unlink()
     # Each file is emptied, deleted and corrupted on purpose; the damage is made up for the test.
-    for pattern in ("snapshot/*/*.parquet", "state/*.parquet"):
+    for pattern in ("snapshot/*/*.parquet", "state/*/*.parquet"):
         file = max(folder.glob(pattern), key=lambda own: own.stat().st_size)
         content = file.read_bytes()
         for damage in (lambda own: own.write_bytes(b""), Path.unlink):
@@ -258,8 +217,12 @@ def test_a_damaged_store_is_an_error_and_not_an_empty_baseline(extract, store, s
             sync(rows, never_called)
         file.write_bytes(content)
     assert sync(rows, never_called, dry_run=True).totals["no_changes"] == 1
-    (folder / "commit.json").write_text("")
-    with pytest.raises(DamagedStoreError):
+    log = Path(store.root, "log")
+    max(log.glob("*/entry.json")).write_text("")
+    with pytest.raises(DamagedStoreError, match="cannot be read"):
+        sync(rows, never_called)
+    log.rename(log.with_name("mislaid"))
+    with pytest.raises(DamagedStoreError, match="no log"):
         sync(rows, never_called)
 
 
@@ -296,13 +259,25 @@ def test_a_store_survives_an_export_and_an_import(spark, extract, store, sync, t
     assert column_of(copy.snapshots(company_id=1), "result") == ["new"]
 
 
+@pytest.mark.parametrize("files", ["cursors/*.json", "snapshots/*/*/*/*.json"])
+def test_an_import_notices_an_emptied_or_lost_file(spark, extract, store, sync, tmp_path, files):
+    sync(extract(person("A"), person("B", 2)))
+    export_store(store, str(tmp_path / "out"))
+    # The file is emptied and then deleted on purpose; the damage is made up for the test.
+    file = max((tmp_path / "out").glob(files), key=lambda own: own.stat().st_size)
+    for damage in (lambda own: own.write_bytes(b""), Path.unlink):
+        damage(file)
+        with pytest.raises(ValueError, match="MALFORMED"):
+            import_store(SyncStore(spark, str(tmp_path / "copy")), str(tmp_path / "out"))
+
+
 def test_a_run_that_stops_before_its_commit_changes_nothing_and_cannot_commit_late(
     extract, store, sync
 ):
     rows = extract(person("A"))
     stopped = deliver(rows, store, accept_all)
     assert store.snapshots().isEmpty() and store.state().isEmpty()
-    assert sync(rows).totals["sent_rows"] == 1
+    assert sync(rows, take_over=True).totals["sent_rows"] == 1
     with pytest.raises(ConcurrentRunError):
         stopped.commit()
     assert store.snapshots().count() == store.reports().count() == 1
