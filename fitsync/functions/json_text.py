@@ -39,6 +39,27 @@ def json_list(parsed: ColumnOrName, key: str, entry_type: str) -> Column:
     return F.try_variant_get(parsed, f"$[0].{key}", f"array<{entry_type}>")
 
 
+def json_string(entry: Column, key: str) -> Column:
+    """The text under a key of a variant; null if it is no object or has something else there."""
+    value = F.try_variant_get(entry, f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def without_entries(parsed: Column, key: str, places: Column) -> Column:
+    """An object from ``strict_json`` as text, less the entries at some places of one list, from 0.
+
+    All other values and the order of every list are kept; the keys of objects come out sorted.
+    """
+
+    def edited(name: Column, value: Column) -> Column:
+        entries = value.try_cast("array<variant>")
+        kept = F.filter(entries, lambda _, place: ~F.array_contains(places, place))
+        return F.when(name == key, F.to_variant_object(kept)).otherwise(value)
+
+    members = F.try_variant_get(parsed, "$[0]", "map<string,variant>")
+    return F.to_json(F.transform_values(members, edited))
+
+
 def _lower_case_escapes(text: Column) -> Column:
     # Escaped backslashes are set aside first, as a character that JSON text never holds raw.
     backslash, aside = F.lit("\\\\"), F.lit("\x01")

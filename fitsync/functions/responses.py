@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitsync.functions import ColumnOrName, column
-from fitsync.functions.json_text import json_list
+from fitsync.functions.json_text import json_list, json_string
 
 ACCEPTED, REJECTED, UNANSWERED = "accepted", "rejected", "unanswered"
 
@@ -36,10 +36,9 @@ def acknowledgements(response: ColumnOrName) -> Column:
     """
 
     def read(entry: Column, index: Column) -> Column:
-        code = F.try_variant_get(entry, "$.taxIdCode", "variant")
         return F.struct(
             (index + 1).alias("entry_no"),
-            F.when(F.schema_of_variant(code) == "STRING", code.cast("string")).alias("tax_code"),
+            json_string(entry, "taxIdCode").alias("tax_code"),
             F.try_variant_get(entry, "$.success", "string").eqNullSafe("true").alias("success"),
         )
 
