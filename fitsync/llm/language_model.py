@@ -27,7 +27,6 @@ from fitsync.llm.batches import sliced, whole_text
 from fitsync.llm.blocks import Records, Route, records_of, select
 from fitsync.llm.bloom_filter import build_filter, levels_of, read_levels, typical_counts
 from fitsync.llm.bundles import (
-    BUNDLE_BYTES,
     Lookup,
     Step,
     address_of,
@@ -58,6 +57,9 @@ _GUARD_LEVELS = 4
 
 _SCORING_WAVES = 2
 
+# A text gives three keys a word, so bundles and shards hold half as much of it as usual.
+_BUNDLE_BYTES = 2 * 1024**2
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -92,11 +94,11 @@ def train_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count the n-grams of up to ``order`` tokens in every text; a repeated row counts again."""
     texts = docs.select(whole_text())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, senders = shard_count(text_bytes), text_bytes // BUNDLE_BYTES
+    shards, senders = shard_count(2 * text_bytes), text_bytes // _BUNDLE_BYTES
     route = Route.between(docs.sparkSession, senders, shards, {**_KEY, "count": "u1"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, BUNDLE_BYTES):
+        for batch in sliced(batches, _BUNDLE_BYTES):
             by_length = _Tokens(batch["text"]).keys(order, shards, only_whole=True)
             keys, counts = zip(*(_in_small_counts(*tally(own)) for own in by_length))
             owners, records = _records(keys, shards)
@@ -163,7 +165,8 @@ def score_texts(
     docs = docs.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
     probing = Lookup(_KEY, _HELD, _held_in_part, model.parts.drop("top"), totals.shards)
     schema = StructType([*docs.schema, *added])
-    return exchange(stored(pack_bundles(docs)), score, probing, schema, _SCORING_WAVES)
+    bundles = stored(pack_bundles(docs, _BUNDLE_BYTES))
+    return exchange(bundles, score, probing, schema, _SCORING_WAVES)
 
 
 class _Tokens:
