@@ -46,8 +46,10 @@ def test_the_receiver_gets_each_row_exactly_as_often_as_reported(spark, tmp_path
 
 def test_the_final_snapshot_gains_exactly_the_cleared_rows(spark, awkward, tmp_path):
     backlog_drain(spark, awkward, str(tmp_path / "final"))
+    # As in any run, rows without a hash are left behind only by a company that sends something.
     expected = """
-        SELECT company_id, _hash FROM ({{newest_snapshots}}) WHERE _hash <> ''
+        SELECT company_id, _hash FROM ({{newest_snapshots}})
+        WHERE _hash <> '' OR company_id NOT IN (SELECT company_id FROM ({{pending_changes}}))
         UNION ALL
         SELECT DISTINCT company_id, _hash FROM ({{pending_changes}})
         WHERE row_id IN (SELECT row_id FROM ({{backlog_drain}}) WHERE state = 'cleared')
