@@ -1,10 +1,23 @@
 """The subword classifier on held-out texts."""
 
+import math
+from collections import Counter
+from statistics import fmean
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fitsync.llm.quality_classifier import Training, score_quality, train_classifier
+from fitsync.llm.quality_classifier import (
+    BUCKET_BITS,
+    SubwordModel,
+    Training,
+    score_quality,
+    train_classifier,
+)
+from fitsync.llm.words import Words
+from tests.llm.brute_force import base_counts, words_of
 from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents, table
 
 LABEL = "doc_id long, label int"
@@ -60,3 +73,48 @@ def test_without_examples_every_score_is_a_half(spark):
     assert score_quality(nothing, model).collect() == []
     scored = score_quality(documents(spark, ["a text", None]), model).collect()
     assert {(row.score, row.predicted) for row in scored} == {(0.5, 1)}
+
+
+def vectors_of(text: str) -> list[int]:
+    """The number of each vector that goes into a text's mean, one feature at a time."""
+    numbers = [2**BUCKET_BITS] + [2**BUCKET_BITS + 1] * base_counts(text)[4]
+    for word in words_of(text):
+        numbers.append(int(Words.of(pa.array([word])).hashes()[0]) >> 64 - BUCKET_BITS)
+    for length in (3, 4, 5):
+        for start in range(len(text) + 3 - length):
+            gram, hashed = f" {text} "[start : start + length], 0
+            if not set(gram[1:-1]) & set(" \t\n\x0b\x0c\r"):
+                for character in gram:
+                    hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+                numbers.append(hashed >> 32 - BUCKET_BITS)
+    return numbers
+
+
+def plain_softmax(weights: np.ndarray, text: str) -> list[float]:
+    mean = [fmean(column) for column in zip(*weights[vectors_of(text)].tolist())]
+    powers = [math.exp(sum(a * b for a, b in zip(row, mean))) for row in weights[-2:].tolist()]
+    return [power / sum(powers) for power in powers]
+
+
+def test_a_score_is_the_plain_softmax_of_the_mean_vector(spark, model):
+    texts = [*TEXTS[250:256], "Éé 東京\tx a b c a b c", "a", ""]
+    found = [row.score for row in by_id(score_quality(documents(spark, texts), model))]
+    assert found == pytest.approx([plain_softmax(model.weights, own)[1] for own in texts], rel=1e-3)
+
+
+def test_a_step_goes_against_the_numerical_gradient_of_the_loss():
+    text, shape = "one two two", SubwordModel.untrained(3, seed=0).weights.shape
+    before = np.random.default_rng(0).normal(size=shape)
+    vectors, counts = map(np.array, zip(*Counter(vectors_of(text)).items()))
+    after = SubwordModel(before.copy())
+    after.step((vectors, counts / counts.sum()), label=1, rate=0.1)
+
+    def slope(row: int, column: int) -> float:
+        nudged = before.copy()
+        nudged[row, column] += 1e-6
+        return math.log(plain_softmax(before, text)[1] / plain_softmax(nudged, text)[1]) / 1e-6
+
+    for rows in (vectors, [-2, -1]):
+        gradient = np.array([[slope(row, column) for column in range(3)] for row in rows])
+        lengths = (before - after.weights)[rows] / gradient
+        assert lengths.min() > 0 and lengths == pytest.approx(lengths.mean(), rel=1e-3)

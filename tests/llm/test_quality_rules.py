@@ -1,13 +1,15 @@
 """The base counts, the rules and the order of the cascade."""
 
 import random
+import unicodedata
+from itertools import groupby
 
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from fitsync.llm.quality_rules import TIMING_SAMPLE, Rule, greedy_order, judge_quality, order_rules
-from tests.llm.brute_force import base_counts
+from tests.llm.brute_force import base_counts, words_of
 from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents, table
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -27,6 +29,45 @@ def test_base_counts_of_random_and_odd_rows(spark):
         assert row.base_failed == (row.rejected_by == "base")
 
 
+def plain_verdicts(text: str) -> list[bool]:
+    """Whether the base test and each rule reject a text, without any order or shortcut."""
+    words, chars, symbols, duplicates, _, base_failed = base_counts(text)
+    lines = [line for line in text.split("\n") if words_of(line)]
+    kinds = [unicodedata.category(character) for character in text]
+    letters = sum(kind[0] in "LM" for kind in kinds)
+    capitals = sum(kind == "Lu" and len(list(run)) > 1 for kind, run in groupby(kinds))
+    return [
+        base_failed,
+        symbols > 0.1 * words,
+        chars < 3 * words,
+        chars > 10 * words,
+        duplicates > 0.3 * len(lines),
+        chars - letters > 0.4 * chars,
+        capitals > 0.5 * words,
+        sum(line.lstrip(" \t")[0] in "-*•‣◦▪" for line in lines) > 0.9 * len(lines),
+        sum(line.rstrip(" \t\r").endswith(("...", "…")) for line in lines) > 0.3 * len(lines),
+        sum(own < "\t" or "\r" < own < " " or own == "\ufffd" for own in text) > 0.01 * chars,
+        "lorem ipsum" in text.lower(),
+    ]
+
+
+def test_the_cascade_keeps_what_no_rule_rejects(spark):
+    prose = Prose(4)
+    # Ways to spoil a line, made up for the test.
+    flaws = ["{} # <>", "a b c d e f g h i j k l m", "menu", "• {}", "{}…", "{}\ufffd\x01"]
+    flaws = [flaw.format for flaw in (*flaws, "{} " + "1" * 70, "{} Lorem Ipsum")]
+    flaws += [str.upper, lambda line: " ".join(word[-2:] for word in line.split())]
+    texts = [
+        "\n".join(flaw(prose.text(8)) if line < spoiled else prose.text(8) for line in range(20))
+        for flaw in flaws
+        for spoiled in range(21)
+    ]
+    verdicts = list(map(plain_verdicts, texts))
+    assert all(map(any, zip(*verdicts))) and not all(map(any, verdicts))
+    kept = [row.kept for row in by_id(judge_quality(documents(spark, texts)))]
+    assert kept == [not any(own) for own in verdicts]
+
+
 def test_each_rule_rejects_its_kind_of_text(spark):
     words = [word[:6] for word in Prose().words(120)]
     lines = [" ".join(words[at : at + 12]) for at in range(0, 120, 12)]

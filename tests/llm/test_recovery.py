@@ -6,8 +6,10 @@ from contextlib import contextmanager
 
 import pytest
 
+import corpus_pipeline
 from fitsync.llm import queries
 from fitsync.llm.batches import unused_name
+from fitsync.llm.licenses import scan_licenses
 
 JOBS_PER_LOSS = 2
 
@@ -48,6 +50,11 @@ def rows_and_stages(spark, query, location: str, group: str) -> tuple[Counter, i
     return rows, sum(1 + stage.currentAttemptId for stage in stages if stage.numCompletedTasks)
 
 
+def licenses_by_source(spark, location: str):
+    docs = queries.read_documents(spark, location)
+    return scan_licenses(docs.selectExpr("doc_id", "source || '/' || doc_id AS path", "text"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -58,6 +65,13 @@ def rows_and_stages(spark, query, location: str, group: str) -> tuple[Counter, i
         queries.ngram_scores,
         queries.document_languages,
         queries.quality_scores,
+        queries.rule_verdicts,
+        queries.document_tokens,
+        queries.fingerprint_classes,
+        queries.embedding_codes,
+        queries.top_phrases,
+        licenses_by_source,
+        corpus_pipeline.run,
     ],
 )
 def test_lost_shuffle_files_are_made_again_and_change_no_row(spark, samples, query):
