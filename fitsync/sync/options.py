@@ -51,8 +51,8 @@ class RunOptions:
         strict_dates: Fail before sending anything if a judgement date to be sent is unreadable.
         shift_hours: What is taken off local visit times. ``None`` sends true UTC instead.
         company_id: The company of a run that has only one. It gets a result even without rows.
-        companies: For a run of all companies, a table of those that get one even without rows.
-            A ``version`` in it is reported as theirs.
+        companies: A table of the run's companies that get one even without rows. A ``version``
+            in it is reported as theirs.
         lease_seconds: How long the run may stay silent before another may take its companies over.
             It must outlast the comparison, and any one wave of requests.
         take_over: Do not wait for the lease of a run that is known to be dead.

@@ -260,7 +260,7 @@ def _deliveries(
 
 
 def _expected_companies(store: SyncStore, options: RunOptions) -> DataFrame | None:
-    if options.company_id is None:
+    if options.company_id is None or options.companies is not None:
         return options.companies
     return store.spark.sql(f"SELECT {options.company_id:d}L AS company_id")
 
