@@ -26,8 +26,8 @@ from fitsync.llm.blocks import Layout, Records, Route, records_of, reply_schema,
 from fitsync.llm.storage import stored
 from fitsync.llm.words import text_bytes
 
-BUNDLE_BYTES = 4 * 1024**2
-TEXT_BYTES_PER_SHARD = 8 * 1024**2
+BUNDLE_BYTES = 2 * 1024**2
+TEXT_BYTES_PER_SHARD = 4 * 1024**2
 
 _MIN_SHARDS = 16
 _MAX_COUNT = np.iinfo(np.uint16).max

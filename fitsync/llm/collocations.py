@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitsync.llm.bundles import BUNDLE_BYTES
-from fitsync.llm.phrases import MAX_BROADCAST_BYTES, frequent_phrases
+from fitsync.llm.phrases import BUNDLE_BYTES, MAX_BROADCAST_BYTES, frequent_phrases
 from fitsync.llm.storage import stored, workspace
 from fitsync.operators.joins import lookup
 from fitsync.operators.ordered import first_per_key

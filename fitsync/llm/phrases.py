@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fitsync.llm.arrays import bounds_of, distinct
 from fitsync.llm.batches import arrow_schema, whole_text
-from fitsync.llm.bundles import BUNDLE_BYTES, each_row, pack_bundles, unpack
+from fitsync.llm.bundles import each_row, pack_bundles, unpack
 from fitsync.llm.pair_tiles import count_pairs
 from fitsync.llm.storage import Store, workspace
 from fitsync.llm.words import Words, text_bytes
@@ -28,6 +28,9 @@ from fitsync.operators.ordered import OrderedGroups
 
 UNKNOWN_LANGUAGE = "und"
 
+# The more text is counted at once, the more tiles are dense.
+BUNDLE_BYTES = 4 * 1024**2
+
 # A larger ranking is not broadcast; each bundle is joined to just the entries that it holds.
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
