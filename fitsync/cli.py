@@ -115,7 +115,8 @@ def _compact(_: argparse.Namespace, settings: Settings) -> int:
 
 def _expire(arguments: argparse.Namespace, settings: Settings) -> int:
     settings.require("store")
-    for path in expire_runs(SyncStore(build_session(), settings.store), arguments.keep):
+    store = SyncStore(build_session(), settings.store)
+    for path in expire_runs(store, arguments.keep) + intake_of(store).unused_folders():
         print(path)
     return EXIT_OK
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitsync.session import scratch_folder, write_and_read, write_and_total
+from fitsync.sources import folders
 from fitsync.sources.journal import Journal
 from fitsync.sources.schemas import COUNT, ID, INT, MANIFESTS, RECORD_TYPES, TEXT, schema
 from fitsync.sources.stored_table import StoredTable, read_folders
@@ -85,11 +86,26 @@ class ExportIntake:
         """The rows that were released for some rows of the ledger, or for all."""
         exports = self.exports() if exports is None else exports
         pieces = exports.select(*EXPORT, F.explode("released_arrivals").alias("arrival"))
-        return self._rows_of(pieces).join(pieces, pieces.columns, "left_semi").drop("arrival")
+        rows = read_folders(self._spark, _ROW, [*self._arrivals(exports, "released_arrivals")])
+        return rows.join(pieces, pieces.columns, "left_semi").drop("arrival")
 
-    def _rows_of(self, pieces: DataFrame) -> DataFrame:
-        names = pieces.select("arrival").distinct().collect()
-        return read_folders(self._spark, _ROW, [f"{self._root}/arrivals/{n}" for (n,) in names])
+    def unused_folders(self) -> list[str]:
+        """The arrivals whose exports have all been handled and followed by a newer handled one.
+
+        Once their owner has removed them, a row of theirs that comes again counts as late.
+        """
+        handled = F.expr("handled_rows <=> distinct_rows")
+        newest = F.max(F.when(handled, F.col("version"))).over(Window.partitionBy("company_id"))
+        exports = self.exports().withColumn("settled", handled & (F.col("version") < newest))
+        unused = self._arrivals(exports) - self._arrivals(exports.where("NOT settled"))
+        return sorted(self._existing(unused))
+
+    def _arrivals(self, exports: DataFrame, column: str = "arrivals") -> set[str]:
+        names = exports.select(F.explode(column)).distinct().collect()
+        return {f"{self._root}/arrivals/{name}" for (name,) in names}
+
+    def _existing(self, paths: set[str]) -> list[str]:
+        return [path for path in paths if folders.exists(self._spark, path)]
 
     def _take_in(self, batch: DataFrame, batch_no: int) -> None:
         news = batch.groupBy(EXPORT).agg(
@@ -103,7 +119,7 @@ class ExportIntake:
             if touched.isEmpty():
                 return
             name, same_row = f"{batch_no:08d}-{uuid.uuid4().hex[:12]}", [*EXPORT, "row_id"]
-            held = self._rows_of(touched.select(F.explode("arrivals").alias("arrival")))
+            held = read_folders(self._spark, _ROW, self._existing(self._arrivals(touched)))
             fresh = batch.where("row_id IS NOT NULL").join(held, same_row, "left_anti")
             fresh = fresh.dropDuplicates(same_row).withColumn("arrival", F.lit(name))
             fresh = write_and_read(fresh.select(_ROW.names), f"{self._root}/arrivals/{name}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitsync.session import scratch_folder, write_and_read, write_and_total
 from fitsync.settings import SettingsError
+from fitsync.sources.folders import DamagedStoreError
 from fitsync.streaming.intake import EXPORT, ExportIntake
 from fitsync.sync.changes import fingerprinted
 from fitsync.sync.log import log_event
@@ -55,13 +56,19 @@ def sync_arrived_exports(
 def run_in_order(
     exports: DataFrame, rows: DataFrame, store: SyncStore, receiver: Receiver, **options
 ) -> None:
-    """Run once per company and ``version``: all companies' first exports together, and so on."""
+    """Run once per company and ``version``: all companies' first exports together, and so on.
+
+    Nothing runs unless the ``released_rows`` of all these exports are there.
+    """
     turn = F.row_number().over(Window.partitionBy("company_id").orderBy("version")).alias("turn")
+    sums = {"turns": F.zeroifnull(F.max("turn")), "size": F.zeroifnull(F.sum("released_rows"))}
     with scratch_folder(store.spark) as scratch:
-        turns = exports.select(*EXPORT, turn)
-        turns, totals = write_and_total(turns, f"{scratch}/turns", last=F.zeroifnull(F.max("turn")))
+        turns = exports.select(*EXPORT, "released_rows", turn)
+        turns, due = write_and_total(turns, f"{scratch}/turns", **sums)
         rows = write_and_read(fingerprinted(rows.join(turns, EXPORT)), f"{scratch}/rows", "turn")
-        for number in range(1, totals["last"] + 1):
+        if (found := rows.count()) != due["size"]:
+            raise DamagedStoreError(f"{due['size']} rows were released, but {found} can be read")
+        for number in range(1, due["turns"] + 1):
             extract, companies = (own.where(F.col("turn") == number) for own in (rows, turns))
             run_sync(extract, store, receiver, RunOptions(companies=companies, **options))
 
