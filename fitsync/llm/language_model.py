@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitsync.llm.arrays import GOLDEN, row_sums, scale_down, tally, unroll
+from fitsync.llm.arrays import GOLDEN, row_sums, run_starts, scale_down, tally, unroll
 from fitsync.llm.batches import sliced, whole_text
 from fitsync.llm.blocks import Records, Route, records_of, select
 from fitsync.llm.bloom_filter import build_filter, levels_of, read_levels, typical_counts
 from fitsync.llm.bundles import (
+    BUNDLE_BYTES,
     Lookup,
     Step,
     address_of,
@@ -57,9 +58,6 @@ _GUARD_LEVELS = 4
 
 _SCORING_WAVES = 2
 
-# A text gives three keys a word, so bundles and shards hold half as much of it as usual.
-_BUNDLE_BYTES = 2 * 1024**2
-
 
 @dataclass(frozen=True)
 class Totals:
@@ -94,11 +92,11 @@ def train_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count the n-grams of up to ``order`` tokens in every text; a repeated row counts again."""
     texts = docs.select(whole_text())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, senders = shard_count(2 * text_bytes), text_bytes // _BUNDLE_BYTES
+    shards, senders = shard_count(text_bytes), text_bytes // BUNDLE_BYTES
     route = Route.between(docs.sparkSession, senders, shards, {**_KEY, "count": "u1"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, _BUNDLE_BYTES):
+        for batch in sliced(batches, BUNDLE_BYTES):
             by_length = _Tokens(batch["text"]).keys(order, shards, only_whole=True)
             keys, counts = zip(*(_in_small_counts(*tally(own)) for own in by_length))
             owners, records = _records(keys, shards)
@@ -151,8 +149,7 @@ def score_texts(
     def score(bundle: dict) -> Step:
         rows = unpack(bundle)
         tokens = _Tokens(rows["text"])
-        by_length = tokens.keys(totals.order, totals.shards)
-        keys, places = zip(*(np.unique(own, return_inverse=True) for own in by_length))
+        keys, places = zip(*map(_once_each, tokens.keys(totals.order, totals.shards)))
         owners, records = _records(keys, totals.shards)
         counts = _counts(shared.value.held(owners, records))
         missing = counts == 0
@@ -165,8 +162,7 @@ def score_texts(
     docs = docs.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
     probing = Lookup(_KEY, _HELD, _held_in_part, model.parts.drop("top"), totals.shards)
     schema = StructType([*docs.schema, *added])
-    bundles = stored(pack_bundles(docs, _BUNDLE_BYTES))
-    return exchange(bundles, score, probing, schema, _SCORING_WAVES)
+    return exchange(stored(pack_bundles(docs)), score, probing, schema, _SCORING_WAVES)
 
 
 class _Tokens:
@@ -258,6 +254,20 @@ def _token_hashes(keys: Records) -> np.ndarray:
     return keys["upper"].astype(np.uint64) << 32 | keys["lower"]
 
 
+def _once_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys without repeats, and the place of each key among those.
+
+    Sorting their leading bits together with their positions is several times faster than an
+    argsort. Where those bits of two keys agree, a repeat may stay, and is merely probed again.
+    """
+    bits = len(keys).bit_length()
+    leading = keys.view(np.uint64) >> max(int(keys.max()).bit_length() + bits - 64, 0) << bits
+    order = np.sort(leading | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & 2**bits - 1
+    opens, places = run_starts(keys[order]), np.empty_like(order)
+    places[order] = np.cumsum(opens) - 1
+    return keys[order[opens]], places
+
+
 def _records(keys: Sequence[np.ndarray], shards: int) -> tuple[np.ndarray, Records]:
     """The shards and the halves of the keys: first the tokens' hashes, then n-gram addresses."""
     tokens, every = keys[0], np.concatenate([own.view(np.int64) for own in keys])
