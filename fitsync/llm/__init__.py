@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-Every operator takes a DataFrame with a string column ``text``; most also name rows by ``doc_id``.
-They share these rules, and each states its own in its docstring:
+Every operator but ``vector_codes`` takes a DataFrame with a string column ``text``; most also name
+rows by ``doc_id``. They share these rules, and each states its own in its docstring:
 
 * A null text counts as an empty one. No text is ever shortened.
 * Each row is a document, also if its id is null or another row has the same id.
