@@ -11,7 +11,7 @@ from fitsync.plans.people import duplicates
 from fitsync.plans.rehearsals import rollout, takeover
 from fitsync.plans.visits import dates, labels
 from tests.awkward import fingerprint_of
-from tests.support import write_tables
+from tests.support import rows_of, with_ids, write_tables
 from tests.syncing import person
 
 PAYLOAD = (
@@ -38,15 +38,6 @@ def hash_of(code: str) -> str:
     return fingerprint_of(person(code))
 
 
-def rows_of(result, columns: str = "*") -> list[tuple]:
-    chosen = result.select(*columns.split())
-    return list(map(tuple, chosen.orderBy(chosen.columns).collect()))
-
-
-def with_ids(name: str, rows: list[dict]) -> list[dict]:
-    return [{name: number} | row for number, row in enumerate(rows, 1)]
-
-
 @pytest.fixture(scope="module")
 def running(tmp_path_factory):
     """Company 1 had A1 accepted in s1, where its cursor is, and B1 too in s2. 3 is new."""
@@ -202,6 +193,7 @@ def test_a_date_comes_from_the_latest_strictly_earlier_attended_visit(spark, tmp
 
 def test_people_who_are_registered_twice(spark, tmp_path):
     born, placeholder = {"birthdate": date(1980, 1, 1)}, {"fiscal_code": "XXXXXXXXXXXXXXX0"}
+    # The people and their addresses are made up for the test.
     people = [
         {"surname": "Verdi", "fiscal_code": "A1", **born},
         {"surname": " VÉRDI", "fiscal_code": " a1", "email": "a@example.invalid", **born},
