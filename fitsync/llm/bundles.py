@@ -121,10 +121,8 @@ def exchange(
             lambda own, state: reply(own, state.to_pylist()), reply_schema(answer)
         )
 
-    def replies_to(wave: int) -> DataFrame:
-        asking = bundles.where(F.pmod(F.xxhash64("bundle"), F.lit(waves)) == wave)
-        replies = route.answered(asking.mapInArrow(ask, route.schema), answer, at_shards)
-        return replies if waves == 1 else stored(replies)
+    def replies_to(asking: DataFrame) -> DataFrame:
+        return route.answered(asking.mapInArrow(ask, route.schema), answer, at_shards)
 
     def finish(own: pa.Table, replies: pa.Table) -> pa.Table:
         running = step(next(each_row(own)))
@@ -134,8 +132,13 @@ def exchange(
         answers = select(records_of(replies.sort_by("shard"), answer), places)
         return pa.table(running.send(answers), schema=columns)
 
-    replies = reduce(DataFrame.union, map(replies_to, range(waves))).groupBy("sender")
-    return bundles.groupBy("bundle").cogroup(replies).applyInArrow(finish, schema)
+    if waves == 1:
+        replies = replies_to(bundles)
+    else:
+        turn = F.pmod(F.xxhash64("bundle"), F.lit(waves))
+        in_turn = (stored(replies_to(bundles.where(turn == wave))) for wave in range(waves))
+        replies = reduce(DataFrame.union, in_turn)
+    return bundles.groupBy("bundle").cogroup(replies.groupBy("sender")).applyInArrow(finish, schema)
 
 
 def with_corpus_counts(
