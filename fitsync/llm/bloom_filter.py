@@ -15,8 +15,9 @@ from fitsync.llm.arrays import mix, scale_down
 # With five bits set per entry, about one probe in a hundred is a false hit.
 BITS_PER_ENTRY = 12
 
+_PATTERN_BITS = 13
 _PATTERNS = np.bitwise_or.reduce(
-    np.uint64(1) << (mix(np.arange(5 * 2**13)) % 64).reshape(5, -1), axis=0
+    np.uint64(1) << (mix(np.arange(5 * 2**_PATTERN_BITS)) % 64).reshape(5, -1), axis=0
 )
 
 
@@ -30,7 +31,7 @@ def typical_counts(levels: np.ndarray) -> np.ndarray:
 
 
 def build_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The words of a filter that is just large enough for these keys of up to 56 bits."""
+    """The words of a filter that is just large enough for these keys and their levels."""
     words = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(levels.max(initial=0)):
         np.bitwise_or.at(words, *_probe(keys[levels > level], level, len(words)))
@@ -40,13 +41,17 @@ def build_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
 def read_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     levels = np.zeros(len(keys), np.int64)
     present, level = np.arange(len(keys)), 0
-    while len(present):
-        word, pattern = _probe(keys[present], level, len(words))
-        present = present[words[word] & pattern == pattern]
+    while len(keys):
+        word, pattern = _probe(keys, level, len(words))
+        found = np.flatnonzero(words.take(word) & pattern == pattern)
+        present, keys = present[found], keys[found]
         levels[present] = level = level + 1
     return levels
 
 
 def _probe(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(keys.astype(np.int64) + (level << 56))
-    return scale_down(hashes, size), _PATTERNS[hashes.view(np.int64) & (len(_PATTERNS) - 1)]
+    """Keys are hashes already, so multiplying by an odd number for each level mixes them enough."""
+    hashes = keys.astype(np.uint64) + 1
+    hashes *= mix(np.array([level])) | 1
+    pattern = (hashes >> 32 - _PATTERN_BITS).view(np.int64) & len(_PATTERNS) - 1
+    return scale_down(hashes, size), _PATTERNS.take(pattern)

@@ -107,8 +107,8 @@ def train_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
         records = records_of(blocks, route.last.layout)
         is_token = records["upper"] > 0
         hashes, counts = tally(_token_hashes(select(records, is_token)), records["count"][is_token])
-        ngrams, seen = tally(records["lower"][~is_token], records["count"][~is_token])
-        levels = levels_of(seen).astype(np.int8)
+        ngrams, places = _once_each(records["lower"][~is_token])
+        levels = levels_of(np.bincount(places, records["count"][~is_token])).astype(np.int8)
         top = np.argsort(-levels, kind="stable")[: math.ceil(BROADCAST_ENTRIES / shards)]
         part = {
             "shard": blocks["shard"][0].as_py(),
@@ -258,14 +258,16 @@ def _once_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys without repeats, and the place of each key among those.
 
     Sorting their leading bits together with their positions is several times faster than an
-    argsort. Where those bits of two keys agree, a repeat may stay, and is merely probed again.
+    argsort. It is exact for 32-bit keys. Of wider ones a repeat may stay, to be probed once more.
     """
     bits = len(keys).bit_length()
-    leading = keys.view(np.uint64) >> max(int(keys.max()).bit_length() + bits - 64, 0) << bits
+    surplus = max(int(keys.max(initial=0)).bit_length() + bits - 64, 0)
+    leading = keys.astype(np.uint64) >> surplus << bits
     order = np.sort(leading | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & 2**bits - 1
-    opens, places = run_starts(keys[order]), np.empty_like(order)
+    ordered, places = keys.take(order), np.empty_like(order)
+    opens = run_starts(ordered)
     places[order] = np.cumsum(opens) - 1
-    return keys[order[opens]], places
+    return ordered[opens], places
 
 
 def _records(keys: Sequence[np.ndarray], shards: int) -> tuple[np.ndarray, Records]:
