@@ -77,14 +77,20 @@ def _sync(arguments: argparse.Namespace, settings: Settings) -> int:
 def _follow(arguments: argparse.Namespace, settings: Settings) -> int:
     job = SyncJob(settings)
     spark, exit_code = build_session(), EXIT_OK
+    lease = {"lease_seconds": arguments.lease, "take_over": arguments.take_over}
     while True:
         try:
-            job.follow(spark, arguments.manifests, lease_seconds=arguments.lease)
+            job.follow(spark, arguments.manifests, **lease)
+        except ConcurrentRunError as error:
+            if not arguments.every:
+                raise
+            print(error, file=sys.stderr)
         except LateExportError as error:
             print(error, file=sys.stderr)
             exit_code = EXIT_REQUEST_FAILED
         if not arguments.every:
             return exit_code
+        lease["take_over"] = False
         time.sleep(arguments.every)
 
 
@@ -195,7 +201,6 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--strict-dates", action="store_true", help="fail on an unreadable one")
     sync.add_argument("--pretty", action="store_true", help="indent the printed summary")
     sync.add_argument("--show-request", action="store_true", help="print what a dry run withheld")
-    sync.add_argument("--take-over", action="store_true", help="end the lease of a dead run")
 
     follow = commands.add_parser("follow", help="sync each full export as it arrives")
     follow.set_defaults(command=_follow)
@@ -237,8 +242,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (sync, follow):
         command.add_argument(
-            "--lease", type=_at_least_one, default=LEASE_SECONDS, help="seconds a run may be silent"
+            "--lease", type=_at_least_one, default=LEASE_SECONDS, help="seconds it outlasts a kill"
         )
+        command.add_argument("--take-over", action="store_true", help="end the lease of a dead job")
     for command in (sync, follow, run):
         command.add_argument("--source", help="a Parquet folder, staged:<folder> or jdbc:<address>")
     for command in (sync, follow, status, compact, expire, restore, export):

@@ -6,7 +6,7 @@ released when its company's earlier exports are whole too. A later manifest repl
 
     arrivals/<batch>-<random>/   the rows that a micro-batch brought for the first time
     ledger/                      per export: its counts, its arrival folders and its release
-    loads/, checkpoint/          how often the stream has caught up, and how far
+    loads/, checkpoint/          who may load, how often the stream has caught up, and how far
 
 A row is written once and never moved; a release changes only the ledger. A folder counts from the
 moment the ledger names it, so a stop anywhere loses no row and repeats no release.
@@ -15,6 +15,8 @@ moment the ledger names it, so a stop anywhere loses no row and repeats no relea
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,10 +24,13 @@ from pyspark.sql.types import ArrayType
 
 from fitsync.session import scratch_folder, write_and_read, write_and_total
 from fitsync.sources import folders
+from fitsync.sources.folders import Folder
 from fitsync.sources.journal import Journal
 from fitsync.sources.schemas import COUNT, ID, INT, MANIFESTS, RECORD_TYPES, TEXT, schema
 from fitsync.sources.stored_table import StoredTable, read_folders
 from fitsync.streaming.upserts import catch_up
+from fitsync.sync.heartbeat import LeaseKeeper
+from fitsync.sync.leases import Claim, Lease
 
 EXPORT = ["company_id", "version"]
 
@@ -48,13 +53,38 @@ _LEDGER = schema(
 
 
 class ExportIntake:
-    """One process at a time may load into a folder."""
+    """Any number of jobs may read a folder. One at a time may change it; see ``exclusively``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
         self._ledger = StoredTable(spark, f"{root}/ledger", _LEDGER, EXPORT)
         self._loads = Journal(spark, f"{root}/loads")
+        self._keeper = LeaseKeeper(spark, self._loads.read, self._loads.update)
+        self._lease: Lease | None = None
+
+    @contextmanager
+    def exclusively(self, claim: Claim = Claim()) -> Iterator[None]:
+        """Hold the intake for one block, or raise ``ConcurrentRunError`` if another job does.
+
+        Each change does so by itself; a block around several keeps others out in between. A job
+        whose lease is taken over begins no further change to the ledger.
+        """
+        if self._lease:
+            yield
+            return
+
+        def take(loads: dict) -> Lease:
+            name = Folder.new(self._root, loads.get("finished", 0) + 1, "load")
+            return Lease.take(loads.setdefault("leases", {}), name, claim)
+
+        self._lease = self._loads.update(take)
+        try:
+            with self._keeper.holding(self._lease):
+                yield
+            self._keeper.abandon(self._lease)
+        finally:
+            self._lease = None
 
     def load(self, rows: DataFrame, manifests: DataFrame) -> int:
         """Take in all that the two streams have, release what is due, and count new late rows.
@@ -63,12 +93,13 @@ class ExportIntake:
         manifest, it is released anew with all its rows. Rows are *late* if a newer export of their
         company has been released. They are kept but held back, as they could undo newer values.
         """
-        load_no = self._loads.read().get("finished", 0) + 1
         manifests = manifests.select(MANIFESTS.names)
         both = rows.select(_ROW.names[:-1]).unionByName(manifests, allowMissingColumns=True)
-        catch_up(both, self._root, self._take_in)
-        late_rows = self._release(load_no)
-        self._loads.update(lambda loads: loads.update(finished=load_no))
+        with self.exclusively():
+            load_no = self._loads.read().get("finished", 0) + 1
+            catch_up(both, self._root, self._take_in)
+            late_rows = self._release(load_no)
+            self._loads.update(lambda loads: loads.update(finished=load_no))
         return late_rows
 
     def exports(self) -> DataFrame:
@@ -80,7 +111,8 @@ class ExportIntake:
         return self.exports().where("NOT released_rows <=> handled_rows")
 
     def mark_handled(self, exports: DataFrame) -> None:
-        self._ledger.upsert(exports.withColumn("handled_rows", F.col("released_rows")))
+        with self.exclusively():
+            self._record(exports.withColumn("handled_rows", F.col("released_rows")))
 
     def released_rows(self, exports: DataFrame | None = None) -> DataFrame:
         """The rows that were released for some rows of the ledger, or for all."""
@@ -100,6 +132,10 @@ class ExportIntake:
         unused = self._arrivals(exports) - self._arrivals(exports.where("NOT settled"))
         return sorted(self._existing(unused))
 
+    def _record(self, exports: DataFrame) -> None:
+        self._keeper.renew(self._lease)
+        self._ledger.upsert(exports)
+
     def _arrivals(self, exports: DataFrame, column: str = "arrivals") -> set[str]:
         names = exports.select(F.explode(column)).distinct().collect()
         return {f"{self._root}/arrivals/{name}" for (name,) in names}
@@ -133,7 +169,7 @@ class ExportIntake:
                 "batch_no": F.lit(batch_no).cast("long"),
             }
             counted = touched.join(fresh.groupBy(EXPORT).count(), EXPORT, "left")
-            self._ledger.upsert(counted.withColumns(changes))
+            self._record(counted.withColumns(changes))
 
     def _release(self, load_no: int) -> int:
         company = Window.partitionBy("company_id")
@@ -163,5 +199,5 @@ class ExportIntake:
             sums = {"exports": F.count("*"), "late_rows": F.zeroifnull(F.sum("newly_late"))}
             changed, totals = write_and_total(changed, f"{scratch}/changed", **sums)
             if totals["exports"]:
-                self._ledger.upsert(changed.withColumns(changes))
+                self._record(changed.withColumns(changes))
         return totals["late_rows"]

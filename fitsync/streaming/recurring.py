@@ -16,6 +16,7 @@ from fitsync.settings import SettingsError
 from fitsync.sources.folders import DamagedStoreError
 from fitsync.streaming.intake import EXPORT, ExportIntake
 from fitsync.sync.changes import fingerprinted
+from fitsync.sync.leases import Claim
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver
@@ -37,12 +38,14 @@ def sync_arrived_exports(
     tries a company's newest export again if its run failed. ``options`` go to ``RunOptions``.
 
     Late rows stay in the intake, ``late_exports`` lists them, and the call that gets them raises.
+    While one call is at work, another on the same store raises ``ConcurrentRunError`` at once.
     """
     if options.get("dry_run"):
         raise SettingsError("A stream cannot be a dry run: it would count the exports as done")
-    intake = intake_of(store)
-    late_rows = intake.load(rows, manifests)
-    with scratch_folder(store.spark) as scratch:
+    intake, chosen = intake_of(store), RunOptions(**options)
+    claim = Claim(seconds=chosen.lease_seconds, take_over=chosen.take_over)
+    with intake.exclusively(claim), scratch_folder(store.spark) as scratch:
+        late_rows = intake.load(rows, manifests)
         released = write_and_read(intake.unhandled(), f"{scratch}/released")
         if not released.isEmpty():
             due = _with_progress(released, store).where("NOT has_run")

@@ -3,7 +3,7 @@
 A run takes a lease on one company, or on all, before it reads its baseline. Leases are kept in the
 store's log, beside the list of its files, so a commit checks and gives up its lease in one step.
 Expiry only decides when another run may take over. It never lets two commit: whoever takes over
-ends the old lease, and its holder stops before its next wave of requests.
+ends the old lease, and its holder starts no further wave of requests (see also ``heartbeat``).
 
 The lease of a run that stopped stays on record until a later run commits for its companies. That
 is how the later run finds the answers which need not be asked for again.
@@ -76,9 +76,12 @@ class Lease:
         """The seconds left. An expired lease holds for as long as nobody has taken it over."""
         until = leases.get(self.folder.name, {"until": _ENDED})["until"]
         if until == _ENDED:
-            raise ConcurrentRunError(f"Run {self.folder.name} has lost its lease")
+            raise self.lost()
         return until - time.time()
 
+    def lost(self) -> ConcurrentRunError:
+        return ConcurrentRunError(f"Run {self.folder.name} has lost its lease")
+
     def extend(self, leases: dict) -> None:
         self.check(leases)
         leases[self.folder.name]["until"] = time.time() + self.claim.seconds

@@ -53,8 +53,8 @@ class RunOptions:
         company_id: The company of a run that has only one. It gets a result even without rows.
         companies: A table of the run's companies that get one even without rows. A ``version``
             in it is reported as theirs.
-        lease_seconds: How long the run may stay silent before another may take its companies over.
-            It must outlast the comparison, and any one wave of requests.
+        lease_seconds: How long after the run has died another may take its companies over. A run
+            that is at work renews its lease, however long a step takes.
         take_over: Do not wait for the lease of a run that is known to be dead.
     """
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -119,7 +117,7 @@ class SyncRun:
         answered = self.totals[SUCCESS] + self.totals[PARTIAL_FAILURE] > 0
         gained = self._gained() if answered else None
         failed_codes = self._failures() if self.totals["failed_codes"] else None
-        with _abandoned_on_error(self.store, self.lease):
+        with self.store.holding(self.lease):
             self.store.commit(self.lease, self.report, gained, failed_codes)
         log_event("run_committed", execution_id=self.options.execution_id, path=self.folder.path)
 
@@ -191,19 +189,10 @@ def deliver(
         extract = extract.where(F.col("company_id") == options.company_id)
     kind = PREVIEW if options.dry_run else LIVE if options.compare_version is None else OVERRIDE
     lease = store.begin(kind, options.claim())
-    with _abandoned_on_error(store, lease):
+    with store.holding(lease):
         return _deliver(extract, store, lease, receiver, options)
 
 
-@contextmanager
-def _abandoned_on_error(store: SyncStore, lease: Lease) -> Iterator[None]:
-    try:
-        yield
-    except BaseException:
-        store.abandon(lease)
-        raise
-
-
 def _deliver(
     extract: DataFrame,
     store: SyncStore,

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -35,6 +35,7 @@ from fitsync.sources.journal import Journal, Result
 from fitsync.sources.schemas import COUNT, FLAG, ID, INT, RECORD_TYPES, TEXT, TIME, schema
 from fitsync.sources.stored_table import read_folders
 from fitsync.sync.changes import held_rows
+from fitsync.sync.heartbeat import LeaseKeeper
 from fitsync.sync.leases import Claim, Lease
 from fitsync.sync.parts import (
     MAX_PARTS_PER_RANGE,
@@ -114,6 +115,7 @@ class SyncStore:
         self.root = root.rstrip("/")
         self._runs = f"{self.root}/runs"
         self._log = Journal(spark, f"{self.root}/log")
+        self._keeper = LeaseKeeper(spark, self._entry, self._update)
         self._max_parts = max_parts
         self._own_runs: list[Folder] = []
 
@@ -168,23 +170,24 @@ class SyncStore:
         return lease
 
     def renew(self, lease: Lease) -> None:
-        """Fail if the lease was taken over, and extend it if a tenth of it is used up."""
-        if lease.check(self._entry()["leases"]) < 0.9 * lease.claim.seconds:
-            self._update(lambda log: lease.extend(log["leases"]))
+        """Extend a run's lease, or fail if it was taken over."""
+        self._keeper.renew(lease)
 
     def abandon(self, lease: Lease) -> None:
         """End a run that has not committed, so that the next need not wait for its lease."""
-        if lease.folder.name in self._entry()["leases"]:
-            self._update(lambda log: lease.abandon(log["leases"]))
+        self._keeper.abandon(lease)
+
+    def holding(self, lease: Lease) -> AbstractContextManager:
+        """Keep a run's lease alive during one block of its work, and abandon it if that fails."""
+        return nullcontext() if lease.folder.kind == PREVIEW else self._keeper.holding(lease)
 
     @contextmanager
     def leased(self, kind: str) -> Iterator[Lease]:
         """Hold all companies for one block of upkeep."""
         lease = self.begin(kind)
-        try:
+        with self.holding(lease):
             yield lease
-        finally:
-            self.abandon(lease)
+        self.abandon(lease)
 
     def commit(
         self,

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import time
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -112,6 +113,13 @@ def stop_after(monkeypatch, owner, method: str) -> None:
     monkeypatch.setattr(owner, method, write_and_die)
 
 
+def wait_until(condition, seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "The condition was not met in time"
+        time.sleep(0.05)
+
+
 @contextmanager
 def session_settings(spark, settings: dict):
     before = {name: spark.conf.get(name, None) for name in settings}

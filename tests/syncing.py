@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 from fitsync.sync.receivers import Response
+from tests.support import wait_until
 
 
 def sent_codes(request) -> list:
@@ -31,6 +32,23 @@ def by_company(rows, *columns) -> dict:
     return {row[0]: tuple(row)[1:] for row in rows.select("company_id", *columns).collect()}
 
 
+class Held:
+    """A receiver that accepts everything, but answers only once its ``with`` block has ended."""
+
+    def __init__(self, folder: Path):
+        self._signal = folder / "released"
+
+    def __call__(self, request) -> Response:
+        wait_until(self._signal.exists)
+        return accept_all(request)
+
+    def __enter__(self) -> None:
+        pass
+
+    def __exit__(self, *_) -> None:
+        self._signal.touch()
+
+
 class Recording:
     """A receiver that notes in a file the codes of every request, before another answers it."""
 

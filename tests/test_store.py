@@ -2,6 +2,7 @@
 
 import shutil
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from fitsync.sources import folders
 from fitsync.sources.journal import Journal
+from fitsync.sync.heartbeat import LeaseKeeper
 from fitsync.sync.leases import Claim, ConcurrentRunError
 from fitsync.sync.options import RunOptions
 from fitsync.sync.parts import due_for_merging, without
@@ -16,8 +18,16 @@ from fitsync.sync.receivers import Response
 from fitsync.sync.retention import expire_runs, snapshots_by_run
 from fitsync.sync.run import deliver, run_sync
 from fitsync.sync.store import LIVE, PREVIEW, SyncStore
-from tests.support import assert_same_rows, column_of, stop_after
-from tests.syncing import Recording, accept_all, by_company, never_called, person, sent_codes
+from tests.support import assert_same_rows, column_of, stop_after, wait_until
+from tests.syncing import (
+    Held,
+    Recording,
+    accept_all,
+    by_company,
+    never_called,
+    person,
+    sent_codes,
+)
 
 IN_WAVES = {"cap": None, "batch_size": 1, "connections": 1, "requests_per_task": 3, "audit": False}
 
@@ -106,6 +116,50 @@ class TestLeases:
             assert column_of(table, "company_id") == [1, 2]
 
 
+class TestHeartbeat:
+    def test_a_wave_that_outlasts_its_lease_is_not_taken_over(self, extract, store, sync, tmp_path):
+        rows, slow = extract(person("A")), Held(tmp_path)
+        receiver = Recording(tmp_path, slow)
+        with ThreadPoolExecutor(1) as pool, slow:
+            first = pool.submit(sync, rows, receiver, lease_seconds=4)
+            wait_until(lambda: receiver.codes)
+            time.sleep(5)
+            with pytest.raises(ConcurrentRunError, match="holds its lease"):
+                sync(rows, never_called)
+        assert by_company(first.result().report, "status") == {1: ("success",)}
+        assert receiver.codes == column_of(store.snapshots(), "fiscal_code") == ["A"]
+
+    def test_a_run_that_is_taken_over_is_stopped_within_its_wave(
+        self, extract, store, sync, tmp_path
+    ):
+        rows, slow = extract(*map(person, "abc")), Held(tmp_path)
+        receiver = Recording(tmp_path, slow)
+        with ThreadPoolExecutor(1) as pool, slow:
+            first = pool.submit(sync, rows, receiver, lease_seconds=2, **IN_WAVES)
+            wait_until(lambda: receiver.codes)
+            sync(rows, take_over=True)
+            with pytest.raises(ConcurrentRunError, match="lost its lease"):
+                first.result(timeout=30)
+        assert column_of(store.snapshots(), "accepted_in") == [2, 2, 2]
+
+    def test_a_renewal_that_fails_is_tried_again(self, store, monkeypatch, caplog):
+        lease, beats, renew = store.begin(LIVE, Claim(seconds=2)), [], LeaseKeeper.renew
+
+        def fail_once(*arguments):
+            beats.append(len(beats))
+            if len(beats) == 1:
+                raise OSError("unreachable")
+            renew(*arguments)
+
+        monkeypatch.setattr(LeaseKeeper, "renew", fail_once)
+        with store.holding(lease):
+            wait_until(lambda: len(beats) > 10)
+            with pytest.raises(ConcurrentRunError, match="holds its lease"):
+                store.begin(LIVE)
+        assert "lease_not_renewed" in caplog.text
+        assert not store.spark.sparkContext.getJobTags()
+
+
 class TestResuming:
     def test_a_stopped_load_posts_only_its_unfinished_wave_again(
         self, spark, extract, store, sync, tmp_path
