@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitsync.operators.joins import matching
+from fitsync.sources.folders import Folder
+from fitsync.sources.schemas import ID, INT, TEXT, schema
+from fitsync.sources.stored_table import empty_table
 from fitsync.sync.delivery import finished_waves
 from fitsync.sync.leases import Lease
-from fitsync.sync.store import SyncStore
+from fitsync.sync.store import PREVIEW, SyncStore
 
 _SAME_ROW = ["company_id", "row_id", "_hash"]
+_POSTED = schema(company_id=ID, row_id=ID, _hash=TEXT, posted_in=INT)
 
 
 def stored_answers(store: SyncStore, lease: Lease, pending: DataFrame) -> DataFrame | None:
@@ -21,11 +26,7 @@ def stored_answers(store: SyncStore, lease: Lease, pending: DataFrame) -> DataFr
     A request that failed is not among them, nor one of a company that has nothing pending or has
     completed a run since. One whose rows have changed meanwhile is, for the receiver holds them.
     """
-    attempts = [
-        store.spark.read.parquet(*waves).withColumn("posted_in", F.lit(run.number))
-        for run in map(store.run_folder, lease.stopped)
-        if (waves := finished_waves(store.spark, f"{run.path}/deliveries"))
-    ]
+    attempts = _stored_requests(store, map(store.run_folder, lease.stopped))
     if not attempts:
         return None
     answered = reduce(DataFrame.unionByName, attempts).where("failure IS NULL")
@@ -42,3 +43,21 @@ def unanswered(changeset: DataFrame, answers: DataFrame) -> DataFrame:
     """The rows that still have to be posted. They keep their positions, and so their requests."""
     posted = answers.select("company_id", F.inline("rows")).select(_SAME_ROW)
     return changeset.join(posted, _SAME_ROW, "left_anti").select(changeset.columns)
+
+
+def posted_rows(store: SyncStore) -> DataFrame:
+    """Each time that a row was posted in a stored wave, also by a run that never committed."""
+    live = [run for run in store.run_folders() if run.kind != PREVIEW]
+    posts = [
+        own.select("company_id", "posted_in", F.inline("rows")).select(_POSTED.names)
+        for own in _stored_requests(store, live)
+    ]
+    return reduce(DataFrame.union, posts, empty_table(store.spark, _POSTED))
+
+
+def _stored_requests(store: SyncStore, runs: Iterable[Folder]) -> list[DataFrame]:
+    return [
+        store.spark.read.parquet(*waves).withColumn("posted_in", F.lit(run.number))
+        for run in runs
+        if (waves := finished_waves(store.spark, f"{run.path}/deliveries"))
+    ]

@@ -9,11 +9,13 @@ from fitsync.functions.responses import FAILED
 from fitsync.operators.joins import lookup, matching
 from fitsync.operators.ordered import first_per_key
 from fitsync.session import scratch_folder, write_and_total
+from fitsync.sources.extract_table import ranges_of
 from fitsync.sync.log import log_event
 from fitsync.sync.store import RETENTION, SyncStore
 
 RUNS_KEPT = 2
 
+_RUN = ["company_id", "run_number"]
 _SNAPSHOT = ["company_id", "version"]
 
 
@@ -21,8 +23,9 @@ def expire_runs(store: SyncStore, keep: int = RUNS_KEPT) -> list[str]:
     """Keep each company's last ``keep`` completed runs, and the failed ones since the first.
 
     Their snapshots, the cursors' and the states stay exactly as they are, so nothing becomes
-    pending. Other versions and reports go. What stays is written anew, as one part per range, and
-    counts from a single commit on; a stop before that leaves the store as it was.
+    pending. Other versions and reports go. Each range of companies that has changed since the last
+    time is written anew as one part, and the others are left alone. All of it counts from a single
+    commit on; a stop before that leaves the store as it was.
 
     Returns the folders that nothing needs any more but that ``SyncStore.free`` may not remove.
     """
@@ -30,13 +33,14 @@ def expire_runs(store: SyncStore, keep: int = RUNS_KEPT) -> list[str]:
         raise ValueError(f"At least one run must be kept, not {keep}")
     with store.leased(RETENTION) as lease, scratch_folder(store.spark) as scratch:
         reports = lookup(store.reports(), _oldest_kept(store, keep), ["company_id"])
-        reports = reports.withColumn("expired", F.expr("run_number < zeroifnull(since)"))
-        reports, totals = write_and_total(reports, f"{scratch}/runs", expired=F.count_if("expired"))
-        if totals["expired"] or not store.is_as_left_by(RETENTION):
-            kept = reports.where("NOT expired")
+        expired = reports.where("run_number < since").select(_RUN)
+        expired, totals = write_and_total(expired, f"{scratch}/runs", expired=F.count("*"))
+        if ranges := ranges_of(expired) | store.ranges_written_since(RETENTION):
+            changed = store.within(ranges)
+            kept = changed.reports().join(expired, _RUN, "left_anti")
             named = kept.selectExpr("company_id", "current_version AS version")
-            earlier = named.join(store.cursors(), _SNAPSHOT, "left_anti")
-            store.rewrite(lease, kept, matching(store.all_snapshots(), earlier, _SNAPSHOT))
+            earlier = named.join(changed.cursors(), _SNAPSHOT, "left_anti")
+            changed.rewrite(lease, kept, matching(changed.all_snapshots(), earlier, _SNAPSHOT))
     unused = store.free()
     log_event("runs_expired", reports=totals["expired"], unused_folders=len(unused))
     return unused

@@ -28,6 +28,7 @@ from fitsync.session import (
     write_and_total,
 )
 from fitsync.sources.csv_exports import export_folder, write_exports
+from fitsync.sources.extract_table import range_start, ranges_of
 from fitsync.sources.folders import Folder
 from fitsync.sources.schemas import RECORD_FIELDS
 from fitsync.sync.changes import (
@@ -54,6 +55,7 @@ class SyncRun:
     """A run whose requests have been answered and stored. It holds its lease until it commits.
 
     Attributes:
+        store: The store, showing only the ranges of the run's companies.
         deliveries: One row per request, with its body, its response and the codes that failed.
         report: One row per company, with its status and counts.
         totals: The number of companies per status, and the run's sums of rows and requests.
@@ -190,7 +192,17 @@ def deliver(
     kind = PREVIEW if options.dry_run else LIVE if options.compare_version is None else OVERRIDE
     lease = store.begin(kind, options.claim())
     with store.holding(lease):
-        return _deliver(extract, store, lease, receiver, options)
+        own_part = store.within(_company_ranges(extract, options))
+        return _deliver(extract, own_part, lease, receiver, options)
+
+
+def _company_ranges(extract: DataFrame, options: RunOptions) -> set[int]:
+    if options.company_id is not None:
+        return {range_start(options.company_id)}
+    companies = extract.select("company_id")
+    if options.companies is not None:
+        companies = companies.union(options.companies.select("company_id"))
+    return ranges_of(companies)
 
 
 def _deliver(

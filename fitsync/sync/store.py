@@ -16,6 +16,7 @@ all its tables. The log also has the size of every part, so that a lost file is
 
 from __future__ import annotations
 
+import copy
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
@@ -118,6 +119,13 @@ class SyncStore:
         self._keeper = LeaseKeeper(spark, self._entry, self._update)
         self._max_parts = max_parts
         self._own_runs: list[Folder] = []
+        self._ranges: set[int] | None = None
+
+    def within(self, ranges: set[int]) -> SyncStore:
+        """The same store, showing only some ranges of companies. It opens no part of another."""
+        view = copy.copy(self)
+        view._ranges = ranges
+        return view
 
     def state(self, company_id: int | None = None) -> DataFrame:
         """One row per company: its cursor and its last committed run."""
@@ -157,6 +165,10 @@ class SyncStore:
     def run_folder(self, name: str) -> Folder:
         return Folder.at(f"{self._runs}/{name}")
 
+    def run_folders(self) -> list[Folder]:
+        """The folders of all runs, committed or not, from the newest to the oldest."""
+        return folders.numbered(self.spark, self._runs)
+
     def begin(self, kind: str, claim: Claim = Claim()) -> Lease:
         """Start a run, unless another holds a lease on its companies. A preview takes no lease."""
 
@@ -197,8 +209,7 @@ class SyncStore:
         failed_codes: DataFrame | None,
     ) -> None:
         """Record a run. The companies that completed it get new states and failed codes."""
-        company_id = lease.claim.company_id
-        ranges = ranges_of(report) if company_id is None else {range_start(company_id)}
+        ranges = ranges_of(report) if self._ranges is None else self._ranges
         last = [f"{name} AS last_{name}" for name in _OUTCOME]
         completed = report.where(F.col("status") != FAILED)
         state = completed.selectExpr("company_id", "current_version", *last)
@@ -255,7 +266,7 @@ class SyncStore:
             self._commit(lease, lambda _: compacted)
 
     def rewrite(self, lease: Lease, reports: DataFrame, other_snapshots: DataFrame) -> None:
-        """Write all tables anew, with just these reports, and these snapshots beside the live."""
+        """Write what is shown anew, with just these reports and these snapshots beside the live."""
         rows = {
             "state": self.state(),
             "failed": self.failed_codes(),
@@ -263,12 +274,17 @@ class SyncStore:
             "snapshot": self.snapshots(),
             "retired": other_snapshots,
         }
-        self._commit(lease, lambda _: {name: _Content({}, own) for name, own in rows.items()})
 
-    def is_as_left_by(self, kind: str) -> bool:
-        """Whether every part was written by a run of that kind."""
-        runs = {path.partition("/")[0] for parts in self._tables().values() for path in parts}
-        return all(self.run_folder(name).kind == kind for name in runs)
+        def contents(tables: dict[str, Parts]) -> dict[str, _Content]:
+            others = {name: without(parts, self._shown(parts)) for name, parts in tables.items()}
+            return {name: _Content(others[name], own) for name, own in rows.items()}
+
+        self._commit(lease, contents)
+
+    def ranges_written_since(self, kind: str) -> set[int]:
+        """The ranges that are not as a run of that kind has left them."""
+        paths = [path for parts in self._tables().values() for path in self._shown(parts)]
+        return {range_of(own) for own in paths if self.run_folder(own.split("/")[0]).kind != kind}
 
     def free(self) -> list[str]:
         """Remove the folders that nothing needs, as far as this object made them; list the rest.
@@ -276,11 +292,12 @@ class SyncStore:
         Those of other jobs are left to the owner of the storage. A run's requests and responses are
         needed for as long as it has a report or may be resumed. Audit exports are never listed.
         """
-        runs, log = folders.numbered(self.spark, self._runs), self._entry()
-        reported = self._read(log["tables"], ["ledger"]).select("run_number").distinct().collect()
-        reported = {number for (number,) in reported}
+        runs, log = self.run_folders(), self._entry()
+        reported = self._rows("ledger", log["tables"]["ledger"]).select("run_number").distinct()
+        reported = {number for (number,) in reported.collect()}
         parts = [path for own in log["tables"].values() for path in own]
-        needed = {f"{self._runs}/{path.rpartition('/')[0]}" for path in parts}
+        needed = {f"{self._runs}/{path}" for path in parts}
+        tables = {path.rpartition("/")[0] for path in needed}
 
         def unused(run: Folder) -> list[str]:
             if run.name in log["leases"] or run.number > log["runs"]:
@@ -288,6 +305,8 @@ class SyncStore:
             if run.number in reported and run.kind != PREVIEW:
                 needed.update(f"{run.path}/{name}" for name in _RECORDS_OF_A_RUN)
             inside = set(folders.subfolders(self.spark, run.path))
+            for table in inside & tables:
+                inside = inside - {table} | set(folders.subfolders(self.spark, table))
             return sorted(inside - needed) if inside & needed else [run.path]
 
         for path in [path for run in self._own_runs for path in unused(run)]:
@@ -306,7 +325,7 @@ class SyncStore:
 
     def _started(self, log: dict) -> dict:
         if not log:
-            has_runs = any(run.kind != PREVIEW for run in folders.numbered(self.spark, self._runs))
+            has_runs = any(run.kind != PREVIEW for run in self.run_folders())
             if has_runs and not self._log.read():
                 raise DamagedStoreError(f"{self.root} has runs but no log")
             log.update(runs=0, leases={}, tables={name: {} for name in _TABLES})
@@ -315,12 +334,15 @@ class SyncStore:
     def _read(
         self, tables: dict[str, Parts], names: list[str], company_id: int | None = None
     ) -> DataFrame:
-        parts = reduce(dict.__or__, [tables[name] for name in names])
+        parts = self._shown(reduce(dict.__or__, [tables[name] for name in names]))
         if company_id is None:
             return self._rows(names[0], parts)
         own_range = self._rows(names[0], in_ranges(parts, {range_start(company_id)}))
         return own_range.where(F.col("company_id") == company_id)
 
+    def _shown(self, parts: Parts) -> Parts:
+        return parts if self._ranges is None else in_ranges(parts, self._ranges)
+
     def _rows(self, name: str, parts: Parts) -> DataFrame:
         paths = folders.verified(self.spark, self._runs, parts)
         return read_folders(self.spark, _TABLES[name], paths)

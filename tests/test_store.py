@@ -13,7 +13,7 @@ from fitsync.sources.journal import Journal
 from fitsync.sync.heartbeat import LeaseKeeper
 from fitsync.sync.leases import Claim, ConcurrentRunError
 from fitsync.sync.options import RunOptions
-from fitsync.sync.parts import due_for_merging, without
+from fitsync.sync.parts import due_for_merging, range_of, without
 from fitsync.sync.receivers import Response
 from fitsync.sync.retention import expire_runs, snapshots_by_run
 from fitsync.sync.run import deliver, run_sync
@@ -241,6 +241,18 @@ class TestLongHistory:
         assert column_of(store.state(), "last_run_number") == [1, 1, 1, 2]
         assert column_of(store.failed_codes(), "company_id") == [1, 1002, 5000]
 
+    @pytest.mark.parametrize("options", [{}, {"dry_run": True}, {"compare_version": "absent"}])
+    def test_a_run_opens_no_part_outside_the_ranges_of_its_companies(
+        self, spark, extract, sync, monkeypatch, options
+    ):
+        sync(extract(*[person("A", at) for at in (1, 1001, 2001, 5000)]))
+        opened, size = [], folders.size
+        monkeypatch.setattr(folders, "size", lambda *at: opened.append(at[1]) or size(*at))
+        without_rows = spark.sql("SELECT 2001L AS company_id")
+        run = sync(extract(person("A", 1001), person("B", 1001)), companies=without_rows, **options)
+        assert set(map(range_of, opened)) == {1000, 2000}
+        assert by_company(run.report, "changed_rows") == {1001: (1,), 2001: (0,)}
+
 
 class TestRetention:
     @pytest.fixture
@@ -265,6 +277,17 @@ class TestRetention:
         assert set(Path(store.root, "runs").rglob("*")) == files
         sync(extract(person("A", result="old"), person("B")), never_called)
 
+    def test_a_range_without_new_runs_is_not_written_again(self, extract, store, sync):
+        sync(extract(person("A", 1), person("B", 5000)))
+        expire_runs(store, keep=1)
+        idle = folders_of(store.snapshots(company_id=5000))
+        sync(extract(person("C", 1)))
+        assert expire_runs(store, keep=1) == []
+        assert folders_of(store.snapshots(company_id=5000)) == idle
+        assert len(list(Path(store.root).glob("runs/*/snapshot/companies_from=*"))) == 2
+        assert by_company(store.reports(), "run_number") == {1: (3,), 5000: (1,)}
+        assert column_of(store.snapshots(), "fiscal_code") == list("ABC")
+
     def test_a_stop_changes_nothing_and_other_jobs_folders_are_only_listed(
         self, spark, runs, store, monkeypatch
     ):
