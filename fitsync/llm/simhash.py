@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fitsync.llm.arrays import bounds_of, row_sums, run_starts, unroll
-from fitsync.llm.batches import with_measures
+from fitsync.llm.batches import row_key, unused_name, with_measures
 from fitsync.llm.components import LINKS_PER_TASK, as_stars, component_roots
 from fitsync.llm.storage import stored, workspace
 from fitsync.llm.vantage_tree import VantageTree
 from fitsync.llm.words import SPACE, Words, is_white_space
-from fitsync.operators.joins import lookup
+from fitsync.operators.joins import flag_possible_matches, lookup
 
 HASH_SEED = 42
 SHARD_SIZE = 250_000
@@ -68,6 +68,23 @@ def simhash_classes(
     return hamming_classes(signed, distance, shard_size)
 
 
+def drop_simhash_duplicates(docs: DataFrame, words: int = 5, distance: int = 4) -> DataFrame:
+    """Keep one row of each class of ``simhash_classes``, with all its columns.
+
+    It is the one with the least id, and has a null id only if the class has no other. Equal ids go
+    by a hash of the text, and of rows equal in both any one stays. All null, empty and blank texts
+    are one class. Only the texts that may have to go are shuffled.
+    """
+    key, name, in_doubt = F.struct(F.isnull("doc_id"), row_key()), unused_name(), unused_name()
+    classes = simhash_classes(docs.select(key.alias("doc_id"), "text"), words, distance)
+    keys = classes.groupBy(F.col("doc_id").alias(name), F.expr("doc_id != component_id AS goes"))
+    surplus = stored(keys.count().where("goes OR count > 1"))
+    sifted = flag_possible_matches(docs.withColumn(name, key), surplus, [name], in_doubt)
+    once = sifted.where(in_doubt).dropDuplicates([name])
+    cleared = once.join(surplus.where("goes"), name, "left_anti")
+    return sifted.where(~F.col(in_doubt)).unionByName(cleared).drop(name, in_doubt)
+
+
 def hamming_classes(
     signed: DataFrame, distance: int = 4, shard_size: int = SHARD_SIZE
 ) -> DataFrame:

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitsync.llm import queries
-from fitsync.llm.simhash import hamming_classes, simhash_classes, with_fingerprints
+from fitsync.llm.simhash import (
+    drop_simhash_duplicates,
+    hamming_classes,
+    simhash_classes,
+    with_fingerprints,
+)
 from fitsync.llm.vantage_tree import VantageTree
 from tests.llm.brute_force import hamming_classes_of, simhash_of
 from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents, table
@@ -93,6 +98,21 @@ def test_odd_rows_and_a_third_of_all_rows_as_copies(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_dropping_keeps_the_least_id_of_each_class_with_all_its_columns(spark):
+    prose = Prose(7)
+    long, clean = prose.text(5000), [(number, prose.text(40)) for number in range(10, 30)]
+    twice, same_id = (4, "the same row twice"), (4, "another text under that id")
+    kept = [*clean, (1, f"{long} more"), twice, same_id, (5, None), (None, "a row without an id")]
+    dropped = [(2, long), (None, long), *[(3, long.upper())] * 15, twice, (6, ""), (None, " ")]
+    docs = table(spark, kept + dropped).withColumns({"goes": F.lit(True), "count": F.lit(7)})
+    with session_settings(spark, AS_IF_LARGE):
+        result = drop_simhash_duplicates(docs)
+        found = sorted(map(tuple, result.collect()), key=repr)
+    assert result.columns == docs.columns
+    assert found == sorted(((*row, True, 7) for row in kept), key=repr)
+    assert drop_simhash_duplicates(docs.limit(0)).collect() == []
+
+
 def test_an_empty_table_has_no_classes(spark):
     classes = simhash_classes(documents(spark, []))
     assert (classes.columns, classes.collect()) == (["doc_id", "fingerprint", "component_id"], [])
