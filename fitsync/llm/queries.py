@@ -139,14 +139,18 @@ def fingerprint_classes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def embedding_codes(spark: SparkSession, location: str) -> DataFrame:
-    """Each vector's code of eight parts, with its error, its label's and the codebooks' digest."""
+    """Each vector's code of eight parts, with its error, its label's and the codebooks' digest.
+
+    An error that does not fit a long is null, and so is any sum that it belongs to.
+    """
     vectors = read_table(spark, location, "embeddings")
     books = train_codebooks(vectors, Quantizer(parts=8, entries=16, rounds=6, fraction_bits=12))
     digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
     # Structs are equal in a join even where they hold a null.
     label = F.struct("label").alias("label")
     codes = stored(encode_vectors(vectors, books).select("vec_id", "code", "error", label))
-    per_label = stored(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    label_error = F.expr("IF(count(error) = count(*), try_sum(error), NULL) AS label_error")
+    per_label = stored(codes.groupBy("label").agg(label_error))
     return codes.join(per_label, "label").select(
         "vec_id",
         F.lower(F.hex("code")).alias("code"),

@@ -11,6 +11,7 @@ non-finite component, is left out. A short or empty vector is filled up with zer
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -19,17 +20,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitsync.llm.arrays import unroll
 from fitsync.llm.batches import unused_name
 from fitsync.llm.storage import workspace
 from fitsync.llm.walsh import nearest_entries, padded_length
+from fitsync.sources import folders
 
 # The codebooks are broadcast, and their sums fetched, only up to this many integers.
 MAX_CODEBOOK_VALUES = 2**22
 
+_CODEBOOKS_FILE = "codebooks.json"
 _LARGEST_LONG = 2**63 - 1
 _VALUES_AT_ONCE = 2**20
 
@@ -61,6 +64,8 @@ class Codebooks:
     def assign(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For some vectors at a time: their parts, the nearest entries and the total error."""
         positions, entries, width = self.entries.shape
+        if len(vectors) and not entries:
+            raise ValueError("The codebooks have no entries, as they were trained on no vector")
         step = _VALUES_AT_ONCE // (positions * width + entries) + 1
         for start in range(0, len(vectors), step):
             parts = _integer_parts(vectors[start : start + step], positions, width, self.scale)
@@ -136,6 +141,21 @@ def decode_vectors(rows: DataFrame, books: Codebooks) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "array<double>")("code"))
 
 
+def save_codebooks(spark: SparkSession, books: Codebooks, path: str) -> None:
+    """Store codebooks exactly in a new folder. None is replaced, as stored codes depend on it."""
+    path, values = path.rstrip("/"), list(map(int, books.entries.ravel()))
+    text = json.dumps({"scale": books.scale, "shape": books.entries.shape, "values": values})
+    if folders.exists(spark, path) or not folders.create_once(spark, path, _CODEBOOKS_FILE, text):
+        raise FileExistsError(path)
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The saved codebooks, with which a later job decodes its codes or encodes further vectors."""
+    saved = json.loads(folders.read_text(spark, f"{path}/{_CODEBOOKS_FILE}"))
+    entries = np.array(saved["values"], object).reshape(saved["shape"])
+    return Codebooks(_narrowed(entries), saved["scale"])
+
+
 def _integer_parts(vectors: pa.Array, parts: int, width: int, scale: int) -> np.ndarray:
     """Integers by part, vector and position within the part."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -174,8 +194,12 @@ def _moved_to_means(books: Codebooks, vectors: DataFrame) -> Codebooks:
     np.add.at(totals.ravel(), cell, digit.astype(object) << shift.astype(object))
     sums, counts = np.split(totals, [width], axis=2)
     means = np.where(counts > 0, sums // np.maximum(counts, 1), books.entries)
-    small = np.abs(means).max() < _LARGEST_LONG
-    return replace(books, entries=means.astype(np.int64) if small else means)
+    return replace(books, entries=_narrowed(means))
+
+
+def _narrowed(integers: np.ndarray) -> np.ndarray:
+    fit = np.abs(integers).max(initial=0) < _LARGEST_LONG
+    return integers.astype(np.int64) if fit else integers
 
 
 def _digits(integers: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitsync.llm import queries
-from fitsync.llm.vector_codes import Quantizer, decode_vectors, encode_vectors, train_codebooks
+from fitsync.llm.vector_codes import (
+    Quantizer,
+    decode_vectors,
+    encode_vectors,
+    load_codebooks,
+    save_codebooks,
+    train_codebooks,
+)
 from fitsync.llm.walsh import nearest_entries, walsh_transform
 from tests.llm.brute_force import product_codes
 
@@ -91,6 +98,34 @@ def test_an_empty_table_has_empty_codebooks(spark):
     assert coded(vector_table(spark, []), Quantizer(parts=2)) == ([[], []], [])
 
 
+@pytest.mark.parametrize("largest", [1.0, 1e30])
+def test_saved_codebooks_give_the_same_codes_and_are_never_replaced(spark, tmp_path, largest):
+    vectors, path = [[largest] * 4, *random_vectors(20, 4)], f"{tmp_path}/books/"
+    rows = vector_table(spark, enumerate(vectors))
+    save_codebooks(spark, train_codebooks(rows, Quantizer(2, 3, 1)), path)
+    books, (entries, codes) = load_codebooks(spark, path), product_codes(vectors, 2, 3, 1)
+    assert books.entries.tolist() == entries
+    assert encode_vectors(rows, books).orderBy("vec_id").select("code", "error").collect() == codes
+    with pytest.raises(FileExistsError):
+        save_codebooks(spark, books, path)
+
+
+def test_empty_codebooks_can_be_saved_but_encode_nothing(spark, tmp_path):
+    save_codebooks(spark, train_codebooks(vector_table(spark, [])), f"{tmp_path}/books")
+    books = load_codebooks(spark, f"{tmp_path}/books")
+    with pytest.raises(Exception, match="trained on no vector"):
+        encode_vectors(vector_table(spark, [(1, [0.0])]), books).collect()
+
+
+def test_a_label_with_an_error_past_64_bits_has_no_sum(spark, tmp_path):
+    vectors = [[0.0]] * 16 + [[1e12], [-1e12]]
+    rows = vector_table(spark, enumerate(vectors)).withColumn("label", F.expr("vec_id > 14"))
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    codes = queries.embedding_codes(spark, str(tmp_path)).orderBy("vec_id")
+    errors = codes.select("error", "label_error").collect()
+    assert errors == [*[(0, 0)] * 15, (0, None), (None, None), (None, None)]
+
+
 def test_the_sample_embeddings_with_some_labels_missing(spark, samples, tmp_path):
     given = spark.read.parquet(str(samples / "sf0.01" / "embeddings.parquet"))
     given = given.withColumn("label", F.nullif("label", F.lit(3)))
