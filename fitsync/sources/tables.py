@@ -29,6 +29,10 @@ class MissingColumnsError(ValueError):
     """A source table lacks columns that its declared schema names."""
 
 
+class OutdatedLoadError(RuntimeError):
+    """A load was not published, because one that began after it had been."""
+
+
 class Source(ABC):
     """Hands out tables by name, each with exactly its declared schema."""
 
@@ -123,9 +127,18 @@ class StagedSource(Source):
     def load(
         self, source: Source, cut: datetime | None = None, company_id: int | None = None
     ) -> None:
-        """Check all tables, copy them, publish them, and from then on show those copies."""
+        """Check all tables, copy them, publish them, and from then on show those copies.
+
+        Loads may overlap. One that is overtaken by a later one raises ``OutdatedLoadError``, so
+        that readers never go back to an earlier state of the source.
+        """
         source.check(DATABASE_TABLES)
-        number = self._log.read().get("number", 0) + 1
+
+        def begin(entry: dict) -> int:
+            entry["begun"] = entry.get("begun", entry.get("number", 0)) + 1
+            return entry["begun"]
+
+        number = self._log.update(begin)
         folder = folders.Folder.new(f"{self.folder}/loads", number, "load")
 
         def copy(name: str) -> None:
@@ -136,14 +149,27 @@ class StagedSource(Source):
             "number": number,
             "folder": folder.name,
             "cut": cut and cut.isoformat(),
+            "company_id": company_id,
             "sizes": folders.sizes(self.spark, folder.path, DATABASE_TABLES),
         }
-        self._log.update(lambda entry: entry.update(published))
+
+        def publish(entry: dict) -> None:
+            if entry.get("number", 0) > number:
+                raise OutdatedLoadError(f"Load {folder.name} was overtaken by {entry['folder']}")
+            entry.update(published)
+
+        self._log.update(publish)
         self._published, self._opened = published, {}
 
+    def for_extract(self, company_id: int | None) -> Source:
+        """One company's copies also hold some visits at others, which are no extract of those."""
+        if (staged_for := self._published.get("company_id")) not in (None, company_id):
+            raise SettingsError(f"{self.folder} holds the extract of company {staged_for} only")
+        return self
+
     @cached_property
     def _published(self) -> dict:
-        if not (published := self._log.read()):
+        if "folder" not in (published := self._log.read()):
             raise FileNotFoundError(f"No load into {self.folder} has finished")
         return published
 

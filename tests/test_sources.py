@@ -11,16 +11,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fitsync.plans.extract.records import company_extract, latest_record_extract
+from fitsync.plans.extract.records import build_extract, company_extract, latest_record_extract
 from fitsync.plans.extract.staging import company_source_load, source_table_load
 from fitsync.plans.visits.labels import visit_enrichment
 from fitsync.session import materialize, shared_folder
+from fitsync.settings import SettingsError
 from fitsync.sources import tables
 from fitsync.sources.csv_exports import csv_record, export_folder, read_exports, write_exports
 from fitsync.sources.schemas import DATABASE_TABLES, ID, RECORD_FIELDS, TEXT, schema
 from fitsync.sources.snapshot_documents import read_documents, write_documents
 from fitsync.sources.stored_table import StoredTable
-from fitsync.sources.tables import MissingColumnsError, open_source
+from fitsync.sources.tables import (
+    MissingColumnsError,
+    OutdatedLoadError,
+    ParquetSource,
+    StagedSource,
+    open_source,
+)
 from tests.awkward import TEXTS
 from tests.support import arrow_table, assert_same_rows, column_of, records, write_tables
 
@@ -211,6 +218,33 @@ def test_a_load_that_stops_halfway_leaves_the_earlier_ten_as_a_set(spark, tmp_pa
     assert (ids(reader), ids(open_source(spark, f"staged:{staged}"))) == ({1}, {3})
 
 
+def test_a_load_that_is_overtaken_does_not_replace_the_later_one(spark, tmp_path, monkeypatch):
+    earlier, later = (
+        ParquetSource(spark, write_tables(tmp_path / name, patients=[{"id": 1, "name": name}]))
+        for name in ("earlier", "later")
+    )
+    staged, select = str(tmp_path / "staged"), earlier.select
+
+    def select_slowly(name: str, *scope):
+        if name == "patients":
+            with pytest.raises(FileNotFoundError, match="No load"):
+                StagedSource(spark, staged).table("patients")
+            StagedSource(spark, staged).load(later)
+        return select(name, *scope)
+
+    monkeypatch.setattr(earlier, "select", select_slowly)
+    with pytest.raises(OutdatedLoadError):
+        StagedSource(spark, staged).load(earlier)
+    assert StagedSource(spark, staged).table("patients").first().name == "later"
+
+
+def test_copies_staged_for_one_company_give_no_extract_of_another(spark, empty, tmp_path):
+    StagedSource(spark, str(tmp_path)).load(ParquetSource(spark, empty), company_id=1)
+    for company in (2, None):
+        with pytest.raises(SettingsError, match="company 1 only"):
+            build_extract(StagedSource(spark, str(tmp_path)), company)
+
+
 def test_a_cut_hides_what_was_entered_and_undoes_what_was_deleted_from_then_on(spark, tmp_path):
     cut = datetime(2025, 7, 1)
     moments = [None, datetime(2025, 6, 30, 23, 59, 59, 999_999), cut]
