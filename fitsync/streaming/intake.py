@@ -2,7 +2,8 @@
 
 Whoever delivers an export also delivers a *manifest*: its company, version and number of rows. The
 export is whole once that many different ``row_id`` values have come; time never decides. It is
-released when its company's earlier exports are whole too. A later manifest replaces an earlier one.
+released when its company's earlier exports are whole too. A later manifest replaces an earlier one;
+of two that are taken in together, the greater count holds.
 
     arrivals/<batch>-<random>/   the rows that a micro-batch brought for the first time
     ledger/                      per export: its counts, its arrival folders and its release
@@ -42,7 +43,7 @@ _LEDGER = schema(
     distinct_rows=COUNT,
     repeated_rows=COUNT,
     arrivals=ArrayType(TEXT),
-    batch_no=COUNT,
+    last_batch=TEXT,
     whole_in_load=INT,
     released_in_load=INT,
     released_rows=COUNT,
@@ -148,8 +149,11 @@ class ExportIntake:
             F.count("row_id").alias("arrived"), F.max("row_count").alias("row_count")
         )
         touched = news.join(self.exports(), EXPORT, "left")
-        # A batch that is repeated after a stop may be in the ledger already.
-        touched = touched.where(~F.col("batch_no").eqNullSafe(batch_no))
+        # A batch that is repeated after a stop may be in the ledger already. A stream that has lost
+        # its checkpoint also repeats the numbers, but with other rows and under a new id.
+        stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        this_batch = F.lit(f"{stream_id}/{batch_no}")
+        touched = touched.where(~F.col("last_batch").eqNullSafe(this_batch))
         with scratch_folder(self._spark) as scratch:
             touched = write_and_read(touched, f"{scratch}/touched")
             if touched.isEmpty():
@@ -166,7 +170,7 @@ class ExportIntake:
                 "distinct_rows": F.zeroifnull("distinct_rows") + added,
                 "repeated_rows": F.zeroifnull("repeated_rows") + F.col("arrived") - added,
                 "arrivals": F.when(added > 0, F.array_append(earlier, name)).otherwise(earlier),
-                "batch_no": F.lit(batch_no).cast("long"),
+                "last_batch": this_batch,
             }
             counted = touched.join(fresh.groupBy(EXPORT).count(), EXPORT, "left")
             self._record(counted.withColumns(changes))
