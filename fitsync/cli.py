@@ -59,8 +59,7 @@ def _sync(arguments: argparse.Namespace, settings: Settings) -> int:
         options["shift_hours"] = None
     if arguments.execution_id:
         options["execution_id"] = arguments.execution_id
-    extract = job.extract(build_session(), recover_dates=arguments.recover_dates)
-    runs = job.drain(extract, **options) if arguments.drain else [job.run(extract, **options)]
+    runs = job.extract_and_run(build_session(), arguments.recover_dates, arguments.drain, **options)
     exit_code, indent = EXIT_OK, 2 if arguments.pretty else None
     for run in runs:
         summary = {"execution_id": run.options.execution_id, "path": run.folder.path, **run.totals}

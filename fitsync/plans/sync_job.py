@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from fitsync.sync.drain import drain
 from fitsync.sync.log import log_event
 from fitsync.sync.options import RunOptions
 from fitsync.sync.receivers import Receiver, masked_request
-from fitsync.sync.run import SyncRun, freeze_extract, run_sync
+from fitsync.sync.run import Extract, SyncRun, freeze_extract, run_sync
 from fitsync.sync.store import SyncStore
 
 
@@ -47,7 +48,31 @@ class SyncJob:
 
         Every company with an office or a stored state takes part, also if its extract is empty.
         """
-        store = SyncStore(extract.sparkSession, self._settings.store)
+        return self._run(extract.sparkSession, extract, **options)
+
+    def extract_and_run(
+        self, spark: SparkSession, recover_dates: bool = False, repeat: bool = False, **options
+    ) -> Iterable[SyncRun]:
+        """Take the lease, extract and run: once, or with ``repeat`` while rows are accepted.
+
+        A job that extracted first could be overtaken meanwhile, and then post outdated values over
+        newer ones. This way a rival is also refused before it reads the source.
+        """
+        extract, run = partial(self.extract, spark, recover_dates), partial(self._run, spark)
+        return drain(extract, run, **options) if repeat else [run(extract, **options)]
+
+    def follow(self, spark: SparkSession, manifests: str | None = None, **options) -> None:
+        """Instead of extracting, run each export in ``stored_rows`` once its manifest is met."""
+        source = ParquetSource(spark, self._settings.source)
+        streams = [export_rows(source.stream("stored_rows")), source.manifests(manifests)]
+        if self._company is not None:
+            streams = [own.where(F.col("company_id") == self._company) for own in streams]
+        options = {"connections": self._connections, **options, "dry_run": self.dry_run}
+        store = SyncStore(spark, self._settings.store)
+        sync_arrived_exports(*streams, store, self._receiver, company_id=self._company, **options)
+
+    def _run(self, spark: SparkSession, extract: Extract, **options) -> SyncRun:
+        store = SyncStore(spark, self._settings.store)
         options = {"connections": self._connections, **options}
         if self._company is None and "companies" not in options:
             offices = self._source(store.spark).table("offices").select("company_id")
@@ -63,19 +88,5 @@ class SyncJob:
             )
         return run
 
-    def drain(self, extract: DataFrame, **options) -> Iterator[SyncRun]:
-        """Run again and again, each company up to its first run that gets nothing accepted."""
-        return drain(extract, self.run, **options)
-
-    def follow(self, spark: SparkSession, manifests: str | None = None, **options) -> None:
-        """Instead of extracting, run each export in ``stored_rows`` once its manifest is met."""
-        source = ParquetSource(spark, self._settings.source)
-        streams = [export_rows(source.stream("stored_rows")), source.manifests(manifests)]
-        if self._company is not None:
-            streams = [own.where(F.col("company_id") == self._company) for own in streams]
-        options = {"connections": self._connections, **options, "dry_run": self.dry_run}
-        store = SyncStore(spark, self._settings.store)
-        sync_arrived_exports(*streams, store, self._receiver, company_id=self._company, **options)
-
     def _source(self, spark: SparkSession) -> Source:
         return open_source(spark, self._settings.source, self._settings.database_options())

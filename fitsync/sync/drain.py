@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 from fitsync.functions.responses import ACCEPTED
 from fitsync.operators.joins import lookup
 from fitsync.sync.changes import ROW_VERSION
-from fitsync.sync.run import SyncRun
+from fitsync.sync.run import Extract, SyncRun
 
 
-def drain(extract: DataFrame, run: Callable[..., SyncRun], **options) -> Iterator[SyncRun]:
+def drain(extract: Extract, run: Callable[..., SyncRun], **options) -> Iterator[SyncRun]:
     """Call ``run(extract, **options)`` until it gets nothing accepted. Each run is committed.
 
     A company takes part up to its own first run that gets nothing accepted, so its failing rows
     are not posted again while others go on.
     """
-    last = run(extract, **options)
+    first = last = run(extract, **options)
     yield last
     while last.totals["accepted_rows"]:
         going_on = last.report.where("accepted_rows > 0").select("company_id")
         options |= {"compare_version": None, "companies": going_on}
-        last = run(extract.join(going_on, "company_id", "left_semi"), **options)
+        last = run(first.extract.join(going_on, "company_id", "left_semi"), **options)
         yield last
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -47,6 +48,9 @@ from fitsync.sync.receivers import Receiver
 from fitsync.sync.report import Comparison, build_report
 from fitsync.sync.store import LIVE, OVERRIDE, PREVIEW, SyncStore
 
+# A frozen extract, or a function that makes one once the run has its lease.
+Extract = DataFrame | Callable[[], DataFrame]
+
 _ROW = ["company_id", "row_id", *RECORD_FIELDS, "_hash"]
 
 
@@ -64,6 +68,7 @@ class SyncRun:
     store: SyncStore
     lease: Lease
     options: RunOptions
+    extract: DataFrame
     baseline_rows: DataFrame
     deliveries: DataFrame
     report: DataFrame
@@ -148,7 +153,7 @@ def freeze_extract(rows: DataFrame) -> DataFrame:
 
 
 def run_sync(
-    extract: DataFrame,
+    extract: Extract,
     store: SyncStore,
     receiver: Receiver | None,
     options: RunOptions | None = None,
@@ -175,7 +180,7 @@ def run_sync(
 
 
 def deliver(
-    extract: DataFrame,
+    extract: Extract,
     store: SyncStore,
     receiver: Receiver | None,
     options: RunOptions | None = None,
@@ -187,11 +192,12 @@ def deliver(
     configure(store.spark)
     log_event("run_started", execution_id=options.execution_id, dry_run=options.dry_run)
 
-    if options.company_id is not None:
-        extract = extract.where(F.col("company_id") == options.company_id)
     kind = PREVIEW if options.dry_run else LIVE if options.compare_version is None else OVERRIDE
     lease = store.begin(kind, options.claim())
     with store.holding(lease):
+        extract = extract if isinstance(extract, DataFrame) else extract()
+        if options.company_id is not None:
+            extract = extract.where(F.col("company_id") == options.company_id)
         own_part = store.within(_company_ranges(extract, options))
         return _deliver(extract, own_part, lease, receiver, options)
 
@@ -231,7 +237,7 @@ def _deliver(
         report, totals = write_and_total(report, f"{folder.path}/report", **_totals())
     level = logging.ERROR if totals["failed_requests"] else logging.INFO
     log_event("run_reported", level, execution_id=options.execution_id, path=folder.path, **totals)
-    return SyncRun(store, lease, options, baseline_rows, deliveries, report, totals)
+    return SyncRun(store, lease, options, extract, baseline_rows, deliveries, report, totals)
 
 
 def _deliveries(

@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pytest
 
+from fitsync.plans.sync_job import SyncJob
+from fitsync.settings import Settings
 from fitsync.sources import folders
 from fitsync.sources.journal import Journal
 from fitsync.sync.heartbeat import LeaseKeeper
@@ -63,6 +65,22 @@ class TestLeases:
         assert receiver.codes == ["A"]
         assert store.snapshots().count() == store.reports().count() == 1
 
+    def test_a_job_cannot_be_overtaken_while_it_extracts(
+        self, spark, empty, extract, store, monkeypatch
+    ):
+        settings = Settings(empty, store.root, company_id="1")
+        slow, rival = SyncJob(settings, accept_all), SyncJob(settings, never_called)
+
+        def extract_slowly(*_):
+            with pytest.raises(ConcurrentRunError, match="holds its lease"):
+                rival.extract_and_run(spark)
+            return extract(person("A"))
+
+        monkeypatch.setattr(slow, "extract", extract_slowly)
+        monkeypatch.setattr(rival, "extract", never_called)
+        slow.extract_and_run(spark)
+        assert column_of(store.snapshots(), "fiscal_code") == ["A"]
+
     def test_a_lease_excludes_just_the_runs_that_share_a_company(self, store):
         first = store.begin(LIVE, Claim(company_id=1))
         second = store.begin(LIVE, Claim(company_id=2))
