@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fitsync.sources import csv_exports
+from fitsync.sources import csv_exports, snapshot_documents
 from fitsync.sources.mounted import write_lines
 from tests.awkward import TEXTS
 from tests.support import records, session_settings
@@ -51,3 +51,27 @@ def test_a_part_goes_on_across_batches_and_leaves_nothing_else_behind(spark, tmp
         (Path("key=0"), b"id\n0\n1\n2\n"),
         (Path("key=1"), b"id\n3\n4\n5\n"),
     ]
+
+
+def test_a_document_is_one_file_with_the_bytes_of_sparks_writer(odd_rows, tmp_path, monkeypatch):
+    snapshot_documents.write_documents(odd_rows, str(tmp_path / "mounted"))
+    monkeypatch.setattr(snapshot_documents, "is_mounted", lambda *_: False)
+    snapshot_documents.write_documents(odd_rows, str(tmp_path / "spark"))
+    written = contents(tmp_path / "mounted")
+    assert written and written == without_checksums(contents(tmp_path / "spark"))
+
+
+def test_documents_are_not_listed_in_a_task_per_company(spark, tmp_path):
+    context, status = spark.sparkContext, spark.sparkContext.statusTracker()
+    companies = 40 + 8 * context.defaultParallelism
+    for company in range(companies):
+        (folder := tmp_path / f"company_id={company}").mkdir()
+        (folder / "0.json").write_text('{"version": "v", "rows": [{}]}')
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        assert snapshot_documents.read_documents(spark, str(tmp_path)).count() == companies
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(str(tmp_path)))
+    stages = filter(None, [status.getStageInfo(own) for job in jobs for own in job.stageIds])
+    assert max(stage.numTasks for stage in stages) < companies / 2
