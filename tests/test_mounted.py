@@ -75,3 +75,15 @@ def test_documents_are_not_listed_in_a_task_per_company(spark, tmp_path):
     jobs = map(status.getJobInfo, status.getJobIdsForGroup(str(tmp_path)))
     stages = filter(None, [status.getStageInfo(own) for job in jobs for own in job.stageIds])
     assert max(stage.numTasks for stage in stages) < companies / 2
+
+
+def test_exports_without_rows_are_written_and_published_with_the_others(spark, tmp_path):
+    rows, expected = records(spark, {"company_id": 0}), spark.range(4).toDF("company_id")
+    # This failure is made up for the test.
+    failing = expected.where(F.assert_true(F.col("company_id") < 3, "unreadable").isNull())
+    with pytest.raises(Exception, match="unreadable"):
+        csv_exports.write_exports(rows, str(tmp_path / "failed"), expected=failing)
+    assert not (tmp_path / "failed").exists()
+
+    csv_exports.write_exports(rows, str(tmp_path / "out"), expected=expected)
+    assert [data.count(b"\n") for _, data in contents(tmp_path / "out")] == [2, 1, 1, 1]
