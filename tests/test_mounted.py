@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fitsync.sources import csv_exports, snapshot_documents
 from fitsync.sources.mounted import write_lines
+from fitsync.streaming.recurring import run_in_order
 from tests.awkward import TEXTS
 from tests.support import records, session_settings
+from tests.syncing import accept_all, person
 
 VERSIONS = ["2026-03-01T03:00:00.000Z", "../a b/%41=é*", "", None]
 
@@ -87,3 +89,15 @@ def test_exports_without_rows_are_written_and_published_with_the_others(spark, t
 
     csv_exports.write_exports(rows, str(tmp_path / "out"), expected=expected)
     assert [data.count(b"\n") for _, data in contents(tmp_path / "out")] == [2, 1, 1, 1]
+
+
+def test_each_arrived_export_costs_one_audit_file(spark, store):
+    arrived = person("A", version="v1"), person("B", 2, version="v1"), person("C", version="v2")
+    rows = records(spark, *arrived)
+    exports = rows.select("company_id", "version", F.lit(1).alias("released_rows"))
+    run_in_order(exports, rows, store, accept_all)
+    runs = [contents(run) for run in sorted(Path(store.root, "exports").iterdir())]
+    assert [[(folder.name, data.splitlines()[1][:1]) for folder, data in own] for own in runs] == [
+        [("company_id=1", b"A"), ("company_id=2", b"B")],
+        [("company_id=1", b"C")],
+    ]
