@@ -5,12 +5,14 @@ export is whole once that many different ``row_id`` values have come; time never
 released when its company's earlier exports are whole too. A later manifest replaces an earlier one;
 of two that are taken in together, the greater count holds.
 
-    arrivals/<batch>-<random>/   the rows that a micro-batch brought for the first time
+    arrivals/<batch>-<random>/   a micro-batch as it came, or what is new in some of its exports
     ledger/                      per export: its counts, its arrival folders and its release
     loads/, checkpoint/          who may load, how often the stream has caught up, and how far
 
-A row is written once and never moved; a release changes only the ledger. A folder counts from the
-moment the ledger names it, so a stop anywhere loses no row and repeats no release.
+A batch is read once and stored without a shuffle. Only the exports in which a row may have come
+twice are written again, without the repeats; a release changes only the ledger. A folder counts for
+an export from the moment the ledger names it there, so a stop anywhere loses no row and repeats no
+release.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from fitsync.sync.leases import Claim, Lease
 
 EXPORT = ["company_id", "version"]
 
+_SAME_ROW = [*EXPORT, "row_id"]
 _ROW = schema(row_id=ID, company_id=ID, version=TEXT, **RECORD_TYPES, arrival=TEXT)
 _LEDGER = schema(
     company_id=ID,
@@ -118,9 +121,12 @@ class ExportIntake:
     def released_rows(self, exports: DataFrame | None = None) -> DataFrame:
         """The rows that were released for some rows of the ledger, or for all."""
         exports = self.exports() if exports is None else exports
-        pieces = exports.select(*EXPORT, F.explode("released_arrivals").alias("arrival"))
         rows = read_folders(self._spark, _ROW, [*self._arrivals(exports, "released_arrivals")])
-        return rows.join(pieces, pieces.columns, "left_semi").drop("arrival")
+        # The arrival is no key of this join, so that a later step per export shares its shuffle.
+        same_export = [rows[name] == exports[name] for name in EXPORT]
+        is_released = F.array_contains(exports["released_arrivals"], rows["arrival"])
+        released = rows.join(exports, [*same_export, is_released], "left_semi")
+        return released.where("row_id IS NOT NULL").drop("arrival")
 
     def unused_folders(self) -> list[str]:
         """The arrivals whose exports have all been handled and followed by a newer handled one.
@@ -145,26 +151,41 @@ class ExportIntake:
         return [path for path in paths if folders.exists(self._spark, path)]
 
     def _take_in(self, batch: DataFrame, batch_no: int) -> None:
+        whole, sifted = (f"{batch_no:08d}-{uuid.uuid4().hex[:12]}" for _ in range(2))
+        batch = self._store(batch, whole)
         news = batch.groupBy(EXPORT).agg(
-            F.count("row_id").alias("arrived"), F.max("row_count").alias("row_count")
+            F.count("row_id").alias("arrived"),
+            F.count_distinct("row_id").alias("added"),
+            F.max("row_count").alias("row_count"),
         )
-        touched = news.join(self.exports(), EXPORT, "left")
+        is_plain = """company_id IS NOT NULL AND version IS NOT NULL
+            AND arrived = added AND zeroifnull(distinct_rows) = 0"""
+        touched = news.join(self.exports(), EXPORT, "left").withColumn("plain", F.expr(is_plain))
         # A batch that is repeated after a stop may be in the ledger already. A stream that has lost
         # its checkpoint also repeats the numbers, but with other rows and under a new id.
         stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         this_batch = F.lit(f"{stream_id}/{batch_no}")
         touched = touched.where(~F.col("last_batch").eqNullSafe(this_batch))
+        sums = {
+            "exports": F.count("*"),
+            "whole": F.expr("count_if(arrived > 0 AND plain)"),
+            "sifted": F.expr("count_if(arrived > 0 AND NOT plain)"),
+        }
         with scratch_folder(self._spark) as scratch:
-            touched = write_and_read(touched, f"{scratch}/touched")
-            if touched.isEmpty():
+            touched, totals = write_and_total(touched, f"{scratch}/touched", **sums)
+            if totals["sifted"]:
+                fresh = self._store(self._new_rows(batch, touched.where("NOT plain")), sifted)
+                counted = touched.join(fresh.groupBy(EXPORT).count(), EXPORT, "left")
+                touched = counted.withColumn("added", F.expr("IF(plain, added, zeroifnull(count))"))
+            if not totals["whole"]:
+                # This call made the folder just now, and the ledger will never name it.
+                file_system, own = folders.locate(self._spark, f"{self._root}/arrivals/{whole}")
+                file_system.delete(own, True)
+            if not totals["exports"]:
                 return
-            name, same_row = f"{batch_no:08d}-{uuid.uuid4().hex[:12]}", [*EXPORT, "row_id"]
-            held = read_folders(self._spark, _ROW, self._existing(self._arrivals(touched)))
-            fresh = batch.where("row_id IS NOT NULL").join(held, same_row, "left_anti")
-            fresh = fresh.dropDuplicates(same_row).withColumn("arrival", F.lit(name))
-            fresh = write_and_read(fresh.select(_ROW.names), f"{self._root}/arrivals/{name}")
 
-            added, earlier = F.zeroifnull("count"), F.coalesce("arrivals", F.array())
+            added, earlier = F.col("added"), F.coalesce("arrivals", F.array())
+            name = F.when(F.col("plain"), whole).otherwise(sifted)
             changes = {
                 "declared_rows": F.coalesce("row_count", "declared_rows"),
                 "distinct_rows": F.zeroifnull("distinct_rows") + added,
@@ -172,8 +193,17 @@ class ExportIntake:
                 "arrivals": F.when(added > 0, F.array_append(earlier, name)).otherwise(earlier),
                 "last_batch": this_batch,
             }
-            counted = touched.join(fresh.groupBy(EXPORT).count(), EXPORT, "left")
-            self._record(counted.withColumns(changes))
+            self._record(touched.withColumns(changes))
+
+    def _store(self, rows: DataFrame, name: str) -> DataFrame:
+        named = rows.withColumn("arrival", F.lit(name))
+        return write_and_read(named, f"{self._root}/arrivals/{name}")
+
+    def _new_rows(self, batch: DataFrame, exports: DataFrame) -> DataFrame:
+        """Once each, the rows of some exports that these do not hold yet."""
+        held = read_folders(self._spark, _ROW, self._existing(self._arrivals(exports)))
+        rows = batch.where("row_id IS NOT NULL").join(exports, EXPORT, "left_semi")
+        return rows.select(_ROW.names).join(held, _SAME_ROW, "left_anti").dropDuplicates(_SAME_ROW)
 
     def _release(self, load_no: int) -> int:
         company = Window.partitionBy("company_id")
