@@ -12,11 +12,16 @@ from fitsync.llm.batches import unused_name
 from fitsync.llm.licenses import scan_licenses
 
 JOBS_PER_LOSS = 2
+EARLY_JOBS = 8
 
 
 @contextmanager
 def losing_shuffles(spark, group: str):
-    """Forget every shuffle output whenever the group has started some more jobs."""
+    """Forget every shuffle output whenever the group has started some more jobs.
+
+    In a short query each such loss may come before an output is written or after it is read. So
+    the outputs are also forgotten in every pause between the first jobs.
+    """
     context, done = spark.sparkContext, threading.Event()
     environment = context._jsc.sc().env()
 
@@ -27,6 +32,8 @@ def losing_shuffles(spark, group: str):
             if jobs >= lost_at + JOBS_PER_LOSS:
                 environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
                 lost_at = jobs
+            elif jobs <= EARLY_JOBS and not context.statusTracker().getActiveJobsIds():
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     thread = threading.Thread(target=lose)
     thread.start()
