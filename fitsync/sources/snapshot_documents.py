sync_store_handover: stop rereading documents and rows just to count them

Symptom: A handover read every snapshot document twice and scanned its stored rows four more times, only to count files and rows.
Evidence: At ten times sf0.1 it read 2,380,014 rows in 53 scans, with 93 stages and 1,678 tasks; six of the scans fed nothing but a count.
Fix: Rows are counted by the job that writes or parses them, and empty files are found from the file listing. Damaged input is refused as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1096 -> 928 s, shuffle 1.29 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.16 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 154 -> 154 MB; at 6 GB of input CPU 3064 -> 2824 s, shuffle 9.95 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 19.89 -> 13.07 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1028 -> 926 s, shuffle 1.28 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.15 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 154 -> 154 MB.

@@ -37,8 +37,9 @@ def write_documents(
     A large snapshot continues in further documents, so no task ever holds one whole. Each is a file
     under ``company_id=<id>/snapshot=<version>/from_row=<position>``.
     """
-    snapshot = ["company_id", "version"]
-    ordered = OrderedGroups.of(snapshots, snapshot, order)
+    snapshot, given = ["company_id", "version"], Observation()
+    # A row that names no snapshot is not written, but counted, so that an import misses it.
+    ordered = OrderedGroups.of(snapshots.withColumn("_key", F.struct(*snapshot)), ["_key"], order)
     documents = (
         ordered.numbered("position")
         .groupBy(*snapshot, chunk_of("position", rows_per_document))
@@ -46,6 +47,8 @@ def write_documents(
             in_order(F.struct(*_ROW.names), "position").alias("rows"),
             F.min("position").alias("from_row"),
         )
+        .observe(given, F.zeroifnull(F.sum(F.size("rows"))).alias("rows"))
+        .dropna(subset=snapshot)
         .withColumn("snapshot", F.col("version"))
         .select(*_DOCUMENT.names, *_FOLDERS)
     )
@@ -54,7 +57,7 @@ def write_documents(
         write_lines(documents.select(*_FOLDERS, text.alias("line")), path, ".json")
     else:
         documents.write.partitionBy(*_FOLDERS).options(**JSON_OPTIONS).json(path)
-    folders.write_text(snapshots.sparkSession, f"{path}/{_COUNT}", str(ordered.rows.count()))
+    folders.write_text(snapshots.sparkSession, f"{path}/{_COUNT}", str(given.get["rows"]))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -106,6 +109,7 @@ def check_count(spark: SparkSession, path: str, rows: int) -> bool:
 
 
 def _refuse_empty_files(files: DataFrame, path: str) -> None:
-    """Spark lists an empty file, but no reader gives a row for it."""
-    if files.count() < len(files.inputFiles()):
+    """Spark lists an empty file, but leaves it out of the scan. So no file need be opened here."""
+    scan = files._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    if scan.selectedPartitions().totalNumberOfFiles() < len(files.inputFiles()):
         raise ValueError(f"MALFORMED: a file under {path} is empty")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitsync.session import scratch_folder, write_and_read
+from fitsync.session import scratch_folder, write_and_total
 from fitsync.sources import folders
 from fitsync.sources.snapshot_documents import (
     check_count,
@@ -35,12 +35,16 @@ def import_documents(
     is_wanted = F.lit(True) if company_id is None else F.col("company_id") == company_id
     owner = F.coalesce("company_id", F.lit(company_id))
     rows = read_documents(store.spark, path).withColumn("company_id", owner)
+    counts = {
+        "found": F.count("*"),
+        "wanted": F.count_if(is_wanted),
+        "unassigned": F.count_if(is_wanted & F.isnull("company_id")),
+    }
     with scratch_folder(store.spark) as scratch:
-        rows = write_and_read(rows, f"{scratch}/rows")
-        check_count(store.spark, path, rows.count())
+        rows, totals = write_and_total(rows, f"{scratch}/rows", **counts)
+        check_count(store.spark, path, totals["found"])
         rows = rows.where(is_wanted)
-        total, assigned = rows.agg(F.count("*"), F.count("company_id")).first()
-        if assigned < total or not (total or isinstance(cursors, DataFrame)):
+        if totals["unassigned"] or not (totals["wanted"] or isinstance(cursors, DataFrame)):
             raise ValueError(f"{path} holds no snapshot rows, or rows of an unknown company")
         if not isinstance(cursors, DataFrame):
             version = F.max("version") if cursors is None else F.lit(cursors)
