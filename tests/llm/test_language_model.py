@@ -2,15 +2,19 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitsync.llm import bundles
 from fitsync.llm.bloom_filter import build_filter, levels_of, read_levels, typical_counts
 from fitsync.llm.language_model import Smoothing, score_texts, train_ngrams
+from fitsync.llm.storage import stored
 from tests.llm.brute_force import unigram_scores, words_of
 from tests.llm.corpora import ODD_ROWS, Prose, by_id, documents
+from tests.support import final_plan
 
 PROSE = Prose()
 PHRASES = [PROSE.text(6) for _ in range(40)]
@@ -92,6 +96,30 @@ def test_the_base_is_exact_and_a_model_too_large_to_broadcast_scores_the_same(sp
     assert model.totals.tokens == sum(len(words_of(text)) + 1 for text in TRAINING)
 
 
+def test_each_wave_shuffles_its_questions_but_not_the_model(spark, model, monkeypatch):
+    shuffles = []
+
+    def watched(answers):
+        shuffles.append(final_plan(answers).count("Exchange hashpartitioning"))
+        return stored(answers)
+
+    monkeypatch.setattr(bundles, "stored", watched)
+    score_texts(documents(spark, HELD_OUT), model, broadcast_entries=0)
+    assert shuffles == [1, 1]
+    assert not spark.catalog.listTables(pattern="fitsync_*")
+
+
+def test_odd_and_repeated_rows_score_the_same_without_buckets(spark, model):
+    rows = [*ODD_ROWS, (None, None), (None, ""), *enumerate(HELD_OUT)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    in_buckets, shuffled = (
+        Counter(score_texts(docs, own, broadcast_entries=500).collect())
+        for own in (model, replace(model, parts=stored(model.parts)))
+    )
+    assert in_buckets == shuffled
+    assert Counter(row[:2] for row in in_buckets.elements()) == Counter(rows)
+
+
 @pytest.mark.parametrize("limit", [10**6, 0])
 def test_empty_tables(spark, limit):
     nothing = documents(spark, [])
