@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from fitsync.llm import bundles
@@ -109,6 +110,24 @@ def test_each_wave_shuffles_its_questions_but_not_the_model(spark, model, monkey
     assert not spark.catalog.listTables(pattern="fitsync_*")
 
 
+def test_counts_travel_in_order_and_add_up_over_odd_and_repeated_rows(spark, monkeypatch):
+    blocks, apply = [], GroupedData.applyInArrow
+
+    def watched(groups, *rest):
+        for _, own in groups.agg(F.collect_list("count")).collect():
+            blocks.extend(np.array(list(block)) for block in own)
+        return apply(groups, *rest)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    rows = [(None, None), (None, ""), (1, "ha " * 255), (1, "ho " * 700), *enumerate(TRAINING)] * 2
+    model = train_ngrams(spark.createDataFrame(rows, "doc_id long, text string"))
+    # One rising run each for tokens, bigrams and trigrams.
+    assert max(np.count_nonzero(np.diff(block) < 0) for block in blocks) <= 2
+    held = [np.frombuffer(own, np.int64) for (own,) in model.parts.select("counts").collect()]
+    words = Counter(word for _, text in rows for word in words_of(text or ""))
+    assert sorted(np.concatenate(held)) == sorted([*words.values(), len(rows)])
+
+
 def test_odd_and_repeated_rows_score_the_same_without_buckets(spark, model):
     rows = [*ODD_ROWS, (None, None), (None, ""), *enumerate(HELD_OUT)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string")
